@@ -1,0 +1,66 @@
+"""A small, readable logistic regression, fitted to convergence."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from learntrail.functions.numeric import logit_loss, or_zero, sigmoid
+from learntrail.functions.timing import MAX_ELAPSED_SECONDS
+from learntrail.operators.answers import LABEL
+from learntrail.operators.history import answer_features
+from learntrail.operators.joins import attach
+from learntrail.session import materialize
+
+READABLE_FEATURES = ["intercept", "bias", "last_label", "mean_label", "log_lag", "elapsed"]
+
+
+def readable_features(answers: DataFrame, question_weights: DataFrame) -> DataFrame:
+    """``label`` and the :data:`READABLE_FEATURES` of every answer."""
+    biases = question_weights.select(F.col("question_id").alias("content_id"), "bias")
+    derived = {
+        "label": F.col(LABEL),
+        "intercept": F.lit(1.0),
+        "bias": or_zero("bias"),
+        "elapsed": F.col("elapsed_seconds") / MAX_ELAPSED_SECONDS,
+    }
+    return attach(answer_features(answers), biases, ["content_id"]).withColumns(derived).select("label", *READABLE_FEATURES)
+
+
+def fit_logistic(
+    rows: DataFrame, features: Sequence[str], penalty: float = 1.0, tolerance: float = 1e-4, max_iterations: int = 100
+) -> tuple[dict[str, float], dict]:
+    """Minimise the log loss of ``label`` plus ``penalty`` times half the squared weights.
+
+    Newton's method needs only a handful of scans, each one aggregation. Returns the weights and a convergence report.
+    """
+    rows = materialize(rows.select("label", *features))
+    upper = np.triu_indices(len(features))
+    sums = ["_loss", *[f"_residual * `{name}`" for name in features]]
+    sums += [f"_weight * `{features[i]}` * `{features[j]}`" for i, j in zip(*upper)]
+
+    def measure(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        logit, chance, label = F.col("_logit"), F.col("_chance"), F.col("label")
+        terms = {"_loss": logit_loss(logit, label), "_residual": label - chance, "_weight": chance * (1 - chance)}
+        scored = rows.withColumn("_logit", sum(F.col(name) * float(weight) for name, weight in zip(features, weights)))
+        scored = scored.withColumn("_chance", sigmoid(logit)).withColumns(terms)
+        loss, *totals = scored.selectExpr(*[f"coalesce(sum({term}), 0)" for term in sums]).first()
+        curvature = np.zeros((len(features), len(features)))
+        curvature[upper] = curvature.T[upper] = totals[len(features) :]
+        slope = np.array(totals[: len(features)]) - penalty * weights
+        return loss + penalty * weights @ weights / 2, np.linalg.solve(curvature + penalty * np.eye(len(slope)), slope)
+
+    weights, step = np.zeros(len(features)), np.zeros(len(features))
+    lowest, iterations, converged = np.inf, 0, False
+    while not converged and iterations < max_iterations:
+        iterations += 1
+        loss, next_step = measure(weights + step)
+        if loss > lowest * (1 + 1e-12):
+            step /= 2
+            continue
+        weights, step, lowest = weights + step, next_step, loss
+        converged = bool(np.abs(step).max() <= tolerance)
+    return dict(zip(features, (weights + step).tolist())), {"iterations": iterations, "converged": converged}

@@ -1,0 +1 @@
+"""Attention networks over answer windows, trained data-parallel on Spark."""

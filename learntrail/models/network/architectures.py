@@ -1,0 +1,169 @@
+"""The two attention networks, as functions from the example arrays to one logit per slot.
+
+Both divide attention scores by a recency term, bias them by distance in time steps, and add their output to the
+question's training log odds, so that they only have to learn what a history tells beyond the question itself.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from learntrail.functions.timing import (
+    DECAY_ALPHA,
+    MAX_ELAPSED_SECONDS,
+    MAX_LAG_MINUTES,
+    MINUTE_MS,
+    distance_bucket_table,
+)
+from learntrail.functions.tokens import RESPONSE_OFFSET, START_TIME
+from learntrail.models.network.layers import FLOAT, HIDDEN_BUCKET, Pass, Signal, View
+from learntrail.models.parameters import index_in
+from learntrail.models.slot_features import elapsed_buckets, lag_buckets, slot_lags, slot_positions
+
+ENCODER_DECODER = "encoder_decoder"
+DUAL_ENCODER = "dual_encoder"
+NETWORK_KINDS = (ENCODER_DECODER, DUAL_ENCODER)
+
+ALL_SLOTS = slice(None)
+LAST_SLOT = slice(-1, None)
+# Streams, as parts of an example that has a start slot in front: on time, or one slot late.
+_CURRENT = slice(1, None)
+_LATE = slice(None, -1)
+
+_DISTANCE_BUCKET = np.array(distance_bucket_table())
+_LAG_BUCKETS = int(lag_buckets(np.array(MAX_LAG_MINUTES))) + 1
+
+
+class Vocabulary(NamedTuple):
+    """The sorted ids seen in training. ``log_odds`` has one more entry, which all unseen questions share."""
+
+    input_ids: np.ndarray
+    category_ids: np.ndarray
+    log_odds: np.ndarray
+
+
+@dataclass(frozen=True)
+class Architecture:
+    kind: str
+    window_size: int = 100
+    width: int = 32
+    heads: int = 2
+    layers: int = 1
+    dropout: float = 0.1
+
+    def __post_init__(self):
+        if self.kind not in NETWORK_KINDS:
+            raise ValueError(f"unknown network {self.kind!r}; choose from {', '.join(NETWORK_KINDS)}")
+        if min(self.window_size, self.width, self.heads, self.layers) < 1 or self.width % self.heads:
+            raise ValueError("sizes must be positive, and the width a multiple of the number of heads")
+        if not 0 <= self.dropout < 1:
+            raise ValueError("dropout must lie in [0, 1)")
+
+
+class Forward:
+    """A network applied to a mini-batch, for the ``wanted`` slots.
+
+    ``strength`` scales the embedded ``inputs``, which is how attributions walk from an empty history to the real one.
+    """
+
+    def __init__(
+        self,
+        run: Pass,
+        shape: Architecture,
+        vocabulary: Vocabulary,
+        arrays: Mapping[str, np.ndarray],
+        wanted: slice = ALL_SLOTS,
+        strength: float = 1.0,
+    ):
+        self.run, self.shape, self.wanted = run, shape, wanted
+        self.times = np.pad(arrays["timestamp"], [(0, 0), (1, 0)], constant_values=START_TIME)
+        self.steps = slot_positions(self.times)
+        self.hides_simultaneous = shape.kind == DUAL_ENCODER
+        self.inputs = {name: run.scale(x, strength) for name, x in self._embed(vocabulary, arrays).items()}
+
+        positions = run.embed("position", self.steps, shape.window_size + 1, shape.width, spread=0.1)
+        content = run.dropout(run.add(self.inputs["question"], positions), shape.dropout)
+        responses = run.dropout(run.add(self.inputs["response"], self.inputs["timing"]), shape.dropout)
+        if shape.kind == ENCODER_DECODER:
+            decoded = self._encoder_decoder(content, run.add(responses, run.slots(positions, _CURRENT)))
+        else:
+            decoded = self._dual_encoder(content, responses)
+        self.output = run.add(run.dense("output", decoded, 1, gain=0.1), run.slots(self.inputs["prior"], wanted))
+        self.logits = self.output.value[..., 0]
+
+    def _encoder_decoder(self, content: Signal, responses: Signal) -> Signal:
+        """An encoder reads the questions; a decoder reads the responses before them and consults the encoder."""
+        questions = self._stack("encoder", self.run.slots(content, _CURRENT), _CURRENT)
+        return self._stack("decoder", responses, _LATE, (questions, questions, _CURRENT))
+
+    def _dual_encoder(self, content: Signal, responses: Signal) -> Signal:
+        """Each question is matched with earlier ones and fetches what the answers to those have shown."""
+        run = self.run
+        questions = self._stack("content", content, ALL_SLOTS)
+        knowledge = self._stack("knowledge", run.add(run.slots(content, _LATE), responses), _LATE)
+        memory = (run.slots(questions, _LATE), knowledge, _LATE)
+        return self._stack("decoder", run.slots(questions, _CURRENT), _CURRENT, memory)
+
+    def _embed(self, vocabulary: Vocabulary, arrays: Mapping[str, np.ndarray]) -> dict[str, Signal]:
+        run, width = self.run, self.shape.width
+
+        def behind_start(name: str) -> Signal:
+            known = getattr(vocabulary, name)
+            codes = np.pad(index_in(known, arrays[name]), [(0, 0), (1, 0)], constant_values=len(known) + 1)
+            return run.embed(name, codes, len(known) + 2, width)
+
+        log_odds = vocabulary.log_odds[index_in(vocabulary.input_ids, arrays["input_ids"])][..., None].astype(FLOAT)
+        ease = run.dense("ease", Signal(np.pad(log_odds, [(0, 0), (1, 0), (0, 0)])), width, gain=0.1)
+        lags, seconds = slot_lags(arrays["timestamp"]), np.minimum(arrays["elapsed_time"], MAX_ELAPSED_SECONDS)
+        numbers = np.stack([np.log1p(lags) / math.log1p(MAX_LAG_MINUTES), seconds / MAX_ELAPSED_SECONDS], axis=-1)
+        return {
+            "prior": Signal(log_odds),
+            "question": run.add(behind_start("input_ids"), behind_start("category_ids"), ease),
+            "response": run.embed("response", arrays["response_ids"], RESPONSE_OFFSET + 2, width, spread=0.1),
+            "timing": run.add(
+                run.dense("timing", Signal(numbers.astype(FLOAT)), width, gain=0.1),
+                run.embed("lag", lag_buckets(lags), _LAG_BUCKETS, width),
+                run.embed("elapsed", elapsed_buckets(seconds), MAX_ELAPSED_SECONDS + 1, width),
+            ),
+        }
+
+    def _stack(self, name: str, x: Signal, stream: slice, memory: tuple[Signal, Signal, slice] | None = None) -> Signal:
+        """Pre-norm attention layers. A decoder, which has a ``memory``, ends with the wanted slots only."""
+        run, width = self.run, self.shape.width
+        for layer in range(self.shape.layers):
+            rows = self.wanted if memory and layer == self.shape.layers - 1 else ALL_SLOTS
+            own = run.normalize(x)
+            seen = self._attention(f"{name}.{layer}.self", run.slots(own, rows), own, own, self._view(stream, stream, rows))
+            x = run.add(run.slots(x, rows), seen)
+            if memory:
+                keys, values, key_stream = memory
+                view = self._view(stream, key_stream, rows)
+                x = run.add(x, self._attention(f"{name}.{layer}.cross", run.normalize(x), keys, values, view))
+            expanded = run.relu(run.dense(f"{name}.{layer}.expand", run.normalize(x), 2 * width))
+            x = run.add(x, run.dense(f"{name}.{layer}.contract", expanded, width, gain=0.1))
+        return run.normalize(x)
+
+    def _attention(self, name: str, query: Signal, key: Signal, value: Signal, view: View) -> Signal:
+        run, width = self.run, self.shape.width
+        projected = [run.dense(f"{name}.{role}", x, width) for role, x in zip("qkv", (query, key, value))]
+        return run.dense(f"{name}.out", run.attend(name, *projected, view, self.shape.heads), width, gain=0.1)
+
+    def _view(self, query_stream: slice, key_stream: slice, rows: slice) -> View:
+        def apart(values: np.ndarray) -> np.ndarray:
+            return values[:, query_stream][:, rows, None] - values[:, None, key_stream]
+
+        gaps = apart(self.times)
+        slots = np.arange(gaps.shape[-1])
+        back = slots[rows, None] - slots
+        visible = back >= 0
+        if self.hides_simultaneous:
+            # A slot always sees itself, and from another stream the start slot.
+            visible = visible & ((gaps != 0) | ((back if query_stream == key_stream else slots) == 0))
+        minutes = np.maximum(gaps, 0).astype(FLOAT) / MINUTE_MS
+        scale = math.sqrt(self.shape.width / self.shape.heads) + DECAY_ALPHA - DECAY_ALPHA / (minutes + 1)
+        return View(1 / scale, np.where(visible, _DISTANCE_BUCKET.take(apart(self.steps), mode="clip"), HIDDEN_BUCKET))

@@ -1,0 +1,142 @@
+"""The layers that the attention networks are made of, each with its gradient."""
+
+from __future__ import annotations
+
+import math
+import zlib
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+
+from learntrail.functions.timing import DISTANCE_BUCKETS
+
+FLOAT = np.float32
+HIDDEN_BUCKET = DISTANCE_BUCKETS
+_HIDDEN_SCORE = -1e9
+
+
+@dataclass
+class Signal:
+    value: np.ndarray
+    gradient: np.ndarray | None = None
+
+
+@dataclass(frozen=True)
+class View:
+    """For each example, query and key: the factor on the score, and the distance bucket or ``HIDDEN_BUCKET``."""
+
+    factor: np.ndarray
+    bucket: np.ndarray
+
+
+class Pass:
+    """One forward pass over a mini-batch, which can then be run backward.
+
+    A weight that ``weights`` lacks is created on first use. Dropout applies only if ``noise`` is given.
+    """
+
+    def __init__(self, weights: dict[str, np.ndarray], seed: int = 0, noise: np.random.Generator | None = None):
+        self.weights = {name: Signal(value) for name, value in weights.items()}
+        self.seed = seed
+        self.noise = noise
+        self._steps: list[tuple[Signal, tuple[Signal, ...], Callable]] = []
+
+    def backward(self, output: Signal, gradient: np.ndarray) -> None:
+        output.gradient = gradient.astype(output.value.dtype)
+        for result, sources, gradients in reversed(self._steps):
+            for source, part in zip(sources, gradients(result.gradient)):
+                source.gradient = part if source.gradient is None else source.gradient + part
+
+    def embed(self, name: str, ids: np.ndarray, count: int, width: int, spread: float = 0.02) -> Signal:
+        table = self._weight(name, (count, width), spread)
+
+        def gradients(gradient: np.ndarray) -> list[np.ndarray]:
+            cells = (ids[..., None] * width + np.arange(width)).ravel()
+            return [np.bincount(cells, gradient.ravel(), count * width).reshape(count, width)]
+
+        return self._step(table.value[ids], [table], gradients)
+
+    def dense(self, name: str, x: Signal, width: int, gain: float = 1.0) -> Signal:
+        inputs = x.value.reshape(-1, x.value.shape[-1])
+        kernel = self._weight(f"{name}.kernel", (inputs.shape[1], width), gain / math.sqrt(inputs.shape[1]))
+        bias = self._weight(f"{name}.bias", (width,), 0.0)
+
+        def gradients(gradient: np.ndarray) -> list[np.ndarray]:
+            flat = gradient.reshape(-1, width)
+            return [(flat @ kernel.value.T).reshape(x.value.shape), inputs.T @ flat, flat.sum(axis=0)]
+
+        output = (inputs @ kernel.value + bias.value).reshape(*x.value.shape[:-1], width)
+        return self._step(output, [x, kernel, bias], gradients)
+
+    def add(self, first: Signal, *others: Signal) -> Signal:
+        total = sum((other.value for other in others), first.value)
+        return self._step(total, [first, *others], lambda gradient: [gradient] * (1 + len(others)))
+
+    def scale(self, x: Signal, factor: np.ndarray | float) -> Signal:
+        return self._step(x.value * factor, [x], lambda gradient: [gradient * factor])
+
+    def relu(self, x: Signal) -> Signal:
+        return self.scale(x, (x.value > 0).astype(x.value.dtype))
+
+    def dropout(self, x: Signal, rate: float) -> Signal:
+        if self.noise is None:
+            return x
+        return self.scale(x, (self.noise.random(x.value.shape, FLOAT) >= rate) / FLOAT(1 - rate))
+
+    def slots(self, x: Signal, wanted: slice) -> Signal:
+        def gradients(gradient: np.ndarray) -> list[np.ndarray]:
+            whole = np.zeros_like(x.value)
+            whole[:, wanted] = gradient
+            return [whole]
+
+        return x if wanted == slice(None) else self._step(x.value[:, wanted], [x], gradients)
+
+    def normalize(self, x: Signal) -> Signal:
+        mean = np.full((x.value.shape[-1], 1), 1 / x.value.shape[-1], x.value.dtype)
+        centered = x.value - x.value @ mean
+        inverse = 1 / np.sqrt((centered * centered) @ mean + 0.01)
+        unit = centered * inverse
+        return self._step(unit, [x], lambda grad: [(grad - grad @ mean - unit * ((grad * unit) @ mean)) * inverse])
+
+    def attend(self, name: str, query: Signal, key: Signal, value: Signal, view: View, heads: int) -> Signal:
+        """Multi-head attention with the view's factor on each score and a learned bias per head and distance."""
+
+        def split(x: np.ndarray) -> np.ndarray:
+            return x.reshape(*x.shape[:2], heads, -1).transpose(2, 0, 1, 3)
+
+        def merge(x: np.ndarray) -> np.ndarray:
+            return x.transpose(1, 2, 0, 3).reshape(*x.shape[1:3], -1)
+
+        bias = self._weight(f"{name}.distance", (heads, DISTANCE_BUCKETS), 0.0)
+        queries, keys, values = split(query.value), split(key.value), split(value.value)
+        shares = queries @ keys.swapaxes(-1, -2)
+        shares *= view.factor
+        shares += np.pad(bias.value, [(0, 0), (0, 1)], constant_values=_HIDDEN_SCORE).take(view.bucket, axis=1)
+        shares -= shares.max(axis=-1, keepdims=True)
+        np.exp(shares, out=shares)
+        shares /= shares.sum(axis=-1, keepdims=True)
+        mixed = shares @ values
+
+        def gradients(gradient: np.ndarray) -> list[np.ndarray]:
+            of_mixed = split(gradient)
+            of_scores = of_mixed @ values.swapaxes(-1, -2)
+            of_scores -= (of_mixed * mixed).sum(axis=-1, keepdims=True)
+            of_scores *= shares
+            of_bias = [np.bincount(view.bucket.ravel(), head.ravel(), HIDDEN_BUCKET + 1)[:-1] for head in of_scores]
+            of_scores *= view.factor
+            of_inputs = (of_scores @ keys, of_scores.swapaxes(-1, -2) @ queries, shares.swapaxes(-1, -2) @ of_mixed)
+            return [*map(merge, of_inputs), np.array(of_bias)]
+
+        return self._step(merge(mixed), [query, key, value, bias], gradients)
+
+    def _weight(self, name: str, shape: tuple[int, ...], spread: float) -> Signal:
+        if name not in self.weights:
+            draws = np.random.default_rng([self.seed, zlib.crc32(name.encode())])
+            self.weights[name] = Signal(draws.normal(0, spread, shape).astype(FLOAT))
+        return self.weights[name]
+
+    def _step(self, value: np.ndarray, sources: list[Signal], gradients: Callable) -> Signal:
+        result = Signal(value)
+        self._steps.append((result, tuple(sources), gradients))
+        return result

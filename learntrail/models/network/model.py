@@ -1,0 +1,154 @@
+"""A network with its weights and optimizer state, and its use on tables of examples."""
+
+from __future__ import annotations
+
+import io
+import json
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from learntrail.functions.numeric import sigmoid
+from learntrail.functions.tokens import category_id, input_id
+from learntrail.models.network.architectures import LAST_SLOT, Architecture, Forward, Vocabulary
+from learntrail.models.network.layers import Pass
+from learntrail.models.parameters import collect_parameters
+from learntrail.operators.answers import LABEL
+from learntrail.operators.batches import array_column, matrix, runs, vector
+from learntrail.operators.examples import EXAMPLE_ARRAYS, prediction_examples
+from learntrail.sources import files
+
+_EXAMPLES_AT_ONCE = 16
+Arrays = Mapping[str, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Network:
+    """``state`` has three rows, laid out as ``layout`` says: the weights, and Adam's first and second moments."""
+
+    architecture: Architecture
+    vocabulary: Vocabulary
+    layout: dict[str, Sequence[int]]
+    state: np.ndarray
+    steps: int = 0
+
+    @classmethod
+    def initial(cls, train: DataFrame, architecture: Architecture, seed: int = 0) -> Network:
+        """An untrained network for the questions of ``train``, which must have their ``part``."""
+        counts = train.groupBy(input_id().alias("id")).agg(
+            F.max(category_id()).alias("category"), F.count("*").alias("answers"), F.sum(LABEL).alias("correct")
+        )
+        counts = collect_parameters(counts, "id")
+        answers, correct = np.append(vector(counts, "answers"), 0), np.append(vector(counts, "correct"), 0)
+        ease = (correct + 6 * (correct.sum() + 1) / (answers.sum() + 2)) / (answers + 6)
+        vocabulary = Vocabulary(vector(counts, "id"), np.unique(vector(counts, "category")), np.log(ease / (1 - ease)))
+
+        run = Pass({}, seed)
+        Forward(run, architecture, vocabulary, dict.fromkeys(EXAMPLE_ARRAYS, np.zeros((1, 1), np.int64)))
+        layout = {name: weight.value.shape for name, weight in run.weights.items()}
+        weights = np.concatenate([weight.value.ravel() for weight in run.weights.values()])
+        return cls(architecture, vocabulary, layout, np.stack([weights, 0 * weights, 0 * weights]))
+
+    def forward(self, arrays: Arrays, noise: np.random.Generator | None = None, **options) -> Forward:
+        pieces = np.split(self.state[0], np.cumsum([math.prod(shape) for shape in self.layout.values()])[:-1])
+        weights = {name: piece.reshape(shape) for (name, shape), piece in zip(self.layout.items(), pieces)}
+        return Forward(Pass(weights, noise=noise), self.architecture, self.vocabulary, arrays, **options)
+
+    def __call__(self, arrays: Arrays) -> np.ndarray:
+        """One logit per slot, which makes the network a model for ``score_sequences``."""
+        return self.forward(arrays).logits
+
+    def predict(self, answers: DataFrame, is_target: Column, keep: Sequence[str] = ()) -> DataFrame:
+        """Score the target answers. ``answers`` hold their users' histories too, and must have their ``part``."""
+        return self.score(prediction_examples(answers, is_target, self.architecture.window_size, keep), keep)
+
+    def score(self, examples: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The ``probability`` of the answer that each prediction example ends with."""
+        scored = self._apply(examples, ["row_id", "user_id", "label", *keep], _last_logit, "logit double")
+        return scored.select("row_id", "user_id", "label", sigmoid(F.col("logit")).alias("probability"), *keep)
+
+    def explain(self, examples: DataFrame, points: int = 6) -> DataFrame:
+        """Integrated gradients: each real slot's contribution to the ``logit`` by question, response and timing.
+
+        The contributions add up to the distance from ``baseline_logit``, the output with all three inputs at zero, but
+        for ``unexplained``, the error of integrating at so few ``points``.
+        """
+        effects = ", ".join(f"{name}_effects array<double>" for name in ("question", "response", "timing"))
+        schema = f"logit double, baseline_logit double, input_ids array<long>, {effects}, unexplained double"
+        keep = ["row_id", "user_id", "label"]
+        return self._apply(examples, keep, lambda network, arrays: _attributions(network, arrays, points), schema)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        arrays = io.BytesIO()
+        np.savez(arrays, weights=self.state[0], moments=self.state[1:], **self.vocabulary._asdict())
+        files.create(spark, f"{path}/state.npz", arrays.getvalue())
+        settings = {"architecture": asdict(self.architecture), "layout": self.layout, "steps": self.steps}
+        files.create(spark, f"{path}/settings.json", json.dumps(settings).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Network:
+        settings = json.loads(files.read_bytes(spark, f"{path}/settings.json"))
+        arrays = np.load(io.BytesIO(files.read_bytes(spark, f"{path}/state.npz")))
+        vocabulary = Vocabulary(*[arrays[name] for name in Vocabulary._fields])
+        state = np.vstack([arrays["weights"], arrays["moments"]])
+        return cls(Architecture(**settings["architecture"]), vocabulary, settings["layout"], state, settings["steps"])
+
+    def _apply(
+        self, examples: DataFrame, keep: list[str], compute: Callable[[Network, Arrays], dict], schema: str
+    ) -> DataFrame:
+        """Run ``compute`` on examples of equal length at a time, so that no work is spent on padding."""
+        shared = examples.sparkSession.sparkContext.broadcast(replace(self, state=self.state[:1]))
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                held = HeldExamples(batch, EXAMPLE_ARRAYS)
+                order, kept = np.argsort(held.lengths, kind="stable"), batch.select(keep)
+                for same in runs(held.lengths[order]):
+                    for rows in np.array_split(order[same], math.ceil(len(order[same]) / _EXAMPLES_AT_ONCE)):
+                        results = compute(shared.value, held.take(rows))
+                        yield pa.record_batch([*kept.take(rows).columns, *results.values()], [*keep, *results])
+
+        result_schema = StructType([*examples.select(*keep).schema, *StructType.fromDDL(schema)])
+        return examples.select(*keep, *EXAMPLE_ARRAYS).mapInArrow(apply, result_schema)
+
+
+class HeldExamples:
+    """The arrays of one Arrow batch of examples, to draw mini-batches from."""
+
+    def __init__(self, batch: pa.RecordBatch, names: Sequence[str]):
+        self.arrays = {name: matrix(batch, name) for name in names}
+        self.lengths = self.arrays["decoder_attention_mask"].sum(axis=1)
+
+    def take(self, rows: np.ndarray) -> Arrays:
+        """These rows, without the padding that all of them have."""
+        return {name: values[rows, : self.lengths[rows].max()] for name, values in self.arrays.items()}
+
+
+def _last_logit(network: Network, arrays: Arrays, strength: float = 1.0) -> dict[str, np.ndarray]:
+    return {"logit": network.forward(arrays, wanted=LAST_SLOT, strength=strength).logits[:, 0].astype(float)}
+
+
+def _attributions(network: Network, arrays: Arrays, points: int) -> dict:
+    length = arrays["input_ids"].shape[1]
+    effects = {name: np.zeros(arrays["input_ids"].shape) for name in ("prior", "question", "response", "timing")}
+    for node, weight in zip(*np.polynomial.legendre.leggauss(points)):
+        strength = float(node + 1) / 2
+        forward = network.forward(arrays, wanted=LAST_SLOT, strength=strength)
+        forward.run.backward(forward.output, np.ones_like(forward.output.value))
+        for name, signal in forward.inputs.items():
+            effects[name] += weight / 2 / strength * np.einsum("bsw,bsw->bs", signal.value, signal.gradient)[:, -length:]
+    effects["question"] += effects.pop("prior")
+    logit, baseline = (_last_logit(network, arrays, strength)["logit"] for strength in (1.0, 0.0))
+    return {
+        "logit": logit,
+        "baseline_logit": baseline,
+        "input_ids": array_column(arrays["input_ids"]),
+        **{f"{name}_effects": array_column(values) for name, values in effects.items()},
+        "unexplained": logit - baseline - sum(effects.values()).sum(axis=1),
+    }

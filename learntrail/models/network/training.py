@@ -1,0 +1,135 @@
+"""Data-parallel training by local Adam steps and periodic averaging.
+
+The windows are dealt into waves, and each wave into shards. Every shard's task starts from the same state and takes
+mini-batch steps on its own windows. A shuffle then averages weights and optimizer moments piece by piece, so only one
+copy of the state is ever fetched, however many shards there are. A lost task just repeats its steps.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from learntrail.models.network.layers import FLOAT
+from learntrail.models.network.model import Arrays, HeldExamples, Network
+from learntrail.operators.batches import array_column, ragged, vector
+from learntrail.operators.examples import EXAMPLE_ARRAYS
+from learntrail.operators.windows import WINDOW_KEY
+from learntrail.session import scratch_path, task_count
+from learntrail.sources.store import publish
+
+_PIECE_SIZE = 1 << 16
+_PIECE_SCHEMA = "piece long, sums array<double>"
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How to optimise. ``local_steps`` is the most steps that a shard takes between two averagings."""
+
+    epochs: int = 10
+    batch_size: int = 16
+    local_steps: int = 64
+    learning_rate: float = 0.005
+    warmup_steps: int = 20
+    betas: tuple[float, float] = (0.9, 0.99)
+    epsilon: float = 1e-8
+
+    def __post_init__(self):
+        if min(self.epochs, self.batch_size, self.local_steps, self.warmup_steps) < 1 or self.learning_rate <= 0:
+            raise ValueError("epochs, sizes, step counts and the learning rate must be positive")
+
+    def rate(self, step: int) -> float:
+        """Rises linearly during the warm-up, then falls with the square root of the step."""
+        progress = step / self.warmup_steps
+        return self.learning_rate * min(progress, progress**-0.5)
+
+
+class Trainer:
+    """Stores the training examples once, and runs epochs over them."""
+
+    def __init__(self, examples: DataFrame, schedule: Schedule, seed: int = 0):
+        self.spark, self.schedule, self.seed = examples.sparkSession, schedule, seed
+        self.examples = publish(examples, scratch_path(self.spark, "examples"))
+        self.windows = self.examples.count()
+        if not self.windows:
+            raise ValueError("there are no training answers")
+        self.shards = min(task_count(self.spark), math.ceil(self.windows / (4 * schedule.batch_size)))
+        self.waves = math.ceil(self.windows / (self.shards * schedule.local_steps * schedule.batch_size))
+        self.examples = self.examples.withColumn("wave", F.pmod(F.hash(*WINDOW_KEY), F.lit(self.waves)))
+        if self.waves > 1:
+            by_wave = self.examples.repartitionByRange(task_count(self.spark), "wave", F.xxhash64(*WINDOW_KEY))
+            self.examples = publish(by_wave, scratch_path(self.spark, "waves"), ["wave"])
+
+    def run_epoch(self, network: Network, epoch: int) -> tuple[Network, float]:
+        """Show every window once. Returns the new network and the mean training loss per answer."""
+        loss = answers = 0.0
+        draw = F.xxhash64(*WINDOW_KEY, F.lit(self.seed), F.lit(epoch))
+        for wave in np.random.default_rng([self.seed, epoch]).permutation(self.waves).tolist():
+            shards = self.examples.filter(F.col("wave") == wave).repartition(self.shards, draw).sortWithinPartitions(draw)
+            sums = self._train_and_add_up(network, shards)
+            if len(sums):
+                (windows, steps, wave_loss, wave_answers), state = sums[:4], sums[4:].reshape(network.state.shape)
+                network = replace(network, state=(state / windows).astype(FLOAT), steps=round(steps / windows))
+                loss, answers = loss + wave_loss, answers + wave_answers
+        return network, float(loss / answers)
+
+    def _train_and_add_up(self, network: Network, shards: DataFrame) -> np.ndarray:
+        shared, schedule, seed = self.spark.sparkContext.broadcast(network), self.schedule, self.seed
+        pieces = shards.mapInArrow(lambda batches: _train_shard(batches, shared.value, schedule, seed), _PIECE_SCHEMA)
+        sums = pieces.repartition("piece").mapInArrow(_add_pieces, _PIECE_SCHEMA).toArrow()
+        shared.unpersist()
+        return ragged(sums.sort_by("piece"), "sums")[0]
+
+
+def _train_shard(
+    batches: Iterator[pa.RecordBatch], start: Network, schedule: Schedule, seed: int
+) -> Iterator[pa.RecordBatch]:
+    """Train on one shard. Yields its totals, followed by its final state weighted by its number of windows."""
+    network, steps = replace(start, state=start.state.copy()), start.steps
+    noise = np.random.default_rng([seed, steps, TaskContext.get().partitionId()])
+    windows = loss = answers = 0
+    for batch in batches:
+        held = HeldExamples(batch, [*EXAMPLE_ARRAYS, "target"])
+        # Windows of similar length go together, which saves most of the padding.
+        groups = np.array_split(np.argsort(held.lengths, kind="stable"), math.ceil(len(batch) / schedule.batch_size))
+        for group in noise.permutation(len(groups)):
+            steps += 1
+            loss += _adam_step(network, held.take(groups[group]), schedule, steps, noise)
+        windows, answers = windows + len(batch), answers + held.lengths.sum()
+    if windows:
+        sums = np.r_[windows, windows * steps, loss, answers, windows * network.state.ravel().astype(float)]
+        for piece in range(0, len(sums), _PIECE_SIZE):
+            yield pa.record_batch({"piece": [piece], "sums": array_column(sums[None, piece : piece + _PIECE_SIZE])})
+
+
+def _adam_step(network: Network, arrays: Arrays, schedule: Schedule, step: int, noise: np.random.Generator) -> float:
+    """Update the state in place from one mini-batch, and return the batch's summed loss."""
+    forward, targets, mask = network.forward(arrays, noise), arrays["target"], arrays["decoder_attention_mask"]
+    softplus = np.logaddexp(0, forward.logits)
+    errors = (np.exp(forward.logits - softplus) - targets) * mask
+    forward.run.backward(forward.output, errors[..., None] / (schedule.batch_size * network.architecture.window_size))
+    gradient = np.concatenate([forward.run.weights[name].gradient.ravel() for name in network.layout], dtype=FLOAT)
+
+    (weights, mean, square), (mean_decay, square_decay) = network.state, schedule.betas
+    mean += (1 - mean_decay) * (gradient - mean)
+    square += (1 - square_decay) * (gradient * gradient - square)
+    spread = np.sqrt(square / (1 - square_decay**step)) + schedule.epsilon
+    weights -= schedule.rate(step) / (1 - mean_decay**step) * mean / spread
+    return float(((softplus - forward.logits * targets) * mask).sum())
+
+
+def _add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = defaultdict(float)
+    for batch in batches:
+        for piece, sums in zip(vector(batch, "piece").tolist(), batch["sums"]):
+            totals[piece] = totals[piece] + sums.values.to_numpy()
+    for piece, sums in totals.items():
+        yield pa.record_batch({"piece": [piece], "sums": array_column(sums[None])})
