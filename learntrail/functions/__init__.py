@@ -1 +1 @@
-"""Column expressions. They are all built from Spark's own functions and run in the JVM."""
+"""Column expressions built from Spark's own functions, and NumPy twins of the few that tasks need."""

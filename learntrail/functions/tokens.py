@@ -28,14 +28,14 @@ def category_id(part: str = "part") -> Column:
     return F.coalesce(F.col(part) + PART_OFFSET, F.lit(PAD_ID))
 
 
-def response_id(previous_label: Column) -> Column:
-    """The id of the result before an answer; the start id where there is none."""
-    return F.coalesce(previous_label + RESPONSE_OFFSET, F.lit(START_ID))
+def response_id(label: Column) -> Column:
+    """The id of a result; the start id where there is none."""
+    return F.coalesce(label + RESPONSE_OFFSET, F.lit(START_ID))
 
 
-def shifted_responses(labels: Column) -> Column:
+def shifted_responses(result_ids: Column) -> Column:
     """Response ids of a window: the start id, then each result one slot late, so that no slot sees its own."""
-    return F.array_prepend(F.transform(drop_last(labels), lambda label: label + RESPONSE_OFFSET), START_ID)
+    return F.concat(F.array(F.lit(START_ID)), drop_last(result_ids))
 
 
 def skill_tags(tags: Column | str) -> Column:

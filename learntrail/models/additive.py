@@ -5,74 +5,66 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 import numpy as np
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from learntrail.functions.arrays import literal_array
 from learntrail.functions.numeric import or_zero, sigmoid
-from learntrail.functions.timing import elapsed_bucket, lag_bucket
-from learntrail.functions.tokens import PAD_ID, PART_OFFSET, QUESTION_OFFSET, response_id
-from learntrail.models.parameters import collect_parameters, index_in
+from learntrail.functions.timing import MAX_ELAPSED_SECONDS, elapsed_bucket, lag_bucket
+from learntrail.functions.timing_numpy import elapsed_buckets, lag_buckets, slot_lags
+from learntrail.functions.tokens import PART_OFFSET, QUESTION_OFFSET, response_id
+from learntrail.models.parameters import collect_parameters, index_in, weights_by_code
 from learntrail.models.scoring import SequenceModel
-from learntrail.models.slot_features import elapsed_buckets, lag_buckets, slot_lags
 from learntrail.operators.batches import vector
 from learntrail.operators.joins import Lookup
+from learntrail.session import checkpoint
 
 
 class AdditiveModel:
-    """The model in the tables ``question_weights`` and ``feature_weights``. Whatever they lack adds 0."""
+    """The model in the tables ``question_weights`` and ``feature_weights``. Whatever they lack adds 0.
 
-    def __init__(self, question_weights: DataFrame, feature_weights: DataFrame):
-        biases = question_weights.select(F.col("question_id").alias("content_id"), "bias")
-        self.biases = Lookup(biases, ["content_id"])
-        self.weights = Lookup(feature_weights, ["feature", "code"])
+    Bias and part weight are summed per question beforehand, so that answers need only one join.
+    """
 
-    def with_logit(self, answers: DataFrame, previous_label: Column, seconds: Column) -> DataFrame:
-        """Add ``logit`` to answers that have ``part`` and ``lag_minutes``."""
-        codes = {
-            "category": F.col("part") + PART_OFFSET,
-            "response": response_id(previous_label),
-            "lag": lag_bucket(F.col("lag_minutes")),
-            "elapsed": elapsed_bucket(seconds),
-        }
-        rows = self.biases.attach(answers).withColumn("logit", or_zero("bias"))
-        for feature, code in codes.items():
-            weighted = self.weights.attach(rows.withColumns({"feature": F.lit(feature), "code": code}))
-            rows = weighted.select(*answers.columns, (F.col("logit") + or_zero("weight")).alias("logit"))
-        return rows
+    def __init__(self, questions: DataFrame, question_weights: DataFrame, feature_weights: DataFrame):
+        categories = feature_weights.filter(F.col("feature") == "category")
+        parts = questions.join(categories, F.col("code") == F.col("part") + PART_OFFSET).select("question_id", "weight")
+        offsets = parts.join(question_weights, "question_id", "full").select(
+            F.col("question_id").alias("content_id"), (or_zero("bias") + or_zero("weight")).alias("offset")
+        )
+        self.offsets = Lookup(checkpoint(offsets), ["content_id"])
+        self.weights = weights_by_code(feature_weights, ["response", "lag", "elapsed"], MAX_ELAPSED_SECONDS)
 
     def predict(self, answers: DataFrame) -> DataFrame:
-        """Add ``probability`` to answers that have ``part`` and the columns of ``with_history``.
+        """Add ``probability`` to answers that have the columns of ``with_history``.
 
         That is the model's output in the last slot of the answer's prediction example, without building the example.
         """
-        lag_in_window = F.when(F.col("previous_label").isNotNull(), F.col("lag_minutes")).otherwise(0.0)
-        rows = answers.withColumn("lag_minutes", lag_in_window)
-        scored = self.with_logit(rows, F.col("previous_label"), F.col("first_elapsed"))
-        return scored.withColumn("probability", sigmoid(F.col("logit")))
+        previous = F.col("previous_label")
+        codes = {
+            "response": response_id(previous),
+            "lag": F.when(previous.isNotNull(), lag_bucket(F.col("lag_minutes"))).otherwise(0),
+            "elapsed": elapsed_bucket(F.col("first_elapsed")),
+        }
+        weights = [F.get(literal_array(self.weights[name].tolist(), DoubleType()), code) for name, code in codes.items()]
+        probability = sigmoid(sum(weights, or_zero("offset")))
+        return self.offsets.attach(answers).select(*answers.columns, probability.alias("probability"))
 
     def loader(self, decimals: int = 9) -> Callable[[], SequenceModel]:
         """The same model for ``score_sequences``. Its logits are rounded, and 0 on padding."""
-        biases = collect_parameters(self.biases.table, "content_id")
-        weights = collect_parameters(self.weights.table, "code")
-        tables = {"question": (vector(biases, "content_id") + QUESTION_OFFSET, vector(biases, "bias"))}
-        for feature in ("category", "response", "lag", "elapsed"):
-            rows = weights.filter(pc.field("feature") == feature)
-            tables[feature] = (vector(rows, "code"), vector(rows, "weight"))
-        shared = self.biases.table.sparkSession.sparkContext.broadcast(tables)
-
-        def weight(feature: str, codes: np.ndarray) -> np.ndarray:
-            known, values = shared.value[feature]
-            return np.append(values, 0.0)[index_in(known, codes)]
+        table, weights = collect_parameters(self.offsets.table, "content_id"), self.weights
+        questions = (vector(table, "content_id") + QUESTION_OFFSET, np.append(vector(table, "offset"), 0.0))
+        shared = self.offsets.table.sparkSession.sparkContext.broadcast(questions)
 
         def model(arrays: Mapping[str, np.ndarray]) -> np.ndarray:
+            ids, offsets = shared.value
             logits = (
-                weight("question", arrays["input_ids"])
-                + weight("category", arrays["category_ids"]) * (arrays["category_ids"] != PAD_ID)
-                + weight("response", arrays["response_ids"])
-                + weight("lag", lag_buckets(slot_lags(arrays["timestamp"])))
-                + weight("elapsed", elapsed_buckets(arrays["elapsed_time"]))
+                offsets[index_in(ids, arrays["input_ids"])]
+                + weights["response"][arrays["response_ids"]]
+                + weights["lag"][lag_buckets(slot_lags(arrays["timestamp"]))]
+                + weights["elapsed"][elapsed_buckets(arrays["elapsed_time"])]
             )
-            return logits.round(decimals) * arrays["attention_mask"] + 0.0
+            return np.where(arrays["attention_mask"], logits.round(decimals) + 0.0, 0.0)
 
         return lambda: model

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -13,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learntrail.functions.numeric import or_zero, sigmoid
-from learntrail.functions.timing import DECAY_ALPHA, HEAD_SIZE, MINUTE_MS, distance_bucket_table
+from learntrail.functions.timing import HEAD_SIZE, distance_bucket_table
+from learntrail.functions.timing_numpy import decay_scales
+from learntrail.models.parameters import weights_by_code
 from learntrail.operators.answers import LABEL
 from learntrail.operators.batches import matrix, opens_run, vector
 from learntrail.operators.history import WINDOW_SIZE
 from learntrail.operators.joins import Lookup
 from learntrail.operators.ordering import BLOCK, OWN, user_blocks
-from learntrail.session import task_count
 
 _SLICE_ROWS = 512
 
@@ -34,17 +34,11 @@ def attention_scores(
     if window_size < 2:
         raise ValueError("attention needs a window of at least two answers")
     buckets = distance_bucket_table()
-    in_use = feature_weights.filter((F.col("feature") == "distance") & F.col("code").between(0, buckets[-1]))
-    by_bucket = dict(in_use.select("code", "weight").collect())
-    by_distance = np.array([by_bucket.get(bucket, 0.0) for bucket in buckets])
+    by_distance = weights_by_code(feature_weights, ["distance"], buckets[-1])["distance"][buckets]
 
     blocks = user_blocks(answers.select("user_id", "timestamp", "row_id", "content_id", LABEL))
     weights = Lookup(question_weights.withColumnRenamed("question_id", "content_id"), ["content_id"])
-    rows, tasks = blocks.with_lead_in(window_size - 1), task_count(answers.sparkSession)
-    if weights.is_small:
-        rows = weights.attach(rows.repartition(tasks, *blocks.partition))
-    else:
-        rows = weights.attach(rows).repartition(tasks, *blocks.partition)
+    rows = weights.attach_shuffled(blocks.with_lead_in(window_size - 1), blocks.spread)
     defaults = {"bias": or_zero("bias"), "embedding": F.coalesce("embedding", F.array_repeat(F.lit(0.0), HEAD_SIZE))}
     recalled = (
         rows.sortWithinPartitions(*blocks.partition, *blocks.sort_columns)
@@ -87,9 +81,7 @@ def _recall(rows: pa.RecordBatch, count: int, reach: int, by_distance: np.ndarra
     visible = (since(history) == 0) & (distance > 0)
 
     likeness = np.matmul(embeddings[-count:, None, :], keys(embeddings))[:, 0]
-    minutes = since(times) * visible / MINUTE_MS
-    scores = likeness / (math.sqrt(HEAD_SIZE) + DECAY_ALPHA - DECAY_ALPHA / (minutes + 1))
-    scores += by_distance.take(distance, mode="clip")
+    scores = likeness / decay_scales(since(times)) + by_distance.take(distance, mode="clip")
     scores -= scores.max(axis=1, where=visible, initial=-np.inf, keepdims=True)
     weights = np.exp(np.minimum(scores, 0)) * visible
     n_keys = visible.sum(axis=1, dtype=np.int32)

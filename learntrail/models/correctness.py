@@ -1,4 +1,4 @@
-"""A logistic regression for the chance of a right answer, from question, part, timing and earlier results."""
+"""Logistic regressions for the chance of a right answer, from question, part, timing and earlier results."""
 
 from __future__ import annotations
 
@@ -6,123 +6,108 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learntrail.functions.numeric import or_zero
+from learntrail.functions.numeric import or_zero, sigmoid
+from learntrail.functions.timing import MAX_ELAPSED_SECONDS
+from learntrail.models.logistic import LogisticFit, fit_logistic, weighted_sum
 from learntrail.operators.answers import LABEL
-from learntrail.operators.history import NEUTRAL_LABEL, WINDOW_SIZE, with_history, with_time_features
-from learntrail.operators.joins import attach
-from learntrail.session import checkpoint, materialize
+from learntrail.operators.history import NEUTRAL_LABEL, WINDOW_SIZE, answer_features, with_history, with_time_features
+from learntrail.operators.joins import Lookup, attach
+from learntrail.operators.questions import question_counts
+from learntrail.session import checkpoint
 from learntrail.sources import files
 
-FOLDS = 10
 # A question's accuracy is pulled toward its part's, and a user's surplus toward 0, by this many imaginary answers.
 QUESTION_PRIOR = 6
 USER_PRIOR = 10
 RECENT_WINDOW = 8
 
 
-@dataclass(frozen=True)
 class QuestionEase:
-    """Smoothed training accuracy of each question and part.
-
-    Users are dealt into folds. A training answer sees the accuracy among the other folds, so its own label cannot
-    leak into its features; all other answers use fold -1, which leaves nothing out.
-    """
+    """Smoothed training accuracy of each question. ``table`` has its training counts and its ``part_ease``."""
 
-    questions: DataFrame
-    parts: DataFrame
+    def __init__(self, table: DataFrame):
+        self.lookup = Lookup(table, ["content_id"])
 
     @classmethod
-    def fit(cls, train: DataFrame) -> QuestionEase:
-        counts = checkpoint(
-            train.groupBy("content_id", or_zero("part").alias("part_no"), _user_fold().alias("source_fold")).agg(
-                F.count("*").alias("answers"), F.sum(LABEL).alias("correct")
-            )
-        )
-        parts = counts.groupBy("part_no").agg(((F.sum("correct") + 1) / (F.sum("answers") + 2)).alias("part_ease"))
-        parts = checkpoint(parts)
-
-        def outside(name: str) -> Column:
-            return or_zero(F.sum(F.when(F.col("source_fold") != F.col("fold"), F.col(name))))
-
-        ease = (outside("correct") + QUESTION_PRIOR * F.max("part_ease")) / (outside("answers") + QUESTION_PRIOR)
-        by_fold = counts.join(parts, "part_no").withColumn("fold", F.explode(F.sequence(F.lit(-1), F.lit(FOLDS - 1))))
-        return cls(checkpoint(by_fold.groupBy("content_id", "fold").agg(ease.alias("ease"))), parts)
+    def fit(cls, train: DataFrame, questions: DataFrame) -> QuestionEase:
+        listed = questions.select(F.col("question_id").alias("content_id"), "part")
+        counts = checkpoint(question_counts(train).join(listed, "content_id", "full").fillna(0))
+        parts = counts.groupBy("part").agg(((F.sum("correct") + 1) / (F.sum("attempts") + 2)).alias("part_ease"))
+        return cls(checkpoint(counts.join(parts, "part").drop("part")))
 
     def attach(self, answers: DataFrame, is_training: bool) -> DataFrame:
-        """Add ``ease`` and ``part_ease``. A new question gets the ease of its part."""
-        rows = answers.withColumns({"fold": _user_fold() if is_training else F.lit(-1), "part_no": or_zero("part")})
-        rows = attach(attach(rows, self.questions, ["content_id", "fold"]), self.parts, ["part_no"])
+        """Add ``ease`` and ``part_ease``. A training answer is left out of its own question's accuracy."""
+        attempts, correct = or_zero("attempts"), or_zero("correct")
+        if is_training:
+            attempts, correct = attempts - 1, correct - F.col(LABEL)
         part_ease = F.coalesce("part_ease", F.lit(NEUTRAL_LABEL))
-        return rows.withColumns({"part_ease": part_ease, "ease": F.coalesce("ease", part_ease)})
+        ease = (correct + QUESTION_PRIOR * part_ease) / (attempts + QUESTION_PRIOR)
+        return self.lookup.attach(answers).select(*answers.columns, ease.alias("ease"), part_ease.alias("part_ease"))
 
 
 @dataclass(frozen=True)
 class CorrectnessModel:
     ease: QuestionEase
-    pipeline: PipelineModel
+    weights: dict[str, float]
     window_size: int
 
     def predict(self, answers: DataFrame, is_target: Column, keep: Sequence[str] = ()) -> DataFrame:
-        """Score the target answers. ``answers`` hold their users' histories too, and must have their ``part``."""
+        """Score the target answers. ``answers`` hold their users' histories too."""
         rows = feature_rows(self.ease.attach(answers, is_training=False), [self.window_size])
         return self.score(rows.filter(is_target), keep)
 
     def score(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Score :func:`feature_rows` that were made for this model's window size."""
-        scored = self.pipeline.transform(rows.withColumns(_inputs(self.window_size)))
-        probability = vector_to_array("chances")[1].alias("probability")
-        return scored.select("row_id", "user_id", F.col(LABEL).alias("label"), probability, *keep)
+        scored = rows.withColumns(_inputs(self.window_size)).withColumn("probability", sigmoid(weighted_sum(self.weights)))
+        return scored.select("row_id", "user_id", F.col(LABEL).alias("label"), "probability", *keep)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.pipeline.save(f"{path}/pipeline")
-        self.ease.questions.filter(F.col("fold") == -1).write.parquet(f"{path}/questions")
-        self.ease.parts.write.parquet(f"{path}/parts")
-        files.create(spark, f"{path}/settings.json", json.dumps({"window_size": self.window_size}).encode())
+        self.ease.lookup.table.write.parquet(f"{path}/questions")
+        settings = {"weights": self.weights, "window_size": self.window_size}
+        files.create(spark, f"{path}/settings.json", json.dumps(settings, indent=1).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CorrectnessModel:
-        ease = QuestionEase(spark.read.parquet(f"{path}/questions"), spark.read.parquet(f"{path}/parts"))
         settings = json.loads(files.read_bytes(spark, f"{path}/settings.json"))
-        return cls(ease, PipelineModel.load(f"{path}/pipeline"), **settings)
+        return cls(QuestionEase(spark.read.parquet(f"{path}/questions")), **settings)
 
 
-def fit_correctness_model(train: DataFrame, window_size: int = WINDOW_SIZE) -> CorrectnessModel:
-    """Fit on training answers that have their ``part``."""
-    return fit_correctness_models(train, [window_size])[0]
+def fit_correctness_model(train: DataFrame, questions: DataFrame, window_size: int = WINDOW_SIZE) -> CorrectnessModel:
+    return fit_correctness_models(train, questions, [window_size])[0]
 
 
-def fit_correctness_models(train: DataFrame, window_sizes: Sequence[int]) -> list[CorrectnessModel]:
-    """One model per window size. The features of all of them come from a single shuffle of the answers."""
-    ease = QuestionEase.fit(train)
-    if ease.parts.isEmpty():
-        raise ValueError("there are no training answers")
+def fit_correctness_models(train: DataFrame, questions: DataFrame, window_sizes: Sequence[int]) -> list[CorrectnessModel]:
+    """One model per window size. All of them share one shuffle of the answers and the scans of the fit."""
+    ease = QuestionEase.fit(train, questions)
     inputs = {name: value for size in window_sizes for name, value in _inputs(size).items()}
     rows = feature_rows(ease.attach(train, is_training=True), window_sizes).withColumns(inputs)
-    rows = materialize(rows.select(LABEL, *inputs))
-
-    def fit(size: int) -> CorrectnessModel:
-        assembler = VectorAssembler(inputCols=list(_inputs(size)), outputCol="features")
-        regression = LogisticRegression(
-            labelCol=LABEL, probabilityCol="chances", family="binomial", regParam=1e-4, tol=1e-5, maxIter=50
-        )
-        return CorrectnessModel(ease, Pipeline(stages=[assembler, regression]).fit(rows), size)
-
-    return [fit(size) for size in window_sizes]
+    fits = fit_logistic(rows.withColumn("label", F.col(LABEL)), [list(_inputs(size)) for size in window_sizes])
+    return [CorrectnessModel(ease, fit.weights, size) for size, fit in zip(window_sizes, fits)]
 
 
 def feature_rows(answers: DataFrame, window_sizes: Sequence[int]) -> DataFrame:
     """Add time features and, per window size, the history's length and its surplus of right answers over ``ease``."""
     sizes = {*window_sizes, *(min(size, RECENT_WINDOW) for size in window_sizes)}
-    totals = {f"seen_{size}": (F.lit(1), size) for size in sizes}
-    totals |= {f"surplus_{size}": (F.col(LABEL) - F.col("ease"), size) for size in sizes}
-    return with_time_features(with_history(answers, max(sizes), totals))
+    surplus = F.col(LABEL) - F.col("ease")
+    return with_time_features(with_history(answers, max(sizes), {"seen": F.lit(1), "surplus": surplus}, sorted(sizes)))
+
+
+def fit_readable_model(answers: DataFrame, question_weights: DataFrame) -> LogisticFit:
+    """Six weights that tell how a question's supplied bias, recent results and timing change the odds."""
+    biases = question_weights.select(F.col("question_id").alias("content_id"), "bias")
+    features = {
+        "intercept": F.lit(1.0),
+        "bias": or_zero("bias"),
+        "last_label": F.col("last_label"),
+        "mean_label": F.col("mean_label"),
+        "log_lag": F.col("log_lag"),
+        "elapsed": F.col("elapsed_seconds") / MAX_ELAPSED_SECONDS,
+    }
+    rows = attach(answer_features(answers), biases, ["content_id"]).withColumns(features | {"label": F.col(LABEL)})
+    return fit_logistic(rows, [list(features)])[0]
 
 
 def _inputs(window_size: int) -> dict[str, Column]:
@@ -134,6 +119,7 @@ def _inputs(window_size: int) -> dict[str, Column]:
 
     seen, recent = F.col(f"seen_{window_size}"), min(window_size, RECENT_WINDOW)
     return {
+        "intercept": F.lit(1),
         "question_odds": log_odds("ease"),
         "part_odds": log_odds("part_ease"),
         f"form_{window_size}": form(window_size),
@@ -141,11 +127,7 @@ def _inputs(window_size: int) -> dict[str, Column]:
         f"experience_{window_size}": F.log1p(seen),
         f"last_result_{window_size}": F.when(seen > 0, F.col("previous_label")).otherwise(NEUTRAL_LABEL),
         "log_lag": F.col("log_lag"),
-        "lag_steps": F.col("lag_bucket"),
+        "lag_bucket": F.col("lag_bucket"),
         "elapsed_seconds": F.col("elapsed_seconds"),
         "log_elapsed": F.log("elapsed_bucket"),
     }
-
-
-def _user_fold() -> Column:
-    return F.pmod(F.hash("user_id"), F.lit(FOLDS))

@@ -14,7 +14,7 @@ from learntrail.operators.answers import LABEL
 from learntrail.operators.batches import vector
 from learntrail.operators.joins import attach
 from learntrail.operators.ordering import BLOCK, Blocks
-from learntrail.session import checkpoint, task_count
+from learntrail.session import checkpoint
 
 START_RATING = 1500.0
 RATING_SCALE = 400.0
@@ -47,18 +47,18 @@ def learner_ratings(answers: DataFrame) -> DataFrame:
     steps = steps.withColumn("moment", F.xxhash64("user_id", "timestamp"))
     steps = attach(steps, checkpoint(question_ratings(answers)), ["content_id"], spread_by="moment")
 
-    replayed = _replay(steps.withColumn("start", F.lit(START_RATING)))
+    replayed = _replay(steps.withColumn("start", F.lit(START_RATING)), blocks)
     columns = ["user_id", "updates", "rating", "peak_rating"]
     if not blocks.is_cut:
         return replayed.select(*columns)
     replayed = checkpoint(replayed)
-    joined = _close_seams(steps.filter(blocks.large), replayed.filter(blocks.large)).groupBy("user_id").agg(
+    joined = _close_seams(steps.filter(blocks.large), replayed.filter(blocks.large), blocks).groupBy("user_id").agg(
         F.sum("updates"), F.max_by("rating", BLOCK), F.max("peak_rating")
     )
     return replayed.filter(~blocks.large).select(*columns).union(joined)
 
 
-def _close_seams(steps: DataFrame, replayed: DataFrame) -> DataFrame:
+def _close_seams(steps: DataFrame, replayed: DataFrame, blocks: Blocks) -> DataFrame:
     """Replay blocks until each starts where the one before ends. ``replayed`` has one row per block of a cut user."""
     key = ["user_id", BLOCK]
     handed_over = F.lag("rating", 1, START_RATING).over(Window.partitionBy("user_id").orderBy(BLOCK))
@@ -68,12 +68,12 @@ def _close_seams(steps: DataFrame, replayed: DataFrame) -> DataFrame:
         stale = checkpoint(stale.select(*key, F.col("due").alias("start")))
         if stale.isEmpty():
             return replayed
-        redone = _replay(steps.join(F.broadcast(stale), key))
+        redone = _replay(steps.join(F.broadcast(stale), key), blocks)
         replayed = checkpoint(replayed.join(F.broadcast(stale), key, "left_anti").unionByName(redone).repartition(*key))
 
 
-def _replay(steps: DataFrame) -> DataFrame:
-    rows = steps.select(*_REPLAY_INPUT).repartition(task_count(steps.sparkSession), "user_id", BLOCK)
+def _replay(steps: DataFrame, blocks: Blocks) -> DataFrame:
+    rows = blocks.spread(steps.select(*_REPLAY_INPUT))
     return rows.sortWithinPartitions("user_id", BLOCK, "timestamp").mapInArrow(_replay_partition, _REPLAY_SCHEMA)
 
 

@@ -5,6 +5,7 @@ each block of a history is reduced on its own, and only the blocks' matrices are
 
 For fitting, a stretch carries eight more matrices that weigh each path by how often it makes one of the four
 transitions or four emissions. They combine by the product rule and give the expected counts without a backward pass.
+Arrays of stretches are indexed by matrix, state before, state after and stretch.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 from learntrail.functions.arrays import collect_in_order
 from learntrail.functions.numeric import int_div
 from learntrail.models.parameters import collect_parameters
-from learntrail.operators.answers import LABEL, answers_by_tag, attach_question_part
+from learntrail.operators.answers import LABEL, question_parts, question_tags
 from learntrail.operators.batches import array_column, matrix, opens_run, runs, vector
+from learntrail.operators.joins import Lookup
 from learntrail.operators.ordering import BLOCK, user_blocks
-from learntrail.session import checkpoint, task_count
+from learntrail.session import checkpoint
 
 # Results are packed this many to a row, behind a leading 1 bit, and looked up in a table of all such patterns.
 PACK = 8
@@ -45,8 +47,8 @@ class Parameters(NamedTuple):
         return np.array([[1 - self.p_learn, self.p_learn], [self.p_forget, 1 - self.p_forget]])
 
     def emissions(self) -> np.ndarray:
-        """By result and state."""
-        return np.array([[1 - self.p_guess, self.p_slip], [self.p_guess, 1 - self.p_slip]])
+        """By state and result."""
+        return np.array([[1 - self.p_guess, self.p_guess], [self.p_slip, 1 - self.p_slip]])
 
 
 DEFAULT_PARAMETERS = Parameters()
@@ -55,27 +57,28 @@ DEFAULT_PARAMETERS = Parameters()
 def tag_mastery(answers: DataFrame, questions: DataFrame, parameters: Parameters = DEFAULT_PARAMETERS) -> DataFrame:
     """Per user and skill tag: ``attempts``, ``correct``, and the chance of ``mastery`` after the last answer."""
     blocks, key = user_blocks(answers), ["user_id", BLOCK, "tag"]
-    steps = (parameters.emissions()[:, :, None] * parameters.transitions())[:, None]
+    steps = np.einsum("ir,ij->ijr", parameters.emissions(), parameters.transitions())[None]
 
     def reduce_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pieces(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             labels = vector(batch, LABEL)
-            return steps[labels], np.column_stack([np.ones(len(labels), np.int64), labels])
+            return steps.take(labels, axis=-1), np.stack([np.ones(len(labels), np.int64), labels])
 
         for keys, products, sums in _ordered_products(batches, key, pieces):
-            yield pa.record_batch([*keys.T, *sums.T, array_column(products)], [*key, "attempts", "correct", "effect"])
+            yield pa.record_batch([*keys, *sums, _as_column(products)], [*key, "attempts", "correct", "effect"])
 
     def advance(known: Column, block: Column) -> Column:
         effect = block["effect"]
         unknown_after, known_after = ((1 - known) * effect[state] + known * effect[2 + state] for state in (0, 1))
         return known_after / (unknown_after + known_after)
 
+    schema = f"user_id long, {BLOCK} long, tag long, attempts long, correct long, effect array<double>"
     effects = (
-        answers_by_tag(blocks.rows, questions)
-        .repartition(task_count(answers.sparkSession), *key)
-        .sortWithinPartitions(*key, *blocks.sort_columns)
+        Lookup(question_tags(questions), ["content_id"])
+        .attach_shuffled(blocks.rows, blocks.spread, "inner")
+        .sortWithinPartitions(F.xxhash64(*key), *key, *blocks.sort_columns)
         .select(*key, LABEL)
-        .mapInArrow(reduce_blocks, f"user_id long, {BLOCK} long, tag long, attempts long, correct long, effect array<double>")
+        .mapInArrow(reduce_blocks, schema)
     )
     return effects.groupBy("user_id", F.col("tag").cast("int").alias("tag")).agg(
         F.sum("attempts").alias("attempts"),
@@ -91,17 +94,17 @@ class PartSequences:
         sizes: ``part``, ``sequences`` and ``answers``, one entry per part.
     """
 
-    _KEY = ("part", "user_id", BLOCK, "is_cut")
+    _KEY = ("part", "user_id", BLOCK)
 
     def __init__(self, answers: DataFrame, questions: DataFrame):
         blocks = user_blocks(answers)
         self._has_cut_users = blocks.is_cut
-        rows = attach_question_part(blocks.rows, questions).filter(F.col("part").isNotNull())
-        rows = rows.withColumn("is_cut", blocks.large).repartition(task_count(answers.sparkSession), *self._KEY)
-        index = F.row_number().over(Window.partitionBy(*self._KEY).orderBy(*blocks.sort_columns)) - 1
+        index = F.row_number().over(Window.partitionBy("user_id", BLOCK, "part").orderBy(*blocks.sort_columns)) - 1
         pattern = F.expr(f"shiftleft(1, int(count(*))) + sum(shiftleft({LABEL}, index % {PACK}))")
         self._packed = checkpoint(
-            rows.withColumn("index", index)
+            question_parts(questions)
+            .attach_shuffled(blocks.rows, blocks.spread, "inner")
+            .withColumn("index", index)
             .groupBy(*self._KEY, int_div(F.col("index"), PACK).alias("pack"))
             .agg(pattern.alias("pattern"), F.count("*").alias("answers"))
             .sortWithinPartitions(*self._KEY, "pack")
@@ -122,10 +125,14 @@ class PartSequences:
 
 
 def _multiply(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Join stretches of shape (..., 1 + counted events, 2, 2). Only ratios matter, so the result is rescaled."""
-    joined = first[..., :1, :, :] @ second
-    joined[..., 1:, :, :] += first[..., 1:, :, :] @ second[..., :1, :, :]
-    return joined / np.maximum(joined[..., :1, :, :].sum(axis=(-2, -1), keepdims=True), np.finfo(float).tiny)
+    """Join stretches one by one. Only ratios matter, so the results are rescaled to stay clear of underflow."""
+    joined = np.einsum("ijn,mjkn->mikn", first[0], second)
+    joined[1:] += np.einsum("mijn,jkn->mikn", first[1:], second[0])
+    return joined / np.maximum(joined[0].sum(axis=(0, 1)), np.finfo(float).tiny)
+
+
+def _as_column(stretches: np.ndarray) -> pa.ListArray:
+    return array_column(np.moveaxis(stretches, -1, 0))
 
 
 def _ordered_products(
@@ -137,20 +144,19 @@ def _ordered_products(
     """
     held = None
     for batch in batches:
-        fresh = (np.column_stack([vector(batch, name) for name in key]).astype(np.int64), *pieces(batch))
-        keys, stretches, counts = fresh if held is None else map(np.concatenate, zip(held, fresh))
-        opens = opens_run(*keys.T)
+        fresh = (np.stack([vector(batch, name) for name in key], dtype=np.int64), *pieces(batch))
+        keys, stretches, counts = fresh if held is None else (np.concatenate(both, -1) for both in zip(held, fresh))
+        opens = opens_run(*keys)
         starts = np.flatnonzero(opens)
-        place = np.arange(len(keys)) - starts[np.cumsum(opens) - 1]
-        while len(stretches) > len(starts):
-            odd = place % 2 == 1
-            second = np.flatnonzero(odd)
-            stretches[second - 1] = _multiply(stretches[second - 1], stretches[second])
-            stretches, place = stretches[~odd], place[~odd] // 2
-        reduced = (keys[starts], stretches, np.add.reduceat(counts, starts))
-        held = tuple(values[-1:] for values in reduced)
+        place = np.arange(len(opens)) - starts[np.cumsum(opens) - 1]
+        for level in range(int(place.max()).bit_length()):
+            second = np.flatnonzero(place & ((2 << level) - 1) == 1 << level)
+            first = second - (1 << level)
+            stretches[..., first] = _multiply(stretches.take(first, axis=-1), stretches.take(second, axis=-1))
+        reduced = (keys[:, starts], stretches[..., starts], np.add.reduceat(counts, starts, axis=-1))
+        held = tuple(values[..., -1:] for values in reduced)
         if len(starts) > 1:
-            yield tuple(values[:-1] for values in reduced)
+            yield tuple(values[..., :-1] for values in reduced)
     if held is not None:
         yield held
 
@@ -161,7 +167,7 @@ def _counted(step: np.ndarray, events: Mapping[int, tuple[int, int]]) -> np.ndar
     stretch[0] = step
     for event, cell in events.items():
         stretch[1 + event][cell] = step[cell]
-    return stretch
+    return stretch[..., None]
 
 
 def _transition(parameters: Parameters) -> np.ndarray:
@@ -169,44 +175,44 @@ def _transition(parameters: Parameters) -> np.ndarray:
 
 
 def _pattern_table(parameters: Parameters) -> np.ndarray:
-    """The stretch of every packed pattern: first as the opening of a block, then behind a transition."""
+    """The stretch of every packed pattern as the opening of a block, and then of every one behind a transition."""
     move = _transition(parameters)
     emit = [
         _counted(np.diag(chances), {4 + result: (0, 0), 6 + result: (1, 1)})
-        for result, chances in enumerate(parameters.emissions())
+        for result, chances in enumerate(parameters.emissions().T)
     ]
-    by_length = [np.zeros((2, 9, 2, 2)), np.stack(emit)]
+    by_length = [np.zeros((9, 2, 2, 2)), np.concatenate(emit, -1)]
     for _ in range(PACK - 1):
-        by_length.append(np.concatenate([_multiply(by_length[-1], _multiply(move, result)) for result in emit]))
-    opening = np.concatenate(by_length)
-    return np.stack([opening, _multiply(move, opening)])
+        by_length.append(np.concatenate([_multiply(by_length[-1], _multiply(move, result)) for result in emit], -1))
+    opening = np.concatenate(by_length, -1)
+    return np.concatenate([opening, _multiply(move, opening)], -1)
 
 
 def _expected_counts(sequences: np.ndarray, parameters: Parameters) -> np.ndarray:
     """Summed over whole sequences: the two start states, four transitions and four emissions."""
-    by_start = sequences.sum(axis=-1) * [1 - parameters.p_start, parameters.p_start]
-    weighted = np.concatenate([by_start[:, 0], by_start[:, 1:].sum(axis=-1)], axis=1)
-    return (weighted / by_start[:, 0].sum(axis=-1, keepdims=True)).sum(axis=0)
+    by_start = np.einsum("i,mijn->min", [1 - parameters.p_start, parameters.p_start], sequences)
+    return (np.concatenate([by_start[0], by_start[1:].sum(axis=1)]) / by_start[0].sum(axis=0)).sum(axis=-1)
 
 
 def _count_partition(
     batches: Iterator[pa.RecordBatch], key: Sequence[str], current: Mapping[int, Parameters]
 ) -> Iterator[pa.RecordBatch]:
-    """Expected counts of whole sequences, under no user, and the stretch of each block of a user who was cut."""
+    """The stretch of each block of a user who was cut, and under no user the expected counts of all the others."""
     table = cache(lambda part: _pattern_table(current[part]))
-    names, nobody = ["part", "user_id", BLOCK, "figures"], pa.nulls(1, pa.int64())
+    names, totals = ["part", "user_id", BLOCK, "figures"], {}
 
     def pieces(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        parts, patterns, later = vector(batch, "part"), vector(batch, "pattern"), np.minimum(vector(batch, "pack"), 1)
-        stretches = [table(parts[run.start])[later[run], patterns[run]] for run in runs(parts)]
-        return np.concatenate(stretches), vector(batch, "answers")
+        parts, entries = vector(batch, "part"), vector(batch, "pattern") + (vector(batch, "pack") > 0) * (2 << PACK)
+        stretches = [table(parts[run.start]).take(entries[run], axis=-1) for run in runs(parts)]
+        return np.concatenate(stretches, -1), vector(batch, "answers")
 
     for keys, products, _ in _ordered_products(batches, key, pieces):
-        cut = keys[:, -1] == 1
-        yield pa.record_batch([*keys[cut, :-1].T, array_column(products[cut])], names)
-        for part in np.unique(keys[~cut, 0]):
-            counts = _expected_counts(products[~cut & (keys[:, 0] == part)], current[part])
-            yield pa.record_batch([[part], nobody, nobody, array_column(counts[None])], names)
+        parts, cut = keys[0], keys[-1] > 0
+        yield pa.record_batch([*keys[:, cut], _as_column(products[..., cut])], names)
+        for part in np.unique(parts[~cut]).tolist():
+            totals[part] = totals.get(part, 0) + _expected_counts(products[..., ~cut & (parts == part)], current[part])
+    for part, counts in totals.items():
+        yield pa.record_batch([[part], *[pa.nulls(1, pa.int64())] * 2, array_column(counts[None])], names)
 
 
 def _join_blocks(blocks: pa.Table, current: Mapping[int, Parameters]) -> pa.Table:
@@ -215,8 +221,8 @@ def _join_blocks(blocks: pa.Table, current: Mapping[int, Parameters]) -> pa.Tabl
         counts = figures.sum(axis=0)
     else:
         move = _transition(current[part])
-        whole = reduce(lambda left, right: _multiply(_multiply(left, move), right), figures.reshape(-1, 9, 2, 2))
-        counts = _expected_counts(whole[None], current[part])
+        whole = reduce(lambda left, right: _multiply(_multiply(left, move), right), figures.reshape(-1, 9, 2, 2, 1))
+        counts = _expected_counts(whole, current[part])
     return pa.table({"part": [part], "figures": array_column(counts[None])})
 
 

@@ -13,17 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from learntrail.functions.timing import (
-    DECAY_ALPHA,
-    MAX_ELAPSED_SECONDS,
-    MAX_LAG_MINUTES,
-    MINUTE_MS,
-    distance_bucket_table,
-)
+from learntrail.functions.timing import MAX_ELAPSED_SECONDS, MAX_LAG_MINUTES, distance_bucket_table
+from learntrail.functions.timing_numpy import decay_scales, elapsed_buckets, lag_buckets, slot_lags, slot_positions
 from learntrail.functions.tokens import RESPONSE_OFFSET, START_TIME
 from learntrail.models.network.layers import FLOAT, HIDDEN_BUCKET, Pass, Signal, View
 from learntrail.models.parameters import index_in
-from learntrail.models.slot_features import elapsed_buckets, lag_buckets, slot_lags, slot_positions
 
 ENCODER_DECODER = "encoder_decoder"
 DUAL_ENCODER = "dual_encoder"
@@ -164,6 +158,5 @@ class Forward:
         if self.hides_simultaneous:
             # A slot always sees itself, and from another stream the start slot.
             visible = visible & ((gaps != 0) | ((back if query_stream == key_stream else slots) == 0))
-        minutes = np.maximum(gaps, 0).astype(FLOAT) / MINUTE_MS
-        scale = math.sqrt(self.shape.width / self.shape.heads) + DECAY_ALPHA - DECAY_ALPHA / (minutes + 1)
+        scale = decay_scales(gaps.astype(FLOAT), self.shape.width // self.shape.heads)
         return View(1 / scale, np.where(visible, _DISTANCE_BUCKET.take(apart(self.steps), mode="clip"), HIDDEN_BUCKET))

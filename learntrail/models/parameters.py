@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MAX_PARAMETER_ROWS = 2_000_000
 
@@ -17,6 +20,15 @@ def collect_parameters(table: DataFrame, order: str, max_rows: int = MAX_PARAMET
     return rows.sort_by(order)
 
 
+def weights_by_code(feature_weights: DataFrame, features: Sequence[str], last_code: int) -> dict[str, np.ndarray]:
+    """Each feature's weights for the codes from 0 to ``last_code``; 0 where the table has none."""
+    weights = {feature: np.zeros(last_code + 1) for feature in features}
+    wanted = feature_weights.filter(F.col("feature").isin(*features) & F.col("code").between(0, last_code))
+    for row in wanted.collect():
+        weights[row.feature][row.code] = row.weight
+    return weights
+
+
 def index_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The position of each value in the sorted array ``known``; ``len(known)`` for a value that it lacks."""
     places = np.searchsorted(known, values)

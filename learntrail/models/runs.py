@@ -15,7 +15,7 @@ from learntrail.models.correctness import CorrectnessModel, fit_correctness_mode
 from learntrail.models.network.architectures import NETWORK_KINDS, Architecture
 from learntrail.models.network.model import Network
 from learntrail.models.network.training import Schedule, Trainer
-from learntrail.operators.answers import attach_question_part
+from learntrail.operators.answers import question_parts
 from learntrail.operators.examples import prediction_examples, training_examples
 from learntrail.operators.holdout import VALID, Holdout, SplitSettings
 from learntrail.operators.metrics import overall_auc, roc_auc
@@ -109,13 +109,13 @@ def save_run(model: Model, predictions: DataFrame, folder: str, report: dict) ->
 def evaluate_holdout(answers: DataFrame, questions: DataFrame, output_dir: str, settings: RunSettings) -> SavedRun:
     """Do a whole run, and save it in a folder under ``output_dir`` that is named after it."""
     folder, holdout = f"{output_dir}/{settings.name}", Holdout(answers, settings.split)
-    answers = attach_question_part(answers, questions)
     train, histories = holdout.training(answers), holdout.validation_histories(answers)
     report = {"settings": asdict(settings), "answers": holdout.clock.answers}
     if settings.model == LOGISTIC:
-        model = fit_correctness_model(train, settings.window_size)
+        model = fit_correctness_model(train, questions, settings.window_size)
     else:
-        histories = materialize(histories)
+        parts = question_parts(questions)
+        train, histories = parts.attach(train), materialize(parts.attach(histories))
         model, report["epochs"] = _train_network(train, histories, settings, f"{folder}/epochs", report)
     return save_run(model, model.predict(histories, F.col("split") == VALID, ["is_epoch_valid"]), folder, report)
 

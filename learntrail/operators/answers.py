@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learntrail.functions.timing import elapsed_seconds
-from learntrail.functions.tokens import PART_OFFSET, QUESTION_OFFSET, category_id, input_id, skill_tags
+from learntrail.functions.tokens import PART_OFFSET, QUESTION_OFFSET, category_id, input_id, response_id, skill_tags
 from learntrail.operators.joins import Lookup, attach
 from learntrail.sources.schemas import QUESTION
 
@@ -57,7 +57,6 @@ def reserve_token_ids(df: DataFrame, offsets: Mapping[str, int] = TOKEN_OFFSETS)
 
 
 def with_model_inputs(answers: DataFrame) -> DataFrame:
-    """Add ``input_id``, ``category_id`` and ``elapsed_time`` in seconds to answers that have their ``part``."""
-    return answers.withColumns(
-        {"input_id": input_id(), "category_id": category_id(), "elapsed_time": elapsed_seconds(PRIOR_ELAPSED)}
-    )
+    """Add ``input_id``, ``category_id``, ``result_id`` and ``elapsed_time`` in seconds to answers with a ``part``."""
+    ids = {"input_id": input_id(), "category_id": category_id(), "result_id": response_id(F.col(LABEL))}
+    return answers.withColumns(ids | {"elapsed_time": elapsed_seconds(PRIOR_ELAPSED)})

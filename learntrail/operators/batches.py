@@ -33,6 +33,12 @@ def array_column(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.Li
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), values.ravel())
 
 
+def positions_within(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each element of arrays with these lengths, the array that holds it and its position there."""
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    return owner, np.arange(len(owner)) - (np.cumsum(lengths) - lengths)[owner]
+
+
 def opens_run(*columns: np.ndarray) -> np.ndarray:
     """True for the first row, and for each row that differs from the one before in any column."""
     opens = np.ones(len(columns[0]), bool)

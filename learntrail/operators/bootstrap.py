@@ -14,9 +14,17 @@ from pyspark.sql import functions as F
 from learntrail.operators.batches import opens_run, runs, vector
 from learntrail.operators.metrics import auc_of_tallies, label_counts
 from learntrail.session import materialize, task_count
+from learntrail.sources.schemas import ddl
 
 RESAMPLES = 400
-_RUN_SCHEMA = "model_name string, resample long, probability double, right double, wrong double, margin double"
+_RUN_COLUMNS = {
+    "model_name": "string",
+    "resample": "long",
+    "probability": "double",
+    "right": "double",
+    "wrong": "double",
+    "margin": "double",
+}
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(16)])
 
 
@@ -32,7 +40,7 @@ def bootstrap_auc(scored: DataFrame, resamples: int = RESAMPLES, seed: int = 0)
         tallies.repartitionByRange(task_count(scored.sparkSession), *order)
         .sortWithinPartitions(*order)
         .withColumn("user_hash", F.xxhash64("user_id", F.lit(seed)))
-        .mapInArrow(partial(_resampled_runs, resamples=resamples), _RUN_SCHEMA)
+        .mapInArrow(partial(_resampled_runs, resamples=resamples), ddl(_RUN_COLUMNS))
     )
     merged = pieces.groupBy("model_name", "resample", "probability").agg(
         *[F.sum(name).alias(name) for name in ("right", "wrong", "margin")]
@@ -56,35 +64,31 @@ def _deviation(values: Column, near_mean: Column) -> Column:
     return F.when(count > 1, F.sqrt(F.greatest((second - first * first / count) / (count - 1), F.lit(0.0))))
 
 
-def _draws(user_hashes: np.ndarray, resamples: int) -> np.ndarray:
-    """How often each resample draws each user, from a SplitMix64 stream seeded by the user."""
-    users, user_of_row = np.unique(user_hashes.view(np.uint64), return_inverse=True)
-    state = users[:, None] + np.arange(resamples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+def _draws(user_hashes: np.ndarray, resamples: int, poisson: np.ndarray) -> np.ndarray:
+    """How often each resample draws each user: 16 bits apiece from a SplitMix64 stream that the user seeds."""
+    steps = np.arange(1, resamples // 4 + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    state = user_hashes.view(np.uint64)[:, None] + steps
     state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
-    draws = np.searchsorted(_POISSON_CDF, (state ^ (state >> 31)) / 2.0**64).astype(float)
+    draws = poisson.take((state ^ (state >> 31)).view(np.uint16))[:, : resamples + 1]
     draws[:, 0] = 1
-    return draws[user_of_row]
+    return np.ascontiguousarray(draws.T)
 
 
 def _resampled_runs(batches: Iterator[pa.RecordBatch], resamples: int) -> Iterator[pa.RecordBatch]:
     """Reduce each batch to three runs. Its lowest and highest score stay apart, as other batches may share them."""
+    poisson = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
     for batch in batches:
         for rows in (batch[piece] for piece in runs(vector(batch, "model_name"))):
-            draws, scores = _draws(vector(rows, "user_hash"), resamples), vector(rows, "probability")
-            ties = np.flatnonzero(opens_run(scores))
-            right, wrong = (np.add.reduceat(draws * vector(rows, name)[:, None], ties) for name in ("right", "wrong"))
-            edges = sorted({0, 1, len(ties) - 1, len(ties)})
-            for run in map(slice, edges, edges[1:]):
-                rights, wrongs = right[run].sum(0), wrong[run].sum(0)
-                margin = np.einsum("ij,ij->j", right[run], 2 * wrong[run].cumsum(0) - wrong[run]) - rights * wrongs
-                yield pa.record_batch(
-                    {
-                        "model_name": pa.repeat(rows.column("model_name")[0], resamples + 1),
-                        "resample": np.arange(resamples + 1),
-                        "probability": np.full(resamples + 1, scores[ties[run.start]]),
-                        "right": rights,
-                        "wrong": wrongs,
-                        "margin": margin,
-                    }
-                )
+            scores, right, wrong = (vector(rows, name).astype(float) for name in ("probability", "right", "wrong"))
+            tie_start, tie_end = (np.searchsorted(scores, scores, side) for side in ("left", "right"))
+            starts = np.unique([0, tie_end[0] % len(scores), tie_start[-1]])
+            figures = []
+            for draws in _draws(vector(rows, "user_hash"), resamples, poisson):
+                rights, wrongs_before = draws * right, np.cumulative_sum(draws * wrong, include_initial=True)
+                run_right, run_edges = np.add.reduceat(rights, starts), wrongs_before[[*starts, -1]]
+                lead = np.add.reduceat(rights * (wrongs_before.take(tie_start) + wrongs_before.take(tie_end)), starts)
+                figures.append((run_right, np.diff(run_edges), lead - run_right * (run_edges[:-1] + run_edges[1:])))
+            resample, run = np.divmod(np.arange(len(figures) * len(starts)), len(starts))
+            model = pa.repeat(rows.column("model_name")[0], len(run))
+            yield pa.record_batch([model, resample, scores[starts[run]], *np.hstack(figures)], list(_RUN_COLUMNS))

@@ -22,7 +22,7 @@ def label_encode(df: DataFrame, codes: Mapping[str, str]) -> DataFrame:
     """Add 0-based codes that follow the sorted distinct values. ``codes`` maps each new column to its source."""
     rows, encoded = df.count(), df
     for code, column in codes.items():
-        values = Blocks(df.select(column).dropna().distinct(), [], column, row_count=rows).numbered()
+        values = Blocks(df.select(column).dropna().distinct(), [], column, max_rows=rows).numbered()
         encoded = encoded.join(values.select(column, F.col(POSITION).cast("int").alias(code)), column, "left")
     return encoded.select(*df.columns, *codes)
 

@@ -24,25 +24,23 @@ INPUT_ARRAYS = {
     "timestamp": "timestamp",
     "elapsed_time": "elapsed_time",
 }
-HISTORY_ARRAYS = {**INPUT_ARRAYS, "target": LABEL}
+HISTORY_ARRAYS = {**INPUT_ARRAYS, "result_ids": "result_id", "target": LABEL}
 MASKS = ["attention_mask", "decoder_attention_mask"]
 EXAMPLE_ARRAYS = [*INPUT_ARRAYS, "response_ids", *MASKS]
 
 
 def pad_and_mask(examples: DataFrame, size: int, timestamp_pad: int = PAD_ID) -> DataFrame:
     """Add ``response_ids`` and both masks to unpadded :data:`HISTORY_ARRAYS`, and right-pad all to ``size``."""
-    arrays = {name: F.col(name) for name in HISTORY_ARRAYS}
-    arrays["response_ids"] = shifted_responses(F.col("target"))
+    arrays = {name: F.col(name) for name in (*INPUT_ARRAYS, "target")}
+    arrays["response_ids"] = shifted_responses(F.col("result_ids"))
     arrays |= dict.fromkeys(MASKS, F.array_repeat(F.lit(1), F.size("target")))
     fillers = dict.fromkeys(arrays, PAD_ID) | {"timestamp": timestamp_pad}
     return examples.withColumns({name: pad_right(array, size, F.lit(fillers[name])) for name, array in arrays.items()})
 
 
-def training_examples(
-    answers: DataFrame, size: int = WINDOW_SIZE, stride: int | None = None, row_count: int | None = None
-) -> DataFrame:
+def training_examples(answers: DataFrame, size: int = WINDOW_SIZE, stride: int | None = None) -> DataFrame:
     """One padded example with its ``target`` labels per window of ``answers``, which must have their ``part``."""
-    windows = train_windows(with_model_inputs(answers), HISTORY_ARRAYS, size, stride, row_count)
+    windows = train_windows(with_model_inputs(answers), HISTORY_ARRAYS, size, stride)
     return pad_and_mask(windows, size).select(*WINDOW_KEY, *EXAMPLE_ARRAYS, "target")
 
 

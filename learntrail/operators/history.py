@@ -20,9 +20,9 @@ SCALED_TIME_FEATURES = {"lag_z": "log_lag", "elapsed_z": "elapsed_seconds"}
 _PREVIOUS_TIME = Running(F.max, "timestamp", Frame.BELOW)
 
 
-def with_lag(answers: DataFrame, cap: int = MAX_LAG_MINUTES, row_count: int | None = None) -> DataFrame:
+def with_lag(answers: DataFrame, cap: int = MAX_LAG_MINUTES) -> DataFrame:
     """Add ``lag_minutes``, the time since the user's latest answer with a smaller timestamp."""
-    rows = user_blocks(answers, row_count).scan(_previous=_PREVIOUS_TIME)
+    rows = user_blocks(answers).scan(_previous=_PREVIOUS_TIME)
     return rows.select(*answers.columns, lag_minutes(F.col("timestamp"), F.col("_previous"), cap).alias("lag_minutes"))
 
 
@@ -34,64 +34,65 @@ def with_time_features(answers: DataFrame) -> DataFrame:
 def with_history(
     answers: DataFrame,
     window_size: int = WINDOW_SIZE,
-    totals: Mapping[str, tuple[Column, int]] | None = None,
-    row_count: int | None = None,
+    sums: Mapping[str, Column] | None = None,
+    sum_windows: Sequence[int] = (),
 ) -> DataFrame:
     """Summarize each answer's history: those of the ``window_size - 1`` answers before it with a smaller timestamp.
 
     Simultaneous answers are left out because their results are not known when the question is shown. The columns
-    added are ``lag_minutes`` as in :func:`with_lag`, ``history_size``, ``history_correct``, ``previous_label`` (null
-    without history) and ``first_elapsed``, the prior solving time in seconds that the first simultaneous answer in
-    the window reports. Each entry of ``totals`` adds the sum of an expression over the history under its own window
-    size, which may be shorter.
+    added are ``lag_minutes`` as in :func:`with_lag`, ``previous_label`` (null without history) and ``first_elapsed``,
+    the prior solving time in seconds that the first simultaneous answer in the window reports.
 
-    Sums are differences of running totals, so the cost per answer does not depend on the window size.
+    Each of ``sums`` is added up over the history under each size in ``sum_windows``, as ``<name>_<size>``. These are
+    differences of running totals, so the cost per answer does not depend on the window size.
     """
-    sums = {"history_size": (F.lit(1), window_size), "history_correct": (F.col(LABEL), window_size), **(totals or {})}
-    if not all(1 <= size <= window_size for _, size in sums.values()):
+    if not all(1 <= size <= window_size for size in (window_size, *sum_windows)):
         raise ValueError("window sizes must be positive, and none may exceed window_size")
-    reach = window_size - 1
-    blocks = user_blocks(answers, row_count)
+    blocks, reach, sums = user_blocks(answers), window_size - 1, sums or {}
     ordered, seconds = blocks.ordered, elapsed_seconds(PRIOR_ELAPSED)
 
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    rows = blocks.numbered(reach, _time_outside=_PREVIOUS_TIME).withColumns(
-        {
-            "_last_time": F.lag("timestamp").over(ordered),
-            "_last_label": F.lag(LABEL).over(ordered),
-            **{f"_{name}": or_zero(F.sum(value).over(before)) for name, (value, _) in sums.items()},
-        }
-    )
-
-    def at_moment_start(value: Column) -> Column:
-        opens = ~F.col("timestamp").eqNullSafe(F.col("_last_time"))
-        return F.last(F.when(opens, value), ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    so_far = {
+        "_time": F.lag("timestamp").over(ordered),
+        "_label": F.lag(LABEL).over(ordered),
+        **{f"_{name}": F.sum(value).over(before) for name, value in sums.items()},
+    }
+    rows = blocks.numbered(reach, _time_outside=_PREVIOUS_TIME).withColumns(so_far | {"_seconds": seconds})
+
+    # What held at the first answer with this timestamp is what may be known at all of them.
+    opens, through = ~F.col("timestamp").eqNullSafe(F.col("_time")), ordered.rowsBetween(Window.unboundedPreceding, 0)
+    known = {f"_known{name}": F.last(F.when(opens, F.col(name)), True).over(through) for name in (*so_far, "_seconds")}
+    expired = {f"_{name}_{size}": F.lag(f"_{name}", size - 1).over(ordered) for name in sums for size in sum_windows}
+    edges = {
+        "_opened_at": F.last(F.when(opens, F.col(POSITION)), True).over(through),
+        "_oldest_seconds": F.lag("_seconds", reach).over(ordered),
+    }
+    rows = rows.withColumns(known | expired | edges).filter(is_own_row())
 
-    simultaneous = F.col(POSITION) - at_moment_start(F.col(POSITION))
+    def has_room(size: int) -> Column:
+        return F.col(POSITION) - F.col("_opened_at") < size - 1
 
     def history_sum(name: str, size: int) -> Column:
-        running = F.col(f"_{name}")
-        inside = at_moment_start(running) - or_zero(F.lag(running, size - 1).over(ordered))
-        return F.when(simultaneous < size - 1, inside).otherwise(0)
-
-    previous_time = F.coalesce(at_moment_start(F.col("_last_time")), "_time_outside")
-    has_room = simultaneous < reach
-    features = {
-        "lag_minutes": lag_minutes(F.col("timestamp"), previous_time),
-        "previous_label": F.when(has_room, at_moment_start(F.col("_last_label"))),
-        "first_elapsed": F.when(has_room, at_moment_start(seconds)).otherwise(F.lag(seconds, reach).over(ordered)),
-        **{name: history_sum(name, size) for name, (_, size) in sums.items()},
-    }
-    return rows.withColumns(features).filter(is_own_row()).select(*answers.columns, *features)
+        return F.when(has_room(size), or_zero(f"_known_{name}") - or_zero(f"_{name}_{size}")).otherwise(0)
+
+    return rows.select(
+        *answers.columns,
+        lag_minutes(F.col("timestamp"), F.coalesce("_known_time", "_time_outside")).alias("lag_minutes"),
+        F.when(has_room(window_size), F.col("_known_label")).alias("previous_label"),
+        F.when(has_room(window_size), F.col("_known_seconds")).otherwise(F.col("_oldest_seconds")).alias("first_elapsed"),
+        *[history_sum(name, size).alias(f"{name}_{size}") for name in sums for size in sum_windows],
+    )
 
 
 def answer_features(answers: DataFrame, window_size: int = WINDOW_SIZE) -> DataFrame:
     """Add the time features, ``history_size``, and the history's ``last_label`` and ``mean_label``."""
-    return with_time_features(with_history(answers, window_size)).withColumns(
+    rows = with_history(answers, window_size, {"seen": F.lit(1), "right": F.col(LABEL)}, [window_size])
+    seen, right = F.col(f"seen_{window_size}"), F.col(f"right_{window_size}")
+    return with_time_features(rows).withColumns(
         {
-            "history_size": F.col("history_size").cast("int"),
+            "history_size": seen.cast("int"),
             "last_label": F.coalesce("previous_label", F.lit(NEUTRAL_LABEL)),
-            "mean_label": F.coalesce(F.try_divide("history_correct", "history_size"), F.lit(NEUTRAL_LABEL)),
+            "mean_label": F.coalesce(F.try_divide(right, seen), F.lit(NEUTRAL_LABEL)),
         }
     )
 

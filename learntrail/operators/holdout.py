@@ -198,9 +198,9 @@ class Holdout:
         return latest(materialize(contenders.filter(F.col("time") >= earliest)), ranks, earliest)
 
 
-def validation_index(valid: DataFrame, row_count: int | None = None) -> DataFrame:
+def validation_index(valid: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Add ``list_idx``, each validation answer's 1-based position among those of its user."""
-    return user_blocks(valid, row_count).numbered().select(*valid.columns, (F.col(POSITION) + 1).alias("list_idx"))
+    return user_blocks(valid, max_rows).numbered().select(*valid.columns, (F.col(POSITION) + 1).alias("list_idx"))
 
 
 def split_sizes(split_answers: DataFrame) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import Counter
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
-from learntrail.functions.numeric import ceil_div, or_zero
-from learntrail.operators.skew import block_sample
-from learntrail.session import checkpoint
+from learntrail.functions.arrays import literal_array
+from learntrail.functions.numeric import or_zero
+from learntrail.operators.skew import take_sample
 
 BROADCAST_BYTES_SETTING = "spark.learntrail.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
@@ -48,17 +50,19 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     Only the table rows of hot keys are repeated. There are at most as many hot keys as blocks of work, which bounds
     the list that is broadcast.
     """
-    keys = list(keys)
-    sampled = block_sample(rows.select(*keys))
-    if sampled is None:
-        return rows.join(table, keys, how)
-    sample, per_block = sampled
-    hot = sample.groupBy(*keys).agg(ceil_div(F.count("*"), per_block).alias("_ways")).filter(F.col("_ways") > 1)
-    hot = F.broadcast(checkpoint(hot))
+    key_hash = F.xxhash64(*keys).alias("_key")
+    sample = take_sample(rows.select(key_hash))
+    hot = [(key, math.ceil(n / sample.per_block)) for (key,), n in Counter(sample.rows).items() if n > sample.per_block]
+    if not hot:
+        return rows.join(table, list(keys), how)
+    hot_keys = F.broadcast(rows.sparkSession.tvf.inline(literal_array(hot, StructType.fromDDL("_key long, _ways long"))))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.select("*", key_hash).join(hot_keys, "_key", "left").select(*side.columns, salt.alias("_salt"))
+
     ways = F.coalesce("_ways", F.lit(1))
-    spread = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), ways))
-    repeated = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.drop("_ways").join(repeated.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted(rows, F.pmod(F.xxhash64(spread_by), ways)).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 class Lookup:
@@ -76,6 +80,10 @@ class Lookup:
             return rows.join(self.table, self.keys, how)
         return salted_join(rows, self.table, self.keys, how, spread_by)
 
+    def attach_shuffled(self, rows: DataFrame, shuffle: Callable[[DataFrame], DataFrame], how: str = "left") -> DataFrame:
+        """:meth:`attach` and ``shuffle`` in the cheaper order: a broadcast table's columns need not be shuffled."""
+        return self.attach(shuffle(rows), how) if self.is_small else shuffle(self.attach(rows, how))
+
 
 def attach(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", spread_by: str = "row_id"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learntrail.functions.arrays import collect_in_order, stacked
-from learntrail.functions.numeric import largest_step, logit_loss, or_zero, real_slots
+from learntrail.functions.numeric import int_div, largest_step, logit_loss, or_zero
 from learntrail.operators.answers import LABEL, attach_question_part
 from learntrail.operators.ordering import BLOCK, Blocks, Frame, Running, user_blocks
 from learntrail.session import materialize
@@ -71,26 +71,20 @@ def overall_auc(scored: DataFrame) -> float | None:
     return roc_auc(scored).first()["auc"]
 
 
-def example_cost(logits: str, targets: str, mask: str) -> Column:
-    """The cross-entropy of a right-padded example, summed over its real slots."""
-    real = F.slice(logits, 1, real_slots(F.col(mask))).cast("array<double>")
-    costs = F.transform(real, lambda logit, slot: logit_loss(logit, F.get(targets, slot)))
-    return F.aggregate(costs, F.lit(0.0), lambda total, cost: total + cost)
-
-
 def masked_log_loss(outputs: DataFrame, by: Sequence[str], example: Sequence[str]) -> DataFrame:
     """Per group, the loss of ``logits`` against ``targets`` where ``loss_mask`` is 1. Repeated examples count once.
 
     ``loss`` is the mean over all slots, as a training loop reports it; ``loss_per_answer`` leaves the padding out.
     """
-    costs = outputs.select(
-        *by,
-        *example,
-        example_cost("logits", "targets", "loss_mask").alias("cost"),
-        real_slots(F.col("loss_mask")).alias("real"),
-        F.size("logits").alias("slots"),
-    ).dropDuplicates([*by, *example])
-    return costs.groupBy(*by).agg(
+    slots = outputs.select(*by, *example, "logits", "targets", F.posexplode("loss_mask").alias("slot", "real"))
+    cost = F.when(F.col("real") == 1, logit_loss(F.get("logits", "slot").cast("double"), F.get("targets", "slot")))
+    copies = F.count_if(F.col("slot") == 0)
+    examples = slots.groupBy(*by, *example).agg(
+        (or_zero(F.sum(cost)) / copies).alias("cost"),
+        int_div(F.sum("real"), copies).alias("real"),
+        int_div(F.count("*"), copies).alias("slots"),
+    )
+    return examples.groupBy(*by).agg(
         F.count("*").alias("examples"),
         F.sum("real").alias("real_slots"),
         (F.sum("cost") / F.sum("slots")).alias("loss"),
@@ -113,7 +107,7 @@ def compare_models(scored: DataFrame) -> DataFrame:
     first = scored.select("row_id", "label", F.col("model_name").alias("model_a"), F.col("probability").alias("a"))
     second = scored.select("row_id", "label", F.col("model_name").alias("model_b"), F.col("probability").alias("b"))
     common = materialize(first.join(second, ["row_id", "label"]).filter(F.col("model_a") < F.col("model_b")))
-    count, right = common.count(), F.col("label") == 1
+    right = F.col("label") == 1
 
     def with_placement(rows: DataFrame, score: str) -> DataFrame:
         """Add the share of answers with the other label that this one is ordered correctly against."""
@@ -122,7 +116,7 @@ def compare_models(scored: DataFrame) -> DataFrame:
         totals = {f"{a}_{b}": Running(F.sum, value, frame) for a, value in labels.items() for b, frame in frames.items()}
         lead = F.when(right, F.expr("try_divide(wrong_below - wrong_above, wrong_all)"))
         lead = lead.otherwise(F.expr("try_divide(right_above - right_below, right_all)"))
-        placed = Blocks(rows, pair, score, "row_id", count).scan(**totals)
+        placed = Blocks(rows, pair, score, "row_id").scan(**totals)
         return placed.select(*rows.columns, ((1 + lead) / 2).alias(f"placement_{score}"))
 
     def spread(side: Column) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegralType, StructType
 
 from learntrail.functions.arrays import literal_array
 from learntrail.functions.numeric import or_zero
-from learntrail.operators.skew import block_sample
+from learntrail.operators.skew import Sample, take_sample
 from learntrail.session import checkpoint
 
 BLOCK = "_block"
@@ -32,8 +32,9 @@ BLOCK_END = "_block_end"
 OWN = "_own"
 
 _TIE = "_tie"
-_BEFORE_TIES = None
-_AFTER_TIES = 2**63 - 1
+# Within a struct, null sorts before every value.
+_FIRST = None
+_LAST_TIE = 2**63 - 1
 
 
 class Frame(Enum):
@@ -65,16 +66,18 @@ class Blocks:
 
     Rows with equal ``order`` share a block unless there are too many of them. Then they get blocks of their own, and
     ``crowded`` is true. Key and order columns must not be null. ``df`` is read more than once, though only a few of
-    its columns, so materialize it first if it is costly. Give ``row_count`` if it is roughly known.
+    its columns, so materialize it first if it is costly. ``max_rows`` saves sampling a table known to be small.
 
     Attributes:
-        rows: ``df`` with the column ``BLOCK``, which rises along each group.
+        rows: ``df`` with the column ``BLOCK``. It is 0 for whole groups; otherwise it rises along the group, and
+            no two groups share a value.
         whole, ordered: window specifications over one block of one group.
         large: a filter that keeps the groups that were cut.
+        tasks: the number of partitions that suits the number of rows.
     """
 
     def __init__(
-        self, df: DataFrame, keys: Sequence[str], order: str, tiebreak: str | None = None, row_count: int | None = None
+        self, df: DataFrame, keys: Sequence[str], order: str, tiebreak: str | None = None, max_rows: int | None = None
     ):
         self.keys = list(keys)
         self.order = order
@@ -85,10 +88,15 @@ class Blocks:
 
         place = [*keys, order, (F.col(tiebreak) if tiebreak else F.lit(0)).cast("long").alias(_TIE)]
         places = df.select(*place)
-        cuts, self.crowded = _choose_cuts(_sample_marks(places, self.keys, row_count))
-        self.is_cut = bool(cuts)
-        self.rows = _with_block(df, F.struct(*place), cuts, places.schema)
+        sample = take_sample(places, max_rows)
+        cuts, self.crowded = _choose_cuts(sample)
+        self.is_cut, self.tasks = bool(cuts), sample.tasks
         self.large = _is_among(self.keys, {cut[: len(keys)] for cut in cuts}, places.schema)
+        self.rows = _with_block(df, F.when(self.large, F.struct(*place)), cuts, places.schema)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by block. Later windows and groupings that include the block's key need no further shuffle."""
+        return rows.repartition(self.tasks, *(self.partition if self.is_cut else self.keys or [BLOCK]))
 
     def summary(self, carried: Mapping[str, Running], **totals: Column) -> DataFrame:
         """One row per block of a cut group, with aggregates of the group's other blocks and ``totals`` of its own.
@@ -103,9 +111,10 @@ class Blocks:
 
     def carry(self, **carried: Running) -> DataFrame:
         """The rows, with what each aggregate finds outside the row's own block; null for groups that are whole."""
+        rows = self.spread(self.rows)
         if not self.is_cut:
-            return self.rows.withColumns({name: F.when(F.lit(False), _column(r.value)) for name, r in carried.items()})
-        return self.rows.join(F.broadcast(self.summary(carried)), self.partition, "left")
+            return rows.withColumns({name: F.when(F.lit(False), _column(r.value)) for name, r in carried.items()})
+        return self._with_summary(rows, self.summary(carried))
 
     def scan(self, **aggregates: Running) -> DataFrame:
         """The rows, with running aggregates over their whole group."""
@@ -139,7 +148,7 @@ class Blocks:
             GROUP_SIZE: F.coalesce(GROUP_SIZE, block_rows),
             BLOCK_START: start,
         }
-        rows = rows.join(F.broadcast(summary), self.partition, "left").withColumns(numbers)
+        rows = self._with_summary(self.spread(rows), summary).withColumns(numbers)
         return rows.withColumn(BLOCK_END, F.coalesce(BLOCK_END, GROUP_SIZE))
 
     def with_lead_in(self, count: int) -> DataFrame:
@@ -149,6 +158,9 @@ class Blocks:
             return own
         return own.unionByName(self._lead_in(checkpoint(self._bounds({})), count).withColumn(OWN, F.lit(False)))
 
+    def _with_summary(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(summary.drop(*self.keys)), BLOCK, "left")
+
     def _bounds(self, carried: Mapping[str, Running]) -> DataFrame:
         one, start = F.lit(1), or_zero(BLOCK_START)
         counts = {BLOCK_START: Running(F.sum, one, Frame.BEFORE), GROUP_SIZE: Running(F.sum, one, Frame.ALL)}
@@ -159,21 +171,16 @@ class Blocks:
         """For each block, the ``count`` rows before it. They can come from several short blocks."""
         bounds = summary.select(*self.partition, BLOCK_START, BLOCK_END)
         from_end = F.row_number().over(self.whole.orderBy(*map(F.desc, self.sort_columns)))
-        tails = (
-            self.rows.filter(self.large)
-            .withColumn("_from_end", from_end)
-            .filter(F.col("_from_end") <= count)
-            .join(F.broadcast(bounds), self.partition)
-            .withColumn(POSITION, F.col(BLOCK_END) - F.col("_from_end"))
-        )
+        tails = self.rows.filter(self.large).withColumn("_from_end", from_end).filter(F.col("_from_end") <= count)
+        tails = self._with_summary(tails, bounds).withColumn(POSITION, F.col(BLOCK_END) - F.col("_from_end"))
         positions = F.sequence(F.col(BLOCK_START) - count, F.col(BLOCK_START) - 1)
         wanted = bounds.select(*self.partition, F.explode(positions).alias(POSITION))
         return tails.drop(BLOCK).join(wanted, [*self.keys, POSITION]).select(*self.rows.columns)
 
 
-def user_blocks(rows: DataFrame, row_count: int | None = None) -> Blocks:
+def user_blocks(rows: DataFrame, max_rows: int | None = None) -> Blocks:
     """Log rows as user histories: in order of time, and of arrival within one timestamp."""
-    return Blocks(rows, ["user_id"], "timestamp", "row_id", row_count)
+    return Blocks(rows, ["user_id"], "timestamp", "row_id", max_rows)
 
 
 def is_own_row() -> Column:
@@ -194,37 +201,34 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def _sample_marks(places: DataFrame, keys: list[str], row_count: int | None) -> list[tuple]:
-    """Sorted places about one block apart within each group. Smaller groups have none, which bounds the list."""
-    sampled = block_sample(places, row_count)
-    if sampled is None:
-        return []
-    sample, per_block = sampled
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*places.columns[len(keys) :]))
-    marks = sample.dropna().withColumn("_rank", rank - 1).filter(f"_rank > 0 AND _rank % {per_block} = 0")
-    return sorted(tuple(mark) for mark in marks.drop("_rank").collect())
+def _choose_cuts(sample: Sample) -> tuple[list[tuple], bool]:
+    """The sorted places at which blocks begin, for groups of more than one block, and whether any ties were split.
 
-
-def _choose_cuts(marks: list[tuple]) -> tuple[list[tuple], bool]:
-    """Move each mark in front of the rows that tie with it. Ties that span several marks are fenced in and split."""
+    A cut moves in front of the rows that tie with it. Ties that span several cuts are fenced in and split instead.
+    """
     cuts, crowded = [], False
-    for value, same in groupby(marks, key=lambda mark: mark[:-1]):
-        inside = list(same)
-        cuts.append((*value, _BEFORE_TIES))
-        if len(inside) > 1:
-            cuts += [*inside, (*value, _AFTER_TIES)]
-            crowded = True
+    places = sorted(place for place in sample.rows if None not in place)
+    for group, own in groupby(places, key=lambda place: place[:-2]):
+        marks = list(own)[sample.per_block :: sample.per_block]
+        if marks:
+            cuts.append((*group, _FIRST, _FIRST))
+        for value, same in groupby(marks, key=lambda mark: mark[:-1]):
+            inside = list(same)
+            cuts.append((*value, _FIRST))
+            if len(inside) > 1:
+                cuts += [*inside, (*value, _LAST_TIE)]
+                crowded = True
     return cuts, crowded
 
 
 def _with_block(df: DataFrame, place: Column, cuts: list[tuple], place_type: StructType) -> DataFrame:
     """Count the cuts below each row by binary search, with one projection for each level of the search tree."""
-    rows = df.withColumn(BLOCK, F.lit(0))
+    rows = df.withColumns({BLOCK: F.lit(0), "_place": place})
     for level in reversed(range(len(cuts).bit_length())):
         step = 1 << level
         pivot = F.get(literal_array(cuts[step - 1 :: 2 * step], place_type), F.col(BLOCK))
-        rows = rows.withColumn(BLOCK, 2 * F.col(BLOCK) + F.when(place > pivot, 1).otherwise(0))
-    return rows
+        rows = rows.withColumn(BLOCK, 2 * F.col(BLOCK) + F.when(F.col("_place") > pivot, 1).otherwise(0))
+    return rows.drop("_place")
 
 
 def _is_among(keys: list[str], groups: set[tuple], place_type: StructType) -> Column:

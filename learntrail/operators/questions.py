@@ -121,9 +121,9 @@ def option_analysis(answers: DataFrame, questions: DataFrame) -> DataFrame:
     )
 
 
-def running_difficulty(answers: DataFrame, row_count: int | None = None) -> DataFrame:
+def running_difficulty(answers: DataFrame) -> DataFrame:
     """Add the question's counts and difficulty over all answers with a strictly smaller ``virtual_time``."""
-    earlier = Blocks(answers, ["content_id"], "virtual_time", "row_id", row_count).scan(
+    earlier = Blocks(answers, ["content_id"], "virtual_time", "row_id").scan(
         attempts_before=Running(F.sum, F.lit(1), Frame.BELOW), correct_before=Running(F.sum, LABEL, Frame.BELOW)
     )
     return earlier.withColumn("difficulty", difficulty("attempts_before", "correct_before"))

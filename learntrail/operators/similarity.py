@@ -39,7 +39,7 @@ def similar_questions(answers: DataFrame, count: int = 10, min_learners: int = 2
     eligible = totals.filter((F.col("users") >= min_learners) & F.col("right").between(1, F.col("users") - 1))
     eligible = checkpoint(eligible.select("content_id"))
     questions = eligible.count()
-    numbered = Blocks(eligible, [], "content_id", row_count=questions).numbered()
+    numbered = Blocks(eligible, [], "content_id", max_rows=questions).numbered()
     codes = numbered.select("content_id", F.col(POSITION).alias("code"))
 
     tasks = task_count(answers.sparkSession)

@@ -1,32 +1,62 @@
-"""Finding the groups that are too large for one task.
+"""Sizing a shuffle, and finding the groups that are too large for one task.
 
 The sample taken here only decides how work is divided. Every row is processed whatever the sample holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from dataclasses import dataclass
 
-from learntrail.session import task_count
+from pyspark.sql import DataFrame, SparkSession
+
+from learntrail.session import checkpoint, task_count
 
 MIN_BLOCK_ROWS_SETTING = "spark.learntrail.minBlockRows"
 DEFAULT_MIN_BLOCK_ROWS = 65_536
-BLOCKS_PER_TASK = 4
-MAX_BLOCKS = 32_768
-SAMPLES_PER_BLOCK = 64
+MIN_TASK_ROWS = 4_096
+MAX_TASK_ROWS = 8_000_000
+MAX_TASKS = 200_000
+BLOCKS_PER_TASK = 8
+MAX_BLOCKS = 65_536
+SAMPLES_PER_BLOCK = 32
+
+
+@dataclass(frozen=True)
+class Sample:
+    """Sampled ``rows``, of which ``per_block`` stand for one block of work, and the ``tasks`` that the whole needs."""
+
+    rows: list[tuple]
+    per_block: int
+    tasks: int
+
+
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """Enough tasks to keep the cluster busy and each task's rows in memory, but no nearly empty ones."""
+    wanted = max(task_count(spark), math.ceil(rows / MAX_TASK_ROWS))
+    return max(min(wanted, math.ceil(rows / MIN_TASK_ROWS), MAX_TASKS), 1)
 
 
-def block_sample(df: DataFrame, row_count: int | None = None) -> tuple[DataFrame, int] | None:
-    """A sample of ``df`` and the number of sampled rows that stand for one block of work.
+def take_sample(df: DataFrame, max_rows: int | None = None) -> Sample:
+    """Sample ``df`` in one scan, or in none if ``max_rows`` shows that it fits one block.
 
-    A block is a fraction of a task's fair share of the rows. The sample holds about ``MAX_BLOCKS *
-    SAMPLES_PER_BLOCK`` rows at most, however large ``df`` is. Returns None if all of ``df`` fits one block.
+    A block is a fraction of a task's fair share of the rows. However large ``df`` is, the sample holds no more than
+    about ``MAX_BLOCKS * SAMPLES_PER_BLOCK`` rows.
     """
     spark = df.sparkSession
-    rows = df.count() if row_count is None else row_count
-    smallest = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
-    block_rows = max(smallest, rows // min(BLOCKS_PER_TASK * task_count(spark), MAX_BLOCKS))
-    if rows <= block_rows:
-        return None
-    per_block = min(SAMPLES_PER_BLOCK, block_rows)
-    return df.sample(fraction=per_block / block_rows, seed=0), per_block
+    smallest_block = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
+    per_block = min(SAMPLES_PER_BLOCK, smallest_block)
+    if max_rows is not None and max_rows <= smallest_block:
+        return Sample([], per_block, tasks_for(spark, max_rows))
+
+    def enough(tasks: int) -> int:
+        return per_block * min(BLOCKS_PER_TASK * max(tasks, task_count(spark)), MAX_BLOCKS)
+
+    fraction = per_block / smallest_block
+    drawn = checkpoint(df.sample(fraction=fraction, seed=0))
+    rows = drawn.coalesce(1).take(enough(1) + 1)
+    count = len(rows) if len(rows) <= enough(1) else drawn.count()
+    tasks = tasks_for(spark, count / fraction)
+    if count > len(rows):
+        rows = drawn.sample(fraction=min(enough(tasks) / count, 1.0), seed=1).collect()
+    return Sample([tuple(row) for row in rows], per_block, tasks)

@@ -24,9 +24,7 @@ SLOT_GROUP = ["user_id", BLOCK, "window_start"]
 SEQUENCE_BLOCK = 1000
 
 
-def window_slots(
-    answers: DataFrame, size: int = WINDOW_SIZE, stride: int | None = None, row_count: int | None = None
-) -> DataFrame:
+def window_slots(answers: DataFrame, size: int = WINDOW_SIZE, stride: int | None = None) -> DataFrame:
     """Long form: each answer once per window that holds it, with ``window_start`` and its 0-based ``pos``."""
     stride = size if stride is None else stride
     _check(size, stride)
@@ -34,7 +32,7 @@ def window_slots(
     tail = _tail_start(length, size)
     first = ceil_div(F.greatest(position - (size - 1), F.lit(0)), stride)
     last = F.when(position >= tail, _last_window(length, size, stride)).otherwise(int_div(position, stride))
-    rows = user_blocks(answers, row_count).numbered(size - 1)
+    rows = user_blocks(answers).numbered(size - 1)
     rows = rows.withColumn("_window", F.explode(F.when(first <= last, F.sequence(first, last))))
     return _owned_slots(rows, F.least(F.col("_window") * stride, tail), size, answers.columns)
 
@@ -46,14 +44,10 @@ def collect_windows(slots: DataFrame, arrays: Mapping[str, str]) -> DataFrame:
 
 
 def train_windows(
-    answers: DataFrame,
-    arrays: Mapping[str, str],
-    size: int = WINDOW_SIZE,
-    stride: int | None = None,
-    row_count: int | None = None,
+    answers: DataFrame, arrays: Mapping[str, str], size: int = WINDOW_SIZE, stride: int | None = None
 ) -> DataFrame:
     """One row per window with unpadded ``arrays``, named as in :func:`collect_windows`."""
-    return collect_windows(window_slots(answers, size, stride, row_count), arrays)
+    return collect_windows(window_slots(answers, size, stride), arrays)
 
 
 def user_sequences(answers: DataFrame, arrays: Mapping[str, str], length: int = SEQUENCE_BLOCK) -> DataFrame:

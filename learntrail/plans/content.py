@@ -43,8 +43,7 @@ def question_option_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_question_difficulty(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each question's difficulty as it was known at the moment of every answer, so that no later label leaks in."""
     answers = read_answers(spark, data_dir)
-    clock = VirtualClock(answers, seed)
-    known = questions.running_difficulty(clock.virtual_time(answers), clock.answers)
+    known = questions.running_difficulty(VirtualClock(answers, seed).virtual_time(answers))
     return known.select("row_id", "content_id", "attempts_before", "correct_before", "difficulty")
 
 

@@ -35,8 +35,7 @@ def standardized_time_features(
 ) -> DataFrame:
     """Lag and solving time of every answer as z-scores of the training set, whose moments go to ``time_scaling``."""
     answers, features = read_answers(spark, data_dir), list(SCALED_TIME_FEATURES.values())
-    holdout = Holdout(answers, split)
-    rows = with_time_features(holdout.split(history.with_lag(answers, row_count=holdout.clock.answers)))
+    rows = with_time_features(Holdout(answers, split).split(history.with_lag(answers)))
     rows = materialize(rows.select("row_id", "split", *features))
     scaling = history.fit_scaling(rows.filter(F.col("split") == TRAIN), features)
     write_report(spark, f"{output_folder(spark, output_dir)}/time_scaling", scaling)

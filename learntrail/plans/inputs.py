@@ -24,7 +24,8 @@ def read_scored_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_supplied_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
-    return AdditiveModel(read_table(spark, data_dir, "question_weights"), read_table(spark, data_dir, "feature_weights"))
+    weights = [read_table(spark, data_dir, name) for name in ("question_weights", "feature_weights")]
+    return AdditiveModel(read_parts(spark, data_dir), *weights)
 
 
 def with_part(answers: DataFrame, data_dir: str) -> DataFrame:

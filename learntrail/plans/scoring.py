@@ -35,7 +35,7 @@ def score_holdout(
     """Publish ``holdout_scores``, the supplied model's probability for every validation answer, and report their AUC."""
     folder, answers = output_folder(spark, output_dir), read_answers(spark, data_dir)
     histories = with_history(Holdout(answers, split).validation_histories(answers), window_size)
-    scored = read_supplied_model(spark, data_dir).predict(with_part(histories.filter(F.col("split") == VALID), data_dir))
+    scored = read_supplied_model(spark, data_dir).predict(histories.filter(F.col("split") == VALID))
     scored = scored.select("row_id", "user_id", F.col(LABEL).alias("label"), "probability")
     stored = publish(scored, f"{folder}/holdout_scores")
     write_report(spark, f"{folder}/holdout_report", roc_auc(stored).first().asDict())

@@ -53,8 +53,7 @@ def approx_split_thresholds(spark: SparkSession, data_dir: str, *, split: SplitS
 def split_drift(spark: SparkSession, data_dir: str, *, split: SplitSettings = DEFAULT_SPLIT) -> DataFrame:
     """How far validation differs from training in questions, parts, timing and labels."""
     answers = read_answers(spark, data_dir)
-    holdout = Holdout(answers, split)
-    return audit.split_drift(with_part(holdout.split(with_lag(answers, row_count=holdout.clock.answers)), data_dir))
+    return audit.split_drift(with_part(Holdout(answers, split).split(with_lag(answers)), data_dir))
 
 
 def question_mean_baseline(spark: SparkSession, data_dir: str, *, split: SplitSettings = DEFAULT_SPLIT) -> DataFrame:

@@ -87,5 +87,4 @@ def stream_answer_scoring(
     """Score answers with the supplied model as they arrive, and correct scores when earlier history turns up late."""
     folder = f"{output_folder(spark, output_dir)}/live_answer_scores"
     log = replay_table(spark, data_dir, "interactions", folder, batches)
-    model = read_supplied_model(spark, data_dir)
-    return histories.live_answer_scores(log, read_parts(spark, data_dir), model, folder).catch_up()
+    return histories.live_answer_scores(log, read_supplied_model(spark, data_dir), folder).catch_up()

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learntrail.functions.numeric import sigmoid
-from learntrail.models.coefficients import READABLE_FEATURES, fit_logistic, readable_features
-from learntrail.models.correctness import feature_rows, fit_correctness_models
+from learntrail.models.correctness import feature_rows, fit_correctness_models, fit_readable_model
 from learntrail.models.factors import Factors, fit_latent_factors
 from learntrail.models.network.architectures import DUAL_ENCODER, ENCODER_DECODER, NETWORK_KINDS
 from learntrail.models.runs import LOGISTIC, RunSettings, SavedRun, evaluate_holdout, load_run
@@ -89,8 +88,8 @@ def history_length_selection(
     Each candidate's scores go to ``candidates/window_<size>``, and the best model to ``chosen_model``.
     """
     folder, answers, sizes = output_folder(spark, output_dir), read_answers(spark, data_dir), sorted(set(window_sizes))
-    holdout, answers = Holdout(answers, split), with_part(answers, data_dir)
-    models = dict(zip(sizes, fit_correctness_models(holdout.training(answers), sizes)))
+    holdout = Holdout(answers, split)
+    models = dict(zip(sizes, fit_correctness_models(holdout.training(answers), read_parts(spark, data_dir), sizes)))
     histories = models[sizes[0]].ease.attach(holdout.validation_histories(answers), is_training=False)
     valid = materialize(feature_rows(histories, sizes).filter(F.col("split") == VALID))
     candidates = [
@@ -135,10 +134,9 @@ def latent_factor_model(
 
 def correctness_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How question, recent results and timing change the odds of a right answer. Reports on the fit's convergence."""
-    rows = readable_features(read_answers(spark, data_dir), read_table(spark, data_dir, "question_weights"))
-    weights, report = fit_logistic(rows, READABLE_FEATURES)
-    write_report(spark, f"{output_folder(spark, output_dir)}/coefficients_report", report | {"weights": weights})
-    fitted = spark.createDataFrame(pa.table({"feature": list(weights), "weight": list(weights.values())}))
+    fit = fit_readable_model(read_answers(spark, data_dir), read_table(spark, data_dir, "question_weights"))
+    write_report(spark, f"{output_folder(spark, output_dir)}/coefficients_report", asdict(fit))
+    fitted = spark.createDataFrame(pa.table({"feature": list(fit.weights), "weight": list(fit.weights.values())}))
     return fitted.select("feature", F.exp("weight").alias("odds_ratio"))
 
 

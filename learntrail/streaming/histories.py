@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learntrail.functions.arrays import keep_last
-from learntrail.functions.numeric import int_div, or_zero
+from learntrail.functions.numeric import int_div
 from learntrail.functions.timing import HOUR_MS, MINUTE_MS
 from learntrail.models.additive import AdditiveModel
 from learntrail.operators.answers import (
@@ -141,15 +141,12 @@ def live_bundle_features(log: DataFrame, folder: str) -> LiveTable:
     )
 
 
-def live_answer_scores(
-    log: DataFrame, questions: DataFrame, model: AdditiveModel, folder: str, window_size: int = WINDOW_SIZE
-) -> LiveTable:
+def live_answer_scores(log: DataFrame, model: AdditiveModel, folder: str, window_size: int = WINDOW_SIZE) -> LiveTable:
     """The model's probability for every answer. A late row corrects the scores whose history it enters."""
-    parts = question_parts(questions)
 
     def update(answers: DataFrame, table: KeyedTable) -> DataFrame:
         rows = _with_surroundings(answers, table, F.lit(True), window_size - 1).withColumnRenamed("probability", "old")
-        scored = model.predict(parts.attach(with_history(rows, window_size).filter("affected")))
+        scored = model.predict(with_history(rows, window_size).filter("affected"))
         return scored.filter(~F.col("probability").eqNullSafe(F.col("old"))).select(*table.initial.columns)
 
     answers = questions_only(log).select("row_id", "user_id", "timestamp", "content_id", LABEL, PRIOR_ELAPSED)

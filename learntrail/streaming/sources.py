@@ -7,13 +7,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from learntrail.sources import schemas
-from learntrail.sources.store import current_version, latest_version, publish, version_rows
-from learntrail.sources.tables import read_table
+from learntrail.sources.store import current_version, latest_version, new_version
+from learntrail.sources.tables import read_table, table_path
 
 ROWS_PER_FILE = 100_000
-MAX_FILES_PER_BATCH = 10_000
-# The column of each table that rises with arrival.
-ARRIVAL_ORDER = {"interactions": "row_id", "interaction_feed": "received_at", "served_scores": "scored_at"}
 
 
 def watch_folder(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -25,15 +22,19 @@ def watch_folder(spark: SparkSession, folder: str, name: str, files_per_batch: i
 def replay_table(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int) -> DataFrame:
     """Stream a stored table in about ``batches`` micro-batches, as a backfill does.
 
-    The table is refiled under ``folder`` once, so that a restart finds the same files.
+    A stream advances by whole files. A table with too few of them is refiled under ``folder``, once, so that a restart
+    finds the same files.
     """
     if batches < 1:
         raise ValueError("a replay needs at least one batch")
-    staged = f"{folder}/replay/{name}"
-    if latest_version(spark, staged) is None:
-        table = read_table(spark, data_dir, name)
-        per_batch = min(table.count() // (batches * ROWS_PER_FILE) + 1, MAX_FILES_PER_BATCH)
-        publish(table.repartitionByRange(batches * per_batch, ARRIVAL_ORDER[name], "row_id"), staged)
-    version = current_version(spark, staged)
-    file_count = len(version_rows(spark, version).inputFiles())
-    return watch_folder(spark, version.path, name, math.ceil(file_count / batches))
+    path, table = table_path(spark, data_dir, name), read_table(spark, data_dir, name)
+    if not path.endswith(".parquet") or len(table.inputFiles()) < max(batches, 2):
+        refiled = f"{folder}/replay/{name}"
+        if latest_version(spark, refiled) is None:
+            rows = table.count()
+            file_count = batches * (rows // (batches * ROWS_PER_FILE) + 1)
+            with new_version(spark, refiled) as version:
+                table.write.option("maxRecordsPerFile", math.ceil(rows / file_count)).parquet(version.path)
+        path = current_version(spark, refiled).path
+        table = spark.read.schema(table.schema).parquet(path)
+    return watch_folder(spark, path, name, math.ceil(len(table.inputFiles()) / batches))
