@@ -62,7 +62,7 @@ class Architecture:
 class Forward:
     """A network applied to a mini-batch, for the ``wanted`` slots.
 
-    ``strength`` scales the embedded ``inputs``, which is how attributions walk from an empty history to the real one.
+    ``strength`` scales what is ``embedded`` into the ``inputs``; attributions use it to fade an example in.
     """
 
     def __init__(
@@ -72,13 +72,14 @@ class Forward:
         vocabulary: Vocabulary,
         arrays: Mapping[str, np.ndarray],
         wanted: slice = ALL_SLOTS,
-        strength: float = 1.0,
+        strength: float | np.ndarray = 1.0,
     ):
         self.run, self.shape, self.wanted = run, shape, wanted
         self.times = np.pad(arrays["timestamp"], [(0, 0), (1, 0)], constant_values=START_TIME)
         self.steps = slot_positions(self.times)
         self.hides_simultaneous = shape.kind == DUAL_ENCODER
-        self.inputs = {name: run.scale(x, strength) for name, x in self._embed(vocabulary, arrays).items()}
+        self.embedded = self._embed(vocabulary, arrays)
+        self.inputs = {name: run.scale(x, strength) for name, x in self.embedded.items()}
 
         positions = run.embed("position", self.steps, shape.window_size + 1, shape.width, spread=0.1)
         content = run.dropout(run.add(self.inputs["question"], positions), shape.dropout)

@@ -17,14 +17,16 @@ from pyspark.sql.types import StructType
 from learntrail.functions.numeric import sigmoid
 from learntrail.functions.tokens import category_id, input_id
 from learntrail.models.network.architectures import LAST_SLOT, Architecture, Forward, Vocabulary
-from learntrail.models.network.layers import Pass
+from learntrail.models.network.layers import FLOAT, Pass
 from learntrail.models.parameters import collect_parameters
 from learntrail.operators.answers import LABEL
 from learntrail.operators.batches import array_column, matrix, runs, vector
 from learntrail.operators.examples import EXAMPLE_ARRAYS, prediction_examples
 from learntrail.sources import files
 
+PATH_POINTS = 8
 _EXAMPLES_AT_ONCE = 16
+_CAUSES = ("question", "response", "timing")
 Arrays = Mapping[str, np.ndarray]
 
 
@@ -73,13 +75,13 @@ class Network:
         scored = self._apply(examples, ["row_id", "user_id", "label", *keep], _last_logit, "logit double")
         return scored.select("row_id", "user_id", "label", sigmoid(F.col("logit")).alias("probability"), *keep)
 
-    def explain(self, examples: DataFrame, points: int = 6) -> DataFrame:
+    def explain(self, examples: DataFrame, points: int = PATH_POINTS) -> DataFrame:
         """Integrated gradients: each real slot's contribution to the ``logit`` by question, response and timing.
 
         The contributions add up to the distance from ``baseline_logit``, the output with all three inputs at zero, but
         for ``unexplained``, the error of integrating at so few ``points``.
         """
-        effects = ", ".join(f"{name}_effects array<double>" for name in ("question", "response", "timing"))
+        effects = ", ".join(f"{name}_effects array<double>" for name in _CAUSES)
         schema = f"logit double, baseline_logit double, input_ids array<long>, {effects}, unexplained double"
         keep = ["row_id", "user_id", "label"]
         return self._apply(examples, keep, lambda network, arrays: _attributions(network, arrays, points), schema)
@@ -130,25 +132,46 @@ class HeldExamples:
         return {name: values[rows, : self.lengths[rows].max()] for name, values in self.arrays.items()}
 
 
-def _last_logit(network: Network, arrays: Arrays, strength: float = 1.0) -> dict[str, np.ndarray]:
-    return {"logit": network.forward(arrays, wanted=LAST_SLOT, strength=strength).logits[:, 0].astype(float)}
+def _last_logit(network: Network, arrays: Arrays) -> dict[str, np.ndarray]:
+    return {"logit": network.forward(arrays, wanted=LAST_SLOT).logits[:, 0].astype(float)}
+
+
+def _path_point(network: Network, arrays: Arrays, strength: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each example's strength, its logit there, and how fast each cause in each slot moves that logit."""
+    forward = network.forward(arrays, wanted=LAST_SLOT, strength=strength[:, None, None].astype(FLOAT))
+    forward.run.backward(forward.output, np.ones_like(forward.output.value))
+    slopes = {
+        name: np.einsum("bsw,bsw->bs", x.value, forward.inputs[name].gradient)[:, -arrays["input_ids"].shape[1] :]
+        for name, x in forward.embedded.items()
+    }
+    slopes["question"] += slopes["prior"]
+    return strength, forward.logits[:, 0].astype(float), np.stack([slopes[name] for name in _CAUSES])
 
 
 def _attributions(network: Network, arrays: Arrays, points: int) -> dict:
-    length = arrays["input_ids"].shape[1]
-    effects = {name: np.zeros(arrays["input_ids"].shape) for name in ("prior", "question", "response", "timing")}
-    for node, weight in zip(*np.polynomial.legendre.leggauss(points)):
-        strength = float(node + 1) / 2
-        forward = network.forward(arrays, wanted=LAST_SLOT, strength=strength)
-        forward.run.backward(forward.output, np.ones_like(forward.output.value))
-        for name, signal in forward.inputs.items():
-            effects[name] += weight / 2 / strength * np.einsum("bsw,bsw->bs", signal.value, signal.gradient)[:, -length:]
-    effects["question"] += effects.pop("prior")
-    logit, baseline = (_last_logit(network, arrays, strength)["logit"] for strength in (1.0, 0.0))
+    """Integrate the slopes along the path.
+
+    A network can change its mind abruptly, so each new point halves the interval where a trapezoid fits worst. Within
+    an interval the slopes at its ends are mixed in the proportion that the logit's actual rise suggests.
+    """
+    examples = np.arange(len(arrays["input_ids"]))
+    path = [_path_point(network, arrays, np.full(len(examples), strength)) for strength in (0.0, 1.0)]
+    while True:
+        strengths, logits, slopes = map(np.stack, zip(*path))
+        order = np.argsort(strengths, axis=0)
+        strengths, logits, slopes = strengths[order, examples], logits[order, examples], slopes[order, :, examples]
+        widths, rises, totals = np.diff(strengths, axis=0), np.diff(logits, axis=0), slopes.sum(axis=(2, 3))
+        if len(path) >= points:
+            break
+        worst = np.abs(rises - widths * (totals[:-1] + totals[1:]) / 2).argmax(axis=0)
+        path.append(_path_point(network, arrays, strengths[worst, examples] + widths[worst, examples] / 2))
+    turn = np.diff(totals, axis=0)
+    mix = np.divide(rises / widths - totals[:-1], turn, out=np.full_like(rises, 0.5), where=turn != 0).clip(0, 1)
+    effects = np.einsum("pb,pbcs->cbs", widths, slopes[:-1] + mix[..., None, None] * np.diff(slopes, axis=0))
     return {
-        "logit": logit,
-        "baseline_logit": baseline,
+        "logit": logits[-1],
+        "baseline_logit": logits[0],
         "input_ids": array_column(arrays["input_ids"]),
-        **{f"{name}_effects": array_column(values) for name, values in effects.items()},
-        "unexplained": logit - baseline - sum(effects.values()).sum(axis=1),
+        **{f"{name}_effects": array_column(values) for name, values in zip(_CAUSES, effects)},
+        "unexplained": logits[-1] - logits[0] - effects.sum(axis=(0, 2)),
     }

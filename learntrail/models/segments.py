@@ -32,8 +32,9 @@ def segment_learners(habits: DataFrame, count: int = 6, seed: int = 0) -> tuple[
     """Add a k-means ``segment`` over the standardized habits. Also returns the scaling and the segment means."""
     habits = materialize(habits)
     scaling = fit_scaling(habits, HABITS)
-    if scaling[HABITS[0]]["mean"] is None:
-        return habits.withColumn("segment", F.lit(0)), {"scaling": scaling, "segment_means": []}
+    count = habits.select(*HABITS).distinct().limit(count).count()
+    if count < 2:
+        return habits.withColumn("segment", F.lit(0)), {"scaling": scaling, "segment_means": [[0.0] * len(HABITS)]}
 
     def scaled(name: str) -> Column:
         deviation = math.sqrt(scaling[name]["variance"])

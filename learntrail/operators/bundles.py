@@ -71,8 +71,6 @@ def _with_features(blocks: Blocks) -> DataFrame:
     rows = blocks.carry(
         _time_before=Running(F.max, "timestamp", Frame.BEFORE), _report_after=Running(F.min, report, Frame.AFTER)
     )
-    # Partitioning by block up front lets all three windows share the shuffle.
-    rows = rows.repartition(*blocks.partition)
 
     bundle = Window.partitionBy("user_id", BLOCK, "timestamp", "task_container_id")
     previous_time = F.coalesce(F.lag("timestamp").over(blocks.ordered), "_time_before")

@@ -14,7 +14,7 @@ from learntrail.session import checkpoint, task_count
 
 MIN_BLOCK_ROWS_SETTING = "spark.learntrail.minBlockRows"
 DEFAULT_MIN_BLOCK_ROWS = 65_536
-MIN_TASK_ROWS = 4_096
+TASKS_PER_SMALLEST_BLOCK = 16
 MAX_TASK_ROWS = 8_000_000
 MAX_TASKS = 200_000
 BLOCKS_PER_TASK = 8
@@ -34,7 +34,8 @@ class Sample:
 def tasks_for(spark: SparkSession, rows: float) -> int:
     """Enough tasks to keep the cluster busy and each task's rows in memory, but no nearly empty ones."""
     wanted = max(task_count(spark), math.ceil(rows / MAX_TASK_ROWS))
-    return max(min(wanted, math.ceil(rows / MIN_TASK_ROWS), MAX_TASKS), 1)
+    worthwhile = math.ceil(TASKS_PER_SMALLEST_BLOCK * rows / _smallest_block(spark))
+    return max(min(wanted, worthwhile, MAX_TASKS), 1)
 
 
 def take_sample(df: DataFrame, max_rows: int | None = None) -> Sample:
@@ -44,7 +45,7 @@ def take_sample(df: DataFrame, max_rows: int | None = None) -> Sample:
     about ``MAX_BLOCKS * SAMPLES_PER_BLOCK`` rows.
     """
     spark = df.sparkSession
-    smallest_block = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
+    smallest_block = _smallest_block(spark)
     per_block = min(SAMPLES_PER_BLOCK, smallest_block)
     if max_rows is not None and max_rows <= smallest_block:
         return Sample([], per_block, tasks_for(spark, max_rows))
@@ -60,3 +61,7 @@ def take_sample(df: DataFrame, max_rows: int | None = None) -> Sample:
     if count > len(rows):
         rows = drawn.sample(fraction=min(enough(tasks) / count, 1.0), seed=1).collect()
     return Sample([tuple(row) for row in rows], per_block, tasks)
+
+
+def _smallest_block(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))

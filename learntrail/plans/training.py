@@ -14,6 +14,7 @@ from learntrail.functions.numeric import sigmoid
 from learntrail.models.correctness import feature_rows, fit_correctness_models, fit_readable_model
 from learntrail.models.factors import Factors, fit_latent_factors
 from learntrail.models.network.architectures import DUAL_ENCODER, ENCODER_DECODER, NETWORK_KINDS
+from learntrail.models.network.model import PATH_POINTS
 from learntrail.models.runs import LOGISTIC, RunSettings, SavedRun, evaluate_holdout, load_run
 from learntrail.operators.answers import LABEL
 from learntrail.operators.examples import prediction_examples
@@ -44,21 +45,26 @@ def train_and_evaluate(
 
 
 def train_encoder_decoder_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Mapping | None = None
 ) -> DataFrame:
     """Train the network with a question encoder and a response decoder. Returns loss and AUC per epoch."""
-    return _epochs(_run(spark, data_dir, output_dir, default_settings(ENCODER_DECODER) | settings))
+    return _epochs(_run(spark, data_dir, output_dir, default_settings(ENCODER_DECODER) | dict(settings or {})))
 
 
 def train_dual_encoder_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Mapping | None = None
 ) -> DataFrame:
     """Train the network with content and knowledge encoders, which hides simultaneous answers. Returns its epochs."""
-    return _epochs(_run(spark, data_dir, output_dir, default_settings(DUAL_ENCODER) | settings))
+    return _epochs(_run(spark, data_dir, output_dir, default_settings(DUAL_ENCODER) | dict(settings or {})))
 
 
 def input_attributions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_dir: str | None = None, points: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_dir: str | None = None,
+    points: int = PATH_POINTS,
 ) -> DataFrame:
     """Publish ``attributions``: what each earlier question, response and timing adds to each holdout prediction.
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from learntrail.sources import files, schemas
 
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
+# Data sets made for modelling often call their log "train".
+_OTHER_NAMES = {"interactions": ("train",)}
 
 
 def conform(df: DataFrame, schema: Mapping[str, str], source: str) -> DataFrame:
@@ -48,8 +51,8 @@ def scan_lectures(spark: SparkSession, path: str) -> DataFrame:
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a folder keeps the table ``name``."""
-    for suffix in (".parquet", *_CSV_SUFFIXES):
-        path = f"{data_dir}/{name}{suffix}"
+    for stem, suffix in product((name, *_OTHER_NAMES.get(name, ())), (".parquet", *_CSV_SUFFIXES)):
+        path = f"{data_dir}/{stem}{suffix}"
         if files.exists(spark, path):
             return path
     raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")

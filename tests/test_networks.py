@@ -1,0 +1,147 @@
+"""The attention networks: gradients, what a slot can see, distributed training, and attributions."""
+
+from dataclasses import replace
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from learntrail.functions.numeric import last_step_probability
+from learntrail.models.network.architectures import DUAL_ENCODER, LAST_SLOT, NETWORK_KINDS, Architecture
+from learntrail.models.network.model import Network
+from learntrail.models.network.training import Schedule, Trainer
+from learntrail.models.runs import load_run
+from learntrail.models.scoring import score_sequences
+from learntrail.operators.examples import prediction_examples
+from learntrail.operators.holdout import Holdout
+from learntrail.plans import training
+from learntrail.plans.inputs import read_answers, with_part
+from tests.support.tables import answer, write_tables
+
+JOBS = {"encoder_decoder": training.train_encoder_decoder_network, "dual_encoder": training.train_dual_encoder_network}
+SMALL_RUN = {"window_size": 20, "architecture": {"width": 16}, "schedule": {"epochs": 3, "batch_size": 4, "local_steps": 10}}
+ARRAYS = {
+    "input_ids": np.array([[2, 3, 4, 2, 99, 3]]),
+    "category_ids": np.array([[2, 3, 2, 2, 0, 3]]),
+    "timestamp": np.array([[0, 70_000, 70_000, 70_000, 900_000, 10**9]]),
+    "elapsed_time": np.array([[0, 20, 20, 20, 400, 3.5]]),
+    "response_ids": np.array([[1, 3, 2, 3, 3, 2]]),
+}
+
+
+@pytest.fixture(scope="module")
+def two_kinds_of_users(tmp_path_factory):
+    """Strong and weak users on equally hard questions, so that only the history can tell what comes next."""
+    draw = np.random.default_rng(0)
+    log = [
+        answer(user * 40 + step, user, step * 90_000, int(draw.integers(5)), int(draw.random() < 0.15 + user % 2 * 0.7))
+        for user in range(300)
+        for step in range(40)
+    ]
+    questions = [(question, 0, 0, 1 + question % 2, None) for question in range(5)]
+    return write_tables(tmp_path_factory.mktemp("users"), {"interactions": log, "questions": questions})
+
+
+@pytest.fixture(scope="module", params=NETWORK_KINDS)
+def random_network(request, spark, two_kinds_of_users):
+    answers = with_part(read_answers(spark, two_kinds_of_users), two_kinds_of_users)
+    network = Network.initial(answers, Architecture(request.param, window_size=6, width=8, layers=2))
+    return replace(network, state=np.random.default_rng(1).normal(0, 0.4, network.state.shape))
+
+
+@pytest.fixture(scope="module", params=NETWORK_KINDS)
+def run_dir(request, spark, two_kinds_of_users, tmp_path_factory):
+    output = tmp_path_factory.mktemp("runs")
+    epochs = JOBS[request.param](spark, two_kinds_of_users, str(output), settings=SMALL_RUN).collect()
+    assert [epoch.epoch_no for epoch in epochs] == [1, 2, 3]
+    return f"{output}/{request.param}"
+
+
+def test_gradients_match_finite_differences(random_network):
+    forward = random_network.forward(ARRAYS)
+    forward.run.backward(forward.output, np.ones_like(forward.output.value))
+    draw, start = np.random.default_rng(2), 0
+    for name in random_network.layout:
+        gradient = forward.run.weights[name].gradient.ravel()
+        nudge = np.zeros_like(random_network.state)
+        nudge[0, start : start + len(gradient)] = direction = draw.normal(0, 1e-7, len(gradient))
+        up, down = (replace(random_network, state=random_network.state + step)(ARRAYS).sum() for step in (nudge, -nudge))
+        assert (up - down) / 2 == pytest.approx(gradient @ direction, rel=1e-4, abs=1e-13), name
+        start += len(gradient)
+
+
+def test_a_slot_never_sees_later_slots(random_network):
+    logits = random_network(ARRAYS)
+    for length in range(1, 7):
+        shorter = {name: values[:, :length] for name, values in ARRAYS.items()}
+        np.testing.assert_allclose(random_network(shorter), logits[:, :length], atol=1e-9)
+        np.testing.assert_allclose(random_network.forward(shorter, wanted=LAST_SLOT).logits[:, 0], logits[:, length - 1])
+
+
+def test_only_the_dual_encoder_hides_simultaneous_results(random_network):
+    flipped = ARRAYS | {"response_ids": np.array([[1, 3, 3, 2, 3, 2]])}
+    moved = np.abs(random_network(flipped) - random_network(ARRAYS))[0] > 1e-9
+    sees_bundle = random_network.architecture.kind != DUAL_ENCODER
+    assert moved.tolist() == [False, False, sees_bundle, sees_bundle, True, True]
+
+
+def test_the_learning_rate_warms_up_and_decays():
+    schedule = Schedule(learning_rate=1.0, warmup_steps=4)
+    assert [schedule.rate(step) for step in (1, 2, 4, 16)] == [0.25, 0.5, 1.0, 0.5]
+
+
+def test_training_learns_from_the_history(spark, run_dir):
+    report = load_run(spark, run_dir).report
+    assert report["epochs"][-1]["train_loss"] < report["epochs"][0]["train_loss"]
+    assert report["valid_auc"] > 0.78
+
+
+def test_a_reloaded_network_scores_padded_examples_alike(spark, two_kinds_of_users, run_dir):
+    run, answers = load_run(spark, run_dir), read_answers(spark, two_kinds_of_users)
+    network = run.model()
+    assert network.steps > 0 and network.state[1:].any(axis=1).all()
+    marked = with_part(Holdout(answers).split(answers), two_kinds_of_users)
+    examples = prediction_examples(marked, F.col("split") == "valid", 20)
+    logits = score_sequences(examples, lambda: network, ["row_id", "attention_mask"])
+    again = logits.select("row_id", last_step_probability(F.col("logits"), F.col("attention_mask")))
+    assert dict(again.collect()) == pytest.approx(dict(run.scores().select("row_id", "probability").collect()), abs=1e-5)
+
+
+def test_attributions_add_up_and_find_the_responses(spark, two_kinds_of_users, run_dir):
+    rows = training.input_attributions(spark, two_kinds_of_users, run_dir=run_dir, points=16).toPandas()
+    scores = load_run(spark, run_dir).scores().toPandas().set_index("row_id")
+    assert len(rows) == len(scores)
+    np.testing.assert_allclose(rows.probability, scores.probability[rows.row_id], atol=1e-5)
+    effects = {name: rows[f"{name}_effects"].map(sum) for name in ("question", "response", "timing")}
+    gap = rows.logit - rows.baseline_logit
+    np.testing.assert_allclose(sum(effects.values()) + rows.unexplained, gap, atol=1e-9)
+    assert rows.unexplained.abs().mean() < 0.02 * gap.abs().mean()
+    assert effects["response"].corr(rows.logit) > 0.9
+
+
+def test_few_points_attribute_nearly_like_many(spark, two_kinds_of_users, run_dir):
+    network, answers = load_run(spark, run_dir).model(), read_answers(spark, two_kinds_of_users)
+    examples = prediction_examples(with_part(answers, two_kinds_of_users), F.col("row_id") < 80, 20)
+    quick, fine = (
+        np.concatenate(network.explain(examples, points).toPandas().sort_values("row_id").response_effects.to_list())
+        for points in (16, 120)
+    )
+    assert np.abs(quick - fine).sum() < 0.05 * np.abs(fine).sum()
+
+
+def test_training_resumes_after_the_last_saved_epoch(spark, two_kinds_of_users, run_dir, tmp_path, monkeypatch):
+    uninterrupted, started, run_epoch = load_run(spark, run_dir), [], Trainer.run_epoch
+
+    def stop_once(trainer, network, epoch):
+        started.append(epoch)
+        if started == [1, 2]:
+            raise RuntimeError("stopped for the test")
+        return run_epoch(trainer, network, epoch)
+
+    monkeypatch.setattr(Trainer, "run_epoch", stop_once)
+    job = JOBS[uninterrupted.report["settings"]["model"]]
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        job(spark, two_kinds_of_users, str(tmp_path), settings=SMALL_RUN)
+    epochs = job(spark, two_kinds_of_users, str(tmp_path), settings=SMALL_RUN).collect()
+    assert started == [1, 2, 2, 3]
+    assert epochs[-1].train_loss == pytest.approx(uninterrupted.report["epochs"][-1]["train_loss"], rel=1e-3)
