@@ -18,7 +18,7 @@ from learntrail.functions.numeric import sigmoid
 from learntrail.functions.tokens import category_id, input_id
 from learntrail.models.network.architectures import LAST_SLOT, Architecture, Forward, Vocabulary
 from learntrail.models.network.layers import FLOAT, Pass
-from learntrail.models.parameters import collect_parameters
+from learntrail.models.parameters import SharedModel, collect_parameters
 from learntrail.operators.answers import LABEL
 from learntrail.operators.batches import array_column, matrix, runs, vector
 from learntrail.operators.examples import EXAMPLE_ARRAYS, prediction_examples
@@ -105,15 +105,16 @@ class Network:
         self, examples: DataFrame, keep: list[str], compute: Callable[[Network, Arrays], dict], schema: str
     ) -> DataFrame:
         """Run ``compute`` on examples of equal length at a time, so that no work is spent on padding."""
-        shared = examples.sparkSession.sparkContext.broadcast(replace(self, state=self.state[:1]))
+        shared = SharedModel(examples.sparkSession, replace(self, state=self.state[:1]))
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            network = shared.load()
             for batch in batches:
                 held = HeldExamples(batch, EXAMPLE_ARRAYS)
                 order, kept = np.argsort(held.lengths, kind="stable"), batch.select(keep)
                 for same in runs(held.lengths[order]):
                     for rows in np.array_split(order[same], math.ceil(len(order[same]) / _EXAMPLES_AT_ONCE)):
-                        results = compute(shared.value, held.take(rows))
+                        results = compute(network, held.take(rows))
                         yield pa.record_batch([*kept.take(rows).columns, *results.values()], [*keep, *results])
 
         result_schema = StructType([*examples.select(*keep).schema, *StructType.fromDDL(schema)])

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from learntrail.models.network.layers import FLOAT
 from learntrail.models.network.model import Arrays, HeldExamples, Network
+from learntrail.models.parameters import SharedModel
 from learntrail.operators.batches import array_column, ragged, vector
 from learntrail.operators.examples import EXAMPLE_ARRAYS
 from learntrail.operators.windows import WINDOW_KEY
-from learntrail.session import scratch_path, task_count
-from learntrail.sources.store import publish
+from learntrail.session import materialize, task_count
 
 _PIECE_SIZE = 1 << 16
 _PIECE_SCHEMA = "piece long, sums array<double>"
@@ -57,7 +57,7 @@ class Trainer:
 
     def __init__(self, examples: DataFrame, schedule: Schedule, seed: int = 0):
         self.spark, self.schedule, self.seed = examples.sparkSession, schedule, seed
-        self.examples = publish(examples, scratch_path(self.spark, "examples"))
+        self.examples = materialize(examples)
         self.windows = self.examples.count()
         if not self.windows:
             raise ValueError("there are no training answers")
@@ -66,7 +66,7 @@ class Trainer:
         self.examples = self.examples.withColumn("wave", F.pmod(F.hash(*WINDOW_KEY), F.lit(self.waves)))
         if self.waves > 1:
             by_wave = self.examples.repartitionByRange(task_count(self.spark), "wave", F.xxhash64(*WINDOW_KEY))
-            self.examples = publish(by_wave, scratch_path(self.spark, "waves"), ["wave"])
+            self.examples = materialize(by_wave, ["wave"])
 
     def run_epoch(self, network: Network, epoch: int) -> tuple[Network, float]:
         """Show every window once. Returns the new network and the mean training loss per answer."""
@@ -82,10 +82,10 @@ class Trainer:
         return network, float(loss / answers)
 
     def _train_and_add_up(self, network: Network, shards: DataFrame) -> np.ndarray:
-        shared, schedule, seed = self.spark.sparkContext.broadcast(network), self.schedule, self.seed
-        pieces = shards.mapInArrow(lambda batches: _train_shard(batches, shared.value, schedule, seed), _PIECE_SCHEMA)
+        shared, schedule, seed = SharedModel(self.spark, network), self.schedule, self.seed
+        pieces = shards.mapInArrow(lambda batches: _train_shard(batches, shared.load(), schedule, seed), _PIECE_SCHEMA)
         sums = pieces.repartition("piece").mapInArrow(_add_pieces, _PIECE_SCHEMA).toArrow()
-        shared.unpersist()
+        shared.broadcast.unpersist()
         return ragged(sums.sort_by("piece"), "sums")[0]
 
 

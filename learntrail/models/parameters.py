@@ -6,12 +6,23 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_PARAMETER_ROWS = 2_000_000
 
 
+class SharedModel:
+    """A model broadcast together with its code, which a plain broadcast would expect executors to import."""
+
+    def __init__(self, spark: SparkSession, model: object):
+        self.broadcast = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+
+    def load(self):
+        return cloudpickle.loads(self.broadcast.value)
+
+
 def collect_parameters(table: DataFrame, order: str, max_rows: int = MAX_PARAMETER_ROWS) -> pa.Table:
     """Fetch a table whose size follows the catalog and not the log, and refuse one that is too large to share."""
     rows = table.limit(max_rows + 1).toArrow()

@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from learntrail.functions.arrays import literal_array, stacked
+from learntrail.functions.arrays import stacked
 from learntrail.functions.numeric import or_zero
 from learntrail.operators.answers import LABEL, PRIOR_ELAPSED, is_answer
 from learntrail.operators.bundles import BUNDLE_KEY, PRIOR_COLUMNS
@@ -122,4 +121,4 @@ def _with_user_context(log: DataFrame) -> DataFrame:
 
 
 def _names(spark: SparkSession, names: Sequence[str], column: str) -> DataFrame:
-    return spark.tvf.explode(literal_array(names, StringType())).toDF(column)
+    return spark.tvf.explode(F.lit(list(names))).toDF(column)

@@ -62,6 +62,12 @@ def content_catalog(questions: DataFrame, lectures: DataFrame) -> DataFrame:
     return numbered(questions, "question_id", QUESTION, 0).unionByName(numbered_lectures)
 
 
+def content_parts(questions: DataFrame, lectures: DataFrame) -> DataFrame:
+    """The exam ``part`` of all content."""
+    both = questions.select(F.lit(QUESTION), "question_id", "part")
+    return both.union(lectures.select(F.lit(LECTURE), "lecture_id", "part")).toDF(*CONTENT_KEY, "part")
+
+
 def attach_content_key(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``encoded_content_id`` from a :func:`content_catalog`; null for content that it lacks."""
     return attach(log, catalog, CONTENT_KEY)

@@ -15,7 +15,7 @@ from learntrail.functions.numeric import or_zero
 from learntrail.operators.joins import Lookup
 from learntrail.operators.ordering import POSITION, user_blocks
 from learntrail.operators.quantiles import values_at_ranks
-from learntrail.session import checkpoint, materialize
+from learntrail.session import checkpoint, materialize, task_count
 
 TRAIN = "train"
 VALID = "valid"
@@ -219,7 +219,8 @@ def approximate_cuts(answers: DataFrame, settings: SplitSettings = DEFAULT_SPLIT
     wanted = {"valid_from": valid_size, "epoch_until": valid_size - epoch_valid_size}
     timed, time = clock.virtual_time(answers), F.col("virtual_time")
     levels = [1 - (above + 0.5) / max(clock.answers, 1) for above in wanted.values()]
-    thresholds = timed.agg(F.percentile_approx(time, levels, CUT_ACCURACY)).first()[0] or [None, None]
+    sketched = timed.coalesce(task_count(answers.sparkSession)).agg(F.percentile_approx(time, levels, CUT_ACCURACY))
+    thresholds = sketched.first()[0] or [None, None]
     cuts = [
         F.struct(
             F.lit(cut).alias("cut"),

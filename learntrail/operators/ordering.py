@@ -96,7 +96,8 @@ class Blocks:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Shuffle by block. Later windows and groupings that include the block's key need no further shuffle."""
-        return rows.repartition(self.tasks, *(self.partition if self.is_cut else self.keys or [BLOCK]))
+        columns = self.partition if self.is_cut else self.keys
+        return rows.repartition(self.tasks, *columns) if columns else rows
 
     def summary(self, carried: Mapping[str, Running], **totals: Column) -> DataFrame:
         """One row per block of a cut group, with aggregates of the group's other blocks and ``totals`` of its own.

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from learntrail.functions.arrays import literal_array, stacked
 from learntrail.functions.numeric import or_zero
 from learntrail.operators.quantiles import exact_quantiles
-from learntrail.session import checkpoint, materialize
+from learntrail.session import checkpoint, materialize, task_count
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # A sketch of 2^14 registers has a standard error of 0.8%.
@@ -43,15 +43,18 @@ def describe_approximately(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "_quantiles": lambda value: F.percentile_approx(value, list(levels.values()), QUANTILE_ACCURACY),
     }
     named = {name: F.col("_quantiles")[index] for index, name in enumerate(levels)}
-    return _per_column(df, columns, figures).withColumns(named).drop("_index", "_quantiles")
+    # One task merges the sketches, so their number should follow the cluster and not the data.
+    sketched = _per_column(df.coalesce(task_count(df.sparkSession)), columns, figures)
+    return sketched.withColumns(named).drop("_index", "_quantiles")
 
 
 def describe_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, leaving nulls out: count, distinct values, and the most frequent one (the smallest on a tie)."""
     counts = _value_counts(df, {name: F.col(name).cast("double") for name in columns})
+    names = df.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
     present = F.col("value").isNotNull()
     top = F.min(F.when(present, F.struct((-F.col("n")).alias("rarity"), "value")))
-    return counts.groupBy("column_name").agg(
+    return counts.unionByName(names, allowMissingColumns=True).groupBy("column_name").agg(
         or_zero(F.sum(F.when(present, F.col("n")))).alias("n"),
         F.count("value").alias("n_distinct"),
         top["value"].alias("top_value"),

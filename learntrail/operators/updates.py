@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from learntrail.functions.numeric import or_zero
 from learntrail.operators.answers import LABEL, PRIOR_ELAPSED, questions_only
 from learntrail.operators.history import WINDOW_SIZE
-from learntrail.operators.joins import Lookup, attach
+from learntrail.operators.joins import Lookup
 from learntrail.operators.questions import question_counts
 from learntrail.operators.windows import WINDOW_KEY, train_windows
 from learntrail.session import checkpoint, materialize
@@ -31,11 +31,10 @@ WINDOW_CONTENT = {
 def upsert_catalog(table: KeyedTable, lines: DataFrame) -> DataFrame:
     """Apply parsed release ``lines``, of which the last per id wins. Returns the catalog with each row's ``action``."""
     before = table.read()
-    latest = F.max_by(F.struct(*before.columns), "line_no")
-    release = table.upsert(lines.groupBy(*table.key).agg(latest.alias("row")).select("row.*")).drop(DELETED)
-    known = before.select(*table.key, F.lit(UPDATED).alias("action"))
-    applied = release.join(known, table.key, "left").fillna(INSERTED, ["action"])
-    return applied.unionByName(before.join(release, table.key, "left_anti").withColumn("action", F.lit(KEPT)))
+    versions = before.withColumn("line_no", F.lit(0)).unionByName(lines.select(*before.columns, "line_no"))
+    action = F.when(F.max("line_no") == 0, KEPT).when(F.min("line_no") == 0, UPDATED).otherwise(INSERTED)
+    latest = [F.max_by(name, "line_no").alias(name) for name in before.columns if name not in table.key]
+    return table.replace(versions.groupBy(*table.key).agg(*latest, action.alias("action")))
 
 
 class StoredLog:
@@ -58,22 +57,17 @@ class StoredLog:
 
     def merge(self, feed: DataFrame) -> DataFrame:
         """Upsert the latest version of each row in ``feed``. Returns the merged log with each row's ``action``."""
-        row = F.struct(*INTERACTIONS)
-        winners = materialize(
-            feed.groupBy("row_id").agg(F.max("delivery_id").alias("delivery_id"), F.max_by(row, "delivery_id").alias("new"))
-        )
-        touched = Lookup(winners.select("row_id"), ["row_id"])
-        before = self.rows()
+        latest = [F.max_by(name, "delivery_id").alias(name) for name in INTERACTIONS if name != "row_id"]
+        winners = materialize(feed.groupBy("row_id").agg(*latest, F.max("delivery_id").alias("delivery_id")))
+        touched, before, row = Lookup(winners.select("row_id"), ["row_id"]), self.rows(), F.struct(*INTERACTIONS)
         replaced = self.table.read(lambda rows: touched.attach(rows, "left_semi")).select(
             "row_id", row.alias("previous"), F.col("delivery_id").alias("stored_delivery")
         )
         newer = F.col("stored_delivery").isNull() | (F.col("delivery_id") > F.col("stored_delivery"))
-        action = F.when(F.col("previous").isNull(), INSERTED).when(F.col("previous") == F.col("new"), KEPT)
-        changes = winners.join(replaced, "row_id", "left").filter(newer)
-        written = self.table.upsert(
-            changes.select("new.*", "delivery_id", "previous", action.otherwise(UPDATED).alias("action"))
-        )
-        untouched = attach(before, written.select("row_id"), ["row_id"], "left_anti").withColumn("action", F.lit(KEPT))
+        action = F.when(F.col("previous").isNull(), INSERTED).when(F.col("previous") == row, KEPT).otherwise(UPDATED)
+        changes = winners.join(replaced, "row_id", "left").filter(newer).withColumn("action", action)
+        written = self.table.upsert(changes.drop("stored_delivery"))
+        untouched = before.join(written.select("row_id"), "row_id", "left_anti").withColumn("action", F.lit(KEPT))
         return written.select(*INTERACTIONS, "action").unionByName(untouched)
 
     def changes_after(self, version: int) -> tuple[DataFrame | None, int]:

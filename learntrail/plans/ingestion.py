@@ -62,7 +62,7 @@ def ingest_catalog_export(spark: SparkSession, data_dir: str, output_dir: str |
 
     def apply(name: str, key: str, kind: int, fields: dict) -> tuple[DataFrame, DataFrame]:
         parsed = checkpoint(parse_lines(lines.filter(F.col("file_name") == f"{name}.csv"), "file_name", fields))
-        table = KeyedTable(read_table(spark, data_dir, name), f"{folder}/{name}", [key], compact_after=1)
+        table = KeyedTable(read_table(spark, data_dir, name), f"{folder}/{name}", [key])
         catalog = upsert_catalog(table, parsed.filter(F.col("reason").isNull()))
         rejected = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
         return catalog.withColumnRenamed(key, "content_id").withColumn("content_type_id", F.lit(kind)), rejected

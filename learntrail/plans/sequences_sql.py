@@ -121,9 +121,27 @@ visible AS (
 SELECT *, (q_pos + 1 - len(self_keys))::INT AS hidden FROM visible
 """
 
+LEAK_FREE_SCALES = f"""
+WITH {_QUERY_SLOTS}
+SELECT user_id, window_start, q_pos,
+    {_scales("t", "list_filter(t, lambda x, i: x <> t[-1] OR i = len(t))")} AS self_scales,
+    {_scales("t", "list_filter(b, lambda x: x <> t[-1])")} AS cross_scales
+FROM queries
+"""
+
+_STEPPED = f"""{ORDERED}, {slots()},
+stepped AS (SELECT *, dense_rank() OVER (PARTITION BY user_id, window_start ORDER BY timestamp) AS step FROM slots)"""
+
+HISTORY_PAIR_BUCKETS = f"""
+WITH {_STEPPED},
+queries AS (SELECT *, list(step) OVER (PARTITION BY user_id, window_start ORDER BY pos) AS steps FROM stepped)
+SELECT user_id, window_start, pos AS q_pos,
+    list_transform(list_transform(steps, lambda k: step - k), lambda d: {DISTANCE_BUCKET}) AS distance_buckets
+FROM queries
+"""
+
 DISTANCE_PROFILE = f"""
-WITH {ORDERED}, {slots()},
-stepped AS (SELECT *, dense_rank() OVER (PARTITION BY user_id, window_start ORDER BY timestamp) AS step FROM slots),
+WITH {_STEPPED},
 compared AS (
     SELECT q.step - k.step AS d, q.label = k.label AS same, q.timestamp - k.timestamp AS gap
     FROM stepped q JOIN stepped k USING (user_id, window_start) WHERE k.pos <= q.pos

@@ -29,7 +29,7 @@ from learntrail.sources.tables import read_table
 CANDIDATE_WINDOWS = (10, 25, 50, 100)
 
 
-def default_settings(model: str) -> dict:
+def standard_run(model: str) -> dict:
     return {"name": model, "model": model, "seed": DEFAULT_SEED, "window_size": WINDOW_SIZE}
 
 
@@ -40,7 +40,7 @@ def train_and_evaluate(
 
     ``settings`` are those of :class:`RunSettings`; the default is a logistic regression. Returns the holdout scores.
     """
-    run = _run(spark, data_dir, output_dir, default_settings(LOGISTIC) if settings is None else settings)
+    run = _run(spark, data_dir, output_dir, standard_run(LOGISTIC) if settings is None else settings)
     return run.scores().drop("is_epoch_valid")
 
 
@@ -48,14 +48,14 @@ def train_encoder_decoder_network(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Mapping | None = None
 ) -> DataFrame:
     """Train the network with a question encoder and a response decoder. Returns loss and AUC per epoch."""
-    return _epochs(_run(spark, data_dir, output_dir, default_settings(ENCODER_DECODER) | dict(settings or {})))
+    return _epochs(_run(spark, data_dir, output_dir, standard_run(ENCODER_DECODER) | dict(settings or {})))
 
 
 def train_dual_encoder_network(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Mapping | None = None
 ) -> DataFrame:
     """Train the network with content and knowledge encoders, which hides simultaneous answers. Returns its epochs."""
-    return _epochs(_run(spark, data_dir, output_dir, default_settings(DUAL_ENCODER) | dict(settings or {})))
+    return _epochs(_run(spark, data_dir, output_dir, standard_run(DUAL_ENCODER) | dict(settings or {})))
 
 
 def input_attributions(
@@ -71,7 +71,7 @@ def input_attributions(
     Explains the network saved in ``run_dir``; without one, an encoder-decoder network is trained first.
     """
     folder = output_folder(spark, output_dir)
-    run = load_run(spark, run_dir) if run_dir else _run(spark, data_dir, folder, default_settings(ENCODER_DECODER))
+    run = load_run(spark, run_dir) if run_dir else _run(spark, data_dir, folder, standard_run(ENCODER_DECODER))
     settings, answers = RunSettings(**run.report["settings"]), read_answers(spark, data_dir)
     if settings.model not in NETWORK_KINDS:
         raise ValueError(f"{run_dir} holds a {settings.model} model, not a network")

@@ -14,7 +14,8 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from learntrail.sources import files
 logger = logging.getLogger(__name__)
 
 DELETED = "_deleted"
+_REWRITE_SHARE = 0.25
 _MANIFEST = "_manifest.json"
 _VERSION_NAME = re.compile(r"v([0-9]{10})-[0-9a-f]+")
 
@@ -105,8 +107,9 @@ def read_report(spark: SparkSession, folder: str) -> dict:
 class KeyedTable:
     """A stored table with a unique key, where an update writes only the rows that it changes.
 
-    A reader lays the updates over the last full version. After ``compact_after`` updates the table is written in
-    full again, which bounds that work. ``initial`` holds the rows that the table has before anything is written.
+    A reader lays the updates over the last full version. To bound that work, every ``compact_after`` updates are
+    merged into one, or into a new full version once they amount to a good part of the table. ``initial`` holds the
+    rows that the table has before anything is written.
     """
 
     def __init__(self, initial: DataFrame, folder: str, key: Sequence[str], compact_after: int = 16):
@@ -124,50 +127,54 @@ class KeyedTable:
         version = latest_version(self.spark, self.folder)
         return version.manifest["notes"] if version else {}
 
-    def replace(self, rows: DataFrame, **notes) -> None:
-        publish(rows, self.folder, update=False, notes=notes)
+    def replace(self, rows: DataFrame, **notes) -> DataFrame:
+        """Write the table in full. Returns the stored rows, with any columns beyond the table's own."""
+        return publish(rows, self.folder, kind="full", notes=notes)
 
     def upsert(self, changes: DataFrame, **notes) -> DataFrame:
         """Insert or replace rows by key, and delete those whose ``DELETED`` is true. Returns the stored changes."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        stored = publish(changes, self.folder, update=True, notes=notes)
-        if len(self._layers()[1]) >= self.compact_after:
-            self.replace(self.read(), **notes)
+        stored = publish(changes, self.folder, kind="update", notes=notes)
+        base, updates = self._layers()
+        if len(updates) >= self.compact_after:
+            if self._stack(updates).count() >= _REWRITE_SHARE * base.count():
+                self.replace(self.read(), **notes)
+            else:
+                publish(self._newest(self._stack(updates)), self.folder, kind="merged", notes=notes)
         return stored
 
     def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. ``restrict`` filters on key columns before anything is shuffled."""
-        full, updates = self._layers()
-        columns = self.initial.columns
-        base = restrict(version_rows(self.spark, full) if full else self.initial).select(*columns)
+        (base, updates), columns = self._layers(), self.initial.columns
+        base = restrict(base).select(*columns)
         if not updates:
             return base
         changes = restrict(self._stack(updates))
-        if len(updates) > 1:
-            newest = F.max_by(F.struct(*columns, DELETED), "_version")
-            changes = changes.groupBy(*self.key).agg(newest.alias("_row")).select("_row.*")
         kept = base.join(changes.select(*self.key), self.key, "left_anti")
-        return changes.filter(~F.col(DELETED)).select(*columns).unionByName(kept)
+        newest = self._newest(changes) if len(updates) > 1 else changes
+        return newest.filter(~F.col(DELETED)).select(*columns).unionByName(kept)
 
     def updates_after(self, number: int) -> tuple[DataFrame | None, int]:
         """All rows upserted after version ``number``, and the number to pass next time."""
-        found = []
-        for version in versions(self.spark, self.folder):
-            if version.number <= number:
-                break
-            if version.manifest["update"]:
-                found.append(version)
+        later = takewhile(lambda version: version.number > number, versions(self.spark, self.folder))
+        found = [version for version in later if version.manifest["kind"] == "update"]
         return (self._stack(found), found[0].number) if found else (None, number)
 
-    def _layers(self) -> tuple[Version | None, list[Version]]:
+    def _layers(self) -> tuple[DataFrame, list[Version]]:
+        """The last full rows, and the updates that lie over them."""
         updates = []
         for version in versions(self.spark, self.folder):
-            if not version.manifest["update"]:
-                return version, updates
-            updates.append(version)
-        return None, updates
+            if version.manifest["kind"] == "full":
+                return version_rows(self.spark, version), updates
+            if not updates or updates[-1].manifest["kind"] != "merged":
+                updates.append(version)
+        return self.initial, updates
 
     def _stack(self, updates: Sequence[Version]) -> DataFrame:
         layers = [version_rows(self.spark, update).withColumn("_version", F.lit(update.number)) for update in updates]
-        return reduce(DataFrame.unionByName, layers)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layers)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        values = [name for name in (*self.initial.columns, DELETED) if name not in self.key]
+        return changes.groupBy(*self.key).agg(*[F.max_by(name, "_version").alias(name) for name in values])

@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from learntrail.functions.numeric import or_zero, probability_loss
 from learntrail.functions.timing import HOUR_MS, utc_date, utc_hour
 from learntrail.operators.answers import LABEL, is_answer, is_right_answer, questions_only
-from learntrail.operators.catalog import CONTENT_KEY
+from learntrail.operators.catalog import CONTENT_KEY, content_parts
 from learntrail.operators.joins import attach
 from learntrail.operators.questions import question_counts, rate_questions
 from learntrail.session import checkpoint
-from learntrail.sources.schemas import INTERACTIONS, LECTURE, QUESTION
+from learntrail.sources.schemas import INTERACTIONS
 from learntrail.sources.store import KeyedTable
 from learntrail.streaming.live_table import LiveTable
 
 
 def live_log(feed: DataFrame, folder: str) -> LiveTable:
     """The latest version of each log row, with the ``delivery_id`` that brought it and its number of ``versions``."""
-    latest = F.max_by(F.struct(*INTERACTIONS, "delivery_id"), "delivery_id")
-    rows = feed.dropDuplicates(["delivery_id"]).groupBy("row_id").agg(latest.alias("row"), F.count("*").alias("versions"))
-    return LiveTable(rows.select("row.*", "versions"), folder, ["row_id"], mode="update")
+    latest = [F.max_by(name, "delivery_id").alias(name) for name in (*INTERACTIONS, "delivery_id") if name != "row_id"]
+    rows = feed.dropDuplicates(["delivery_id"]).groupBy("row_id").agg(*latest, F.count("*").alias("versions"))
+    return LiveTable(rows, folder, ["row_id"], mode="update")
 
 
 def live_question_stats(log: DataFrame, folder: str) -> LiveTable:
@@ -42,11 +42,8 @@ def live_hourly_activity(feed: DataFrame, questions: DataFrame, lectures: DataFr
     Each message is offered twice to one deduplication: as itself, and as its user's visit to that hour and part.
     Counting the visits that get through gives exact distinct users without keeping a set per hour.
     """
-    parts = questions.select(F.lit(QUESTION), "question_id", "part").union(
-        lectures.select(F.lit(LECTURE), "lecture_id", "part")
-    )
     key, message = ["hour_start", "part"], F.col("is_message")
-    events = attach(feed, parts.toDF(*CONTENT_KEY, "part"), CONTENT_KEY).select(
+    events = attach(feed, content_parts(questions, lectures), CONTENT_KEY).select(
         utc_hour("sent_at").alias("hour_start"),
         or_zero("part").alias("part"),
         is_answer().alias("is_answer"),

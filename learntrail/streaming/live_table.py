@@ -8,10 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from learntrail.session import SHUFFLE_PARTITIONS, default_settings, task_count
 from learntrail.sources.store import KeyedTable
 
 Update = Callable[[DataFrame, KeyedTable], DataFrame]
 
+# Without a watermark, state grows with the stream, so it has to live on disk and not on the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class LiveTable:
     """A table under ``folder`` that follows ``stream``.
@@ -39,7 +48,9 @@ class LiveTable:
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         writer = self.stream.writeStream.outputMode(self.mode).option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self.commit).start()
+        spark = self.stream.sparkSession
+        with default_settings(spark, STATE_DEFAULTS | {SHUFFLE_PARTITIONS: str(task_count(spark))}):
+            return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self.commit).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
@@ -56,7 +67,7 @@ class LiveTable:
         if batch_id == committed:
             # Stateful operators save their state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
-        elif self.mode == "complete":
+        elif self.mode == "complete" or committed < 0:
             self.table.replace(self.update(batch, self.table), batch_id=batch_id)
         else:
             self.table.upsert(self.update(batch, self.table), batch_id=batch_id)

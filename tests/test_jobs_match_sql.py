@@ -58,6 +58,8 @@ STATEMENTS = {
     sequences.dual_encoder_layout: sequences_sql.DUAL_ENCODER_LAYOUT,
     sequences.history_pair_scales: sequences_sql.HISTORY_PAIR_SCALES,
     sequences.leak_free_pairs: sequences_sql.LEAK_FREE_KEYS,
+    sequences.leak_free_pair_scales: sequences_sql.LEAK_FREE_SCALES,
+    sequences.history_pair_buckets: sequences_sql.HISTORY_PAIR_BUCKETS,
     sequences.relative_position_buckets: sequences_sql.DISTANCE_PROFILE,
     sequences.simultaneous_leak_audit: sequences_sql.SIMULTANEOUS_LEAKS,
     features.answer_features: features_sql.ANSWER_FEATURES,

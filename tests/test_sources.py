@@ -53,17 +53,18 @@ def test_an_empty_partitioned_table_keeps_its_schema(spark, tmp_path):
     assert publish(empty, str(tmp_path), ["kind"]).dtypes == empty.dtypes
 
 
-def test_a_keyed_table_follows_a_dict_through_compactions(spark, tmp_path):
-    expected = {1: 10, 2: 20, 3: 30}
+@pytest.mark.parametrize(("size", "compacted_to"), [(4, "full"), (200, "merged")])
+def test_a_keyed_table_follows_a_dict_through_compactions(spark, tmp_path, size, compacted_to):
+    expected = {key: 10 * key for key in range(size)}
     table = KeyedTable(spark.createDataFrame(list(expected.items()), "id long, value long"), str(tmp_path), ["id"], 3)
-    for changes in [{1: 11, 4: 40}, {1: None, 2: 21}, {1: 12}, {3: None, 9: None}, {4: 41}]:
+    for changes in [{1: 11, -4: 40}, {1: None, 2: None}, {1: 12}, {3: None, -9: None}, {-4: None}, {0: 5}]:
         rows = [(key, value, value is None) for key, value in changes.items()]
         table.upsert(spark.createDataFrame(rows, f"id long, value long, {DELETED} boolean"), mark=len(rows))
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
-        assert dict(table.read().collect()) == expected
+        assert sorted(table.read().collect()) == sorted(expected.items())
         assert table.notes() == {"mark": len(rows)}
-    assert [version.manifest["update"] for version in versions(spark, str(tmp_path))].count(False) == 1
-    assert table.updates_after(-1)[0].count() == 8
+    assert {version.manifest["kind"] for version in versions(spark, str(tmp_path))} == {"update", compacted_to}
+    assert table.updates_after(-1)[0].count() == 9
 
 
 def test_lineage_is_cut_in_the_configured_folder(spark):
