@@ -43,6 +43,6 @@ def collect_in_order(*columns: str | Column) -> Column:
     return F.sort_array(F.collect_list(F.struct(*columns)))
 
 
-def stacked(values: Mapping[str, Column], name: str, value: str) -> Column:
+def stacked(values: Mapping[str | int, Column], name: str, value: str) -> Column:
     """A generator of one row per entry of ``values``, with the entry's key in ``name`` and its value in ``value``."""
     return F.inline(F.array(*[F.struct(F.lit(key).alias(name), item.alias(value)) for key, item in values.items()]))

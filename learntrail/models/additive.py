@@ -47,13 +47,15 @@ class AdditiveModel:
             "lag": F.when(previous.isNotNull(), lag_bucket(F.col("lag_minutes"))).otherwise(0),
             "elapsed": elapsed_bucket(F.col("first_elapsed")),
         }
-        weights = [F.get(literal_array(self.weights[name].tolist(), DoubleType()), code) for name, code in codes.items()]
-        probability = sigmoid(sum(weights, or_zero("offset")))
-        return self.offsets.attach(answers).select(*answers.columns, probability.alias("probability"))
+        logit = or_zero("offset")
+        for feature, code in codes.items():
+            logit += F.get(literal_array(self.weights[feature].tolist(), DoubleType()), code)
+        return self.offsets.attach(answers).select(*answers.columns, sigmoid(logit).alias("probability"))
 
     def loader(self, decimals: int = 9) -> Callable[[], SequenceModel]:
         """The same model for ``score_sequences``. Its logits are rounded, and 0 on padding."""
-        table, weights = collect_parameters(self.offsets.table, "content_id"), self.weights
+        table = collect_parameters(self.offsets.table, "content_id")
+        weights = self.weights
         questions = (vector(table, "content_id") + QUESTION_OFFSET, np.append(vector(table, "offset"), 0.0))
         shared = self.offsets.table.sparkSession.sparkContext.broadcast(questions)
 

@@ -75,7 +75,8 @@ def _recall(rows: pa.RecordBatch, count: int, reach: int, by_distance: np.ndarra
     def since(values: np.ndarray) -> np.ndarray:
         return values[-count:, None] - keys(values)
 
-    times, embeddings = vector(rows, "timestamp"), matrix(rows, "embedding")
+    times = vector(rows, "timestamp")
+    embeddings = matrix(rows, "embedding")
     history = np.cumsum(opens_run(vector(rows, "user_id"), vector(rows, BLOCK)))
     distance = since(np.cumsum(opens_run(history, times)))
     visible = (since(history) == 0) & (distance > 0)

@@ -34,7 +34,8 @@ def fit_calibration(scored: DataFrame) -> DataFrame:
     pools = scored.groupBy(*order).agg(F.count("*").alias("answers"), F.sum("label").alias("correct"))
     ranges = task_count(scored.sparkSession)
     while ranges > 1:
-        pools, ranges = pooled(pools.repartitionByRange(ranges, *order)), ranges // MERGE_FAN_IN
+        pools = pooled(pools.repartitionByRange(ranges, *order))
+        ranges = ranges // MERGE_FAN_IN
     steps = pooled(pools.repartition("model_name"))
     return steps.withColumn("calibrated", F.col("correct") / F.col("answers"))
 
@@ -57,6 +58,7 @@ def _pool_violators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for model, lowest, answers, correct in rising:
             while pools and pools[-1][3] * answers >= correct * pools[-1][2]:
                 _, lowest, more_answers, more_correct = pools.pop()
-                answers, correct = answers + more_answers, correct + more_correct
+                answers = answers + more_answers
+                correct = correct + more_correct
             pools.append((model, lowest, answers, correct))
         yield pa.record_batch(list(zip(*pools)), _POOL_COLUMNS)

@@ -61,8 +61,9 @@ class CorrectnessModel:
 
     def score(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Score :func:`feature_rows` that were made for this model's window size."""
-        scored = rows.withColumns(_inputs(self.window_size)).withColumn("probability", sigmoid(weighted_sum(self.weights)))
-        return scored.select("row_id", "user_id", F.col(LABEL).alias("label"), "probability", *keep)
+        probability = sigmoid(weighted_sum(self.weights)).alias("probability")
+        inputs = rows.withColumns(_inputs(self.window_size))
+        return inputs.select("row_id", "user_id", F.col(LABEL).alias("label"), probability, *keep)
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.ease.lookup.table.write.parquet(f"{path}/questions")
@@ -79,7 +80,9 @@ def fit_correctness_model(train: DataFrame, questions: DataFrame, window_size: i
     return fit_correctness_models(train, questions, [window_size])[0]
 
 
-def fit_correctness_models(train: DataFrame, questions: DataFrame, window_sizes: Sequence[int]) -> list[CorrectnessModel]:
+def fit_correctness_models(
+    train: DataFrame, questions: DataFrame, window_sizes: Sequence[int]
+) -> list[CorrectnessModel]:
     """One model per window size. All of them share one shuffle of the answers and the scans of the fit."""
     ease = QuestionEase.fit(train, questions)
     inputs = {name: value for size in window_sizes for name, value in _inputs(size).items()}
@@ -117,7 +120,8 @@ def _inputs(window_size: int) -> dict[str, Column]:
     def form(size: int) -> Column:
         return F.col(f"surplus_{size}") / (F.col(f"seen_{size}") + USER_PRIOR)
 
-    seen, recent = F.col(f"seen_{window_size}"), min(window_size, RECENT_WINDOW)
+    seen = F.col(f"seen_{window_size}")
+    recent = min(window_size, RECENT_WINDOW)
     return {
         "intercept": F.lit(1),
         "question_odds": log_odds("ease"),

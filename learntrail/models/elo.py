@@ -38,14 +38,14 @@ def learner_ratings(answers: DataFrame) -> DataFrame:
     side from a guessed rating, and are run again from where the block before ended until all seams agree. A rating
     forgets its start within a few thousand updates, so one repeat is normally enough.
     """
-    steps = answers.select("user_id", "timestamp", "content_id", F.lit(1).alias("attempts"), F.col(LABEL).alias("correct"))
-    blocks = Blocks(steps, ["user_id"], "timestamp")
-    steps = blocks.rows
+    # Simultaneous answers make one update, so they are never split. Too many of them are merged per question instead.
+    blocks = Blocks(answers, ["user_id"], "timestamp")
+    steps = blocks.rows.withColumns({"attempts": F.lit(1), "correct": F.col(LABEL)})
     if blocks.crowded:
-        sums = [F.sum(name).alias(name) for name in ("attempts", "correct")]
-        steps = steps.groupBy(*blocks.partition, "timestamp", "content_id").agg(*sums)
-    steps = steps.withColumn("moment", F.xxhash64("user_id", "timestamp"))
-    steps = attach(steps, checkpoint(question_ratings(answers)), ["content_id"], spread_by="moment")
+        steps = steps.groupBy(*blocks.partition, "timestamp", "content_id").agg(
+            F.min("row_id").alias("row_id"), F.sum("attempts").alias("attempts"), F.sum("correct").alias("correct")
+        )
+    steps = attach(steps, checkpoint(question_ratings(answers)), ["content_id"])
 
     replayed = _replay(steps.withColumn("start", F.lit(START_RATING)), blocks)
     columns = ["user_id", "updates", "rating", "peak_rating"]

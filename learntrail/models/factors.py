@@ -58,11 +58,16 @@ def fit_rasch(answers: DataFrame, tolerance: float = 0.001, max_iterations: int
     """
     responses = _Responses(answers)
     ridge, easiness = np.ones(1), responses.smoothed_logits()
-    tried, proposed, lowest, distance, iterations = [], [], np.inf, 0.0, 0
+    tried = []
+    proposed = []
+    lowest = np.inf
+    distance = 0.0
+    iterations = 0
     while len(easiness) and iterations < max_iterations:
         iterations += 1
         slope, curvature, row_sum, loss, ability, users = responses.sums(easiness[:, None], ridge).T
-        slope, loss = slope - easiness, loss.sum() + easiness @ easiness / 2
+        slope = slope - easiness
+        loss = loss.sum() + easiness @ easiness / 2
         distance = float(np.max(np.abs(slope) / (1 + row_sum)))
         if distance <= tolerance:
             break
@@ -72,8 +77,10 @@ def fit_rasch(answers: DataFrame, tolerance: float = 0.001, max_iterations: int
         # A Newton step per question, then the common shift of all logits that only the penalty decides.
         stepped = easiness + _damped((slope / (curvature + 1))[:, None])[:, 0]
         stepped += (ability.sum() - stepped.sum()) / (users.sum() + len(stepped))
-        tried, proposed = [*tried, easiness][-_ACCELERATION_MEMORY:], [*proposed, stepped][-_ACCELERATION_MEMORY:]
-        lowest, easiness = loss, _extrapolate(np.array(tried), np.array(proposed), np.sqrt(curvature + 1))
+        tried = [*tried, easiness][-_ACCELERATION_MEMORY:]
+        proposed = [*proposed, stepped][-_ACCELERATION_MEMORY:]
+        lowest = loss
+        easiness = _extrapolate(np.array(tried), np.array(proposed), np.sqrt(curvature + 1))
     report = {"iterations": iterations, "converged": distance <= tolerance, "distance_bound": distance}
     return responses.factors(easiness[:, None], ridge), report
 
@@ -88,7 +95,8 @@ def fit_latent_factors(
     questions = np.column_stack([logits, np.random.default_rng(seed).normal(0, 0.1, (len(logits), factors))])
     for _ in range(iterations if len(logits) else 0):
         sums = responses.sums(questions, ridge)
-        slope, curvature = sums[:, :width], sums[:, width : width + width**2].reshape(-1, width, width)
+        slope = sums[:, :width]
+        curvature = sums[:, width : width + width**2].reshape(-1, width, width)
         questions = questions + _newton_step(slope, curvature, questions, ridge)
     return responses.factors(questions, ridge)
 
@@ -105,7 +113,8 @@ class _Responses:
         self.by_user = checkpoint(rows.select("user_id", "cells.content_id", "cells.answers", "cells.correct"))
 
     def smoothed_logits(self) -> np.ndarray:
-        answers, correct = vector(self.questions, "answers"), vector(self.questions, "correct")
+        answers = vector(self.questions, "answers")
+        correct = vector(self.questions, "correct")
         return np.log((correct + 2) / (answers - correct + 2))
 
     def sums(self, questions: np.ndarray, ridge: np.ndarray) -> np.ndarray:
@@ -146,14 +155,18 @@ class _SolvedUsers:
 
     def __init__(self, batch: pa.RecordBatch, ids: np.ndarray, questions: np.ndarray, ridge: np.ndarray):
         content, self.cells = ragged(batch, "content_id")
-        self.answers, self.correct = ragged(batch, "answers")[0], ragged(batch, "correct")[0]
-        self.question, self.ridge = np.searchsorted(ids, content), ridge
-        easiness, inputs = questions[self.question, 0], self._as_inputs(questions[self.question])
+        self.answers = ragged(batch, "answers")[0]
+        self.correct = ragged(batch, "correct")[0]
+        self.question = np.searchsorted(ids, content)
+        self.ridge = ridge
+        easiness = questions[self.question, 0]
+        inputs = self._as_inputs(questions[self.question])
         self.vectors = np.zeros((batch.num_rows, len(ridge)))
         for _ in range(_MAX_USER_STEPS):
             self.logit = easiness + np.einsum("ci,ic->c", self.per_cell(self.vectors), inputs)
             chance = 1 / (1 + np.exp(-self.logit))
-            self.residual, self.weight = self.correct - self.answers * chance, self.answers * chance * (1 - chance)
+            self.residual = self.correct - self.answers * chance
+            self.weight = self.answers * chance * (1 - chance)
             self.curvature = self.per_user(self.weight * inputs[:, None] * inputs).T
             step = _newton_step(self.per_user(self.residual * inputs).T, self.curvature, self.vectors, ridge)
             if np.abs(step).max() <= _USER_TOLERANCE:
@@ -169,7 +182,8 @@ class _SolvedUsers:
     def figures(self) -> list[np.ndarray]:
         """Per cell: the slope and curvature of the likelihood in the question's vector, the cell's part of the
         Hessian's row sum, and its shares of the loss, of the user's ability and of the user."""
-        inputs, share = self._as_inputs(self.per_cell(self.vectors)), self.per_cell(1 / self.cells)
+        inputs = self._as_inputs(self.per_cell(self.vectors))
+        share = self.per_cell(1 / self.cells)
         loss = self.answers * np.logaddexp(0, self.logit) - self.correct * self.logit
         return [
             *(self.residual * inputs),

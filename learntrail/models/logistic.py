@@ -43,7 +43,8 @@ def fit_logistic(
     which leaves an error of about the square of the tolerance.
     """
     rows = materialize(rows.select("label", *dict.fromkeys(name for names in feature_sets for name in names)))
-    searches, iterations = [_Search(len(names), penalty) for names in feature_sets], 0
+    searches = [_Search(len(names), penalty) for names in feature_sets]
+    iterations = 0
     while iterations < max_iterations and any(search.distance > tolerance for search in searches):
         iterations += 1
         trials = [dict(zip(names, search.trial)) for names, search in zip(feature_sets, searches)]
@@ -59,7 +60,9 @@ class _Search:
     """Newton steps from the best weights so far. A step that raises the loss is halved."""
 
     def __init__(self, size: int, penalty: float):
-        self.penalty, self.best, self.trial = penalty, np.zeros(size), np.zeros(size)
+        self.penalty = penalty
+        self.best = np.zeros(size)
+        self.trial = np.zeros(size)
         self.lowest = self.distance = float("inf")
 
     def advance(self, sums: np.ndarray) -> None:
@@ -91,7 +94,8 @@ def _measure(rows: DataFrame, trials: Sequence[Mapping[str, float]]) -> list[np.
 
 
 def _batch_sums(batch: pa.RecordBatch, weights: Mapping[str, float]) -> np.ndarray:
-    inputs, labels = np.stack([vector(batch, name) for name in weights], dtype=float), vector(batch, "label")
+    inputs = np.stack([vector(batch, name) for name in weights], dtype=float)
+    labels = vector(batch, "label")
     logits = np.fromiter(weights.values(), float) @ inputs
     softplus = np.logaddexp(0, logits)
     chances = np.exp(logits - softplus)

@@ -202,7 +202,8 @@ def _count_partition(
     names, totals = ["part", "user_id", BLOCK, "figures"], {}
 
     def pieces(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        parts, entries = vector(batch, "part"), vector(batch, "pattern") + (vector(batch, "pack") > 0) * (2 << PACK)
+        parts = vector(batch, "part")
+        entries = vector(batch, "pattern") + (vector(batch, "pack") > 0) * (2 << PACK)
         stretches = [table(parts[run.start]).take(entries[run], axis=-1) for run in runs(parts)]
         return np.concatenate(stretches, -1), vector(batch, "answers")
 
@@ -216,7 +217,8 @@ def _count_partition(
 
 
 def _join_blocks(blocks: pa.Table, current: Mapping[int, Parameters]) -> pa.Table:
-    part, figures = blocks["part"][0].as_py(), matrix(blocks.sort_by(BLOCK), "figures")
+    part = blocks["part"][0].as_py()
+    figures = matrix(blocks.sort_by(BLOCK), "figures")
     if blocks["user_id"].null_count:
         counts = figures.sum(axis=0)
     else:

@@ -114,7 +114,8 @@ class Forward:
 
         log_odds = vocabulary.log_odds[index_in(vocabulary.input_ids, arrays["input_ids"])][..., None].astype(FLOAT)
         ease = run.dense("ease", Signal(np.pad(log_odds, [(0, 0), (1, 0), (0, 0)])), width, gain=0.1)
-        lags, seconds = slot_lags(arrays["timestamp"]), np.minimum(arrays["elapsed_time"], MAX_ELAPSED_SECONDS)
+        lags = slot_lags(arrays["timestamp"])
+        seconds = np.minimum(arrays["elapsed_time"], MAX_ELAPSED_SECONDS)
         numbers = np.stack([np.log1p(lags) / math.log1p(MAX_LAG_MINUTES), seconds / MAX_ELAPSED_SECONDS], axis=-1)
         return {
             "prior": Signal(log_odds),
@@ -133,14 +134,15 @@ class Forward:
         for layer in range(self.shape.layers):
             rows = self.wanted if memory and layer == self.shape.layers - 1 else ALL_SLOTS
             own = run.normalize(x)
-            seen = self._attention(f"{name}.{layer}.self", run.slots(own, rows), own, own, self._view(stream, stream, rows))
+            view = self._view(stream, stream, rows)
+            seen = self._attention(f"{name}.{layer}.self", run.slots(own, rows), own, own, view)
             x = run.add(run.slots(x, rows), seen)
             if memory:
                 keys, values, key_stream = memory
                 view = self._view(stream, key_stream, rows)
                 x = run.add(x, self._attention(f"{name}.{layer}.cross", run.normalize(x), keys, values, view))
             expanded = run.relu(run.dense(f"{name}.{layer}.expand", run.normalize(x), 2 * width))
-            x = run.add(x, run.dense(f"{name}.{layer}.contract", expanded, width, gain=0.1))
+            x = run.add(x, run.dense(f"{name}.{layer}.reduce", expanded, width, gain=0.1))
         return run.normalize(x)
 
     def _attention(self, name: str, query: Signal, key: Signal, value: Signal, view: View) -> Signal:

@@ -109,7 +109,9 @@ class Pass:
             return x.transpose(1, 2, 0, 3).reshape(*x.shape[1:3], -1)
 
         bias = self._weight(f"{name}.distance", (heads, DISTANCE_BUCKETS), 0.0)
-        queries, keys, values = split(query.value), split(key.value), split(value.value)
+        queries = split(query.value)
+        keys = split(key.value)
+        values = split(value.value)
         shares = queries @ keys.swapaxes(-1, -2)
         shares *= view.factor
         shares += np.pad(bias.value, [(0, 0), (0, 1)], constant_values=_HIDDEN_SCORE).take(view.bucket, axis=1)

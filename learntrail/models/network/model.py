@@ -47,7 +47,8 @@ class Network:
             F.max(category_id()).alias("category"), F.count("*").alias("answers"), F.sum(LABEL).alias("correct")
         )
         counts = collect_parameters(counts, "id")
-        answers, correct = np.append(vector(counts, "answers"), 0), np.append(vector(counts, "correct"), 0)
+        answers = np.append(vector(counts, "answers"), 0)
+        correct = np.append(vector(counts, "correct"), 0)
         ease = (correct + 6 * (correct.sum() + 1) / (answers.sum() + 2)) / (answers + 6)
         vocabulary = Vocabulary(vector(counts, "id"), np.unique(vector(counts, "category")), np.log(ease / (1 - ease)))
 
@@ -111,7 +112,8 @@ class Network:
             network = shared.load()
             for batch in batches:
                 held = HeldExamples(batch, EXAMPLE_ARRAYS)
-                order, kept = np.argsort(held.lengths, kind="stable"), batch.select(keep)
+                order = np.argsort(held.lengths, kind="stable")
+                kept = batch.select(keep)
                 for same in runs(held.lengths[order]):
                     for rows in np.array_split(order[same], math.ceil(len(order[same]) / _EXAMPLES_AT_ONCE)):
                         results = compute(network, held.take(rows))
@@ -160,8 +162,12 @@ def _attributions(network: Network, arrays: Arrays, points: int) -> dict:
     while True:
         strengths, logits, slopes = map(np.stack, zip(*path))
         order = np.argsort(strengths, axis=0)
-        strengths, logits, slopes = strengths[order, examples], logits[order, examples], slopes[order, :, examples]
-        widths, rises, totals = np.diff(strengths, axis=0), np.diff(logits, axis=0), slopes.sum(axis=(2, 3))
+        strengths = strengths[order, examples]
+        logits = logits[order, examples]
+        slopes = slopes[order, :, examples]
+        widths = np.diff(strengths, axis=0)
+        rises = np.diff(logits, axis=0)
+        totals = slopes.sum(axis=(2, 3))
         if len(path) >= points:
             break
         worst = np.abs(rises - widths * (totals[:-1] + totals[1:]) / 2).argmax(axis=0)

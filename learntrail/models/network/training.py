@@ -56,7 +56,9 @@ class Trainer:
     """Stores the training examples once, and runs epochs over them."""
 
     def __init__(self, examples: DataFrame, schedule: Schedule, seed: int = 0):
-        self.spark, self.schedule, self.seed = examples.sparkSession, schedule, seed
+        self.spark = examples.sparkSession
+        self.schedule = schedule
+        self.seed = seed
         self.examples = materialize(examples)
         self.windows = self.examples.count()
         if not self.windows:
@@ -73,16 +75,19 @@ class Trainer:
         loss = answers = 0.0
         draw = F.xxhash64(*WINDOW_KEY, F.lit(self.seed), F.lit(epoch))
         for wave in np.random.default_rng([self.seed, epoch]).permutation(self.waves).tolist():
-            shards = self.examples.filter(F.col("wave") == wave).repartition(self.shards, draw).sortWithinPartitions(draw)
-            sums = self._train_and_add_up(network, shards)
+            shards = self.examples.filter(F.col("wave") == wave).repartition(self.shards, draw)
+            sums = self._train_and_add_up(network, shards.sortWithinPartitions(draw))
             if len(sums):
-                (windows, steps, wave_loss, wave_answers), state = sums[:4], sums[4:].reshape(network.state.shape)
+                windows, steps, wave_loss, wave_answers = sums[:4]
+                state = sums[4:].reshape(network.state.shape)
                 network = replace(network, state=(state / windows).astype(FLOAT), steps=round(steps / windows))
                 loss, answers = loss + wave_loss, answers + wave_answers
         return network, float(loss / answers)
 
     def _train_and_add_up(self, network: Network, shards: DataFrame) -> np.ndarray:
-        shared, schedule, seed = SharedModel(self.spark, network), self.schedule, self.seed
+        shared = SharedModel(self.spark, network)
+        schedule = self.schedule
+        seed = self.seed
         pieces = shards.mapInArrow(lambda batches: _train_shard(batches, shared.load(), schedule, seed), _PIECE_SCHEMA)
         sums = pieces.repartition("piece").mapInArrow(_add_pieces, _PIECE_SCHEMA).toArrow()
         shared.broadcast.unpersist()
@@ -93,7 +98,8 @@ def _train_shard(
     batches: Iterator[pa.RecordBatch], start: Network, schedule: Schedule, seed: int
 ) -> Iterator[pa.RecordBatch]:
     """Train on one shard. Yields its totals, followed by its final state weighted by its number of windows."""
-    network, steps = replace(start, state=start.state.copy()), start.steps
+    network = replace(start, state=start.state.copy())
+    steps = start.steps
     noise = np.random.default_rng([seed, steps, TaskContext.get().partitionId()])
     windows = loss = answers = 0
     for batch in batches:
@@ -103,7 +109,8 @@ def _train_shard(
         for group in noise.permutation(len(groups)):
             steps += 1
             loss += _adam_step(network, held.take(groups[group]), schedule, steps, noise)
-        windows, answers = windows + len(batch), answers + held.lengths.sum()
+        windows = windows + len(batch)
+        answers = answers + held.lengths.sum()
     if windows:
         sums = np.r_[windows, windows * steps, loss, answers, windows * network.state.ravel().astype(float)]
         for piece in range(0, len(sums), _PIECE_SIZE):
@@ -112,13 +119,16 @@ def _train_shard(
 
 def _adam_step(network: Network, arrays: Arrays, schedule: Schedule, step: int, noise: np.random.Generator) -> float:
     """Update the state in place from one mini-batch, and return the batch's summed loss."""
-    forward, targets, mask = network.forward(arrays, noise), arrays["target"], arrays["decoder_attention_mask"]
+    forward = network.forward(arrays, noise)
+    targets = arrays["target"]
+    mask = arrays["decoder_attention_mask"]
     softplus = np.logaddexp(0, forward.logits)
     errors = (np.exp(forward.logits - softplus) - targets) * mask
     forward.run.backward(forward.output, errors[..., None] / (schedule.batch_size * network.architecture.window_size))
     gradient = np.concatenate([forward.run.weights[name].gradient.ravel() for name in network.layout], dtype=FLOAT)
 
-    (weights, mean, square), (mean_decay, square_decay) = network.state, schedule.betas
+    weights, mean, square = network.state
+    mean_decay, square_decay = schedule.betas
     mean += (1 - mean_decay) * (gradient - mean)
     square += (1 - square_decay) * (gradient * gradient - square)
     spread = np.sqrt(square / (1 - square_decay**step)) + schedule.epsilon

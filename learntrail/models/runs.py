@@ -19,7 +19,7 @@ from learntrail.operators.answers import question_parts
 from learntrail.operators.examples import prediction_examples, training_examples
 from learntrail.operators.holdout import VALID, Holdout, SplitSettings
 from learntrail.operators.metrics import overall_auc, roc_auc
-from learntrail.session import checkpoint, materialize
+from learntrail.session import checkpoint
 from learntrail.sources.store import current_version, latest_version, new_version
 
 logger = logging.getLogger(__name__)
@@ -58,9 +58,9 @@ class RunSettings:
         """Settings as a file gives them. A missing or misspelt one is an error, never a silent default."""
         if missing := [name for name in REQUIRED_SETTINGS if settings.get(name) is None]:
             raise ValueError(f"missing setting(s): {', '.join(missing)}")
-        sections = [(settings, cls), (settings.get("architecture", {}), Architecture), (settings.get("schedule", {}), Schedule)]
-        if unknown := [name for given, kind in sections for name in given if name not in {f.name for f in fields(kind)}]:
-            raise ValueError(f"unknown setting(s): {', '.join(unknown)}")
+        _reject_unknown(settings, cls)
+        _reject_unknown(settings.get("architecture", {}), Architecture)
+        _reject_unknown(settings.get("schedule", {}), Schedule)
         return cls(**settings)
 
     @property
@@ -108,29 +108,42 @@ def save_run(model: Model, predictions: DataFrame, folder: str, report: dict) ->
 
 def evaluate_holdout(answers: DataFrame, questions: DataFrame, output_dir: str, settings: RunSettings) -> SavedRun:
     """Do a whole run, and save it in a folder under ``output_dir`` that is named after it."""
-    folder, holdout = f"{output_dir}/{settings.name}", Holdout(answers, settings.split)
-    train, histories = holdout.training(answers), holdout.validation_histories(answers)
+    folder = f"{output_dir}/{settings.name}"
+    holdout = Holdout(answers, settings.split)
+    train = holdout.training(answers)
+    histories = holdout.validation_histories(answers, settings.window_size)
     report = {"settings": asdict(settings), "answers": holdout.clock.answers}
     if settings.model == LOGISTIC:
         model = fit_correctness_model(train, questions, settings.window_size)
     else:
         parts = question_parts(questions)
-        train, histories = parts.attach(train), materialize(parts.attach(histories))
+        train = parts.attach(train)
+        histories = parts.attach(histories)
         model, report["epochs"] = _train_network(train, histories, settings, f"{folder}/epochs", report)
     return save_run(model, model.predict(histories, F.col("split") == VALID, ["is_epoch_valid"]), folder, report)
 
 
+def _reject_unknown(settings: Mapping, kind: type) -> None:
+    if unknown := sorted(set(settings) - {known.name for known in fields(kind)}):
+        raise ValueError(f"unknown setting(s): {', '.join(unknown)}")
+
+
 def _train_network(
     train: DataFrame, histories: DataFrame, settings: RunSettings, folder: str, identity: dict
 ) -> tuple[Network, list[dict]]:
     """Train, measuring AUC and saving weights and optimizer state after each epoch. An unfinished run resumes."""
-    spark, size, schedule = train.sparkSession, settings.window_size, Schedule(**settings.schedule)
-    run, last = json.dumps(identity, sort_keys=True), latest_version(spark, folder)
+    spark = train.sparkSession
+    size = settings.window_size
+    schedule = Schedule(**settings.schedule)
+    run = json.dumps(identity, sort_keys=True)
+    last = latest_version(spark, folder)
     if last and last.manifest["run"] == run and len(last.manifest["epochs"]) < schedule.epochs:
-        network, epochs = Network.load(spark, last.path), last.manifest["epochs"]
+        network = Network.load(spark, last.path)
+        epochs = last.manifest["epochs"]
     else:
         architecture = Architecture(settings.model, size, **settings.architecture)
-        network, epochs = Network.initial(train, architecture, settings.seed), []
+        network = Network.initial(train, architecture, settings.seed)
+        epochs = []
 
     trainer = Trainer(training_examples(train, size, settings.stride), schedule, settings.seed)
     epoch_examples = checkpoint(prediction_examples(histories, F.col("is_epoch_valid"), size))

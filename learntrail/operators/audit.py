@@ -29,7 +29,8 @@ def log_quality(log: DataFrame, questions: DataFrame, lectures: DataFrame) -> Da
     catalog = listed.toDF(*CONTENT_KEY, "correct_answer").withColumn("listed", F.lit(True))
     rows = attach(_with_user_context(log), catalog, CONTENT_KEY)
 
-    unknown, chose_key = F.col("listed").isNull(), F.col("user_answer") == F.col("correct_answer")
+    unknown = F.col("listed").isNull()
+    chose_key = F.col("user_answer") == F.col("correct_answer")
     checks = {
         "unknown_question": is_answer() & unknown,
         "unknown_lecture": ~is_answer() & unknown,
@@ -84,7 +85,8 @@ def simultaneous_leaks(slots: DataFrame) -> DataFrame:
     ordered = Window.partitionBy(*SLOT_GROUP).orderBy("pos")
     same = {"exposed": "timestamp", "agrees": LABEL}
     compared = slots.withColumns({name: F.col(source) == F.lag(source).over(ordered) for name, source in same.items()})
-    exposed, agrees = F.col("exposed"), F.col("agrees").cast("int")
+    exposed = F.col("exposed")
+    agrees = F.col("agrees").cast("int")
     return (
         compared.filter(F.col("pos") > 0)
         .groupBy(or_zero("part").alias("part"))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learntrail.operators.batches import opens_run, runs, vector
+from learntrail.operators.batches import runs, vector
 from learntrail.operators.metrics import auc_of_tallies, label_counts
 from learntrail.session import materialize, task_count
 from learntrail.sources.schemas import ddl
@@ -85,8 +85,10 @@ def _resampled_runs(batches: Iterator[pa.RecordBatch], resamples: int) -> Iterat
             starts = np.unique([0, tie_end[0] % len(scores), tie_start[-1]])
             figures = []
             for draws in _draws(vector(rows, "user_hash"), resamples, poisson):
-                rights, wrongs_before = draws * right, np.cumulative_sum(draws * wrong, include_initial=True)
-                run_right, run_edges = np.add.reduceat(rights, starts), wrongs_before[[*starts, -1]]
+                rights = draws * right
+                wrongs_before = np.cumulative_sum(draws * wrong, include_initial=True)
+                run_right = np.add.reduceat(rights, starts)
+                run_edges = wrongs_before[[*starts, -1]]
                 lead = np.add.reduceat(rights * (wrongs_before.take(tie_start) + wrongs_before.take(tie_end)), starts)
                 figures.append((run_right, np.diff(run_edges), lead - run_right * (run_edges[:-1] + run_edges[1:])))
             resample, run = np.divmod(np.arange(len(figures) * len(starts)), len(starts))

@@ -47,7 +47,8 @@ def question_catalog(questions: DataFrame, stats: DataFrame) -> DataFrame:
 def lecture_catalog(lectures: DataFrame) -> DataFrame:
     """Lectures with dense codes for id, tag and kind."""
     codes = {"encoded_lecture_id": "lecture_id", "encoded_tag": "tag", "encoded_type": "type_of"}
-    return label_encode(lectures, codes).select("lecture_id", "encoded_lecture_id", "part", "encoded_tag", "encoded_type")
+    encoded = label_encode(lectures, codes)
+    return encoded.select("lecture_id", "encoded_lecture_id", "part", "encoded_tag", "encoded_type")
 
 
 def content_catalog(questions: DataFrame, lectures: DataFrame) -> DataFrame:

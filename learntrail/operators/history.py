@@ -48,8 +48,11 @@ def with_history(
     """
     if not all(1 <= size <= window_size for size in (window_size, *sum_windows)):
         raise ValueError("window sizes must be positive, and none may exceed window_size")
-    blocks, reach, sums = user_blocks(answers), window_size - 1, sums or {}
-    ordered, seconds = blocks.ordered, elapsed_seconds(PRIOR_ELAPSED)
+    blocks = user_blocks(answers)
+    reach = window_size - 1
+    sums = sums or {}
+    ordered = blocks.ordered
+    seconds = elapsed_seconds(PRIOR_ELAPSED)
 
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     so_far = {
@@ -60,7 +63,8 @@ def with_history(
     rows = blocks.numbered(reach, _time_outside=_PREVIOUS_TIME).withColumns(so_far | {"_seconds": seconds})
 
     # What held at the first answer with this timestamp is what may be known at all of them.
-    opens, through = ~F.col("timestamp").eqNullSafe(F.col("_time")), ordered.rowsBetween(Window.unboundedPreceding, 0)
+    opens = ~F.col("timestamp").eqNullSafe(F.col("_time"))
+    through = ordered.rowsBetween(Window.unboundedPreceding, 0)
     known = {f"_known{name}": F.last(F.when(opens, F.col(name)), True).over(through) for name in (*so_far, "_seconds")}
     expired = {f"_{name}_{size}": F.lag(f"_{name}", size - 1).over(ordered) for name in sums for size in sum_windows}
     edges = {
@@ -75,11 +79,12 @@ def with_history(
     def history_sum(name: str, size: int) -> Column:
         return F.when(has_room(size), or_zero(f"_known_{name}") - or_zero(f"_{name}_{size}")).otherwise(0)
 
+    sees_earlier = has_room(window_size)
     return rows.select(
         *answers.columns,
         lag_minutes(F.col("timestamp"), F.coalesce("_known_time", "_time_outside")).alias("lag_minutes"),
-        F.when(has_room(window_size), F.col("_known_label")).alias("previous_label"),
-        F.when(has_room(window_size), F.col("_known_seconds")).otherwise(F.col("_oldest_seconds")).alias("first_elapsed"),
+        F.when(sees_earlier, F.col("_known_label")).alias("previous_label"),
+        F.when(sees_earlier, F.col("_known_seconds")).otherwise(F.col("_oldest_seconds")).alias("first_elapsed"),
         *[history_sum(name, size).alias(f"{name}_{size}") for name in sums for size in sum_windows],
     )
 
@@ -87,7 +92,8 @@ def with_history(
 def answer_features(answers: DataFrame, window_size: int = WINDOW_SIZE) -> DataFrame:
     """Add the time features, ``history_size``, and the history's ``last_label`` and ``mean_label``."""
     rows = with_history(answers, window_size, {"seen": F.lit(1), "right": F.col(LABEL)}, [window_size])
-    seen, right = F.col(f"seen_{window_size}"), F.col(f"right_{window_size}")
+    seen = F.col(f"seen_{window_size}")
+    right = F.col(f"right_{window_size}")
     return with_time_features(rows).withColumns(
         {
             "history_size": seen.cast("int"),

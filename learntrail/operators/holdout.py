@@ -6,14 +6,16 @@ that shared virtual clock are held out, which yields both continuing users and n
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learntrail.functions.numeric import or_zero
+from learntrail.operators.history import WINDOW_SIZE
 from learntrail.operators.joins import Lookup
-from learntrail.operators.ordering import POSITION, user_blocks
+from learntrail.operators.ordering import POSITION, top_rows, user_blocks
 from learntrail.operators.quantiles import values_at_ranks
 from learntrail.session import checkpoint, materialize, task_count
 
@@ -77,7 +79,8 @@ class VirtualClock:
         )
         draw = user_draw(seed)
         if draws is not None:
-            spans, draw = spans.join(draws.select("user_id", "u"), "user_id", "left"), F.coalesce("u", draw)
+            spans = spans.join(draws.select("user_id", "u"), "user_id", "left")
+            draw = F.coalesce("u", draw)
         spans = checkpoint(spans.withColumn("u", draw))
         totals = spans.agg(F.count("*"), or_zero(F.sum("answers")), or_zero(F.max("last_timestamp")))
         self.users, self.answers, self.end = totals.first()
@@ -90,9 +93,11 @@ class VirtualClock:
         spans = self.spans if condition is None else self.spans.filter(condition)
         return Lookup(spans.select("user_id", "virtual_start"), ["user_id"], min(self.users, max_users or self.users))
 
-    def virtual_time(self, answers: DataFrame) -> DataFrame:
-        """Add each answer's ``virtual_time``."""
-        return self.starts().attach(answers).withColumn("virtual_time", on_clock("timestamp")).drop("virtual_start")
+    def virtual_time(self, answers: DataFrame, reused: bool = False) -> DataFrame:
+        """Add each answer's ``virtual_time``. A result that is ``reused`` gets stored if it took a shuffle."""
+        starts = self.starts()
+        timed = _timed(starts.attach(answers))
+        return materialize(timed) if reused and not starts.is_small else timed
 
 
 def on_clock(timestamp: str) -> Column:
@@ -136,44 +141,47 @@ class Holdout:
     def training(self, answers: DataFrame) -> DataFrame:
         return self.split(answers).filter(F.col("split") == TRAIN)
 
-    def validation_histories(self, answers: DataFrame) -> DataFrame:
-        """The marked answers, of either set, of the users who have validation answers."""
-        return self._marked(answers, "inner")
-
     def validation(self, answers: DataFrame) -> DataFrame:
-        return self.validation_histories(answers).filter(F.col("split") == VALID)
+        return self._marked(answers, "inner").filter(F.col("split") == VALID)
+
+    def validation_histories(self, answers: DataFrame, window_size: int = WINDOW_SIZE) -> DataFrame:
+        """The marked validation answers, and as many training answers before them as their windows reach.
+
+        The size of this table follows the validation set and not the log, so it is stored for the steps that follow.
+        """
+        marked = self._marked(answers, "inner")
+        latest_first = [F.desc("timestamp"), F.desc("row_id")]
+        before = top_rows(marked.filter(F.col("split") == TRAIN), ["user_id"], latest_first, window_size)
+        return materialize(marked.filter(F.col("split") == VALID).unionByName(before.drop("place")))
 
     def assignments(self, answers: DataFrame) -> DataFrame:
         """Each answer's ``virtual_time`` and :meth:`marks`, and for validation answers the :func:`validation_index`."""
-        timed = self.clock.virtual_time(answers.select("row_id", "user_id", "timestamp"))
-        marked = timed.withColumns(self.marks(F.col("virtual_time")))
-        valid = validation_index(marked.filter(F.col("split") == VALID), self.valid_size)
-        rows = valid.unionByName(marked.filter(F.col("split") == TRAIN), allowMissingColumns=True)
-        return rows.select("row_id", "user_id", "virtual_time", "split", "is_epoch_valid", "list_idx")
+        answers = answers.select("row_id", "user_id", "timestamp")
+        time = F.col("virtual_time")
+        valid = _timed(self._held_out.attach(answers, "inner")).filter(self.is_valid(time))
+        train = self.clock.virtual_time(answers).filter(~self.is_valid(time))
+        rows = validation_index(valid, self.valid_size).unionByName(train, allowMissingColumns=True)
+        return rows.withColumns(self.marks(time)).select("row_id", "user_id", time, *self.marks(time), "list_idx")
 
     def describe(self, answers: DataFrame) -> DataFrame:
         """One row with the :meth:`thresholds`, the set sizes, the users in validation and those not in training."""
-        users = (
-            self.validation_histories(answers)
-            .groupBy("user_id")
-            .agg(*[F.count_if(F.col("split") == name).alias(name) for name in (TRAIN, VALID)], _epoch_rows())
-        )
         valid_from, epoch_until = (F.lit(cut).cast("double") for cut in self.thresholds())
-        return users.agg(
+        return split_sizes(self._marked(answers, "inner"), by=["user_id"]).agg(
             valid_from.alias("valid_from"),
             epoch_until.alias("epoch_until"),
-            (self.clock.answers - or_zero(F.sum(VALID))).alias("train_rows"),
-            or_zero(F.sum(VALID)).alias("valid_rows"),
+            (self.clock.answers - or_zero(F.sum("valid_rows"))).alias("train_rows"),
+            or_zero(F.sum("valid_rows")).alias("valid_rows"),
             or_zero(F.sum("epoch_rows")).alias("epoch_rows"),
             F.count("*").alias("valid_users"),
-            F.count_if(F.col(TRAIN) == 0).alias("new_users"),
+            F.count_if(F.col("train_rows") == 0).alias("new_users"),
         )
 
     def thresholds(self) -> tuple[float | None, float | None]:
         """Both cuts as linearly interpolated quantiles of the virtual times."""
 
         def quantile(later: int) -> float:
-            low, high = self._latest[later], self._latest[max(later - 1, 0)]
+            low = self._latest[later]
+            high = self._latest[max(later - 1, 0)]
             return low + (high - low) * later / self.clock.answers
 
         return (quantile(self.valid_size), quantile(self._after_epoch)) if self.clock.answers else (None, None)
@@ -189,7 +197,9 @@ class Holdout:
             found = values_at_ranks(ages, {"age": wanted}, {"age": (-self.clock.end, -earliest)})
             return {rank: 0.0 - found["age", rank] for rank in wanted}
 
-        time, ending, deepest = on_clock("timestamp").alias("time"), on_clock("last_timestamp"), max(ranks)
+        time = on_clock("timestamp").alias("time")
+        ending = on_clock("last_timestamp")
+        deepest = max(ranks)
         if self.clock.users <= deepest:
             return latest(self.clock.starts().attach(answers).select(time), ranks, 0.0)
         # Every user ends with an answer, so the k-th latest answer is no earlier than the k-th latest ending.
@@ -203,12 +213,12 @@ def validation_index(valid: DataFrame, max_rows: int | None = None) -> DataFrame
     return user_blocks(valid, max_rows).numbered().select(*valid.columns, (F.col(POSITION) + 1).alias("list_idx"))
 
 
-def split_sizes(split_answers: DataFrame) -> DataFrame:
-    """One row with ``train_rows``, ``valid_rows`` and ``epoch_rows``."""
-    return split_answers.agg(
+def split_sizes(split_answers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``train_rows``, ``valid_rows`` and ``epoch_rows``, overall or per group."""
+    return split_answers.groupBy(*by).agg(
         F.count_if(F.col("split") == TRAIN).alias("train_rows"),
         F.count_if(F.col("split") == VALID).alias("valid_rows"),
-        _epoch_rows(),
+        F.count_if("is_epoch_valid").alias("epoch_rows"),
     )
 
 
@@ -217,7 +227,8 @@ def approximate_cuts(answers: DataFrame, settings: SplitSettings = DEFAULT_SPLIT
     clock = VirtualClock(answers, settings.seed)
     valid_size, epoch_valid_size = settings.sizes(clock.answers)
     wanted = {"valid_from": valid_size, "epoch_until": valid_size - epoch_valid_size}
-    timed, time = clock.virtual_time(answers), F.col("virtual_time")
+    timed = clock.virtual_time(answers.select("row_id", "user_id", "timestamp"), reused=True)
+    time = F.col("virtual_time")
     levels = [1 - (above + 0.5) / max(clock.answers, 1) for above in wanted.values()]
     sketched = timed.coalesce(task_count(answers.sparkSession)).agg(F.percentile_approx(time, levels, CUT_ACCURACY))
     thresholds = sketched.first()[0] or [None, None]
@@ -233,5 +244,5 @@ def approximate_cuts(answers: DataFrame, settings: SplitSettings = DEFAULT_SPLIT
     return timed.agg(F.array(*cuts).alias("cuts")).select(F.inline("cuts"))
 
 
-def _epoch_rows() -> Column:
-    return F.count_if("is_epoch_valid").alias("epoch_rows")
+def _timed(answers: DataFrame) -> DataFrame:
+    return answers.withColumn("virtual_time", on_clock("timestamp")).drop("virtual_start")

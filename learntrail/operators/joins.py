@@ -55,7 +55,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     hot = [(key, math.ceil(n / sample.per_block)) for (key,), n in Counter(sample.rows).items() if n > sample.per_block]
     if not hot:
         return rows.join(table, list(keys), how)
-    hot_keys = F.broadcast(rows.sparkSession.tvf.inline(literal_array(hot, StructType.fromDDL("_key long, _ways long"))))
+    listed = literal_array(hot, StructType.fromDDL("_key long, _ways long"))
+    hot_keys = F.broadcast(rows.sparkSession.tvf.inline(listed))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.select("*", key_hash).join(hot_keys, "_key", "left").select(*side.columns, salt.alias("_salt"))
@@ -80,7 +81,9 @@ class Lookup:
             return rows.join(self.table, self.keys, how)
         return salted_join(rows, self.table, self.keys, how, spread_by)
 
-    def attach_shuffled(self, rows: DataFrame, shuffle: Callable[[DataFrame], DataFrame], how: str = "left") -> DataFrame:
+    def attach_shuffled(
+        self, rows: DataFrame, shuffle: Callable[[DataFrame], DataFrame], how: str = "left"
+    ) -> DataFrame:
         """:meth:`attach` and ``shuffle`` in the cheaper order: a broadcast table's columns need not be shuffled."""
         return self.attach(shuffle(rows), how) if self.is_small else shuffle(self.attach(rows, how))
 

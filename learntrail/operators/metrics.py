@@ -47,7 +47,8 @@ def auc_of_tallies(tallies: DataFrame, by: Sequence[str], score: str) -> DataFra
     if "margin" not in tallies.columns:
         tallies = tallies.withColumn("margin", F.lit(0.0))
     summed = [name for name in tallies.columns if name not in (*by, score)]
-    right, wrong = F.col("right").cast("double"), F.col("wrong").cast("double")
+    right = F.col("right").cast("double")
+    wrong = F.col("wrong").cast("double")
 
     def fold(runs: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
         lower = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -98,7 +99,8 @@ def auc_by_segment(scores: DataFrame, answers: DataFrame, questions: DataFrame)
     scored = attach_question_part(scored_answers(scores, counted), questions)
     history = largest_step(F.col("earlier"), HISTORY_STEPS)
     segments = stacked({"part": or_zero("part"), "history": history, "user": F.col("user_id")}, "dimension", "segment")
-    return roc_auc(scored.select("model_name", "probability", "label", segments), ["model_name", "dimension", "segment"])
+    segmented = scored.select("model_name", "probability", "label", segments)
+    return roc_auc(segmented, ["model_name", "dimension", "segment"])
 
 
 def compare_models(scored: DataFrame) -> DataFrame:
@@ -111,9 +113,10 @@ def compare_models(scored: DataFrame) -> DataFrame:
 
     def with_placement(rows: DataFrame, score: str) -> DataFrame:
         """Add the share of answers with the other label that this one is ordered correctly against."""
-        frames = {"below": Frame.BELOW, "above": Frame.ABOVE, "all": Frame.ALL}
-        labels = {"right": F.col("label"), "wrong": 1 - F.col("label")}
-        totals = {f"{a}_{b}": Running(F.sum, value, frame) for a, value in labels.items() for b, frame in frames.items()}
+        totals = {}
+        for frame in (Frame.BELOW, Frame.ABOVE, Frame.ALL):
+            totals[f"right_{frame.name.lower()}"] = Running(F.sum, "label", frame)
+            totals[f"wrong_{frame.name.lower()}"] = Running(F.sum, 1 - F.col("label"), frame)
         lead = F.when(right, F.expr("try_divide(wrong_below - wrong_above, wrong_all)"))
         lead = lead.otherwise(F.expr("try_divide(right_above - right_below, right_all)"))
         placed = Blocks(rows, pair, score, "row_id").scan(**totals)

@@ -140,7 +140,9 @@ class Blocks:
             rows = self.carry(**carried).withColumns({POSITION: index, GROUP_SIZE: block_rows})
             return rows.withColumns({BLOCK_START: F.lit(0).cast("long"), BLOCK_END: F.col(GROUP_SIZE)})
 
-        rows, summary, start = self.rows, self._bounds(carried), or_zero(BLOCK_START)
+        rows = self.rows
+        summary = self._bounds(carried)
+        start = or_zero(BLOCK_START)
         if lead_in:
             summary = checkpoint(summary)
             rows = rows.unionByName(self._lead_in(summary, lead_in))
@@ -246,10 +248,13 @@ def _with_running(
     df: DataFrame, partition: Sequence[str], sort_columns: Sequence[str], aggregates: Mapping[str, Running]
 ) -> DataFrame:
     """Add running aggregates within ``partition``. Frames only ever grow, which Spark evaluates in linear time."""
-    whole, order, start = Window.partitionBy(*partition), sort_columns[0], Window.unboundedPreceding
+    whole = Window.partitionBy(*partition)
+    order = sort_columns[0]
+    start = Window.unboundedPreceding
     strict = any(running.frame in (Frame.BELOW, Frame.ABOVE) for running in aggregates.values())
     if strict and not isinstance(df.schema[order].dataType, IntegralType):
-        df, order = df.withColumn("_step", F.dense_rank().over(whole.orderBy(order))), "_step"
+        df = df.withColumn("_step", F.dense_rank().over(whole.orderBy(order)))
+        order = "_step"
     frames = {
         Frame.BEFORE: lambda: whole.orderBy(*sort_columns).rowsBetween(start, -1),
         Frame.AFTER: lambda: whole.orderBy(*map(F.desc, sort_columns)).rowsBetween(start, -1),

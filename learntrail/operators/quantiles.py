@@ -38,7 +38,8 @@ def values_at_ranks(
     while pending := {span: wanted for span, wanted in pending.items() if wanted}:
         narrowed = defaultdict(set)
         for span, cells in _histograms(df, list(pending)).items():
-            wanted, below = sorted(pending[span], reverse=True), span.below
+            wanted = sorted(pending[span], reverse=True)
+            below = span.below
             for low, high, count in cells:
                 while wanted and wanted[-1] < below + count:
                     rank = wanted.pop()
@@ -81,7 +82,8 @@ def exact_quantiles(
     values = values_at_ranks(df, ranks, {column: extents[column][1:] for column in places})
 
     def interpolate(column: str, place: float) -> float:
-        low, high = values[column, math.floor(place)], values[column, math.ceil(place)]
+        low = values[column, math.floor(place)]
+        high = values[column, math.ceil(place)]
         return low + (place - math.floor(place)) * (high - low)
 
     quantiles = {column: [None] * len(levels) for column in extents}

@@ -56,9 +56,16 @@ def tag_difficulty(answers: DataFrame, questions: DataFrame, lectures: DataFrame
     """Per skill tag: its questions and lectures, and the attempts, users and difficulty of those questions."""
     supply = question_tags(questions).groupBy("tag").agg(F.count("*").alias("n_questions"))
     taught = lectures.groupBy("tag").agg(F.count("*").alias("n_lectures"))
-    counts = [F.count("*").alias("attempts"), F.sum(LABEL).alias("correct")]
-    tried = answers_by_tag(answers, questions).groupBy("tag").agg(*counts, F.count_distinct("user_id").alias("learners"))
-    return supply.join(taught, "tag", "left").join(tried, "tag", "left").fillna(0).withColumn("difficulty", difficulty())
+    tried = (
+        answers_by_tag(answers, questions)
+        .groupBy("tag")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.sum(LABEL).alias("correct"),
+            F.count_distinct("user_id").alias("learners"),
+        )
+    )
+    return question_difficulty(supply.join(taught, "tag", "left").join(tried, "tag", "left").fillna(0))
 
 
 def solve_times(answers: DataFrame) -> DataFrame:
@@ -100,7 +107,8 @@ def option_analysis(answers: DataFrame, questions: DataFrame) -> DataFrame:
     picks = answers.groupBy("user_id", "content_id", "user_answer").agg(
         F.count("*").alias("picks"), F.sum(LABEL).alias("correct")
     )
-    user, own = Window.partitionBy("user_id"), Window.partitionBy("user_id", "content_id")
+    user = Window.partitionBy("user_id")
+    own = Window.partitionBy("user_id", "content_id")
     picks = picks.withColumns({f"_all_{name}": F.sum(name).over(user) for name in ("correct", "picks")})
     elsewhere = [F.col(f"_all_{name}") - F.sum(name).over(own) for name in ("correct", "picks")]
     outside = F.col("_outside")

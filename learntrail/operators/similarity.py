@@ -27,7 +27,9 @@ TILE_COUNTERS = 32_000_000
 _RESULT_SCHEMA = "code long, place int, other_code long, learners long, correlation double"
 
 
-def similar_questions(answers: DataFrame, count: int = 10, min_learners: int = 20, shards: int | None = None) -> DataFrame:
+def similar_questions(
+    answers: DataFrame, count: int = 10, min_learners: int = 20, shards: int | None = None
+) -> DataFrame:
     """Each question's ``count`` partners with the highest Pearson correlation of users' first results.
 
     ``shards`` is the number of tasks that share the users of one tile; by default it follows the cluster's size.
@@ -78,7 +80,8 @@ class _Gram:
     def tile_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Accumulate the users of one partition, who all belong to one tile, into that tile's rows."""
         rows = math.ceil(self.questions / self.tiles)
-        counts, tile = np.zeros((2 * rows, 2 * self.questions), np.int32), 0
+        counts = np.zeros((2 * rows, 2 * self.questions), np.int32)
+        tile = 0
         for batch in batches:
             tile = batch.column("tile")[0].as_py()
             outcomes, lengths = ragged(batch, "outcomes")
@@ -100,7 +103,7 @@ class _Gram:
             spread[code] = 0
             partners = np.flatnonzero((learners >= self.min_learners) & (spread > 0))
             covariance = (both * neither - own_only * other_only)[partners]
-            correlation = np.round(covariance / np.sqrt(spread[partners]), 9) + 0.0
+            correlation = _rounded(covariance / np.sqrt(spread[partners]))
             best = np.argsort(-correlation, kind="stable")[: self.count]
             yield pa.record_batch(
                 {
@@ -111,3 +114,8 @@ class _Gram:
                     "correlation": correlation[best],
                 }
             )
+
+
+def _rounded(values: np.ndarray) -> np.ndarray:
+    """To nine decimals, halves away from zero as in SQL, so that equal correlations tie whatever their counts."""
+    return np.trunc(values * 1e9 + np.copysign(0.5, values)) / 1e9 + 0.0

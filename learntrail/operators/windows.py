@@ -93,7 +93,8 @@ def window_coverage(answers: DataFrame, settings: Sequence[tuple[int, int]]) ->
     length, totals = F.col("count"), []
     for size, stride in settings:
         _check(size, stride)
-        last, width = _last_window(length, size, stride), F.least(length, F.lit(size))
+        last = _last_window(length, size, stride)
+        width = F.least(length, F.lit(size))
         last_advance = F.least(last * stride, _tail_start(length, size)) - (last - 1) * stride
         added = F.when(last > 0, (last - 1) * min(size, stride) + F.least(last_advance, F.lit(size))).otherwise(0)
         figures = {"windows": last + 1, "real_slots": (last + 1) * width, "covered": width + added}

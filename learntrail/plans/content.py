@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from learntrail.operators import learning, questions, similarity
+from learntrail.operators.answers import LABEL
 from learntrail.operators.holdout import DEFAULT_SEED, VirtualClock
 from learntrail.plans.inputs import read_answers, read_parts
 from learntrail.sources.tables import read_table
@@ -42,8 +43,8 @@ def question_option_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_question_difficulty(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each question's difficulty as it was known at the moment of every answer, so that no later label leaks in."""
-    answers = read_answers(spark, data_dir)
-    known = questions.running_difficulty(VirtualClock(answers, seed).virtual_time(answers))
+    answers = read_answers(spark, data_dir).select("row_id", "user_id", "timestamp", "content_id", LABEL)
+    known = questions.running_difficulty(VirtualClock(answers, seed).virtual_time(answers, reused=True))
     return known.select("row_id", "content_id", "attempts_before", "correct_before", "difficulty")
 
 

@@ -34,7 +34,8 @@ def standardized_time_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, split: SplitSettings = DEFAULT_SPLIT
 ) -> DataFrame:
     """Lag and solving time of every answer as z-scores of the training set, whose moments go to ``time_scaling``."""
-    answers, features = read_answers(spark, data_dir), list(SCALED_TIME_FEATURES.values())
+    answers = read_answers(spark, data_dir)
+    features = list(SCALED_TIME_FEATURES.values())
     rows = with_time_features(Holdout(answers, split).split(history.with_lag(answers)))
     rows = materialize(rows.select("row_id", "split", *features))
     scaling = history.fit_scaling(rows.filter(F.col("split") == TRAIN), features)

@@ -40,7 +40,8 @@ def ingest_log_export(spark: SparkSession, data_dir: str, output_dir: str | None
     def all_stored() -> DataFrame:
         return stored("good").unionByName(stored("quarantined"))
 
-    lines, bad = read_table(spark, data_dir, "export_lines"), F.col("reason").isNotNull()
+    lines = read_table(spark, data_dir, "export_lines")
+    bad = F.col("reason").isNotNull()
     parsed = parse_lines(lines, "file_id", LOG_FIELDS)
     if latest_version(spark, f"{folder}/lines"):
         parsed = parsed.join(all_stored(), LINE_KEY, "left_anti")
@@ -58,7 +59,8 @@ def ingest_catalog_export(spark: SparkSession, data_dir: str, output_dir: str |
 
     Returns both catalogs in one table, with what happened to each row.
     """
-    folder, lines = output_folder(spark, output_dir), read_table(spark, data_dir, "catalog_lines")
+    folder = output_folder(spark, output_dir)
+    lines = read_table(spark, data_dir, "catalog_lines")
 
     def apply(name: str, key: str, kind: int, fields: dict) -> tuple[DataFrame, DataFrame]:
         parsed = checkpoint(parse_lines(lines.filter(F.col("file_name") == f"{name}.csv"), "file_name", fields))

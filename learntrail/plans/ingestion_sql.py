@@ -97,7 +97,9 @@ _COUNTS = "SELECT content_id, count(*) AS attempts, sum(answered_correctly)::BIG
 REFRESHED_QUESTION_STATS = f"""
 WITH {_MERGED},
 new_counts AS ({_COUNTS} FROM merged WHERE content_type_id = 0 GROUP BY ALL),
-old_counts(content_id, old_attempts, old_correct) AS ({_COUNTS} FROM interactions WHERE content_type_id = 0 GROUP BY ALL)
+old_counts(content_id, old_attempts, old_correct) AS (
+    {_COUNTS} FROM interactions WHERE content_type_id = 0 GROUP BY ALL
+)
 SELECT content_id, attempts, correct, {RATINGS},
     attempts - coalesce(old_attempts, 0) AS attempts_change, correct - coalesce(old_correct, 0) AS correct_change
 FROM new_counts LEFT JOIN old_counts USING (content_id)

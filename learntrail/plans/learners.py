@@ -51,7 +51,8 @@ def mastery_parameters(
     """
     folder = f"{output_folder(spark, output_dir)}/mastery_steps"
     sequences = PartSequences(read_answers(spark, data_dir), read_parts(spark, data_dir))
-    done, current = 0, {size["part"]: DEFAULT_PARAMETERS for size in sequences.sizes}
+    done = 0
+    current = {size["part"]: DEFAULT_PARAMETERS for size in sequences.sizes}
     if last := latest_version(spark, folder):
         saved = last.manifest["report"]
         if saved["iteration"] < iterations and saved["sizes"] == sequences.sizes:

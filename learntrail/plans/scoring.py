@@ -32,9 +32,10 @@ def score_holdout(
     window_size: int = WINDOW_SIZE,
     split: SplitSettings = DEFAULT_SPLIT,
 ) -> DataFrame:
-    """Publish ``holdout_scores``, the supplied model's probability for every validation answer, and report their AUC."""
-    folder, answers = output_folder(spark, output_dir), read_answers(spark, data_dir)
-    histories = with_history(Holdout(answers, split).validation_histories(answers), window_size)
+    """Publish ``holdout_scores``, the supplied model's probability for each validation answer, and report the AUC."""
+    folder = output_folder(spark, output_dir)
+    answers = read_answers(spark, data_dir)
+    histories = with_history(Holdout(answers, split).validation_histories(answers, window_size), window_size)
     scored = read_supplied_model(spark, data_dir).predict(histories.filter(F.col("split") == VALID))
     scored = scored.select("row_id", "user_id", F.col(LABEL).alias("label"), "probability")
     stored = publish(scored, f"{folder}/holdout_scores")

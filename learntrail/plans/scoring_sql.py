@@ -44,7 +44,9 @@ weighted AS (
     SELECT target, label, exp(likeness / (sqrt(32) + 2.5 - 2.5 / (g + 1)) + coalesce(weight, 0)) AS share
     FROM compared LEFT JOIN (SELECT * FROM feature_weights WHERE feature = 'distance') ON code = {DISTANCE_BUCKET}
 ),
-recalled AS (SELECT target AS row_id, count(*) AS keys, sum(share * label) / sum(share) AS mean FROM weighted GROUP BY ALL)
+recalled AS (
+    SELECT target AS row_id, count(*) AS keys, sum(share * label) / sum(share) AS mean FROM weighted GROUP BY ALL
+)
 SELECT row_id, coalesce(keys, 0)::INT AS n_keys, coalesce(mean, 0.5) AS recall,
     1 / (1 + exp(-(coalesce(bias, 0) + 2 * recall - 1))) AS probability
 FROM answers LEFT JOIN recalled USING (row_id) LEFT JOIN question_weights ON question_id = content_id

@@ -33,7 +33,8 @@ def holdout_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, split: SplitSettings = DEFAULT_SPLIT
 ) -> DataFrame:
     """Publish ``split``: every answer's set, partitioned so that each set can be read alone. Reports their sizes."""
-    folder, answers = output_folder(spark, output_dir), read_answers(spark, data_dir)
+    folder = output_folder(spark, output_dir)
+    answers = read_answers(spark, data_dir)
     stored = publish(Holdout(answers, split).assignments(answers), f"{folder}/split", ["split", "is_epoch_valid"])
     write_report(spark, f"{folder}/split_report", split_sizes(stored).first().asDict())
     return stored
@@ -60,7 +61,9 @@ def question_mean_baseline(spark: SparkSession, data_dir: str, *, split: SplitSe
     """The yardstick for any model: Brier score and AUC of predicting each question's training accuracy."""
     answers = read_answers(spark, data_dir)
     questions = question_mean_tallies(Holdout(answers, split).split(answers), F.col("split") == TRAIN)
-    right, wrong, probability = F.col("right"), F.col("wrong"), F.col("probability")
+    right = F.col("right")
+    wrong = F.col("wrong")
+    probability = F.col("probability")
     tallies = questions.groupBy("probability").agg(
         F.sum(right).alias("right"),
         F.sum(wrong).alias("wrong"),

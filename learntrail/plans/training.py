@@ -72,11 +72,12 @@ def input_attributions(
     """
     folder = output_folder(spark, output_dir)
     run = load_run(spark, run_dir) if run_dir else _run(spark, data_dir, folder, standard_run(ENCODER_DECODER))
-    settings, answers = RunSettings(**run.report["settings"]), read_answers(spark, data_dir)
+    settings = RunSettings(**run.report["settings"])
+    answers = read_answers(spark, data_dir)
     if settings.model not in NETWORK_KINDS:
         raise ValueError(f"{run_dir} holds a {settings.model} model, not a network")
-    histories = with_part(Holdout(answers, settings.split).validation_histories(answers), data_dir)
-    examples = prediction_examples(histories, F.col("split") == VALID, settings.window_size)
+    histories = Holdout(answers, settings.split).validation_histories(answers, settings.window_size)
+    examples = prediction_examples(with_part(histories, data_dir), F.col("split") == VALID, settings.window_size)
     explained = run.model().explain(examples, points).withColumn("probability", sigmoid(F.col("logit")))
     return publish(explained, f"{folder}/attributions")
 
@@ -93,10 +94,12 @@ def history_length_selection(
 
     Each candidate's scores go to ``candidates/window_<size>``, and the best model to ``chosen_model``.
     """
-    folder, answers, sizes = output_folder(spark, output_dir), read_answers(spark, data_dir), sorted(set(window_sizes))
+    folder = output_folder(spark, output_dir)
+    answers = read_answers(spark, data_dir)
+    sizes = sorted(set(window_sizes))
     holdout = Holdout(answers, split)
     models = dict(zip(sizes, fit_correctness_models(holdout.training(answers), read_parts(spark, data_dir), sizes)))
-    histories = models[sizes[0]].ease.attach(holdout.validation_histories(answers), is_training=False)
+    histories = models[sizes[0]].ease.attach(holdout.validation_histories(answers, max(sizes)), is_training=False)
     valid = materialize(feature_rows(histories, sizes).filter(F.col("split") == VALID))
     candidates = [
         publish(model.score(valid), f"{folder}/candidates/window_{size}").withColumn("window_size", F.lit(size))
@@ -128,7 +131,8 @@ def latent_factor_model(
     split: SplitSettings = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Publish ``user_vectors`` and ``question_vectors``, learned from who answered what, and predict the holdout."""
-    folder, answers = output_folder(spark, output_dir), read_answers(spark, data_dir)
+    folder = output_folder(spark, output_dir)
+    answers = read_answers(spark, data_dir)
     holdout = Holdout(answers, split)
     fit = fit_latent_factors(holdout.training(answers), factors, seed=split.seed)
     saved = Factors(publish(fit.users, f"{folder}/user_vectors"), publish(fit.questions, f"{folder}/question_vectors"))
@@ -147,7 +151,8 @@ def correctness_coefficients(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def _run(spark: SparkSession, data_dir: str, output_dir: str | None, settings: Mapping) -> SavedRun:
-    checked, folder = RunSettings.from_mapping(settings), output_folder(spark, output_dir)
+    checked = RunSettings.from_mapping(settings)
+    folder = output_folder(spark, output_dir)
     return evaluate_holdout(read_answers(spark, data_dir), read_parts(spark, data_dir), folder, checked)
 
 

@@ -70,11 +70,14 @@ def live_model_monitor(scores: DataFrame, log: DataFrame, folder: str) -> LiveTa
 
     A score counts once when it is served and once more when it meets its answer, whichever of the two came first.
     """
-    key, label, probability = ["model_name", "score_date"], F.col("label"), F.col("probability")
+    key = ["model_name", "score_date"]
+    label = F.col("label")
+    probability = F.col("probability")
     served = scores.select("row_id", "model_name", utc_date("scored_at").alias("score_date"), "probability")
+    served = served.dropDuplicates(["row_id", "model_name"])
     labels = questions_only(log).select("row_id", F.col(LABEL).alias("label"))
     matched = served.filter(probability.isNotNull()).join(labels, "row_id")
-    events = served.unionByName(matched, allowMissingColumns=True).dropDuplicates(["row_id", "model_name", "label"])
+    events = served.unionByName(matched, allowMissingColumns=True)
     sums = {
         "scores": label.isNull().cast("long"),
         "timeouts": probability.isNull().cast("long"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learntrail.functions.arrays import keep_last
+from learntrail.functions.arrays import keep_last, stacked
 from learntrail.functions.numeric import int_div
 from learntrail.functions.timing import HOUR_MS, MINUTE_MS
 from learntrail.models.additive import AdditiveModel
@@ -103,41 +103,41 @@ def live_study_sessions(log: DataFrame, folder: str, gap_ms: int = SESSION_GAP_M
 
 def live_bundle_features(log: DataFrame, folder: str) -> LiveTable:
     """Each bundle's size, time lag and feedback. A late row corrects its own bundle and the neighbouring ones."""
+    state = f"first_row long, first_answer long, {PRIOR_ELAPSED} double, {PRIOR_EXPLAINED} boolean"
+    features = "time_lag long, question_elapsed_time double, question_had_explanation boolean"
+    row_id = F.col("row_id")
+    first_row = F.col("first_row")
     first_answer = F.col("first_answer")
 
     def update(batch: DataFrame, table: KeyedTable) -> DataFrame:
-        arrived = batch.select(
-            *BUNDLE_KEY,
-            F.lit(1).alias("n_rows"),
-            F.col("row_id").alias("first_row_id"),
-            F.when(is_answer(), F.struct("row_id", *PRIOR_COLUMNS)).alias("first_answer"),
-        )
+        own = {"n_rows": F.lit(1), "first_row": row_id, "first_answer": F.when(is_answer(), row_id)}
+        arrived = batch.withColumns(own).select(*BUNDLE_KEY, *own, *PRIOR_COLUMNS)
         bundles = materialize(
             _with_surroundings(arrived, table, first_answer.isNotNull(), reach=1)
             .groupBy(*BUNDLE_KEY)
             .agg(
                 F.sum("n_rows").alias("n_rows"),
-                F.min("first_row_id").alias("first_row_id"),
-                F.min(first_answer).alias("first_answer"),
-                F.max("affected").alias("affected"),
-                F.when(~F.max("is_new"), F.struct(*[F.max(name).alias(name) for name in BUNDLE_FEATURES])).alias("old"),
+                *[F.min(name).alias(name) for name in ("first_row", "first_answer")],
+                *[F.min_by(name, first_answer).alias(name) for name in PRIOR_COLUMNS],
+                *[F.max(name).alias(name) for name in ("affected", "is_new")],
+                *[F.max(name).alias(f"old_{name}") for name in BUNDLE_FEATURES],
             )
         )
         # Two rows stand in for each bundle: its first answer, and its first row if that is a lecture.
-        row_id = F.explode(F.array_distinct(F.array("first_row_id", F.coalesce("first_answer.row_id", "first_row_id"))))
-        rows = bundles.select("*", row_id.alias("row_id"), *[first_answer[name].alias(name) for name in PRIOR_COLUMNS])
-        kind = F.when(F.col("row_id") == first_answer["row_id"], QUESTION).otherwise(LECTURE)
-        featured = attach_bundle_features(rows.withColumn("content_type_id", kind))
-        changed = F.col("affected") & ~F.struct(*BUNDLE_FEATURES).eqNullSafe(F.col("old"))
-        return featured.filter(changed & (F.col("row_id") == F.col("first_row_id"))).select(*table.initial.columns)
-
-    schema = f"""
-        user_id long, timestamp long, task_container_id long, n_rows long,
-        time_lag long, question_elapsed_time double, question_had_explanation boolean,
-        first_row_id long, first_answer struct<row_id long, {PRIOR_ELAPSED} double, {PRIOR_EXPLAINED} boolean>
-    """
+        first_lecture = F.when(~first_row.eqNullSafe(first_answer), first_row)
+        stand_ins = stacked({QUESTION: first_answer, LECTURE: first_lecture}, "content_type_id", "row_id")
+        featured = attach_bundle_features(bundles.select("*", stand_ins).filter(row_id.isNotNull()))
+        old = F.struct(*[F.col(f"old_{name}").alias(name) for name in BUNDLE_FEATURES])
+        changed = F.col("is_new") | (F.col("affected") & (F.struct(*BUNDLE_FEATURES) != old))
+        return featured.filter(changed & (row_id == first_row)).select(*table.initial.columns)
+
     return LiveTable(
-        log, folder, BUNDLE_KEY, schema=schema, update=update, view=lambda rows: rows.drop("first_row_id", "first_answer")
+        log,
+        folder,
+        BUNDLE_KEY,
+        schema=f"user_id long, timestamp long, task_container_id long, n_rows long, {features}, {state}",
+        update=update,
+        view=lambda bundles: bundles.select(*BUNDLE_KEY, "n_rows", *BUNDLE_FEATURES),
     )
 
 
@@ -196,5 +196,6 @@ def _with_surroundings(arrived: DataFrame, table: KeyedTable, counted: Column, r
         .withColumn("affected", F.coalesce(near("touched"), F.lit(False)))
         .withColumn("needed", near("affected"))
         .filter("needed")
+        .select("user_id", "hour", "affected")
     )
-    return attach(rows, checkpoint(hours.select("user_id", "hour", "affected")), ["user_id", "hour"], "inner", "timestamp")
+    return attach(rows, checkpoint(hours), ["user_id", "hour"], "inner", spread_by="timestamp")

@@ -43,7 +43,11 @@ class LiveTable:
     ):
         empty = stream.sparkSession.createDataFrame([], schema or stream.schema).limit(0)
         self.table = KeyedTable(empty, f"{folder}/table", key)
-        self.stream, self.folder, self.mode, self.update, self.view = stream, folder, mode, update, view
+        self.stream = stream
+        self.folder = folder
+        self.mode = mode
+        self.update = update
+        self.view = view
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream. ``trigger`` is passed to ``DataStreamWriter.trigger``."""

@@ -27,7 +27,8 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, folder: str, bat
     """
     if batches < 1:
         raise ValueError("a replay needs at least one batch")
-    path, table = table_path(spark, data_dir, name), read_table(spark, data_dir, name)
+    path = table_path(spark, data_dir, name)
+    table = read_table(spark, data_dir, name)
     if not path.endswith(".parquet") or len(table.inputFiles()) < max(batches, 2):
         refiled = f"{folder}/replay/{name}"
         if latest_version(spark, refiled) is None:

@@ -7,7 +7,8 @@ import pandas as pd
 
 
 def auc(labels, scores) -> float | None:
-    labels, ranks = np.asarray(labels), pd.Series(np.asarray(scores)).rank().to_numpy()
+    labels = np.asarray(labels)
+    ranks = pd.Series(np.asarray(scores)).rank().to_numpy()
     right, wrong = labels.sum(), len(labels) - labels.sum()
     return (ranks @ labels - right * (right + 1) / 2) / (right * wrong) if right and wrong else None
 
@@ -28,7 +29,8 @@ def ridge_logistic(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def elo(answers: pd.DataFrame) -> dict[int, tuple[int, float, float]]:
     """Updates, final rating and peak rating per user."""
     results = answers.groupby("content_id").label
-    right, count = results.transform("sum"), results.transform("size")
+    right = results.transform("sum")
+    count = results.transform("size")
     rated = answers.assign(question=1500 + 400 * np.log10((count - right + 1) / (right + 1)))
     users = {}
     for user, history in rated.groupby("user_id"):
@@ -47,9 +49,12 @@ def baum_welch(sequences: list[np.ndarray], iterations: int) -> list[float]:
         start, learn, forget, guess, slip = values
         move = np.array([[1 - learn, learn], [forget, 1 - forget]])
         emit = np.array([[1 - guess, slip], [guess, 1 - slip]])
-        starts, moves, emits = np.zeros(2), np.zeros((2, 2)), np.zeros((2, 2))
+        starts = np.zeros(2)
+        moves = np.zeros((2, 2))
+        emits = np.zeros((2, 2))
         for labels in sequences:
-            forward, backward = np.zeros((len(labels), 2)), np.ones((len(labels), 2))
+            forward = np.zeros((len(labels), 2))
+            backward = np.ones((len(labels), 2))
             for t, label in enumerate(labels):
                 forward[t] = (forward[t - 1] @ move if t else np.array([1 - start, start])) * emit[label]
                 forward[t] /= forward[t].sum()

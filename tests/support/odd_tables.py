@@ -1,4 +1,4 @@
-"""A small set of tables with every kind of awkward row. All of it, the corrupted lines too, is made up for the tests."""
+"""Small tables with every kind of awkward row. All of it, the corrupted lines too, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def odd_tables() -> dict[str, list]:
     draw = random.Random(5)
     log = _log(draw)
     kinds = ["intro", "Intro", "intro ", "étude", "\U0001f600", "Ａ"]
-    codes = {"category": range(9), "response": range(4), "lag": range(150), "elapsed": range(302), "distance": range(32)}
+    codes = {"category": 9, "response": 4, "lag": 150, "elapsed": 302, "distance": 32}
     return {
         "interactions": log,
         "questions": [(q, q // 3 * 50 % 97, q % 4, q % 3 * 3 + 1, _TAGS[q % 10]) for q in [*_QUESTION_IDS, 70, 2**33]],
@@ -32,8 +32,8 @@ def odd_tables() -> dict[str, list]:
         ],
         "feature_weights": [
             (feature, code, round(draw.gauss(0, 0.3), 4))
-            for feature, known in codes.items()
-            for code in known
+            for feature, count in codes.items()
+            for code in range(count)
             if draw.random() < 0.85
         ],
         "interaction_feed": _feed(draw, log),
@@ -47,7 +47,8 @@ def odd_tables() -> dict[str, list]:
 def _row(draw: random.Random, user: int, time: int, is_lecture: bool = False) -> dict:
     content = draw.choice([7, draw.randrange(48), draw.randrange(48)])
     row = answer(0, user, time, content, int(draw.random() < 0.25 + content % 5 / 10 + user % 3 / 8))
-    row["task_container_id"], row["user_answer"] = draw.randrange(3), draw.randrange(4)
+    row["task_container_id"] = draw.randrange(3)
+    row["user_answer"] = draw.randrange(4)
     row["prior_question_elapsed_time"] = draw.choice(_ELAPSED)
     row["prior_question_had_explanation"] = draw.choice([None, True, False])
     return row | ({"content_type_id": 1, "user_answer": -1, "answered_correctly": -1} if is_lecture else {})
@@ -88,7 +89,10 @@ def _feed(draw: random.Random, log: list[dict]) -> list[dict]:
         ]
         return row | draw.choice(changes)
 
-    fresh = [_row(draw, draw.choice([HOT_USER, 1, 8]), draw.randrange(10**9)) | {"row_id": 3 * n + 1} for n in range(130)]
+    fresh = [
+        _row(draw, draw.choice([HOT_USER, 1, 8]), draw.randrange(10**9)) | {"row_id": 3 * number + 1}
+        for number in range(130)
+    ]
     emptied = [row | {"user_id": 9} for row in log if row["user_id"] == 0]
     versions = [*fresh, *map(revised, draw.choices(log, k=120) + draw.choices(fresh, k=60)), *emptied]
     delays = [timedelta(0), timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(days=6)]

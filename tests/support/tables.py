@@ -26,7 +26,8 @@ _ARROW_TYPES = {
 def arrow_table(name: str, rows: list) -> pa.Table:
     """Rows, as dicts or as tuples in column order, with the declared schema of the table ``name``."""
     schema = pa.schema([(column, _ARROW_TYPES[data_type]) for column, data_type in TABLES[name].items()])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def write_tables(folder: Path, tables: dict[str, list]) -> str:

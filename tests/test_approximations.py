@@ -16,7 +16,8 @@ def data_dir(request):
 
 
 def test_profile(spark, data_dir):
-    answers, rows = ordered_answers(data_dir), profiling.approx_profile(spark, data_dir).collect()
+    answers = ordered_answers(data_dir)
+    rows = profiling.approx_profile(spark, data_dir).collect()
     assert [row.column_name for row in rows] == profiling.SKETCHED_COLUMNS
     for row in rows:
         values = answers[row.column_name].dropna()
@@ -57,7 +58,8 @@ def test_monthly_auc(spark, data_dir):
     periods = pd.concat([scored.assign(period=scored.scored_at.dt.strftime("%Y-%m")), scored.assign(period="all")])
     found = {(row.model_name, row.period): row for row in evaluation.approx_model_auc(spark, data_dir).collect()}
     for key, group in periods.groupby(["model_name", "period"]):
-        row, exact = found.pop(key), brute_force.auc(group.label, group.probability)
+        row = found.pop(key)
+        exact = brute_force.auc(group.label, group.probability)
         assert (row.answers, row.correct) == (len(group), group.label.sum())
         if exact is None:
             assert row.auc is None
@@ -71,7 +73,9 @@ def test_bootstrap_error_agrees_with_plain_resampling(spark, data_dir):
     found = {row.model_name: row for row in evaluation.auc_bootstrap_error(spark, data_dir).collect()}
     draw = np.random.default_rng(0)
     for model, group in scored_answers(data_dir).groupby("model_name"):
-        row, labels, scores = found.pop(model), group.label.to_numpy(), group.probability.to_numpy()
+        row = found.pop(model)
+        labels = group.label.to_numpy()
+        scores = group.probability.to_numpy()
         users = list(group.groupby("user_id").indices.values())
         assert row.learners == len(users)
         if brute_force.auc(labels, scores) is None:

@@ -81,7 +81,8 @@ def test_abilities_and_difficulties_are_at_the_minimum(spark, request, tmp_path,
 def test_readable_coefficients_are_at_the_minimum(spark, data_dir, tmp_path):
     rows = run_sql(features_sql.ANSWER_FEATURES, data_dir).to_pandas()
     biases = pd.read_parquet(f"{data_dir}/question_weights.parquet").set_index("question_id").bias
-    rows = rows.assign(intercept=1.0, bias=(rows.input_id - 2).map(biases).fillna(0), elapsed=rows.elapsed_seconds / 300)
+    bias = (rows.input_id - 2).map(biases).fillna(0)
+    rows = rows.assign(intercept=1.0, bias=bias, elapsed=rows.elapsed_seconds / 300)
     found = dict(training.correctness_coefficients(spark, data_dir, str(tmp_path)).collect())
     assert list(found) == ["intercept", "bias", "last_label", "mean_label", "log_lag", "elapsed"]
     expected = brute_force.ridge_logistic(rows[list(found)].to_numpy(), rows.label.to_numpy())

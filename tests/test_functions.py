@@ -12,13 +12,15 @@ def evaluate(spark, function, values):
 
 
 def test_lag_buckets(spark):
-    minutes, buckets = [0, 5.9, 6, 10.9, 11, 21, 1440], [0, 5, 6, 6, 7, 8, 149]
+    minutes = [0, 5.9, 6, 10.9, 11, 21, 1440]
+    buckets = [0, 5, 6, 6, 7, 8, 149]
     assert evaluate(spark, timing.lag_bucket, minutes) == buckets
     assert timing_numpy.lag_buckets(np.array(minutes)).tolist() == buckets
 
 
 def test_elapsed_buckets(spark):
-    seconds, buckets = [0, 0.9, 298.9, 299, 400, 1e300], [1, 1, 299, 300, 300, 300]
+    seconds = [0, 0.9, 298.9, 299, 400, 1e300]
+    buckets = [1, 1, 299, 300, 300, 300]
     assert evaluate(spark, timing.elapsed_bucket, seconds) == buckets
     assert timing_numpy.elapsed_buckets(np.array(seconds)).tolist() == buckets
 
@@ -29,7 +31,8 @@ def test_distance_buckets(spark):
 
 
 def test_two_way_distance_buckets(spark):
-    found = evaluate(spark, lambda offset: timing.relative_position_bucket(offset, True), [0, -7, 7, -11, 11, -500, 500])
+    offsets = [0, -7, 7, -11, 11, -500, 500]
+    found = evaluate(spark, lambda offset: timing.relative_position_bucket(offset, bidirectional=True), offsets)
     assert found == [0, 7, 23, 9, 25, 15, 31]
 
 

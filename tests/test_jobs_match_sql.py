@@ -2,6 +2,7 @@
 
 import pytest
 
+from learntrail.operators.similarity import similar_questions
 from learntrail.plans import (
     content,
     content_sql,
@@ -26,6 +27,7 @@ from learntrail.plans import (
     streams,
     streams_sql,
 )
+from learntrail.plans.inputs import read_answers
 from tests.support.compare import assert_matches_sql
 
 STATEMENTS = {
@@ -124,3 +126,10 @@ def test_on_odd_tables_with_large_groups_cut(spark, odd_dir, job):
 @pytest.mark.usefixtures("tiny_blocks", "no_broadcasts")
 def test_when_nothing_fits_a_broadcast(spark, odd_dir, job):
     assert_matches_sql(job(spark, odd_dir), STATEMENTS[job], odd_dir)
+
+
+@pytest.mark.usefixtures("tiny_blocks")
+def test_similar_questions_when_several_tasks_share_a_tile(spark, odd_dir):
+    found = similar_questions(read_answers(spark, odd_dir), shards=3)
+    assert not found.isEmpty()
+    assert_matches_sql(found, content_sql.SIMILAR_QUESTIONS, odd_dir)

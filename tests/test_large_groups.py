@@ -21,7 +21,8 @@ def rows():
     draw = np.random.default_rng(3)
     keys = draw.choice(["hot", "warm", "a", "b", "é"], 1500, p=[0.5, 0.47, 0.01, 0.01, 0.01])
     values = np.where((keys == "hot") & (draw.random(1500) < 0.7), 40, draw.integers(-50, 150, 1500))
-    frame = pd.DataFrame({"key": keys, "value": values, "id": draw.permutation(1500), "weight": draw.integers(0, 99, 1500)})
+    frame = pd.DataFrame({"key": keys, "value": values, "id": draw.permutation(1500)})
+    frame["weight"] = draw.integers(0, 99, 1500)
     return frame.sort_values(["key", "value", "id"]).reset_index(drop=True)
 
 
@@ -37,7 +38,9 @@ def test_running_aggregates_cover_the_whole_group(spark, rows, value_type):
     wanted = {f"{of.__name__}_{frame.name}": Running(of, "weight", frame) for of in (F.sum, F.max) for frame in Frame}
     found = in_order(blocks.scan(**wanted))
 
-    keys, values, places = rows.key.to_numpy(), rows.value.to_numpy(), rows.index.to_numpy()
+    keys = rows.key.to_numpy()
+    values = rows.value.to_numpy()
+    places = rows.index.to_numpy()
     frames = {
         "BEFORE": places < places[:, None],
         "AFTER": places > places[:, None],
@@ -55,7 +58,8 @@ def test_running_aggregates_cover_the_whole_group(spark, rows, value_type):
 def test_lead_in_reaches_across_several_blocks(spark, rows, lead_in):
     blocks = Blocks(spark.createDataFrame(rows), ["key"], "value", "id")
     earlier = F.lag("id", lead_in).over(blocks.ordered)
-    found, groups = in_order(blocks.numbered(lead_in).withColumn("earlier", earlier).filter(is_own_row())), rows.groupby("key")
+    found = in_order(blocks.numbered(lead_in).withColumn("earlier", earlier).filter(is_own_row()))
+    groups = rows.groupby("key")
     np.testing.assert_array_equal(found.position, groups.cumcount())
     np.testing.assert_array_equal(found.group_size, groups.id.transform("size"))
     np.testing.assert_array_equal(found.earlier, groups.id.shift(lead_in))
@@ -93,7 +97,8 @@ def test_salting_does_not_change_a_join(spark, rows, how):
 def test_salting_spreads_a_hot_key(spark):
     df = spark.range(2_000_000).selectExpr("xxhash64(id) AS id", "if(id % 3 = 0, 0, id % 1000) AS key")
     joined = salted_join(df, spark.range(1000).toDF("key"), ["key"], "inner", "id")
-    loads = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count_if(F.col("key") == 0), F.max("id"))
+    placed = joined.withColumn("task", F.spark_partition_id())
+    loads = placed.groupBy("task").agg(F.count_if(F.col("key") == 0), F.max("id"))
     assert max(load[1] for load in loads.collect()) < 2_000_000 / 6
 
 

@@ -19,7 +19,11 @@ from learntrail.plans.inputs import read_answers, with_part
 from tests.support.tables import answer, write_tables
 
 JOBS = {"encoder_decoder": training.train_encoder_decoder_network, "dual_encoder": training.train_dual_encoder_network}
-SMALL_RUN = {"window_size": 20, "architecture": {"width": 16}, "schedule": {"epochs": 3, "batch_size": 4, "local_steps": 10}}
+SMALL_RUN = {
+    "window_size": 20,
+    "architecture": {"width": 16},
+    "schedule": {"epochs": 3, "batch_size": 4, "local_steps": 10},
+}
 ARRAYS = {
     "input_ids": np.array([[2, 3, 4, 2, 99, 3]]),
     "category_ids": np.array([[2, 3, 2, 2, 0, 3]]),
@@ -65,7 +69,8 @@ def test_gradients_match_finite_differences(random_network):
         gradient = forward.run.weights[name].gradient.ravel()
         nudge = np.zeros_like(random_network.state)
         nudge[0, start : start + len(gradient)] = direction = draw.normal(0, 1e-7, len(gradient))
-        up, down = (replace(random_network, state=random_network.state + step)(ARRAYS).sum() for step in (nudge, -nudge))
+        up = replace(random_network, state=random_network.state + nudge)(ARRAYS).sum()
+        down = replace(random_network, state=random_network.state - nudge)(ARRAYS).sum()
         assert (up - down) / 2 == pytest.approx(gradient @ direction, rel=1e-4, abs=1e-13), name
         start += len(gradient)
 
@@ -75,7 +80,8 @@ def test_a_slot_never_sees_later_slots(random_network):
     for length in range(1, 7):
         shorter = {name: values[:, :length] for name, values in ARRAYS.items()}
         np.testing.assert_allclose(random_network(shorter), logits[:, :length], atol=1e-9)
-        np.testing.assert_allclose(random_network.forward(shorter, wanted=LAST_SLOT).logits[:, 0], logits[:, length - 1])
+        last_only = random_network.forward(shorter, wanted=LAST_SLOT).logits
+        np.testing.assert_allclose(last_only[:, 0], logits[:, length - 1])
 
 
 def test_only_the_dual_encoder_hides_simultaneous_results(random_network):
@@ -97,14 +103,16 @@ def test_training_learns_from_the_history(spark, run_dir):
 
 
 def test_a_reloaded_network_scores_padded_examples_alike(spark, two_kinds_of_users, run_dir):
-    run, answers = load_run(spark, run_dir), read_answers(spark, two_kinds_of_users)
+    run = load_run(spark, run_dir)
+    answers = read_answers(spark, two_kinds_of_users)
     network = run.model()
     assert network.steps > 0 and network.state[1:].any(axis=1).all()
     marked = with_part(Holdout(answers).split(answers), two_kinds_of_users)
     examples = prediction_examples(marked, F.col("split") == "valid", 20)
     logits = score_sequences(examples, lambda: network, ["row_id", "attention_mask"])
     again = logits.select("row_id", last_step_probability(F.col("logits"), F.col("attention_mask")))
-    assert dict(again.collect()) == pytest.approx(dict(run.scores().select("row_id", "probability").collect()), abs=1e-5)
+    saved = run.scores().select("row_id", "probability")
+    assert dict(again.collect()) == pytest.approx(dict(saved.collect()), abs=1e-5)
 
 
 def test_attributions_add_up_and_find_the_responses(spark, two_kinds_of_users, run_dir):
@@ -120,7 +128,8 @@ def test_attributions_add_up_and_find_the_responses(spark, two_kinds_of_users, r
 
 
 def test_few_points_attribute_nearly_like_many(spark, two_kinds_of_users, run_dir):
-    network, answers = load_run(spark, run_dir).model(), read_answers(spark, two_kinds_of_users)
+    network = load_run(spark, run_dir).model()
+    answers = read_answers(spark, two_kinds_of_users)
     examples = prediction_examples(with_part(answers, two_kinds_of_users), F.col("row_id") < 80, 20)
     quick, fine = (
         np.concatenate(network.explain(examples, points).toPandas().sort_values("row_id").response_effects.to_list())
@@ -130,7 +139,9 @@ def test_few_points_attribute_nearly_like_many(spark, two_kinds_of_users, run_di
 
 
 def test_training_resumes_after_the_last_saved_epoch(spark, two_kinds_of_users, run_dir, tmp_path, monkeypatch):
-    uninterrupted, started, run_epoch = load_run(spark, run_dir), [], Trainer.run_epoch
+    uninterrupted = load_run(spark, run_dir)
+    started = []
+    run_epoch = Trainer.run_epoch
 
     def stop_once(trainer, network, epoch):
         started.append(epoch)

@@ -5,7 +5,6 @@ from types import SimpleNamespace
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from learntrail.session import checkpoint, materialize, shared_folder
 from learntrail.sources.store import DELETED, KeyedTable, publish, read_published, versions
@@ -18,7 +17,8 @@ from learntrail.sources.tables import read_table, scan_interactions, scan_lectur
 def test_csv_columns_are_found_by_name(spark, small_dir, tmp_path, name, scan):
     table = pd.read_parquet(f"{small_dir}/{name}.parquet")
     table[table.columns[::-1]].assign(extra="ignored").to_csv(tmp_path / "export.csv", index=False)
-    from_csv, from_parquet = scan(spark, f"{tmp_path}/export.csv"), read_table(spark, small_dir, name).replace("", None)
+    from_csv = scan(spark, f"{tmp_path}/export.csv")
+    from_parquet = read_table(spark, small_dir, name).replace("", None)
     assert from_csv.dtypes == from_parquet.dtypes
     assert sorted(from_csv.collect()) == sorted(from_parquet.collect())
 
@@ -43,7 +43,7 @@ def test_a_rerun_replaces_a_table_and_a_failed_one_does_not(spark, tmp_path):
     publish(spark.range(3), folder)
     publish(spark.range(5), folder)
     with pytest.raises(Exception, match="stopped"):
-        publish(spark.range(9).select(F.when(F.col("id") < 8, 0).otherwise(F.raise_error("stopped")).alias("id")), folder)
+        publish(spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) AS id"), folder)
     assert read_published(spark, folder).count() == 5
     assert (tmp_path / "unrelated.txt").read_text() == "stays"
 

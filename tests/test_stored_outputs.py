@@ -12,7 +12,8 @@ from tests.support.tables import ordered_answers, read_rows, write_tables
 
 
 def test_export_lines_are_loaded_once_and_accounted_for(spark, odd_dir, tmp_path):
-    lines, output = read_rows(odd_dir, "export_lines"), f"{tmp_path}/out"
+    lines = read_rows(odd_dir, "export_lines")
+    output = f"{tmp_path}/out"
     earlier = write_tables(tmp_path / "earlier", {"export_lines": lines[:8]})
     for data_dir in (earlier, odd_dir, odd_dir):
         loaded = ingestion.ingest_log_export(spark, data_dir, output)
@@ -37,7 +38,8 @@ def test_a_catalog_release_can_be_applied_twice(spark, odd_dir, tmp_path):
 
 
 def test_a_feed_can_be_merged_in_any_order_and_again(spark, odd_dir, tmp_path):
-    feed, log = read_rows(odd_dir, "interaction_feed"), read_rows(odd_dir, "interactions")
+    feed = read_rows(odd_dir, "interaction_feed")
+    log = read_rows(odd_dir, "interactions")
     newer = {"interactions": log, "interaction_feed": [message for message in feed if message["delivery_id"] > 200]}
     output = f"{tmp_path}/out"
     for data_dir in (write_tables(tmp_path / "newer", newer), odd_dir, odd_dir):
@@ -48,12 +50,14 @@ def test_a_feed_can_be_merged_in_any_order_and_again(spark, odd_dir, tmp_path):
 
 @pytest.mark.parametrize("derived", [StoredQuestionCounts, StoredWindows])
 def test_a_derived_table_catches_up_with_several_merges(spark, odd_dir, tmp_path, derived):
-    log, feed = StoredLog(read_table(spark, odd_dir, "interactions"), f"{tmp_path}/log"), "interaction_feed"
+    log = StoredLog(read_table(spark, odd_dir, "interactions"), f"{tmp_path}/log")
+    feed = "interaction_feed"
     derived(log, f"{tmp_path}/derived")
     log.merge(read_table(spark, odd_dir, feed).filter("delivery_id < 200"))
     log.merge(read_table(spark, odd_dir, feed))
 
-    reopened, rebuilt = derived(log, f"{tmp_path}/derived"), derived(log, f"{tmp_path}/rebuilt").table.read().toArrow()
+    reopened = derived(log, f"{tmp_path}/derived")
+    rebuilt = derived(log, f"{tmp_path}/rebuilt").table.read().toArrow()
     reopened.refresh()
     assert_same_rows(reopened.table.read().toArrow(), rebuilt)
     log.merge(read_table(spark, odd_dir, feed))

@@ -56,7 +56,10 @@ class Inbox:
     """Folders that files are dropped into, one per table."""
 
     def __init__(self, spark, data_dir, folder):
-        self.spark, self.data_dir, self.folder, self.output = spark, data_dir, folder, str(folder / "output")
+        self.spark = spark
+        self.data_dir = data_dir
+        self.folder = folder
+        self.output = str(folder / "output")
 
     def drop(self, name, rows):
         (self.folder / name).mkdir(exist_ok=True)

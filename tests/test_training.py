@@ -17,6 +17,7 @@ from tests.support import brute_force
 from tests.support.compare import run_sql
 from tests.support.tables import ordered_answers, read_rows, write_tables
 
+EXAMPLE_RUNS = sorted((Path(__file__).parents[1] / "runs").glob("*.yaml"))
 SETTINGS = {"name": "trial", "model": "logistic", "seed": 1029, "window_size": 100}
 
 
@@ -33,9 +34,11 @@ def by_row(df):
 def valid(medium_dir):
     """The validation answers, with their question's training mean as ``baseline``."""
     answers = split_answers(medium_dir)
-    train, valid = answers[answers.split == "train"], answers[answers.split == "valid"]
+    train = answers[answers.split == "train"]
+    valid = answers[answers.split == "valid"]
     baseline = valid.content_id.map(train.groupby("content_id").label.mean()).fillna(train.label.mean())
-    return valid.assign(baseline=baseline, seen=valid.user_id.isin(train.user_id) & valid.content_id.isin(train.content_id))
+    seen = valid.user_id.isin(train.user_id) & valid.content_id.isin(train.content_id)
+    return valid.assign(baseline=baseline, seen=seen)
 
 
 def test_a_run_beats_the_baseline_and_reloads(spark, medium_dir, valid, tmp_path):
@@ -44,7 +47,8 @@ def test_a_run_beats_the_baseline_and_reloads(spark, medium_dir, valid, tmp_path
     auc = brute_force.auc(scores.label, scores.probability)
     assert auc > brute_force.auc(valid.label, valid.baseline) + 0.02
 
-    run, early = load_run(spark, f"{tmp_path}/trial"), scores[valid.is_epoch_valid]
+    run = load_run(spark, f"{tmp_path}/trial")
+    early = scores[valid.is_epoch_valid]
     assert run.report["train_rows"] == len(ordered_answers(medium_dir)) - len(valid)
     assert run.report["valid_auc"] == pytest.approx(auc)
     assert run.report["epoch_auc"] == pytest.approx(brute_force.auc(early.label, early.probability))
@@ -91,7 +95,7 @@ def test_bad_settings_are_rejected(spark, odd_dir, change, message):
         training.train_and_evaluate(spark, odd_dir, settings=SETTINGS | change)
 
 
-@pytest.mark.parametrize("path", sorted((Path(__file__).parents[1] / "runs").glob("*.yaml")), ids=lambda path: path.stem)
+@pytest.mark.parametrize("path", EXAMPLE_RUNS, ids=lambda path: path.stem)
 def test_example_settings_are_valid(path):
     assert RunSettings.from_mapping(yaml.safe_load(path.read_text())).name == path.stem
 
@@ -122,6 +126,7 @@ def test_latent_factors_beat_the_baseline(spark, medium_dir, valid, tmp_path):
         {key: np.array(vector) for key, _, vector in read_published(spark, f"{tmp_path}/{name}_vectors").collect()}
         for name in ("user", "question")
     )
-    pairs = [(users.get(u, np.zeros(4)), questions.get(q, np.zeros(4))) for u, q in zip(scores.user_id, scores.content_id)]
+    unseen = np.zeros(4)
+    pairs = [(users.get(u, unseen), questions.get(q, unseen)) for u, q in zip(scores.user_id, scores.content_id)]
     logits = np.array([user[0] + question[0] + user[1:] @ question[1:] for user, question in pairs])
     np.testing.assert_allclose(scores.probability, 1 / (1 + np.exp(-logits)))

@@ -57,7 +57,8 @@ def test_bundle_features(log):
 
 
 def test_question_stats(log):
-    attempts, difficulty, popularity = columns(question_stats(log), ["content_id"], "attempts", "difficulty", "popularity")
+    stats = question_stats(log)
+    attempts, difficulty, popularity = columns(stats, ["content_id"], "attempts", "difficulty", "popularity")
     assert attempts == [4, 1, 1, 2]
     assert difficulty == pytest.approx([0.5, 1, 0, 0.707107], abs=1e-6)
     assert popularity == pytest.approx([1, 0.707107, 0.707107, 0.840896], abs=1e-6)
@@ -96,7 +97,14 @@ def test_training_examples(answers):
 
 @pytest.mark.parametrize(
     ("length", "size", "stride", "starts"),
-    [(10, 4, 4, [0, 4, 6]), (8, 4, 2, [0, 2, 4]), (10, 2, 5, [0, 5]), (11, 2, 5, [0, 5, 9]), (3, 4, 2, [0]), (2, 1, 1, [0, 1])],
+    [
+        (10, 4, 4, [0, 4, 6]),
+        (8, 4, 2, [0, 2, 4]),
+        (10, 2, 5, [0, 5]),
+        (11, 2, 5, [0, 5, 9]),
+        (3, 4, 2, [0]),
+        (2, 1, 1, [0, 1]),
+    ],
 )
 def test_window_starts_and_coverage(spark, length, size, stride, starts):
     history = spark.createDataFrame(arrow_table("interactions", [answer(n, 1, n) for n in range(length)]))
@@ -111,7 +119,8 @@ def test_window_starts_and_coverage(spark, length, size, stride, starts):
 
 def test_time_features_restart_in_each_window(answers):
     slots = with_time_features(windows.time_position_ids(windows.with_window_lag(windows.window_slots(answers, 4))))
-    assert columns(slots, [*windows.WINDOW_KEY, "pos"], "lag_minutes", "lag_bucket", "elapsed_bucket", "position_id") == [
+    names = ("lag_minutes", "lag_bucket", "elapsed_bucket", "position_id")
+    assert columns(slots, [*windows.WINDOW_KEY, "pos"], *names) == [
         [0, 1, 1, 11, 0, 0, 11, 1440, 0, 6, 0],
         [0, 1, 1, 7, 0, 0, 7, 149, 0, 6, 0],
         [1, 21, 21, 16, 21, 21, 16, 300, 1, 10, 1],
@@ -133,7 +142,8 @@ def test_prediction_examples(answers):
 
 
 def test_a_dropped_answer_is_not_replaced_and_leaves_its_solving_time(answers):
-    is_target, elapsed = F.col("row_id") == 2, "prior_question_elapsed_time"
+    is_target = F.col("row_id") == 2
+    elapsed = "prior_question_elapsed_time"
     changed = answers.withColumn(elapsed, F.when(is_target, 30000.0).otherwise(F.col(elapsed)))
     example = examples.prediction_examples(changed, is_target, 2).first()
     assert (example.input_ids, example.elapsed_time) == ([4, 0], [20, 0])
