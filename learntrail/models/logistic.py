@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learntrail.operators.batches import vector
-from learntrail.session import materialize
+from learntrail.session import checkpoint
 
 
 @dataclass(frozen=True)
@@ -42,13 +42,13 @@ def fit_logistic(
     A fit has converged once a full Newton step moves no weight by more than ``tolerance``. That step is still taken,
     which leaves an error of about the square of the tolerance.
     """
-    rows = materialize(rows.select("label", *dict.fromkeys(name for names in feature_sets for name in names)))
-    searches = [_Search(len(names), penalty) for names in feature_sets]
+    columns = ["label", *dict.fromkeys(name for names in feature_sets for name in names)]
+    blocks = checkpoint(rows.select(*columns).mapInArrow(_pack, "block binary"))
+    searches = [_Search([columns.index(name) for name in names], penalty) for names in feature_sets]
     iterations = 0
     while iterations < max_iterations and any(search.distance > tolerance for search in searches):
         iterations += 1
-        trials = [dict(zip(names, search.trial)) for names, search in zip(feature_sets, searches)]
-        for search, sums in zip(searches, _measure(rows, trials)):
+        for search, sums in zip(searches, _measure(blocks, len(columns), searches)):
             search.advance(sums)
     return [
         LogisticFit(dict(zip(names, search.trial.tolist())), iterations, search.distance <= tolerance)
@@ -59,12 +59,21 @@ def fit_logistic(
 class _Search:
     """Newton steps from the best weights so far. A step that raises the loss is halved."""
 
-    def __init__(self, size: int, penalty: float):
+    def __init__(self, features: list[int], penalty: float):
+        self.features = features
         self.penalty = penalty
-        self.best = np.zeros(size)
-        self.trial = np.zeros(size)
+        self.best = self.trial = np.zeros(len(features))
         self.lowest = self.distance = float("inf")
 
+    def sums(self, block: np.ndarray) -> np.ndarray:
+        """One block's loss, and the slope and curvature of its likelihood, at the trial weights."""
+        labels, inputs = block[0], block[self.features]
+        logits = self.trial @ inputs
+        softplus = np.logaddexp(0, logits)
+        chances = np.exp(logits - softplus)
+        curvature = (inputs * (chances * (1 - chances))) @ inputs.T
+        return np.r_[softplus.sum() - labels @ logits, inputs @ (labels - chances), curvature.ravel()]
+
     def advance(self, sums: np.ndarray) -> None:
         size = len(self.trial)
         loss = sums[0] + self.penalty * self.trial @ self.trial / 2
@@ -77,27 +86,26 @@ class _Search:
         self.lowest, self.distance = loss, float(np.abs(step).max())
 
 
-def _measure(rows: DataFrame, trials: Sequence[Mapping[str, float]]) -> list[np.ndarray]:
-    """Loss, slope and curvature of the likelihood for each trial's weights, as one flat array each."""
-    ends = np.cumsum([1 + len(weights) + len(weights) ** 2 for weights in trials])
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Store each batch as one matrix, since converting rows to Arrow again would cost more than the arithmetic."""
+    for batch in batches:
+        block = np.stack([vector(batch, name) for name in batch.column_names], dtype=float)
+        yield pa.record_batch({"block": [block.tobytes()]})
+
+
+def _measure(blocks: DataFrame, width: int, searches: Sequence[_Search]) -> list[np.ndarray]:
+    """:meth:`_Search.sums` over all blocks, for each search."""
+    ends = np.cumsum([1 + len(search.features) + len(search.features) ** 2 for search in searches])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(ends[-1])
         for batch in batches:
-            sums += np.concatenate([_batch_sums(batch, weights) for weights in trials])
+            for packed in batch["block"]:
+                block = np.frombuffer(packed.as_buffer()).reshape(width, -1)
+                sums += np.concatenate([search.sums(block) for search in searches])
         yield pa.record_batch({"index": np.arange(len(sums)), "value": sums})
 
     totals = np.zeros(ends[-1])
-    for index, total in rows.mapInArrow(add_up, "index long, value double").groupBy("index").sum("value").collect():
+    for index, total in blocks.mapInArrow(add_up, "index long, value double").groupBy("index").sum("value").collect():
         totals[index] = total
     return np.split(totals, ends[:-1])
-
-
-def _batch_sums(batch: pa.RecordBatch, weights: Mapping[str, float]) -> np.ndarray:
-    inputs = np.stack([vector(batch, name) for name in weights], dtype=float)
-    labels = vector(batch, "label")
-    logits = np.fromiter(weights.values(), float) @ inputs
-    softplus = np.logaddexp(0, logits)
-    chances = np.exp(logits - softplus)
-    curvature = (inputs * (chances * (1 - chances))) @ inputs.T
-    return np.r_[softplus.sum() - labels @ logits, inputs @ (labels - chances), curvature.ravel()]

@@ -26,7 +26,7 @@ from learntrail.operators.examples import EXAMPLE_ARRAYS
 from learntrail.operators.windows import WINDOW_KEY
 from learntrail.session import materialize, task_count
 
-_PIECE_SIZE = 1 << 16
+_PIECE_SIZE = 4096
 _PIECE_SCHEMA = "piece long, sums array<double>"
 
 
@@ -113,8 +113,8 @@ def _train_shard(
         answers = answers + held.lengths.sum()
     if windows:
         sums = np.r_[windows, windows * steps, loss, answers, windows * network.state.ravel().astype(float)]
-        for piece in range(0, len(sums), _PIECE_SIZE):
-            yield pa.record_batch({"piece": [piece], "sums": array_column(sums[None, piece : piece + _PIECE_SIZE])})
+        starts = np.arange(0, len(sums), _PIECE_SIZE)
+        yield pa.record_batch({"piece": starts, "sums": array_column(sums, np.diff(starts, append=len(sums)))})
 
 
 def _adam_step(network: Network, arrays: Arrays, schedule: Schedule, step: int, noise: np.random.Generator) -> float:

@@ -226,12 +226,15 @@ def _choose_cuts(sample: Sample) -> tuple[list[tuple], bool]:
 
 def _with_block(df: DataFrame, place: Column, cuts: list[tuple], place_type: StructType) -> DataFrame:
     """Count the cuts below each row by binary search, with one projection for each level of the search tree."""
+    if not cuts:
+        return df.withColumn(BLOCK, F.lit(0))
     rows = df.withColumns({BLOCK: F.lit(0), "_place": place})
     for level in reversed(range(len(cuts).bit_length())):
         step = 1 << level
         pivot = F.get(literal_array(cuts[step - 1 :: 2 * step], place_type), F.col(BLOCK))
         rows = rows.withColumn(BLOCK, 2 * F.col(BLOCK) + F.when(F.col("_place") > pivot, 1).otherwise(0))
-    return rows.drop("_place")
+    # A filter on the block, pushed down through the levels, would double in size at each. A generator stops it.
+    return rows.drop("_place").withColumn(BLOCK, F.explode(F.array(BLOCK)))
 
 
 def _is_among(keys: list[str], groups: set[tuple], place_type: StructType) -> Column:
@@ -240,7 +243,8 @@ def _is_among(keys: list[str], groups: set[tuple], place_type: StructType) -> Co
         return F.lit(bool(groups))
     tests = [F.col(key).isin(sorted(set(values))) for key, values in zip(keys, zip(*groups))]
     if len(keys) > 1:
-        tests.append(F.array_contains(literal_array(sorted(groups), place_type[: len(keys)]), F.struct(*keys)))
+        key_type = place_type[: len(keys)]
+        tests.append(F.struct(*keys).isin([F.struct(*map(F.lit, group)).cast(key_type) for group in sorted(groups)]))
     return reduce(and_, tests)
 
 

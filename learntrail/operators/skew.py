@@ -6,6 +6,7 @@ The sample taken here only decides how work is divided. Every row is processed w
 from __future__ import annotations
 
 import math
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ MAX_TASKS = 200_000
 BLOCKS_PER_TASK = 8
 MAX_BLOCKS = 65_536
 SAMPLES_PER_BLOCK = 32
+_QUICK_LOOK_ROWS = 12_000
 
 
 @dataclass(frozen=True)
@@ -50,16 +52,17 @@ def take_sample(df: DataFrame, max_rows: int | None = None) -> Sample:
     if max_rows is not None and max_rows <= smallest_block:
         return Sample([], per_block, tasks_for(spark, max_rows))
 
-    def enough(tasks: int) -> int:
-        return per_block * min(BLOCKS_PER_TASK * max(tasks, task_count(spark)), MAX_BLOCKS)
-
     fraction = per_block / smallest_block
     drawn = checkpoint(df.sample(fraction=fraction, seed=0))
-    rows = drawn.coalesce(1).take(enough(1) + 1)
-    count = len(rows) if len(rows) <= enough(1) else drawn.count()
+    rows = drawn.coalesce(1).take(_QUICK_LOOK_ROWS)
+    count = len(rows) if len(rows) < _QUICK_LOOK_ROWS else drawn.count()
     tasks = tasks_for(spark, count / fraction)
+    enough = per_block * min(BLOCKS_PER_TASK * max(tasks, task_count(spark)), MAX_BLOCKS)
     if count > len(rows):
-        rows = drawn.sample(fraction=min(enough(tasks) / count, 1.0), seed=1).collect()
+        thinned = drawn.sample(fraction=min(enough / count, 1.0), seed=1).toArrow()
+        rows = zip(*[column.to_pylist() for column in thinned.columns])
+    elif count > enough:
+        rows = random.Random(1).sample(rows, enough)
     return Sample([tuple(row) for row in rows], per_block, tasks)
 
 

@@ -5,10 +5,9 @@ from contextlib import contextmanager
 
 import pytest
 
-from learntrail.operators.joins import BROADCAST_BYTES_SETTING
-from learntrail.operators.skew import MIN_BLOCK_ROWS_SETTING
 from learntrail.session import build_session
 from tests.support.odd_tables import odd_tables
+from tests.support.settings import FOREIGN_TIME_ZONE, NO_BROADCASTS, TINY_BLOCKS
 from tests.support.tables import write_tables
 
 
@@ -59,19 +58,17 @@ def _settings(spark, settings):
 
 @pytest.fixture
 def tiny_blocks(spark):
-    """Make small tables behave like huge ones: groups are cut into blocks, and tasks get many Arrow batches."""
-    with _settings(spark, {MIN_BLOCK_ROWS_SETTING: "40", "spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+    with _settings(spark, TINY_BLOCKS):
         yield
 
 
 @pytest.fixture
 def no_broadcasts(spark):
-    """Make every table too large to broadcast."""
-    with _settings(spark, {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with _settings(spark, NO_BROADCASTS):
         yield
 
 
 @pytest.fixture
 def foreign_time_zone(spark):
-    with _settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+    with _settings(spark, FOREIGN_TIME_ZONE):
         yield

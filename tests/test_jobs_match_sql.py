@@ -1,5 +1,9 @@
 """Every job with an exact result against its SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+from operator import itemgetter
+
 import pytest
 
 from learntrail.operators.similarity import similar_questions
@@ -29,6 +33,7 @@ from learntrail.plans import (
 )
 from learntrail.plans.inputs import read_answers
 from tests.support.compare import assert_matches_sql
+from tests.support.settings import FOREIGN_TIME_ZONE, NO_BROADCASTS, TINY_BLOCKS
 
 STATEMENTS = {
     ingestion.ingest_log_export: ingestion_sql.GOOD_EXPORT_LINES,
@@ -109,23 +114,36 @@ JOINING_JOBS = [
     learners.next_question_recommendations,
     streams.stream_hourly_activity,
 ]
+SCENARIOS = {
+    "sample_tables": ("small_dir", {}),
+    "odd_tables_in_blocks": ("odd_dir", TINY_BLOCKS | FOREIGN_TIME_ZONE),
+    "no_broadcasts": ("odd_dir", TINY_BLOCKS | NO_BROADCASTS),
+}
+CASES = [*product(STATEMENTS, ["sample_tables", "odd_tables_in_blocks"]), *product(JOINING_JOBS, ["no_broadcasts"])]
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_on_sample_tables(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), STATEMENTS[job], small_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The outcome of each selected case. Jobs this small mostly wait for planning, so several run at a time."""
 
+    def compare(job, data_dir, settings):
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        assert_matches_sql(job(session, data_dir), STATEMENTS[job], data_dir)
 
-@pytest.mark.parametrize("job", STATEMENTS)
-@pytest.mark.usefixtures("tiny_blocks", "foreign_time_zone")
-def test_on_odd_tables_with_large_groups_cut(spark, odd_dir, job):
-    assert_matches_sql(job(spark, odd_dir), STATEMENTS[job], odd_dir)
+    selected = [item.callspec.params for item in request.session.items if item.function is test_job_matches_its_sql]
+    outcomes = {}
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        for job, scenario in map(itemgetter("job", "scenario"), selected):
+            tables, settings = SCENARIOS[scenario]
+            outcomes[job, scenario] = pool.submit(compare, job, request.getfixturevalue(tables), settings)
+    return outcomes
 
 
-@pytest.mark.parametrize("job", JOINING_JOBS)
-@pytest.mark.usefixtures("tiny_blocks", "no_broadcasts")
-def test_when_nothing_fits_a_broadcast(spark, odd_dir, job):
-    assert_matches_sql(job(spark, odd_dir), STATEMENTS[job], odd_dir)
+@pytest.mark.parametrize(("job", "scenario"), CASES)
+def test_job_matches_its_sql(comparisons, job, scenario):
+    comparisons[job, scenario].result()
 
 
 @pytest.mark.usefixtures("tiny_blocks")

@@ -73,6 +73,16 @@ def test_no_block_is_large_even_if_a_third_of_the_rows_are_copies(spark):
     assert blocks.rows.groupBy("key", BLOCK).count().agg(F.max("count")).first()[0] < 300_000 / 20
 
 
+def test_the_plan_stays_small_with_thousands_of_blocks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "BLOCKS_PER_TASK", 500)
+    blocks = Blocks(spark.range(160_000).selectExpr("id", "id % 2 AS key", "-id AS value"), ["key"], "value", "id")
+    numbered = blocks.numbered(lead_in=2).filter(is_own_row() & (F.col(BLOCK) > 0))
+    numbered.explain()
+    assert capsys.readouterr().out.count("CASE WHEN") < 100
+    assert numbered.select(BLOCK).distinct().count() > 3000
+    assert numbered.filter("position = (159999 - id) DIV 2").count() == 160_000
+
+
 def test_the_sample_does_not_grow_with_the_table(spark):
     limit = 8 * skew.BLOCKS_PER_TASK * skew.SAMPLES_PER_BLOCK * max(spark.sparkContext.defaultParallelism / 8, 1)
     assert len(skew.take_sample(spark.range(500_000)).rows) < 1.2 * limit
