@@ -5,10 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import tomllib
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-import yaml
 from pyspark.sql import DataFrame
 
 from learntrail.operators.holdout import SplitSettings
@@ -63,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, options = jobs()[args.job], dict(args.set)
     signature = inspect.signature(job)
     if args.settings:
-        options["settings"] = yaml.safe_load(args.settings.read_text())
+        options["settings"] = tomllib.loads(args.settings.read_text())
     if "output_dir" in signature.parameters:
         options["output_dir"] = args.output
     try:
@@ -94,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
         if "output_dir" in parameters:
             command.add_argument("--output", required=True, help="folder for the tables and reports that the job keeps")
         if "settings" in parameters:
-            command.add_argument("--settings", type=Path, help="YAML or JSON file with the run's settings")
+            command.add_argument("--settings", type=Path, help="TOML file with the run's settings")
         command.add_argument(
             "--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help=f"options: {named or 'none'}"
         )
@@ -104,7 +104,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _option(text: str) -> tuple[str, object]:
+    """An option whose value is written as in TOML, except that text needs no quotes."""
     name, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
-    return name, yaml.safe_load(value)
+    try:
+        return name, tomllib.loads(f"value = {value}")["value"]
+    except tomllib.TOMLDecodeError:
+        return name, value

@@ -5,21 +5,25 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from learntrail.functions.arrays import literal_array
+from learntrail.functions.arrays import literal_array, pad_right
 from learntrail.functions.numeric import or_zero, sigmoid
-from learntrail.functions.timing import MAX_ELAPSED_SECONDS, elapsed_bucket, lag_bucket
+from learntrail.functions.timing import MAX_ELAPSED_SECONDS, elapsed_bucket, elapsed_seconds, lag_bucket
 from learntrail.functions.timing_numpy import elapsed_buckets, lag_buckets, slot_lags
 from learntrail.functions.tokens import PART_OFFSET, QUESTION_OFFSET, response_id
-from learntrail.models.parameters import collect_parameters, index_in, weights_by_code
+from learntrail.models.parameters import index_in, weights_by_code
 from learntrail.models.scoring import SequenceModel
+from learntrail.operators.answers import LABEL, PRIOR_ELAPSED
 from learntrail.operators.batches import vector
 from learntrail.operators.joins import Lookup
+from learntrail.operators.windows import SLOT_GROUP, WINDOW_KEY, collect_windows, window_slots, with_window_lag
 from learntrail.session import checkpoint
 
+LOGIT_DECIMALS = 9
+
 
 class AdditiveModel:
     """The model in the tables ``question_weights`` and ``feature_weights``. Whatever they lack adds 0.
@@ -42,19 +46,25 @@ class AdditiveModel:
         That is the model's output in the last slot of the answer's prediction example, without building the example.
         """
         previous = F.col("previous_label")
-        codes = {
-            "response": response_id(previous),
-            "lag": F.when(previous.isNotNull(), lag_bucket(F.col("lag_minutes"))).otherwise(0),
-            "elapsed": elapsed_bucket(F.col("first_elapsed")),
-        }
-        logit = or_zero("offset")
-        for feature, code in codes.items():
-            logit += F.get(literal_array(self.weights[feature].tolist(), DoubleType()), code)
-        return self.offsets.attach(answers).select(*answers.columns, sigmoid(logit).alias("probability"))
+        minutes = F.when(previous.isNotNull(), F.col("lag_minutes")).otherwise(0.0)
+        probability = sigmoid(self._logit(previous, minutes, F.col("first_elapsed")))
+        return self.offsets.attach(answers).select(*answers.columns, probability.alias("probability"))
+
+    def window_logits(self, answers: DataFrame, size: int) -> DataFrame:
+        """``n_answers`` and ``logits`` per window by a join, for a model that is too large for :meth:`loader`."""
+        previous = F.lag(LABEL).over(Window.partitionBy(*SLOT_GROUP).orderBy("pos"))
+        slots = with_window_lag(window_slots(answers, size)).withColumn("previous_label", previous)
+        logit = self._logit(F.col("previous_label"), F.col("lag_minutes"), elapsed_seconds(PRIOR_ELAPSED))
+        scored = self.offsets.attach(slots).withColumn("logit", F.round(logit, LOGIT_DECIMALS))
+        padded = pad_right(F.col("logits"), size, F.lit(0.0))
+        windows = collect_windows(scored, {"logits": "logit"})
+        return windows.select(*WINDOW_KEY, F.size("logits").alias("n_answers"), padded.alias("logits"))
 
-    def loader(self, decimals: int = 9) -> Callable[[], SequenceModel]:
+    def loader(self) -> Callable[[], SequenceModel]:
         """The same model for ``score_sequences``. Its logits are rounded, and 0 on padding."""
-        table = collect_parameters(self.offsets.table, "content_id")
+        if not self.offsets.is_small:
+            raise ValueError("the model is too large to copy to every task; use window_logits")
+        table = self.offsets.table.toArrow().sort_by("content_id")
         weights = self.weights
         questions = (vector(table, "content_id") + QUESTION_OFFSET, np.append(vector(table, "offset"), 0.0))
         shared = self.offsets.table.sparkSession.sparkContext.broadcast(questions)
@@ -67,6 +77,17 @@ class AdditiveModel:
                 + weights["lag"][lag_buckets(slot_lags(arrays["timestamp"]))]
                 + weights["elapsed"][elapsed_buckets(arrays["elapsed_time"])]
             )
-            return np.where(arrays["attention_mask"], logits.round(decimals) + 0.0, 0.0)
+            return np.where(arrays["attention_mask"], logits.round(LOGIT_DECIMALS) + 0.0, 0.0)
 
         return lambda: model
+
+    def _logit(self, previous_label: Column, minutes: Column, seconds: Column) -> Column:
+        codes = {
+            "response": response_id(previous_label),
+            "lag": lag_bucket(minutes),
+            "elapsed": elapsed_bucket(seconds),
+        }
+        logit = or_zero("offset")
+        for feature, code in codes.items():
+            logit += F.get(literal_array(self.weights[feature].tolist(), DoubleType()), code)
+        return logit

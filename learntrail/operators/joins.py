@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructField, StructType
 
 from learntrail.functions.arrays import literal_array
 from learntrail.functions.numeric import or_zero
@@ -23,21 +23,26 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def _words(data_type: DataType) -> int:
+    """The fixed part of a value, in words of eight bytes."""
+    return 2 + sum(_words(field.dataType) for field in data_type) if isinstance(data_type, StructType) else 1
+
+
 def _variable_bytes(field: StructField) -> Column | None:
     if isinstance(field.dataType, ArrayType):
-        return or_zero(F.array_size(field.name)).cast("long") * _WORD
+        return or_zero(F.array_size(field.name)).cast("long") * _WORD * _words(field.dataType.elementType)
     if isinstance(field.dataType, (StringType, BinaryType)):
         return or_zero(F.octet_length(field.name)).cast("long")
     return None
 
 
 def fits_broadcast(table: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether a table of scalars, text and number arrays is small enough to copy to every executor.
+    """Whether a table is small enough to copy to every executor.
 
     The table is measured with one aggregation, unless its rows have a fixed width and ``max_rows`` settles it.
     """
     limit = broadcast_limit(table.sparkSession)
-    fixed = _WORD * (len(table.schema) + 2)
+    fixed = _WORD * _words(table.schema)
     variable = [size for size in map(_variable_bytes, table.schema) if size is not None]
     if max_rows is not None and not variable and max_rows * fixed <= limit:
         return True

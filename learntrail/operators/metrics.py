@@ -125,7 +125,7 @@ def compare_models(scored: DataFrame) -> DataFrame:
     def spread(side: Column) -> Column:
         return F.try_divide(F.var_samp(F.when(side, F.col("placement_a") - F.col("placement_b"))), F.count_if(side))
 
-    placed = with_placement(with_placement(common, "a"), "b")
+    placed = with_placement(materialize(with_placement(common, "a")), "b")
     return placed.groupBy(*pair).agg(
         F.count("*").alias("answers"),
         F.avg(F.when(right, F.col("placement_a"))).alias("auc_a"),

@@ -38,7 +38,10 @@ _LAST_TIE = 2**63 - 1
 
 
 class Frame(Enum):
-    """The rows of its group that a row's aggregate covers. ``BEFORE`` and ``AFTER`` follow the tiebreak."""
+    """The rows of its group that a row's aggregate covers.
+
+    ``BEFORE`` and ``AFTER`` go by order and tiebreak. ``BELOW`` and ``ABOVE`` leave out all rows that tie in order.
+    """
 
     BEFORE = auto()
     AFTER = auto()
@@ -65,8 +68,8 @@ class Blocks:
     """The rows of ``df``, grouped by ``keys``, ordered by ``order`` and then by the unique integer ``tiebreak``.
 
     Rows with equal ``order`` share a block unless there are too many of them. Then they get blocks of their own, and
-    ``crowded`` is true. Key and order columns must not be null. ``df`` is read more than once, though only a few of
-    its columns, so materialize it first if it is costly. ``max_rows`` saves sampling a table known to be small.
+    ``crowded`` is true. Groups with a null key are never cut. ``df`` is read more than once, though only a few of its
+    columns, so materialize it first if it is costly. ``max_rows`` saves sampling a table known to be small.
 
     Attributes:
         rows: ``df`` with the column ``BLOCK``. It is 0 for whole groups; otherwise it rises along the group, and
@@ -255,16 +258,23 @@ def _with_running(
     whole = Window.partitionBy(*partition)
     order = sort_columns[0]
     start = Window.unboundedPreceding
-    strict = any(running.frame in (Frame.BELOW, Frame.ABOVE) for running in aggregates.values())
-    if strict and not isinstance(df.schema[order].dataType, IntegralType):
-        df = df.withColumn("_step", F.dense_rank().over(whole.orderBy(order)))
-        order = "_step"
+    # "Strictly below" can only be framed on integers, so other orders are numbered first.
+    is_integral = isinstance(df.schema[order].dataType, IntegralType)
+    step = order if is_integral else "_step"
     frames = {
-        Frame.BEFORE: lambda: whole.orderBy(*sort_columns).rowsBetween(start, -1),
-        Frame.AFTER: lambda: whole.orderBy(*map(F.desc, sort_columns)).rowsBetween(start, -1),
-        Frame.BELOW: lambda: whole.orderBy(order).rangeBetween(start, -1),
-        Frame.ABOVE: lambda: whole.orderBy(F.desc(order)).rangeBetween(start, -1),
-        Frame.ALL: lambda: whole.orderBy(order).rowsBetween(start, Window.unboundedFollowing),
+        Frame.BEFORE: whole.orderBy(*sort_columns).rowsBetween(start, -1),
+        Frame.AFTER: whole.orderBy(*map(F.desc, sort_columns)).rowsBetween(start, -1),
+        Frame.BELOW: whole.orderBy(step).rangeBetween(start, -1),
+        Frame.ABOVE: whole.orderBy(F.desc(step)).rangeBetween(start, -1),
+        Frame.ALL: whole.orderBy(order).rowsBetween(start, Window.unboundedFollowing),
     }
-    columns = {name: r.aggregate(r.value).over(frames[r.frame]()) for name, r in aggregates.items()}
-    return df.withColumns(columns).drop("_step")
+
+    def column(running: Running) -> Column:
+        total = running.aggregate(running.value)
+        if running.aggregate is F.sum and running.frame is Frame.ABOVE:
+            # Subtracting saves sorting the rows in reverse.
+            return total.over(frames[Frame.ALL]) - or_zero(total.over(whole.orderBy(order)))
+        return total.over(frames[running.frame])
+
+    stepped = df if is_integral else df.withColumn(step, F.dense_rank().over(whole.orderBy(order)))
+    return stepped.withColumns({name: column(running) for name, running in aggregates.items()}).drop("_step")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learntrail.functions.numeric import or_zero
+from learntrail.functions.numeric import int_div, or_zero
 from learntrail.operators.answers import LABEL, PRIOR_ELAPSED, questions_only
 from learntrail.operators.history import WINDOW_SIZE
 from learntrail.operators.joins import Lookup
@@ -106,7 +106,7 @@ class StoredQuestionCounts:
 
 
 class StoredWindows:
-    """The windows of all users. They are cut once; after that only those of users whose answers changed are."""
+    """The windows of all users. They are cut once; after that a history is cut again only from where it changed."""
 
     def __init__(self, log: StoredLog, folder: str, size: int = WINDOW_SIZE):
         self.log = log
@@ -122,12 +122,30 @@ class StoredWindows:
         changes, version = self.log.changes_after(self.table.notes()["log_version"])
         if changes is None:
             return self._differences(self.table.initial, self.table.initial)
-        users = Lookup(checkpoint(questions_only(changes).select("user_id").distinct()), ["user_id"])
-        old = self.table.read(lambda windows: users.attach(windows, "left_semi", spread_by="window_start"))
-        new = self._cut(materialize(users.attach(self.log.rows(), "left_semi")))
+        anchors = self._anchors(questions_only(changes))
+        start, origin = F.col("window_start"), or_zero("anchor.window_start")
+        old = self._stored_of(anchors).filter(start >= origin)
+        from_anchor = F.col("anchor").isNull() | (F.struct("timestamp", "row_id") >= F.col("anchor.first"))
+        recut = self._cut(materialize(anchors.attach(self.log.rows(), "inner").filter(from_anchor).drop("anchor")))
+        new = anchors.attach(recut, "inner", spread_by="window_start").withColumn("window_start", start + origin)
         differences = self._differences(old, new).withColumn(DELETED, F.col("action") == "removed")
         return self.table.upsert(differences, log_version=version, size=self.size).drop(DELETED)
 
+    def _anchors(self, changed_answers: DataFrame) -> Lookup:
+        """Per affected user, the last full window on the regular grid that lies before all of their changes."""
+        since = checkpoint(changed_answers.groupBy("user_id").agg(F.min("timestamp").alias("since")))
+        on_grid = F.col("window_start") == int_div(F.col("window_start"), self.size) * self.size
+        is_intact = F.get("timestamps", self.size - 1) < F.col("since")
+        first = F.struct(F.col("timestamps")[0].alias("timestamp"), F.col("row_ids")[0].alias("row_id"))
+        intact = self._stored_of(Lookup(since, ["user_id"])).filter(on_grid & is_intact)
+        latest = intact.groupBy("user_id").agg(F.max(F.struct("window_start", first.alias("first"))).alias("anchor"))
+        return Lookup(checkpoint(since.join(latest, "user_id", "left").drop("since")), ["user_id"])
+
+    def _stored_of(self, users: Lookup) -> DataFrame:
+        """The stored windows of some users, with the lookup's columns."""
+        own = self.table.read(lambda windows: users.attach(windows, "left_semi", spread_by="window_start"))
+        return users.attach(own, "inner", spread_by="window_start")
+
     def _cut(self, log: DataFrame) -> DataFrame:
         return train_windows(questions_only(log), WINDOW_CONTENT, self.size).select(*WINDOW_KEY, *WINDOW_CONTENT)
 

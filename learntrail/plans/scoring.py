@@ -52,10 +52,14 @@ def score_windows(
     load_model: Callable[[], SequenceModel] | None = None,
 ) -> DataFrame:
     """Publish ``window_logits``: a sequence model's logit in every slot. The default model is the supplied one."""
-    examples = training_examples(with_part(read_answers(spark, data_dir), data_dir), window_size)
-    examples = examples.withColumn("n_answers", numeric.real_slots(F.col("attention_mask")))
-    load_model = load_model or read_supplied_model(spark, data_dir).loader()
-    logits = score_sequences(examples, load_model, [*WINDOW_KEY, "n_answers"])
+    answers = read_answers(spark, data_dir)
+    supplied = None if load_model else read_supplied_model(spark, data_dir)
+    if supplied and not supplied.offsets.is_small:
+        logits = supplied.window_logits(answers, window_size)
+    else:
+        examples = training_examples(with_part(answers, data_dir), window_size)
+        examples = examples.withColumn("n_answers", numeric.real_slots(F.col("attention_mask")))
+        logits = score_sequences(examples, load_model or supplied.loader(), [*WINDOW_KEY, "n_answers"])
     return publish(logits, f"{output_folder(spark, output_dir)}/window_logits")
 
 

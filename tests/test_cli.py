@@ -21,13 +21,13 @@ def test_options_reach_the_job_and_the_result_is_published(spark, small_dir, tmp
 
 
 def test_split_settings(spark, small_dir, tmp_path):
-    main(["holdout_split", "--data", small_dir, "--output", str(tmp_path), "--set", "split={seed: 3, valid_size: 20}"])
+    main(["holdout_split", "--data", small_dir, "--output", str(tmp_path), "--set", "split={seed=3, valid_size=20}"])
     assert 10 < read_report(spark, f"{tmp_path}/split_report")["valid_rows"] <= 20
 
 
 def test_a_run_from_a_settings_file(spark, small_dir, tmp_path):
-    (tmp_path / "run.yaml").write_text("{name: short, model: logistic, seed: 1, window_size: 5}")
-    main(["train_and_evaluate", "--data", small_dir, "--output", str(tmp_path), "--settings", f"{tmp_path}/run.yaml"])
+    (tmp_path / "run.toml").write_text('name = "short"\nmodel = "logistic"\nseed = 1\nwindow_size = 5')
+    main(["train_and_evaluate", "--data", small_dir, "--output", str(tmp_path), "--settings", f"{tmp_path}/run.toml"])
     assert load_run(spark, f"{tmp_path}/short").model().window_size == 5
 
 

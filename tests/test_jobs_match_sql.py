@@ -106,8 +106,10 @@ STATEMENTS = {
 JOINING_JOBS = [
     ingestion.ingest_log_export,
     ingestion.merge_feed_into_log,
+    ingestion.refresh_windows,
     splitting.holdout_split,
     scoring.attention_scoring,
+    scoring.score_windows,
     content.tag_difficulty,
     content.running_question_difficulty,
     learners.user_tag_mastery,

@@ -8,7 +8,7 @@ from learntrail.sources.store import current_version, read_appended, read_publis
 from learntrail.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.tables import ordered_answers, read_rows, write_tables
+from tests.support.tables import answer, ordered_answers, read_rows, write_tables
 
 
 def test_export_lines_are_loaded_once_and_accounted_for(spark, odd_dir, tmp_path):
@@ -67,6 +67,35 @@ def test_a_derived_table_catches_up_with_several_merges(spark, odd_dir, tmp_path
     assert_same_rows(reopened.table.read().toArrow(), rebuilt)
 
 
+@pytest.mark.parametrize(
+    ("delivered", "expected"),
+    [
+        ([answer(50, 1, 500)], [(10, "removed", []), (11, "added", [11, 12, 13, 50])]),
+        ([answer(n, 1, n, content_type_id=1) for n in (12, 13)], [(10, "removed", [])]),
+        (
+            [answer(n, 1, n, content_type_id=1) for n in (9, 10, 11)],
+            [(7, "added", [7, 8, 12, 13]), (8, "removed", []), (10, "removed", [])],
+        ),
+    ],
+)
+def test_a_change_near_the_end_moves_only_the_last_windows(spark, tmp_path, delivered, expected):
+    feed = [row | {"delivery_id": number} for number, row in enumerate(delivered)]
+    data_dir = write_tables(tmp_path, {"interactions": [answer(n, 1, n) for n in range(14)], "interaction_feed": feed})
+    changed = ingestion.refresh_windows(spark, data_dir, window_size=4)
+    assert sorted(changed.select("window_start", "action", "row_ids").collect()) == expected
+
+
+def test_any_model_can_score_the_windows(spark, odd_dir, tmp_path):
+    def count_real_slots(arrays):
+        assert len(arrays) == 7
+        return arrays["attention_mask"].cumsum(axis=1)
+
+    scoring.score_windows(spark, odd_dir, str(tmp_path), load_model=lambda: count_real_slots)
+    assert all(row.logits[-1] == row.n_answers for row in read_published(spark, f"{tmp_path}/window_logits").collect())
+    with pytest.raises(Exception, match="one logit per slot"):
+        scoring.score_windows(spark, odd_dir, load_model=lambda: lambda arrays: arrays["input_ids"][:, 0])
+
+
 def test_each_set_of_the_holdout_can_be_read_alone(spark, odd_dir, tmp_path):
     splitting.holdout_split(spark, odd_dir, str(tmp_path))
     sequences.prediction_examples(spark, odd_dir, str(tmp_path), window_size=5)

@@ -1,10 +1,10 @@
 """Models that are judged on the holdout: accuracy, freedom from leaks, settings and saved runs."""
 
+import tomllib
 from pathlib import Path
 
 import numpy as np
 import pytest
-import yaml
 from pyspark.sql import functions as F
 
 from learntrail.models.correctness import CorrectnessModel
@@ -17,7 +17,7 @@ from tests.support import brute_force
 from tests.support.compare import run_sql
 from tests.support.tables import ordered_answers, read_rows, write_tables
 
-EXAMPLE_RUNS = sorted((Path(__file__).parents[1] / "runs").glob("*.yaml"))
+EXAMPLE_RUNS = sorted((Path(__file__).parents[1] / "runs").glob("*.toml"))
 SETTINGS = {"name": "trial", "model": "logistic", "seed": 1029, "window_size": 100}
 
 
@@ -97,7 +97,7 @@ def test_bad_settings_are_rejected(spark, odd_dir, change, message):
 
 @pytest.mark.parametrize("path", EXAMPLE_RUNS, ids=lambda path: path.stem)
 def test_example_settings_are_valid(path):
-    assert RunSettings.from_mapping(yaml.safe_load(path.read_text())).name == path.stem
+    assert RunSettings.from_mapping(tomllib.loads(path.read_text())).name == path.stem
 
 
 def test_the_best_window_size_is_kept(spark, medium_dir, valid, tmp_path):

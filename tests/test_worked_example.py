@@ -10,6 +10,7 @@ from learntrail.operators.answers import attach_question_part, questions_only
 from learntrail.operators.bundles import BUNDLE_FEATURES, attach_bundle_features
 from learntrail.operators.history import with_time_features
 from learntrail.operators.holdout import Holdout, SplitSettings, split_sizes
+from learntrail.operators.metrics import masked_log_loss, overall_auc
 from learntrail.operators.questions import question_stats
 from tests.support.tables import answer, arrow_table
 
@@ -182,3 +183,14 @@ def test_catalog_codes(spark, log, questions):
         [0, 1, 2, 3, 4, 1, 20],
         [0, 1, 2, 3, 4, 5, 6],
     ]
+
+
+def test_padding_dilutes_the_loss_but_adds_nothing(spark):
+    schema = "row_id long, logits array<float>, loss_mask array<int>, targets array<int>"
+    outputs = spark.createDataFrame([(1, [0.0] * 4, [1, 1, 0, 0], [1, 0, 0, 0])] * 2, schema)
+    assert masked_log_loss(outputs, [], ["row_id"]).first() == pytest.approx((1, 2, 0.346574, 0.693147), abs=1e-6)
+
+
+def test_auc_with_a_tie(spark):
+    scored = spark.createDataFrame([(0, 0.1), (0, 0.4), (1, 0.4), (1, 0.35), (1, 0.8)], "label int, probability double")
+    assert overall_auc(scored) == 0.75
