@@ -97,7 +97,8 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, which keeps its partitions and their row order."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Renaming gives the columns new identities, so that the result can be joined back to its own source.
+    return df.toDF(*df.columns).checkpoint()
 
 
 def _is_local(spark: SparkSession) -> bool:

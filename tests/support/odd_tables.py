@@ -17,8 +17,8 @@ _ELAPSED = [None, 0.0, 999.9, 1000.0, 17_500.0, 298_999.0, 299_000.0, 300_000.0,
 _TAGS = [None, "", "  ", "3", "3 3 1", " 2\t5\n", "0 7 x9 1234567890 ٣", "007 8", "-1 4", "1 2 3 4 5 6 999999999"]
 
 
-def odd_tables() -> dict[str, list]:
-    draw = random.Random(5)
+def odd_tables(seed: int = 5) -> dict[str, list]:
+    draw = random.Random(seed)
     log = _log(draw)
     kinds = ["intro", "Intro", "intro ", "étude", "\U0001f600", "Ａ"]
     codes = {"category": 9, "response": 4, "lag": 150, "elapsed": 302, "distance": 32}

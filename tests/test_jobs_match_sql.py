@@ -120,8 +120,12 @@ SCENARIOS = {
     "sample_tables": ("small_dir", {}),
     "odd_tables_in_blocks": ("odd_dir", TINY_BLOCKS | FOREIGN_TIME_ZONE),
     "no_broadcasts": ("odd_dir", TINY_BLOCKS | NO_BROADCASTS),
+    "no_adaptive_plans": ("odd_dir", TINY_BLOCKS | {"spark.sql.adaptive.enabled": "false"}),
 }
-CASES = [*product(STATEMENTS, ["sample_tables", "odd_tables_in_blocks"]), *product(JOINING_JOBS, ["no_broadcasts"])]
+CASES = [
+    *product(STATEMENTS, ["sample_tables", "odd_tables_in_blocks"]),
+    *product(JOINING_JOBS, ["no_broadcasts", "no_adaptive_plans"]),
+]
 
 
 @pytest.fixture(scope="module")
