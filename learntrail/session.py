@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scoped_tables: ContextVar[list[tuple] | None] = ContextVar("scoped_tables", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Under ``spark-submit`` leave ``master`` unset."""
@@ -81,8 +84,21 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/") if output_dir else scratch_path(spark, "output")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, the tables that :func:`materialize` made inside it."""
+    made = []
+    outer = _scoped_tables.set(made)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(outer)
+        for file_system, written in made:
+            file_system.delete(written, True)
+
+
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``df`` once into a scratch Parquet table, which is removed when the application ends.
+    """Compute ``df`` once into a new scratch Parquet table, which lasts for its :func:`scratch_scope` or the session.
 
     This suits large results best, since later reads prune columns and partitions.
     """
@@ -90,7 +106,10 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     path = scratch_path(df.sparkSession, "table")
     df.write.partitionBy(*partition_by).parquet(path)
     file_system, written = files.locate(spark, path)
-    file_system.deleteOnExit(written)
+    if (scope := _scoped_tables.get()) is None:
+        file_system.deleteOnExit(written)
+    else:
+        scope.append((file_system, written))
     return spark.read.schema(df.schema).parquet(path)
 
 

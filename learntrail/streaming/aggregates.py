@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +21,32 @@ from learntrail.sources.store import KeyedTable
 from learntrail.streaming.live_table import LiveTable
 
 
+def thin_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one row per ``key`` in each Arrow batch, without a shuffle."""
+    key = list(key)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
+def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key`` over the whole stream.
+
+    A stream's deduplication has no partial step, so a message replayed without end would swamp one task. Hence the
+    copies are thinned out where they are read.
+    """
+    return thin_copies(stream, key).dropDuplicates(list(key))
+
+
 def live_log(feed: DataFrame, folder: str) -> LiveTable:
     """The latest version of each log row, with the ``delivery_id`` that brought it and its number of ``versions``."""
     latest = [F.max_by(name, "delivery_id").alias(name) for name in (*INTERACTIONS, "delivery_id") if name != "row_id"]
-    rows = feed.dropDuplicates(["delivery_id"]).groupBy("row_id").agg(*latest, F.count("*").alias("versions"))
+    rows = drop_copies(feed, ["delivery_id"]).groupBy("row_id").agg(*latest, F.count("*").alias("versions"))
     return LiveTable(rows, folder, ["row_id"], mode="update")
 
 
@@ -52,7 +78,7 @@ def live_hourly_activity(feed: DataFrame, questions: DataFrame, lectures: DataFr
         F.stack(F.lit(2), F.lit(True), "delivery_id", F.lit(False), "user_id").alias("is_message", "id"),
     )
     hours = (
-        events.dropDuplicates([*key, "is_message", "id"])
+        drop_copies(events, [*key, "is_message", "id"])
         .groupBy(*key)
         .agg(
             F.count_if(message).alias("messages"),
@@ -74,7 +100,7 @@ def live_model_monitor(scores: DataFrame, log: DataFrame, folder: str) -> LiveTa
     label = F.col("label")
     probability = F.col("probability")
     served = scores.select("row_id", "model_name", utc_date("scored_at").alias("score_date"), "probability")
-    served = served.dropDuplicates(["row_id", "model_name"])
+    served = drop_copies(served, ["row_id", "model_name"])
     labels = questions_only(log).select("row_id", F.col(LABEL).alias("label"))
     matched = served.filter(probability.isNotNull()).join(labels, "row_id")
     events = served.unionByName(matched, allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from learntrail.session import SHUFFLE_PARTITIONS, default_settings, task_count
+from learntrail.session import SHUFFLE_PARTITIONS, default_settings, scratch_scope, task_count
 from learntrail.sources.store import KeyedTable
 
 Update = Callable[[DataFrame, KeyedTable], DataFrame]
@@ -71,7 +71,7 @@ class LiveTable:
         if batch_id == committed:
             # Stateful operators save their state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
-        elif self.mode == "complete" or committed < 0:
-            self.table.replace(self.update(batch, self.table), batch_id=batch_id)
-        else:
-            self.table.upsert(self.update(batch, self.table), batch_id=batch_id)
+            return
+        write = self.table.replace if self.mode == "complete" or committed < 0 else self.table.upsert
+        with scratch_scope():
+            write(self.update(batch, self.table), batch_id=batch_id)

@@ -1,6 +1,7 @@
 """Live tables under late rows, restarts and repeated batches."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from learntrail.plans import content_sql, streams, streams_sql
 from learntrail.plans.inputs import read_supplied_model
+from learntrail.session import materialize, scratch_path
 from learntrail.sources.store import current_version, version_rows
 from learntrail.sources.tables import read_table
 from learntrail.streaming import aggregates, histories
@@ -122,6 +124,24 @@ def test_a_late_row_joins_two_sessions(inbox):
     assert sorted(live.catch_up().collect()) == [(1, 0, 3_600_000, 3, 2, 0), (1, 5_400_001, 5_400_001, 1, 1, 0)]
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    messages = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, NULL, id) AS delivery_id", "'x' AS text")
+    thinned = aggregates.thin_copies(messages, ["delivery_id"])
+    assert thinned.filter("delivery_id IS NOT NULL").count() == 60_000
+    assert 1 <= thinned.filter("delivery_id IS NULL").count() <= 9
+
+
+def test_a_batch_removes_its_own_scratch_tables_and_no_others(spark, inbox):
+    kept = materialize(spark.range(3))
+    scratch = Path(scratch_path(spark, "table").removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    inbox.drop("interactions", [answer(0, 1, 0), answer(1, 1, 70_000)])
+    live = histories.live_bundle_features(inbox.stream("interactions"), inbox.output)
+    assert sorted(row.time_lag for row in live.catch_up().collect()) == [0, 70_000]
+    assert set(scratch.iterdir()) == before
+    assert kept.count() == 3
+
+
 def test_a_table_of_many_files_is_replayed_in_place(spark, odd_dir, tmp_path):
     read_table(spark, odd_dir, "interactions").repartition(4).write.parquet(f"{tmp_path}/interactions.parquet")
     for _ in range(2):
