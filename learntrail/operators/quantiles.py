@@ -10,7 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learntrail.functions.numeric import or_zero
 from learntrail.operators.ordering import Blocks, Frame, Running
 
 HISTOGRAM_CELLS = 4096
@@ -56,19 +55,19 @@ def values_at_ranks(
 
 def _histograms(df: DataFrame, spans: Sequence[_Range]) -> dict[_Range, list[tuple[float, float, int]]]:
     """Lowest value, highest value and count of each occupied cell. The ranges of one column do not overlap."""
-    candidates = defaultdict(list)
+    columns = list(dict.fromkeys(span.column for span in spans))
+    value = F.col("value")
+    cell_in = defaultdict(list)
     for number, span in enumerate(spans):
-        value = F.col(span.column).cast("double")
-        share = or_zero(F.try_divide(value - span.low, F.lit(span.high - span.low)))
+        share = (value - span.low) / (span.high - span.low or 1.0)
         cell = F.floor(share * (HISTOGRAM_CELLS - 1)) + number * HISTOGRAM_CELLS
-        candidates[span.column].append(F.when(value.between(span.low, span.high), cell))
-    placed = [
-        F.struct(F.coalesce(*cells).alias("cell"), F.col(column).cast("double").alias("value"))
-        for column, cells in candidates.items()
-    ]
-    cells = df.select(F.inline(F.array(*placed))).filter(F.col("cell").isNotNull())
+        cell_in[columns.index(span.column)].append(F.when(value.between(span.low, span.high), cell))
+    own_cell = F.coalesce(*[F.when(F.col("column") == index, F.coalesce(*found)) for index, found in cell_in.items()])
+    values = F.posexplode(F.array(*[F.col(name).cast("double") for name in columns])).alias("column", "value")
+    cells = df.select(values).withColumn("cell", own_cell).groupBy("cell")
     histograms = {span: [] for span in spans}
-    for cell, *figures in sorted(cells.groupBy("cell").agg(F.min("value"), F.max("value"), F.count("*")).collect()):
+    counted = cells.agg(F.min(value), F.max(value), F.count("*")).collect()
+    for cell, *figures in sorted(row for row in counted if row.cell is not None):
         histograms[spans[cell // HISTOGRAM_CELLS]].append(tuple(figures))
     return histograms
 
