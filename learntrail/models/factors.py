@@ -5,7 +5,8 @@ number of further factors. Without further factors this is the Rasch model.
 
 Only the question vectors, whose number follows the catalog, are shared between tasks. Given them, each user's vector
 is a small convex problem that the task holding the user solves outright, so an iteration reads the stored responses
-once and shuffles nothing but one sum per question and task.
+once and shuffles nothing but one sum per question and task. A catalog that is too large for that is fitted by
+:mod:`learntrail.models.joined_factors` instead.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learntrail.functions.numeric import or_zero, sigmoid
-from learntrail.models.parameters import collect_parameters
+from learntrail.models.joined_factors import JoinedFit
+from learntrail.models.parameters import TooManyParameters, collect_parameters
 from learntrail.operators.answers import LABEL
 from learntrail.operators.batches import array_column, limit_elements, ragged, vector
 from learntrail.operators.joins import attach
@@ -29,6 +31,7 @@ _CELLS_AT_ONCE = 200_000
 _USER_TOLERANCE = 1e-9
 _MAX_USER_STEPS = 100
 _ACCELERATION_MEMORY = 20
+_GRADIENT_STEPS_PER_NEWTON_STEP = 4
 
 
 @dataclass(frozen=True)
@@ -56,8 +59,12 @@ def fit_rasch(answers: DataFrame, tolerance: float = 0.001, max_iterations: int
     ``tolerance`` bounds the distance of every logit from the minimum. The Hessian in the easinesses has no positive
     entry off its diagonal, so that distance is at most the largest ratio of a slope to its row's sum.
     """
-    responses = _Responses(answers)
-    ridge, easiness = np.ones(1), responses.smoothed_logits()
+    ridge = np.ones(1)
+    try:
+        responses = _Responses(answers)
+    except TooManyParameters:
+        return _fit_by_joins(answers, ridge, tolerance, max_iterations)
+    easiness = responses.smoothed_logits()
     tried = []
     proposed = []
     lowest = np.inf
@@ -89,8 +96,12 @@ def fit_latent_factors(
     answers: DataFrame, factors: int = 3, factor_penalty: float = 12.0, iterations: int = 6, seed: int = 0
 ) -> Factors:
     """Fit ability, easiness and ``factors`` further dimensions by alternating Newton steps."""
-    responses, width = _Responses(answers), 1 + factors
+    width = 1 + factors
     ridge = np.array([1.0, *[factor_penalty] * factors])
+    try:
+        responses = _Responses(answers)
+    except TooManyParameters:
+        return _fit_by_joins(answers, ridge, _USER_TOLERANCE, _GRADIENT_STEPS_PER_NEWTON_STEP * iterations, seed)[0]
     logits = responses.smoothed_logits()
     questions = np.column_stack([logits, np.random.default_rng(seed).normal(0, 0.1, (len(logits), factors))])
     for _ in range(iterations if len(logits) else 0):
@@ -101,6 +112,14 @@ def fit_latent_factors(
     return responses.factors(questions, ridge)
 
 
+def _fit_by_joins(
+    answers: DataFrame, ridge: np.ndarray, tolerance: float, max_iterations: int, seed: int = 0
+) -> tuple[Factors, dict]:
+    fit = JoinedFit(answers, ridge, seed)
+    report = fit.run(tolerance, max_iterations)
+    return Factors(fit.vectors("user_id"), fit.vectors("content_id")), report
+
+
 class _Responses:
     """One row per user with counts per question. Repeats are merged, so a row is no longer than the catalog."""
 

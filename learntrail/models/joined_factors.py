@@ -1,0 +1,128 @@
+"""The models of :mod:`learntrail.models.factors` for catalogs that are too large to share between tasks.
+
+The vectors of users and questions stay in one table and move by preconditioned conjugate gradients. A step joins them
+to the responses twice, once for the slopes and once for the step's length, and fetches only a few totals.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from learntrail.functions.arrays import stacked
+from learntrail.functions.numeric import or_zero, sigmoid
+from learntrail.operators.answers import LABEL
+from learntrail.operators.joins import attach
+from learntrail.session import checkpoint, materialize
+
+_OTHER_SIDE = {"user_id": "content_id", "content_id": "user_id"}
+# Further factors start at hashed values up to this size, since at zero they would have no slope.
+_START_SPREAD = 0.17
+
+
+class JoinedFit:
+    """A fit in progress. ``ridge`` has the penalty of each element of a vector.
+
+    The state has one row per ``side`` and ``id``, with the ``vector``, and the ``slope`` and ``direction`` of its last
+    step.
+    """
+
+    def __init__(self, answers: DataFrame, ridge: Sequence[float], seed: int = 0):
+        self.ridge = [float(penalty) for penalty in ridge]
+        counts = [F.count("*").alias("answers"), F.sum(LABEL).alias("correct")]
+        self.cells = materialize(answers.groupBy(*_OTHER_SIDE).agg(*counts))
+        owners = self.cells.select("answers", stacked({side: F.col(side) for side in _OTHER_SIDE}, "side", "id"))
+        draws = [F.hash("side", "id", F.lit(seed), F.lit(index)) / 2**31 for index in range(1, len(ridge))]
+        zeros = F.lit([0.0] * len(ridge))
+        start = {"vector": F.array(F.lit(0.0), *[_START_SPREAD * draw for draw in draws])}
+        totals = owners.groupBy("side", "id").agg(F.sum("answers").alias("answers"))
+        self.state = checkpoint(totals.withColumns(start | {"slope": zeros, "direction": zeros}))
+
+    def run(self, tolerance: float, max_iterations: int) -> dict:
+        """Step until no slope exceeds ``tolerance``, and report on the convergence.
+
+        In the Rasch model with a penalty of 1, the largest slope bounds every logit's distance from the minimum.
+        """
+        iterations, steepest, last_promise = 0, math.inf, math.inf
+        while iterations < max_iterations:
+            iterations += 1
+            self.state = checkpoint(self._with_new_slopes())
+            slope, scaled = self._elements("slope"), self._elements("scaled")
+            steepest, promise, overlap = self.state.agg(
+                or_zero(F.max(F.array_max(F.array(*map(F.abs, slope))))),
+                F.sum(_dot(scaled, slope)),
+                F.sum(_dot(scaled, self._elements("last_slope"))),
+            ).first()
+            if steepest <= tolerance or iterations == max_iterations:
+                break
+            self._add("direction", "scaled", max(promise - overlap, 0.0) / last_promise, "direction")
+            self._add("vector", "vector", self._step_length(), "direction")
+            last_promise = promise
+        return {"iterations": iterations, "converged": steepest <= tolerance, "distance_bound": steepest}
+
+    def vectors(self, side: str) -> DataFrame:
+        """The id, number of ``answers`` and ``vector`` of each ``user_id`` or each ``content_id``."""
+        return self.state.filter(F.col("side") == side).select(F.col("id").alias(side), "answers", "vector")
+
+    def _with_new_slopes(self) -> DataFrame:
+        """The state with the ``slope`` of the penalised likelihood, and that slope ``scaled`` by its curvature."""
+        views = {
+            side: F.struct(F.col(side).alias("id"), F.array(*self._inputs(side)).alias("inputs"))
+            for side in _OTHER_SIDE
+        }
+        inputs = self._elements("inputs")
+        sums = (
+            self._joined_cells("vector")
+            .select("residual", "weight", stacked(views, "side", "view"))
+            .select("residual", "weight", "side", "view.*")
+            .groupBy("side", "id")
+            .agg(
+                F.array(*[F.sum(F.col("residual") * x) for x in inputs]).alias("pull"),
+                F.array(*[F.sum(F.col("weight") * x * x) + r for x, r in zip(inputs, self.ridge)]).alias("curvature"),
+            )
+        )
+        slope = [pull - r * x for pull, r, x in zip(self._elements("pull"), self.ridge, self._elements("vector"))]
+        scaled = [part / curvature for part, curvature in zip(slope, self._elements("curvature"))]
+        figures = {"last_slope": F.col("slope"), "slope": F.array(*slope), "scaled": F.array(*scaled)}
+        return self.state.join(sums, ["side", "id"]).withColumns(figures).drop("pull", "curvature")
+
+    def _step_length(self) -> float:
+        """A Newton step along the direction, damped so that a logit due to move by d moves by ln(1 + d) at most."""
+        change = sum(_dot(self._elements(f"{side}_direction"), self._inputs(side)) for side in _OTHER_SIDE)
+        cells = self._joined_cells("vector", "direction")
+        curvature, reach = cells.agg(F.sum(F.col("weight") * change * change), F.max(F.abs(change))).first()
+        direction = self._elements("direction")
+        gain, penalty = self.state.agg(
+            F.sum(_dot(self._elements("slope"), direction)), F.sum(_dot([x * x for x in direction], self.ridge))
+        ).first()
+        length = gain / (curvature + penalty)
+        return math.copysign(math.log1p(abs(length) * reach) / reach, length) if reach else length
+
+    def _joined_cells(self, *columns: str) -> DataFrame:
+        """The responses with both sides' ``columns``, and the ``residual`` and ``weight`` that their vectors give."""
+        cells = self.cells
+        for side, other in _OTHER_SIDE.items():
+            named = [F.col(name).alias(f"{side}_{name}") for name in columns]
+            own = self.state.filter(F.col("side") == side).select(F.col("id").alias(side), *named)
+            cells = attach(cells, own, [side], "inner", spread_by=other)
+        logit = F.col("content_id_vector")[0] + _dot(self._elements("user_id_vector"), self._inputs("user_id"))
+        expected = F.col("answers") * sigmoid(logit)
+        return cells.withColumns({"residual": F.col("correct") - expected, "weight": expected * sigmoid(-logit)})
+
+    def _add(self, result: str, start: str, factor: float, step: str) -> None:
+        moved = [a + factor * b for a, b in zip(self._elements(start), self._elements(step))]
+        self.state = self.state.withColumn(result, F.array(*moved))
+
+    def _inputs(self, side: str) -> list[Column]:
+        """What one side's vector is multiplied with: a constant 1, then the other side's further factors."""
+        return [F.lit(1.0), *self._elements(f"{_OTHER_SIDE[side]}_vector")[1:]]
+
+    def _elements(self, name: str) -> list[Column]:
+        return [F.col(name)[index] for index in range(len(self.ridge))]
+
+
+def _dot(first: Sequence[Column], second: Sequence[Column | float]) -> Column:
+    return sum(a * b for a, b in zip(first, second))

@@ -9,14 +9,21 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from learntrail.functions.timing import MAX_ELAPSED_SECONDS, MAX_LAG_MINUTES, distance_bucket_table
+from learntrail.functions.timing import (
+    DECAY_ALPHA,
+    DISTANCE_BUCKETS,
+    MAX_ELAPSED_SECONDS,
+    MAX_LAG_MINUTES,
+    distance_bucket_table,
+)
 from learntrail.functions.timing_numpy import decay_scales, elapsed_buckets, lag_buckets, slot_lags, slot_positions
 from learntrail.functions.tokens import RESPONSE_OFFSET, START_TIME
-from learntrail.models.network.layers import FLOAT, HIDDEN_BUCKET, Pass, Signal, View
+from learntrail.models.network.layers import FLOAT, Pass, Signal, View
 from learntrail.models.parameters import index_in
 
 ENCODER_DECODER = "encoder_decoder"
@@ -29,9 +36,6 @@ LAST_SLOT = slice(-1, None)
 _CURRENT = slice(1, None)
 _LATE = slice(None, -1)
 
-_DISTANCE_BUCKET = np.array(distance_bucket_table())
-_LAG_BUCKETS = int(lag_buckets(np.array(MAX_LAG_MINUTES))) + 1
-
 
 class Vocabulary(NamedTuple):
     """The sorted ids seen in training. ``log_odds`` has one more entry, which all unseen questions share."""
@@ -43,26 +47,51 @@ class Vocabulary(NamedTuple):
 
 @dataclass(frozen=True)
 class Architecture:
+    """A network's sizes, and how it reads time.
+
+    Each encoder has ``layers`` layers, and so has the decoder unless ``decoder_layers`` is given. A layer's
+    feed-forward part is ``expansion`` times as wide as the rest. ``decay_alpha`` is how much more an old key's score is
+    divided by than a fresh one's, and the ``distance_buckets`` span one window.
+    """
+
     kind: str
     window_size: int = 100
     width: int = 32
     heads: int = 2
     layers: int = 1
     dropout: float = 0.1
+    decoder_layers: int | None = None
+    expansion: int = 2
+    decay_alpha: float = DECAY_ALPHA
+    distance_buckets: int = DISTANCE_BUCKETS
+    max_lag_minutes: int = MAX_LAG_MINUTES
+    max_elapsed_seconds: int = MAX_ELAPSED_SECONDS
 
     def __post_init__(self):
         if self.kind not in NETWORK_KINDS:
             raise ValueError(f"unknown network {self.kind!r}; choose from {', '.join(NETWORK_KINDS)}")
-        if min(self.window_size, self.width, self.heads, self.layers) < 1 or self.width % self.heads:
-            raise ValueError("sizes must be positive, and the width a multiple of the number of heads")
+        sizes = (self.window_size, self.width, self.heads, self.layers, self.decoder_depth, self.expansion)
+        if min(*sizes, self.max_lag_minutes, self.max_elapsed_seconds) < 1 or self.width % self.heads:
+            raise ValueError("sizes and caps must be positive, and the width a multiple of the number of heads")
         if not 0 <= self.dropout < 1:
             raise ValueError("dropout must lie in [0, 1)")
+        if self.decay_alpha < 0 or not 2 <= self.distance_buckets <= np.iinfo(np.uint8).max:
+            raise ValueError("decay_alpha must not be negative, and distance_buckets must lie between 2 and 255")
+
+    @property
+    def decoder_depth(self) -> int:
+        return self.layers if self.decoder_layers is None else self.decoder_layers
+
+    @cached_property
+    def bucket_of_distance(self) -> np.ndarray:
+        farthest = max(self.window_size, self.distance_buckets // 2 + 1)
+        return np.array(distance_bucket_table(self.distance_buckets, farthest), np.uint8)
 
 
 class Forward:
-    """A network applied to a mini-batch, for the ``wanted`` slots.
+    """A mini-batch made ready for a network: its inputs are ``embedded``, and its slots' distances worked out.
 
-    ``strength`` scales what is ``embedded`` into the ``inputs``; attributions use it to fade an example in.
+    :meth:`evaluate` gives the ``logits`` of the ``wanted`` slots. Attributions call it repeatedly, on faded inputs.
     """
 
     def __init__(
@@ -72,24 +101,30 @@ class Forward:
         vocabulary: Vocabulary,
         arrays: Mapping[str, np.ndarray],
         wanted: slice = ALL_SLOTS,
-        strength: float | np.ndarray = 1.0,
     ):
         self.run, self.shape, self.wanted = run, shape, wanted
-        self.times = np.pad(arrays["timestamp"], [(0, 0), (1, 0)], constant_values=START_TIME)
-        self.steps = slot_positions(self.times)
-        self.hides_simultaneous = shape.kind == DUAL_ENCODER
+        times = _behind(START_TIME, arrays["timestamp"])
+        steps = slot_positions(times)
         self.embedded = self._embed(vocabulary, arrays)
-        self.inputs = {name: run.scale(x, strength) for name, x in self.embedded.items()}
-
-        positions = run.embed("position", self.steps, shape.window_size + 1, shape.width, spread=0.1)
-        content = run.dropout(run.add(self.inputs["question"], positions), shape.dropout)
-        responses = run.dropout(run.add(self.inputs["response"], self.inputs["timing"]), shape.dropout)
+        self._positions = run.embed("position", steps, shape.window_size + 1, shape.width, spread=0.1)
+        gaps = _apart(times.astype(float), FLOAT)
+        self._factors = 1 / decay_scales(gaps, shape.width // shape.heads, shape.decay_alpha)
+        self._buckets = shape.bucket_of_distance.take(_apart(steps, np.intp), mode="clip")
+        self._views: dict[tuple[range, range, range], View] = {}
+
+    def evaluate(self, inputs: Mapping[str, Signal] | None = None) -> Forward:
+        """Set ``output`` and ``logits`` from the embedded inputs, or from ``inputs`` in their place."""
+        run, shape = self.run, self.shape
+        inputs = inputs or self.embedded
+        content = run.dropout(run.add(inputs["question"], self._positions), shape.dropout)
+        responses = run.dropout(run.add(inputs["response"], inputs["timing"]), shape.dropout)
         if shape.kind == ENCODER_DECODER:
-            decoded = self._encoder_decoder(content, run.add(responses, run.slots(positions, _CURRENT)))
+            decoded = self._encoder_decoder(content, run.add(responses, run.slots(self._positions, _CURRENT)))
         else:
             decoded = self._dual_encoder(content, responses)
-        self.output = run.add(run.dense("output", decoded, 1, gain=0.1), run.slots(self.inputs["prior"], wanted))
-        self.logits = self.output.value[..., 0]
+        self.output = run.add(run.dense("output", decoded, 1, gain=0.1), run.slots(inputs["prior"], self.wanted))
+        self.logits = self.output.value[0]
+        return self
 
     def _encoder_decoder(self, content: Signal, responses: Signal) -> Signal:
         """An encoder reads the questions; a decoder reads the responses before them and consults the encoder."""
@@ -106,33 +141,35 @@ class Forward:
 
     def _embed(self, vocabulary: Vocabulary, arrays: Mapping[str, np.ndarray]) -> dict[str, Signal]:
         run, width = self.run, self.shape.width
+        codes = {name: index_in(getattr(vocabulary, name), arrays[name]) for name in ("input_ids", "category_ids")}
 
         def behind_start(name: str) -> Signal:
-            known = getattr(vocabulary, name)
-            codes = np.pad(index_in(known, arrays[name]), [(0, 0), (1, 0)], constant_values=len(known) + 1)
-            return run.embed(name, codes, len(known) + 2, width)
-
-        log_odds = vocabulary.log_odds[index_in(vocabulary.input_ids, arrays["input_ids"])][..., None].astype(FLOAT)
-        ease = run.dense("ease", Signal(np.pad(log_odds, [(0, 0), (1, 0), (0, 0)])), width, gain=0.1)
-        lags = slot_lags(arrays["timestamp"])
-        seconds = np.minimum(arrays["elapsed_time"], MAX_ELAPSED_SECONDS)
-        numbers = np.stack([np.log1p(lags) / math.log1p(MAX_LAG_MINUTES), seconds / MAX_ELAPSED_SECONDS], axis=-1)
+            known = len(getattr(vocabulary, name))
+            return run.embed(name, _behind(known + 1, codes[name]), known + 2, width)
+
+        log_odds = vocabulary.log_odds[codes["input_ids"]][None].astype(FLOAT)
+        ease = run.dense("ease", Signal(_behind(0, log_odds)), width, gain=0.1)
+        lag_cap, seconds_cap = self.shape.max_lag_minutes, self.shape.max_elapsed_seconds
+        lags = slot_lags(arrays["timestamp"], lag_cap)
+        seconds = np.minimum(arrays["elapsed_time"], seconds_cap)
+        numbers = np.stack([np.log1p(lags) / math.log1p(lag_cap), seconds / seconds_cap])
         return {
             "prior": Signal(log_odds),
             "question": run.add(behind_start("input_ids"), behind_start("category_ids"), ease),
             "response": run.embed("response", arrays["response_ids"], RESPONSE_OFFSET + 2, width, spread=0.1),
             "timing": run.add(
                 run.dense("timing", Signal(numbers.astype(FLOAT)), width, gain=0.1),
-                run.embed("lag", lag_buckets(lags), _LAG_BUCKETS, width),
-                run.embed("elapsed", elapsed_buckets(seconds), MAX_ELAPSED_SECONDS + 1, width),
+                run.embed("lag", lag_buckets(lags), int(lag_buckets(np.array(lag_cap))) + 1, width),
+                run.embed("elapsed", elapsed_buckets(seconds, seconds_cap), seconds_cap + 1, width),
             ),
         }
 
     def _stack(self, name: str, x: Signal, stream: slice, memory: tuple[Signal, Signal, slice] | None = None) -> Signal:
         """Pre-norm attention layers. A decoder, which has a ``memory``, ends with the wanted slots only."""
         run, width = self.run, self.shape.width
-        for layer in range(self.shape.layers):
-            rows = self.wanted if memory and layer == self.shape.layers - 1 else ALL_SLOTS
+        depth = self.shape.decoder_depth if memory else self.shape.layers
+        for layer in range(depth):
+            rows = self.wanted if memory and layer == depth - 1 else ALL_SLOTS
             own = run.normalize(x)
             view = self._view(stream, stream, rows)
             seen = self._attention(f"{name}.{layer}.self", run.slots(own, rows), own, own, view)
@@ -141,7 +178,7 @@ class Forward:
                 keys, values, key_stream = memory
                 view = self._view(stream, key_stream, rows)
                 x = run.add(x, self._attention(f"{name}.{layer}.cross", run.normalize(x), keys, values, view))
-            expanded = run.relu(run.dense(f"{name}.{layer}.expand", run.normalize(x), 2 * width))
+            expanded = run.relu(run.dense(f"{name}.{layer}.expand", run.normalize(x), self.shape.expansion * width))
             x = run.add(x, run.dense(f"{name}.{layer}.reduce", expanded, width, gain=0.1))
         return run.normalize(x)
 
@@ -151,15 +188,30 @@ class Forward:
         return run.dense(f"{name}.out", run.attend(name, *projected, view, self.shape.heads), width, gain=0.1)
 
     def _view(self, query_stream: slice, key_stream: slice, rows: slice) -> View:
-        def apart(values: np.ndarray) -> np.ndarray:
-            return values[:, query_stream][:, rows, None] - values[:, None, key_stream]
-
-        gaps = apart(self.times)
-        slots = np.arange(gaps.shape[-1])
-        back = slots[rows, None] - slots
-        visible = back >= 0
-        if self.hides_simultaneous:
-            # A slot always sees itself, and from another stream the start slot.
-            visible = visible & ((gaps != 0) | ((back if query_stream == key_stream else slots) == 0))
-        scale = decay_scales(gaps.astype(FLOAT), self.shape.width // self.shape.heads)
-        return View(1 / scale, np.where(visible, _DISTANCE_BUCKET.take(apart(self.steps), mode="clip"), HIDDEN_BUCKET))
+        all_slots = range(self._buckets.shape[-1])
+        name = all_slots[query_stream], all_slots[key_stream], all_slots[rows]
+        if name not in self._views:
+            self._views[name] = self._new_view(query_stream, key_stream, rows)
+        return self._views[name]
+
+    def _new_view(self, query_stream: slice, key_stream: slice, rows: slice) -> View:
+        factors, buckets = (pairs[:, key_stream, query_stream][..., rows] for pairs in (self._factors, self._buckets))
+        keys = np.arange(buckets.shape[1])[:, None]
+        back = keys[rows].T - keys
+        hidden = back < 0
+        if self.shape.kind == DUAL_ENCODER:
+            # Simultaneous slots are hidden, but a slot always sees itself, and from another stream the start slot.
+            hidden = hidden | ((buckets == 0) & ((back if query_stream == key_stream else keys) != 0))
+        hidden_bucket = self.shape.distance_buckets
+        return View(np.ascontiguousarray(factors), np.maximum(buckets, hidden * np.uint8(hidden_bucket)), hidden_bucket)
+
+
+def _behind(start: int, slots: np.ndarray) -> np.ndarray:
+    """``slots`` with a start slot in front."""
+    return np.concatenate([np.full_like(slots[..., :1], start), slots], axis=-1)
+
+
+def _apart(values: np.ndarray, result_type: type) -> np.ndarray:
+    """For each example, key and query: how far the query's value lies above the key's."""
+    differences = np.empty((*values.shape, values.shape[-1]), result_type)
+    return np.subtract(values[:, None, :], values[:, :, None], out=differences)

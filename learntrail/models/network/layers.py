@@ -1,20 +1,24 @@
-"""The layers that the attention networks are made of, each with its gradient."""
+"""The layers that the attention networks are made of, each with its gradient.
+
+Values are indexed by feature, example and slot. With the features first, NumPy's inner loops run along a whole
+mini-batch and not along one short feature vector.
+"""
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from learntrail.functions.timing import DISTANCE_BUCKETS
-
 FLOAT = np.float32
-HIDDEN_BUCKET = DISTANCE_BUCKETS
 _HIDDEN_SCORE = -1e9
 
+Gradients = Callable[[np.ndarray], Iterable[np.ndarray]]
+
 
 @dataclass
 class Signal:
@@ -24,60 +28,88 @@ class Signal:
 
 @dataclass(frozen=True)
 class View:
-    """For each example, query and key: the factor on the score, and the distance bucket or ``HIDDEN_BUCKET``."""
+    """For each example, key and query: the factor on the score, and the distance bucket.
+
+    A pair that is hidden has the bucket ``hidden_bucket``, which follows all real ones.
+    """
 
     factor: np.ndarray
     bucket: np.ndarray
+    hidden_bucket: int
+
+
+class _Step(NamedTuple):
+    """``gradients`` yields those of the inputs first, so that those of the weights cost nothing unless asked for."""
+
+    result: Signal
+    inputs: Sequence[Signal]
+    weights: Sequence[Signal]
+    gradients: Gradients
 
 
 class Pass:
-    """One forward pass over a mini-batch, which can then be run backward.
+    """Forward passes over one mini-batch. If they are ``recorded``, each can be run backward once.
 
     A weight that ``weights`` lacks is created on first use. Dropout applies only if ``noise`` is given.
     """
 
-    def __init__(self, weights: dict[str, np.ndarray], seed: int = 0, noise: np.random.Generator | None = None):
+    def __init__(
+        self,
+        weights: dict[str, np.ndarray],
+        seed: int = 0,
+        noise: np.random.Generator | None = None,
+        recorded: bool = True,
+    ):
         self.weights = {name: Signal(value) for name, value in weights.items()}
         self.seed = seed
         self.noise = noise
-        self._steps: list[tuple[Signal, tuple[Signal, ...], Callable]] = []
+        self.recorded = recorded
+        self._steps: list[_Step] = []
+        self._pair_biases: dict[str, np.ndarray] = {}
 
-    def backward(self, output: Signal, gradient: np.ndarray) -> None:
+    def backward(self, output: Signal, gradient: np.ndarray, to_weights: bool = True) -> None:
         output.gradient = gradient.astype(output.value.dtype)
-        for result, sources, gradients in reversed(self._steps):
-            for source, part in zip(sources, gradients(result.gradient)):
-                source.gradient = part if source.gradient is None else source.gradient + part
+        while self._steps:
+            step = self._steps.pop()
+            if step.result.gradient is not None:
+                sources = [*step.inputs, *step.weights] if to_weights else step.inputs
+                for source, part in zip(sources, step.gradients(step.result.gradient)):
+                    source.gradient = part if source.gradient is None else source.gradient + part
 
     def embed(self, name: str, ids: np.ndarray, count: int, width: int, spread: float = 0.02) -> Signal:
         table = self._weight(name, (count, width), spread)
 
-        def gradients(gradient: np.ndarray) -> list[np.ndarray]:
-            cells = (ids[..., None] * width + np.arange(width)).ravel()
-            return [np.bincount(cells, gradient.ravel(), count * width).reshape(count, width)]
+        def gradients(gradient: np.ndarray) -> Iterator[np.ndarray]:
+            rows = ids.ravel().astype(np.intp)
+            yield np.column_stack([np.bincount(rows, feature.ravel(), count) for feature in gradient])
 
-        return self._step(table.value[ids], [table], gradients)
+        embedded = np.ascontiguousarray(table.value.take(ids, axis=0).transpose(2, 0, 1))
+        return self._step(embedded, [], gradients, [table])
 
     def dense(self, name: str, x: Signal, width: int, gain: float = 1.0) -> Signal:
-        inputs = x.value.reshape(-1, x.value.shape[-1])
-        kernel = self._weight(f"{name}.kernel", (inputs.shape[1], width), gain / math.sqrt(inputs.shape[1]))
+        inputs = x.value.reshape(len(x.value), -1)
+        kernel = self._weight(f"{name}.kernel", (len(inputs), width), gain / math.sqrt(len(inputs)))
         bias = self._weight(f"{name}.bias", (width,), 0.0)
 
-        def gradients(gradient: np.ndarray) -> list[np.ndarray]:
-            flat = gradient.reshape(-1, width)
-            return [(flat @ kernel.value.T).reshape(x.value.shape), inputs.T @ flat, flat.sum(axis=0)]
+        def gradients(gradient: np.ndarray) -> Iterator[np.ndarray]:
+            flat = gradient.reshape(width, -1)
+            yield np.dot(kernel.value, flat).reshape(x.value.shape)
+            yield np.dot(inputs, flat.T)
+            yield np.einsum("fn->f", flat)
 
-        output = (inputs @ kernel.value + bias.value).reshape(*x.value.shape[:-1], width)
-        return self._step(output, [x, kernel, bias], gradients)
+        output = np.dot(kernel.value.T, inputs)
+        output += bias.value[:, None]
+        return self._step(output.reshape(width, *x.value.shape[1:]), [x], gradients, [kernel, bias])
 
     def add(self, first: Signal, *others: Signal) -> Signal:
         total = sum((other.value for other in others), first.value)
         return self._step(total, [first, *others], lambda gradient: [gradient] * (1 + len(others)))
 
-    def scale(self, x: Signal, factor: np.ndarray | float) -> Signal:
+    def scale(self, x: Signal, factor: np.ndarray) -> Signal:
         return self._step(x.value * factor, [x], lambda gradient: [gradient * factor])
 
     def relu(self, x: Signal) -> Signal:
-        return self.scale(x, (x.value > 0).astype(x.value.dtype))
+        return self.scale(x, x.value > 0)
 
     def dropout(self, x: Signal, rate: float) -> Signal:
         if self.noise is None:
@@ -85,52 +117,63 @@ class Pass:
         return self.scale(x, (self.noise.random(x.value.shape, FLOAT) >= rate) / FLOAT(1 - rate))
 
     def slots(self, x: Signal, wanted: slice) -> Signal:
-        def gradients(gradient: np.ndarray) -> list[np.ndarray]:
+        def gradients(gradient: np.ndarray) -> Iterator[np.ndarray]:
             whole = np.zeros_like(x.value)
-            whole[:, wanted] = gradient
-            return [whole]
+            whole[..., wanted] = gradient
+            yield whole
 
-        return x if wanted == slice(None) else self._step(x.value[:, wanted], [x], gradients)
+        return x if wanted == slice(None) else self._step(np.ascontiguousarray(x.value[..., wanted]), [x], gradients)
 
     def normalize(self, x: Signal) -> Signal:
-        mean = np.full((x.value.shape[-1], 1), 1 / x.value.shape[-1], x.value.dtype)
-        centered = x.value - x.value @ mean
-        inverse = 1 / np.sqrt((centered * centered) @ mean + 0.01)
-        unit = centered * inverse
-        return self._step(unit, [x], lambda grad: [(grad - grad @ mean - unit * ((grad * unit) @ mean)) * inverse])
+        width = len(x.value)
+        unit = x.value - x.value.sum(axis=0) / width
+        inverse = 1 / np.sqrt(np.einsum("fes,fes->es", unit, unit) / width + 0.01)
+        unit *= inverse
+
+        def gradients(gradient: np.ndarray) -> Iterator[np.ndarray]:
+            result = unit * (np.einsum("fes,fes->es", gradient, unit) / -width)
+            result += gradient
+            result -= gradient.sum(axis=0) / width
+            result *= inverse
+            yield result
+
+        return self._step(unit, [x], gradients)
 
     def attend(self, name: str, query: Signal, key: Signal, value: Signal, view: View, heads: int) -> Signal:
         """Multi-head attention with the view's factor on each score and a learned bias per head and distance."""
 
         def split(x: np.ndarray) -> np.ndarray:
-            return x.reshape(*x.shape[:2], heads, -1).transpose(2, 0, 1, 3)
+            return x.reshape(heads, -1, *x.shape[1:]).swapaxes(1, 2)
 
         def merge(x: np.ndarray) -> np.ndarray:
-            return x.transpose(1, 2, 0, 3).reshape(*x.shape[1:3], -1)
-
-        bias = self._weight(f"{name}.distance", (heads, DISTANCE_BUCKETS), 0.0)
-        queries = split(query.value)
-        keys = split(key.value)
-        values = split(value.value)
-        shares = queries @ keys.swapaxes(-1, -2)
-        shares *= view.factor
-        shares += np.pad(bias.value, [(0, 0), (0, 1)], constant_values=_HIDDEN_SCORE).take(view.bucket, axis=1)
-        shares -= shares.max(axis=-1, keepdims=True)
-        np.exp(shares, out=shares)
-        shares /= shares.sum(axis=-1, keepdims=True)
-        mixed = shares @ values
-
-        def gradients(gradient: np.ndarray) -> list[np.ndarray]:
-            of_mixed = split(gradient)
-            of_scores = of_mixed @ values.swapaxes(-1, -2)
-            of_scores -= (of_mixed * mixed).sum(axis=-1, keepdims=True)
-            of_scores *= shares
-            of_bias = [np.bincount(view.bucket.ravel(), head.ravel(), HIDDEN_BUCKET + 1)[:-1] for head in of_scores]
-            of_scores *= view.factor
-            of_inputs = (of_scores @ keys, of_scores.swapaxes(-1, -2) @ queries, shares.swapaxes(-1, -2) @ of_mixed)
-            return [*map(merge, of_inputs), np.array(of_bias)]
-
-        return self._step(merge(mixed), [query, key, value, bias], gradients)
+            return x.swapaxes(1, 2).reshape(-1, x.shape[1], x.shape[3])
+
+        bias = self._weight(f"{name}.distance", (heads, view.hidden_bucket), 0.0)
+        if name not in self._pair_biases:
+            by_bucket = np.column_stack([bias.value, np.full(heads, _HIDDEN_SCORE, FLOAT)])
+            self._pair_biases[name] = by_bucket.take(view.bucket, axis=1, mode="clip")
+        queries, keys, values = (split(x.value) for x in (query, key, value))
+        strengths = keys.mT @ queries
+        strengths *= view.factor
+        strengths += self._pair_biases[name]
+        strengths -= strengths.max(axis=-2, keepdims=True)
+        np.exp(strengths, out=strengths)
+        totals = np.ones((1, strengths.shape[-2]), strengths.dtype) @ strengths
+        mixed = values @ strengths / totals
+
+        def gradients(gradient: np.ndarray) -> Iterator[np.ndarray]:
+            of_sums = split(gradient) / totals
+            of_scores = values.mT @ of_sums
+            of_scores -= (of_sums * mixed).sum(axis=-2, keepdims=True)
+            of_scores *= strengths
+            of_products = of_scores * view.factor
+            yield merge(keys @ of_products)
+            yield merge(queries @ of_products.mT)
+            yield merge(of_sums @ strengths.mT)
+            buckets = view.bucket.ravel().astype(np.intp)
+            yield np.array([np.bincount(buckets, head.ravel(), view.hidden_bucket + 1)[:-1] for head in of_scores])
+
+        return self._step(merge(mixed), [query, key, value], gradients, [bias])
 
     def _weight(self, name: str, shape: tuple[int, ...], spread: float) -> Signal:
         if name not in self.weights:
@@ -138,7 +181,10 @@ class Pass:
             self.weights[name] = Signal(draws.normal(0, spread, shape).astype(FLOAT))
         return self.weights[name]
 
-    def _step(self, value: np.ndarray, sources: list[Signal], gradients: Callable) -> Signal:
+    def _step(
+        self, value: np.ndarray, inputs: Sequence[Signal], gradients: Gradients, weights: Sequence[Signal] = ()
+    ) -> Signal:
         result = Signal(value)
-        self._steps.append((result, tuple(sources), gradients))
+        if self.recorded:
+            self._steps.append(_Step(result, inputs, weights, gradients))
         return result

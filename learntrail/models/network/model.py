@@ -16,12 +16,14 @@ from pyspark.sql.types import StructType
 
 from learntrail.functions.numeric import sigmoid
 from learntrail.functions.tokens import category_id, input_id
-from learntrail.models.network.architectures import LAST_SLOT, Architecture, Forward, Vocabulary
-from learntrail.models.network.layers import FLOAT, Pass
-from learntrail.models.parameters import SharedModel, collect_parameters
+from learntrail.models.network.architectures import ALL_SLOTS, LAST_SLOT, Architecture, Forward, Vocabulary
+from learntrail.models.network.layers import FLOAT, Pass, Signal
+from learntrail.models.parameters import SharedModel, collect_parameters, parameter_limit
 from learntrail.operators.answers import LABEL
-from learntrail.operators.batches import array_column, matrix, runs, vector
+from learntrail.operators.batches import array_column, keep_freed_memory, matrix, runs, vector
 from learntrail.operators.examples import EXAMPLE_ARRAYS, prediction_examples
+from learntrail.operators.quantiles import values_at_ranks
+from learntrail.session import checkpoint
 from learntrail.sources import files
 
 PATH_POINTS = 8
@@ -42,30 +44,37 @@ class Network:
 
     @classmethod
     def initial(cls, train: DataFrame, architecture: Architecture, seed: int = 0) -> Network:
-        """An untrained network for the questions of ``train``, which must have their ``part``."""
+        """An untrained network for the questions of ``train``, which must have their ``part``.
+
+        If there are too many questions to give each its own weights, the rarest share those of unseen questions.
+        """
         counts = train.groupBy(input_id().alias("id")).agg(
             F.max(category_id()).alias("category"), F.count("*").alias("answers"), F.sum(LABEL).alias("correct")
         )
-        counts = collect_parameters(counts, "id")
+        counts = collect_parameters(_most_answered(checkpoint(counts)), "id")
         answers = np.append(vector(counts, "answers"), 0)
         correct = np.append(vector(counts, "correct"), 0)
         ease = (correct + 6 * (correct.sum() + 1) / (answers.sum() + 2)) / (answers + 6)
         vocabulary = Vocabulary(vector(counts, "id"), np.unique(vector(counts, "category")), np.log(ease / (1 - ease)))
 
         run = Pass({}, seed)
-        Forward(run, architecture, vocabulary, dict.fromkeys(EXAMPLE_ARRAYS, np.zeros((1, 1), np.int64)))
+        Forward(run, architecture, vocabulary, dict.fromkeys(EXAMPLE_ARRAYS, np.zeros((1, 1), np.int64))).evaluate()
         layout = {name: weight.value.shape for name, weight in run.weights.items()}
         weights = np.concatenate([weight.value.ravel() for weight in run.weights.values()])
         return cls(architecture, vocabulary, layout, np.stack([weights, 0 * weights, 0 * weights]))
 
-    def forward(self, arrays: Arrays, noise: np.random.Generator | None = None, **options) -> Forward:
+    def prepare(self, arrays: Arrays, wanted: slice = ALL_SLOTS, **options) -> Forward:
+        """A mini-batch that is ready to be evaluated. ``options`` are those of :class:`Pass`."""
         pieces = np.split(self.state[0], np.cumsum([math.prod(shape) for shape in self.layout.values()])[:-1])
         weights = {name: piece.reshape(shape) for (name, shape), piece in zip(self.layout.items(), pieces)}
-        return Forward(Pass(weights, noise=noise), self.architecture, self.vocabulary, arrays, **options)
+        return Forward(Pass(weights, **options), self.architecture, self.vocabulary, arrays, wanted)
+
+    def forward(self, arrays: Arrays, wanted: slice = ALL_SLOTS, **options) -> Forward:
+        return self.prepare(arrays, wanted, **options).evaluate()
 
     def __call__(self, arrays: Arrays) -> np.ndarray:
         """One logit per slot, which makes the network a model for ``score_sequences``."""
-        return self.forward(arrays).logits
+        return self.forward(arrays, recorded=False).logits
 
     def predict(self, answers: DataFrame, is_target: Column, keep: Sequence[str] = ()) -> DataFrame:
         """Score the target answers. ``answers`` hold their users' histories too, and must have their ``part``."""
@@ -109,6 +118,7 @@ class Network:
         shared = SharedModel(examples.sparkSession, replace(self, state=self.state[:1]))
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keep_freed_memory()
             network = shared.load()
             for batch in batches:
                 held = HeldExamples(batch, EXAMPLE_ARRAYS)
@@ -135,16 +145,28 @@ class HeldExamples:
         return {name: values[rows, : self.lengths[rows].max()] for name, values in self.arrays.items()}
 
 
+def _most_answered(counts: DataFrame) -> DataFrame:
+    """The questions with the most ``answers``, as many as can be shared between tasks."""
+    questions, most = counts.agg(F.count("*"), F.max("answers")).first()
+    last_left_out = questions - parameter_limit(counts.sparkSession) - 1
+    if last_left_out < 0:
+        return counts
+    (too_few,) = values_at_ranks(counts, {"answers": [last_left_out]}, {"answers": (0, most)}).values()
+    return counts.filter(F.col("answers") > too_few)
+
+
 def _last_logit(network: Network, arrays: Arrays) -> dict[str, np.ndarray]:
-    return {"logit": network.forward(arrays, wanted=LAST_SLOT).logits[:, 0].astype(float)}
+    return {"logit": network.forward(arrays, LAST_SLOT, recorded=False).logits[:, 0].astype(float)}
 
 
-def _path_point(network: Network, arrays: Arrays, strength: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _path_point(forward: Forward, strength: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each example's strength, its logit there, and how fast each cause in each slot moves that logit."""
-    forward = network.forward(arrays, wanted=LAST_SLOT, strength=strength[:, None, None].astype(FLOAT))
-    forward.run.backward(forward.output, np.ones_like(forward.output.value))
+    faded = {name: Signal(x.value * strength[:, None].astype(FLOAT)) for name, x in forward.embedded.items()}
+    output = forward.evaluate(faded).output
+    forward.run.backward(output, np.ones_like(output.value), to_weights=False)
+    real_slots = faded["response"].value.shape[-1]
     slopes = {
-        name: np.einsum("bsw,bsw->bs", x.value, forward.inputs[name].gradient)[:, -arrays["input_ids"].shape[1] :]
+        name: np.einsum("fes,fes->es", x.value, faded[name].gradient)[:, -real_slots:]
         for name, x in forward.embedded.items()
     }
     slopes["question"] += slopes["prior"]
@@ -158,7 +180,8 @@ def _attributions(network: Network, arrays: Arrays, points: int) -> dict:
     an interval the slopes at its ends are mixed in the proportion that the logit's actual rise suggests.
     """
     examples = np.arange(len(arrays["input_ids"]))
-    path = [_path_point(network, arrays, np.full(len(examples), strength)) for strength in (0.0, 1.0)]
+    forward = network.prepare(arrays, LAST_SLOT)
+    path = [_path_point(forward, np.full(len(examples), strength)) for strength in (0.0, 1.0)]
     while True:
         strengths, logits, slopes = map(np.stack, zip(*path))
         order = np.argsort(strengths, axis=0)
@@ -171,7 +194,7 @@ def _attributions(network: Network, arrays: Arrays, points: int) -> dict:
         if len(path) >= points:
             break
         worst = np.abs(rises - widths * (totals[:-1] + totals[1:]) / 2).argmax(axis=0)
-        path.append(_path_point(network, arrays, strengths[worst, examples] + widths[worst, examples] / 2))
+        path.append(_path_point(forward, strengths[worst, examples] + widths[worst, examples] / 2))
     turn = np.diff(totals, axis=0)
     mix = np.divide(rises / widths - totals[:-1], turn, out=np.full_like(rises, 0.5), where=turn != 0).clip(0, 1)
     effects = np.einsum("pb,pbcs->cbs", widths, slopes[:-1] + mix[..., None, None] * np.diff(slopes, axis=0))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from learntrail.models.network.layers import FLOAT
 from learntrail.models.network.model import Arrays, HeldExamples, Network
 from learntrail.models.parameters import SharedModel
-from learntrail.operators.batches import array_column, ragged, vector
+from learntrail.operators.batches import array_column, keep_freed_memory, ragged, vector
 from learntrail.operators.examples import EXAMPLE_ARRAYS
 from learntrail.operators.windows import WINDOW_KEY
 from learntrail.session import materialize, task_count
@@ -98,6 +98,7 @@ def _train_shard(
     batches: Iterator[pa.RecordBatch], start: Network, schedule: Schedule, seed: int
 ) -> Iterator[pa.RecordBatch]:
     """Train on one shard. Yields its totals, followed by its final state weighted by its number of windows."""
+    keep_freed_memory()
     network = replace(start, state=start.state.copy())
     steps = start.steps
     noise = np.random.default_rng([seed, steps, TaskContext.get().partitionId()])
@@ -119,12 +120,12 @@ def _train_shard(
 
 def _adam_step(network: Network, arrays: Arrays, schedule: Schedule, step: int, noise: np.random.Generator) -> float:
     """Update the state in place from one mini-batch, and return the batch's summed loss."""
-    forward = network.forward(arrays, noise)
+    forward = network.forward(arrays, noise=noise)
     targets = arrays["target"]
     mask = arrays["decoder_attention_mask"]
     softplus = np.logaddexp(0, forward.logits)
     errors = (np.exp(forward.logits - softplus) - targets) * mask
-    forward.run.backward(forward.output, errors[..., None] / (schedule.batch_size * network.architecture.window_size))
+    forward.run.backward(forward.output, errors[None] / (schedule.batch_size * network.architecture.window_size))
     gradient = np.concatenate([forward.run.weights[name].gradient.ravel() for name in network.layout], dtype=FLOAT)
 
     weights, mean, square = network.state

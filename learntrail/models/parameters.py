@@ -10,7 +10,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_PARAMETER_ROWS = 2_000_000
+PARAMETER_ROWS_SETTING = "spark.learntrail.parameterRows"
+DEFAULT_PARAMETER_ROWS = 2_000_000
+
+
+class TooManyParameters(ValueError):
+    """A table of parameters is too large to give every task a copy."""
 
 
 class SharedModel:
@@ -23,11 +28,16 @@ class SharedModel:
         return cloudpickle.loads(self.broadcast.value)
 
 
-def collect_parameters(table: DataFrame, order: str, max_rows: int = MAX_PARAMETER_ROWS) -> pa.Table:
+def parameter_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(PARAMETER_ROWS_SETTING, str(DEFAULT_PARAMETER_ROWS)))
+
+
+def collect_parameters(table: DataFrame, order: str, max_rows: int | None = None) -> pa.Table:
     """Fetch a table whose size follows the catalog and not the log, and refuse one that is too large to share."""
+    max_rows = parameter_limit(table.sparkSession) if max_rows is None else max_rows
     rows = table.limit(max_rows + 1).toArrow()
     if rows.num_rows > max_rows:
-        raise ValueError(f"a model holds at most {max_rows} rows of parameters by {order}")
+        raise TooManyParameters(f"a model holds at most {max_rows} rows of parameters by {order}")
     return rows.sort_by(order)
 
 

@@ -52,6 +52,8 @@ class RunSettings:
             raise ValueError(f"the run name {self.name!r} cannot be used as a folder name")
         if self.window_size < 1 or self.seed < 0:
             raise ValueError("window_size must be positive, and seed must not be negative")
+        if self.model in NETWORK_KINDS:
+            self.network()
 
     @classmethod
     def from_mapping(cls, settings: Mapping) -> RunSettings:
@@ -63,6 +65,10 @@ class RunSettings:
         _reject_unknown(settings.get("schedule", {}), Schedule)
         return cls(**settings)
 
+    def network(self) -> tuple[Architecture, Schedule]:
+        """The network to train and how to train it. Impossible values raise an error."""
+        return Architecture(self.model, self.window_size, **self.architecture), Schedule(**self.schedule)
+
     @property
     def split(self) -> SplitSettings:
         return SplitSettings(self.seed, self.valid_size, self.epoch_valid_size)
@@ -134,14 +140,13 @@ def _train_network(
     """Train, measuring AUC and saving weights and optimizer state after each epoch. An unfinished run resumes."""
     spark = train.sparkSession
     size = settings.window_size
-    schedule = Schedule(**settings.schedule)
+    architecture, schedule = settings.network()
     run = json.dumps(identity, sort_keys=True)
     last = latest_version(spark, folder)
     if last and last.manifest["run"] == run and len(last.manifest["epochs"]) < schedule.epochs:
         network = Network.load(spark, last.path)
         epochs = last.manifest["epochs"]
     else:
-        architecture = Architecture(settings.model, size, **settings.architecture)
         network = Network.initial(train, architecture, settings.seed)
         epochs = []
 

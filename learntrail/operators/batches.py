@@ -8,6 +8,14 @@ import numpy as np
 import pyarrow as pa
 
 
+def keep_freed_memory() -> None:
+    """Let a task that makes many short-lived arrays reuse their pages, instead of faulting in new ones for each.
+
+    The C library returns free memory to the system once it exceeds twice the largest block released so far.
+    """
+    np.empty(30 << 20, np.uint8)
+
+
 def vector(batch: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
     return batch.column(name).to_numpy(zero_copy_only=False)
 

@@ -7,7 +7,7 @@ import pytest
 
 from learntrail.session import build_session
 from tests.support.odd_tables import odd_tables
-from tests.support.settings import FOREIGN_TIME_ZONE, NO_BROADCASTS, TINY_BLOCKS
+from tests.support.settings import FOREIGN_TIME_ZONE, HUGE_CATALOG, NO_BROADCASTS, TINY_BLOCKS
 from tests.support.tables import write_tables
 
 
@@ -68,6 +68,12 @@ def no_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def huge_catalog(spark):
+    with _settings(spark, HUGE_CATALOG):
+        yield
+
+
 @pytest.fixture
 def foreign_time_zone(spark):
     with _settings(spark, FOREIGN_TIME_ZONE):

@@ -1,0 +1,71 @@
+"""Models over more questions than can be shared between tasks."""
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from learntrail.models.factors import fit_latent_factors, fit_rasch
+from learntrail.models.joined_factors import JoinedFit
+from learntrail.models.network.architectures import ENCODER_DECODER, Architecture
+from learntrail.models.network.model import Network
+from tests.support import brute_force
+from tests.support.tables import answer, arrow_table
+
+pytestmark = pytest.mark.usefixtures("huge_catalog")
+
+
+@pytest.fixture(scope="module")
+def log():
+    """Even users know the even questions and odd users the odd ones. One user keeps failing question 0."""
+    draw = np.random.default_rng(0)
+    cells = [
+        (user, question, int(draw.random() < (0.95 if (user + question) % 2 == 0 else 0.05)))
+        for user in range(20)
+        for question in range(8)
+    ]
+    cells += [(50, 0, 0)] * 90 + [(0, 1, 1), (51, 99, 1)]
+    rows = [answer(number, user, number, question, label) for number, (user, question, label) in enumerate(cells)]
+    return arrow_table("interactions", rows)
+
+
+def logits(vectors):
+    return [vector[0] for _, _, vector in sorted(vectors.collect())]
+
+
+def test_the_joined_rasch_fit_reaches_the_minimum(spark, log):
+    fit, report = fit_rasch(spark.createDataFrame(log))
+    rows = log.to_pandas()
+    design = np.hstack([pd.get_dummies(rows[side]) for side in ("user_id", "content_id")]).astype(float)
+    expected = brute_force.ridge_logistic(design, rows.answered_correctly.to_numpy())
+    assert report["converged"]
+    np.testing.assert_allclose(logits(fit.users) + logits(fit.questions), expected, atol=report["distance_bound"])
+    assert dict(fit.users.select("user_id", "answers").collect()) == rows.user_id.value_counts().to_dict()
+
+
+def test_joined_latent_factors_find_what_abilities_cannot(spark, log):
+    answers = spark.createDataFrame(log).filter("user_id < 20")
+    held_out = F.col("row_id") % 7 == 0
+    fit = fit_latent_factors(answers.filter(~held_out), factors=1, factor_penalty=1.0, iterations=2)
+    scores = fit.predict(answers.filter(held_out)).toPandas()
+    assert brute_force.auc(scores.answered_correctly, scores.probability) > 0.85
+
+
+def test_a_step_is_the_same_with_salted_joins(spark, log, request):
+    def after_one_step():
+        fit = JoinedFit(spark.createDataFrame(log), [1.0])
+        fit.run(tolerance=0.0, max_iterations=2)
+        return logits(fit.vectors("user_id"))
+
+    expected = after_one_step()
+    request.getfixturevalue("no_broadcasts")
+    request.getfixturevalue("tiny_blocks")
+    assert any(expected)
+    assert after_one_step() == pytest.approx(expected)
+
+
+def test_rare_questions_share_a_networks_weights_and_are_still_scored(spark, log):
+    answers = spark.createDataFrame(log).withColumn("part", F.lit(1))
+    network = Network.initial(answers, Architecture(ENCODER_DECODER, window_size=4, width=4))
+    assert network.vocabulary.input_ids.tolist() == [2, 3]
+    assert network.predict(answers, F.lit(True)).filter(F.col("probability").between(0, 1)).count() == len(log)

@@ -10,7 +10,7 @@ from learntrail.functions.numeric import last_step_probability
 from learntrail.models.network.architectures import DUAL_ENCODER, LAST_SLOT, NETWORK_KINDS, Architecture
 from learntrail.models.network.model import Network
 from learntrail.models.network.training import Schedule, Trainer
-from learntrail.models.runs import load_run
+from learntrail.models.runs import RunSettings, load_run
 from learntrail.models.scoring import score_sequences
 from learntrail.operators.examples import prediction_examples
 from learntrail.operators.holdout import Holdout
@@ -91,6 +91,26 @@ def test_only_the_dual_encoder_hides_simultaneous_results(random_network):
     assert moved.tolist() == [False, False, sees_bundle, sees_bundle, True, True]
 
 
+@pytest.mark.parametrize("kind", NETWORK_KINDS)
+def test_settings_shape_the_network_and_cap_its_times(spark, two_kinds_of_users, kind):
+    sizes = {"layers": 2, "decoder_layers": 1, "expansion": 4, "distance_buckets": 4}
+    architecture = Architecture(kind, window_size=6, width=8, max_lag_minutes=10, max_elapsed_seconds=15, **sizes)
+    network = Network.initial(with_part(read_answers(spark, two_kinds_of_users), two_kinds_of_users), architecture)
+    assert sum(name.endswith(".1.self.distance") for name in network.layout) == (2 if kind == DUAL_ENCODER else 1)
+    shapes = [network.layout[name] for name in ("decoder.0.expand.kernel", "decoder.0.cross.distance", "lag", "elapsed")]
+    assert shapes == [(8, 32), (2, 4), (7, 8), (16, 8)]
+    slower = ARRAYS | {"elapsed_time": np.array([[0, 15, 99, 16, 20, 3.5]])}
+    np.testing.assert_array_equal(network(slower), network(ARRAYS))
+    without_decay = replace(network, architecture=replace(architecture, decay_alpha=0))
+    assert not np.array_equal(without_decay(ARRAYS), network(ARRAYS))
+
+
+@pytest.mark.parametrize("architecture", [{"heads": 3}, {"decoder_layers": 0}, {"distance_buckets": 256}])
+def test_an_impossible_network_is_refused_before_any_work(architecture):
+    with pytest.raises(ValueError, match="must"):
+        RunSettings.from_mapping(training.standard_run(DUAL_ENCODER) | {"architecture": architecture})
+
+
 def test_the_learning_rate_warms_up_and_decays():
     schedule = Schedule(learning_rate=1.0, warmup_steps=4)
     assert [schedule.rate(step) for step in (1, 2, 4, 16)] == [0.25, 0.5, 1.0, 0.5]
