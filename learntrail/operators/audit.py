@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from learntrail.functions.arrays import stacked
 from learntrail.functions.numeric import or_zero
 from learntrail.operators.answers import LABEL, PRIOR_ELAPSED, is_answer
-from learntrail.operators.bundles import BUNDLE_KEY, PRIOR_COLUMNS
+from learntrail.operators.bundles import PRIOR_COLUMNS
 from learntrail.operators.catalog import CONTENT_KEY
 from learntrail.operators.history import with_time_features
 from learntrail.operators.holdout import TRAIN, VALID
 from learntrail.operators.joins import attach, salted_join
-from learntrail.operators.ordering import BLOCK, Frame, Running, user_blocks
+from learntrail.operators.ordering import Frame, Running, user_blocks
 from learntrail.operators.windows import SLOT_GROUP
 from learntrail.session import checkpoint
 from learntrail.sources.schemas import INTERACTIONS, LECTURE, QUESTION
@@ -104,11 +104,12 @@ def _with_user_context(log: DataFrame) -> DataFrame:
     blocks = user_blocks(log)
 
     def with_first(rows: DataFrame, group: Sequence[str], value: Column, name: str) -> DataFrame:
+        """Add the ``value`` of the user's first row that is equal in ``group``."""
         first = F.min_by(value, "row_id")
         if not blocks.crowded:
-            return rows.withColumn(name, first.over(Window.partitionBy(*group, BLOCK)))
+            return rows.withColumn(name, first.over(Window.partitionBy(*blocks.partition, *group)))
         # As fields of a struct, nulls match each other in a join.
-        key = F.struct(*group).alias("_group")
+        key = F.struct("user_id", *group).alias("_group")
         firsts = log.groupBy(key).agg(first.alias(name))
         return salted_join(rows.select("*", key), firsts, ["_group"], "inner", "row_id").drop("_group")
 
@@ -116,8 +117,8 @@ def _with_user_context(log: DataFrame) -> DataFrame:
         first_later_row=Running(F.min, "row_id", Frame.ABOVE),
         started_at=Running(F.min, F.when(is_answer(), F.col("timestamp")), Frame.ALL),
     )
-    bundle = [*BUNDLE_KEY, "content_type_id"]
-    rest = [name for name in INTERACTIONS if name not in ("row_id", *bundle)]
+    bundle = ["timestamp", "task_container_id", "content_type_id"]
+    rest = [name for name in INTERACTIONS if name not in ("row_id", "user_id", *bundle)]
     rows = with_first(rows, [*bundle, *rest], F.col("row_id"), "first_copy")
     return with_first(rows, bundle, F.struct(*PRIOR_COLUMNS), "bundle_priors")
 

@@ -261,19 +261,22 @@ def _with_running(
     # "Strictly below" can only be framed on integers, so other orders are numbered first.
     is_integral = isinstance(df.schema[order].dataType, IntegralType)
     step = order if is_integral else "_step"
+    by_step = whole.orderBy(step)
     frames = {
         Frame.BEFORE: whole.orderBy(*sort_columns).rowsBetween(start, -1),
         Frame.AFTER: whole.orderBy(*map(F.desc, sort_columns)).rowsBetween(start, -1),
-        Frame.BELOW: whole.orderBy(step).rangeBetween(start, -1),
+        Frame.BELOW: by_step.rangeBetween(start, -1),
         Frame.ABOVE: whole.orderBy(F.desc(step)).rangeBetween(start, -1),
-        Frame.ALL: whole.orderBy(order).rowsBetween(start, Window.unboundedFollowing),
     }
+    # Any order does for a total, so it shares the sort of another aggregate.
+    shared = next((frames[running.frame] for running in aggregates.values() if running.frame in frames), whole)
+    frames[Frame.ALL] = shared.rowsBetween(start, Window.unboundedFollowing)
 
     def column(running: Running) -> Column:
         total = running.aggregate(running.value)
         if running.aggregate is F.sum and running.frame is Frame.ABOVE:
             # Subtracting saves sorting the rows in reverse.
-            return total.over(frames[Frame.ALL]) - or_zero(total.over(whole.orderBy(order)))
+            return total.over(frames[Frame.ALL]) - or_zero(total.over(by_step))
         return total.over(frames[running.frame])
 
     stepped = df if is_integral else df.withColumn(step, F.dense_rank().over(whole.orderBy(order)))
