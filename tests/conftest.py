@@ -15,6 +15,8 @@ from tests.support.tables import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Jobs this short end before the optimizing compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
