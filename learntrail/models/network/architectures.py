@@ -203,7 +203,8 @@ class Forward:
             # Simultaneous slots are hidden, but a slot always sees itself, and from another stream the start slot.
             hidden = hidden | ((buckets == 0) & ((back if query_stream == key_stream else keys) != 0))
         hidden_bucket = self.shape.distance_buckets
-        return View(np.ascontiguousarray(factors), np.maximum(buckets, hidden * np.uint8(hidden_bucket)), hidden_bucket)
+        buckets = np.maximum(buckets, hidden * np.uint8(hidden_bucket))
+        return View(np.ascontiguousarray(factors), buckets, hidden_bucket)
 
 
 def _behind(start: int, slots: np.ndarray) -> np.ndarray:

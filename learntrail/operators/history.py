@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from learntrail.functions.numeric import or_zero
 from learntrail.functions.timing import MAX_LAG_MINUTES, elapsed_seconds, lag_minutes, time_features
 from learntrail.operators.answers import LABEL, PRIOR_ELAPSED
-from learntrail.operators.ordering import POSITION, Frame, Running, is_own_row, user_blocks
+from learntrail.operators.ordering import POSITION, Frame, Running, is_own_row, top_rows, user_blocks
 
 WINDOW_SIZE = 100
 NEUTRAL_LABEL = 0.5
@@ -20,6 +20,12 @@ SCALED_TIME_FEATURES = {"lag_z": "log_lag", "elapsed_z": "elapsed_seconds"}
 _PREVIOUS_TIME = Running(F.max, "timestamp", Frame.BELOW)
 
 
+def with_run_up(answers: DataFrame, is_recent: Column, window_size: int = WINDOW_SIZE) -> DataFrame:
+    """The recent answers, which must end their user's history, and as many before them as their windows reach."""
+    before = top_rows(answers.filter(~is_recent), ["user_id"], [F.desc("timestamp"), F.desc("row_id")], window_size)
+    return answers.filter(is_recent).unionByName(before.drop("place"))
+
+
 def with_lag(answers: DataFrame, cap: int = MAX_LAG_MINUTES) -> DataFrame:
     """Add ``lag_minutes``, the time since the user's latest answer with a smaller timestamp."""
     rows = user_blocks(answers).scan(_previous=_PREVIOUS_TIME)

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learntrail.functions.numeric import or_zero
-from learntrail.operators.history import WINDOW_SIZE
+from learntrail.operators.history import WINDOW_SIZE, with_run_up
 from learntrail.operators.joins import Lookup
-from learntrail.operators.ordering import POSITION, top_rows, user_blocks
+from learntrail.operators.ordering import POSITION, user_blocks
 from learntrail.operators.quantiles import values_at_ranks
 from learntrail.session import checkpoint, materialize, task_count
 
@@ -149,10 +149,7 @@ class Holdout:
 
         The size of this table follows the validation set and not the log, so it is stored for the steps that follow.
         """
-        marked = self._marked(answers, "inner")
-        latest_first = [F.desc("timestamp"), F.desc("row_id")]
-        before = top_rows(marked.filter(F.col("split") == TRAIN), ["user_id"], latest_first, window_size)
-        return materialize(marked.filter(F.col("split") == VALID).unionByName(before.drop("place")))
+        return materialize(with_run_up(self._marked(answers, "inner"), F.col("split") == VALID, window_size))
 
     def assignments(self, answers: DataFrame) -> DataFrame:
         """Each answer's ``virtual_time`` and :meth:`marks`, and for validation answers the :func:`validation_index`."""

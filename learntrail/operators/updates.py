@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from learntrail.functions.numeric import int_div, or_zero
 from learntrail.operators.answers import LABEL, PRIOR_ELAPSED, questions_only
-from learntrail.operators.history import WINDOW_SIZE
-from learntrail.operators.joins import Lookup
+from learntrail.operators.history import WINDOW_SIZE, with_run_up
+from learntrail.operators.joins import Lookup, attach
 from learntrail.operators.questions import question_counts
 from learntrail.operators.windows import WINDOW_KEY, train_windows
 from learntrail.session import checkpoint, materialize
@@ -37,6 +37,28 @@ def upsert_catalog(table: KeyedTable, lines: DataFrame) -> DataFrame:
     return table.replace(versions.groupBy(*table.key).agg(*latest, action.alias("action")))
 
 
+def latest_versions(feed: DataFrame) -> DataFrame:
+    """One log row per ``row_id`` of a feed: the one with the highest ``delivery_id``, which is kept too."""
+    latest = [F.max_by(name, "delivery_id").alias(name) for name in INTERACTIONS if name != "row_id"]
+    return feed.groupBy("row_id").agg(*latest, F.max("delivery_id").alias("delivery_id"))
+
+
+def new_answer_histories(log: DataFrame, feed: DataFrame, window_size: int = WINDOW_SIZE) -> DataFrame:
+    """The answers that ``feed`` adds to ``log`` (``is_new``), among the corrected answers that their windows reach.
+
+    The size of this table follows the feed and how far back it goes, so it is stored for the steps that follow.
+    """
+    winners = materialize(latest_versions(feed).select(*INTERACTIONS))
+    touched = Lookup(winners.select("row_id"), ["row_id"])
+    log = log.withColumn("is_new", F.lit(False))
+    corrected = touched.attach(log.select("row_id", "is_new"), "left_semi")
+    delivered = materialize(questions_only(winners).join(corrected, "row_id", "left").fillna(True, ["is_new"]))
+    firsts = checkpoint(delivered.filter("is_new").groupBy("user_id").agg(F.min("timestamp").alias("since")))
+    merged = delivered.unionByName(touched.attach(questions_only(log), "left_anti"))
+    affected = attach(merged, firsts, ["user_id"], "inner")
+    return materialize(with_run_up(affected, F.col("timestamp") >= F.col("since"), window_size).drop("since"))
+
+
 class StoredLog:
     """The interaction log under a feed of new and corrected rows.
 
@@ -57,8 +79,7 @@ class StoredLog:
 
     def merge(self, feed: DataFrame) -> DataFrame:
         """Upsert the latest version of each row in ``feed``. Returns the merged log with each row's ``action``."""
-        latest = [F.max_by(name, "delivery_id").alias(name) for name in INTERACTIONS if name != "row_id"]
-        winners = materialize(feed.groupBy("row_id").agg(*latest, F.max("delivery_id").alias("delivery_id")))
+        winners = materialize(latest_versions(feed))
         touched = Lookup(winners.select("row_id"), ["row_id"])
         before = self.rows()
         row = F.struct(*INTERACTIONS)

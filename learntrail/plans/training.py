@@ -21,6 +21,7 @@ from learntrail.operators.examples import prediction_examples
 from learntrail.operators.history import WINDOW_SIZE
 from learntrail.operators.holdout import DEFAULT_SEED, DEFAULT_SPLIT, VALID, Holdout, SplitSettings
 from learntrail.operators.metrics import roc_auc
+from learntrail.operators.updates import new_answer_histories
 from learntrail.plans.inputs import read_answers, read_parts, with_part
 from learntrail.session import materialize, output_folder
 from learntrail.sources.store import new_version, publish, write_report
@@ -82,6 +83,24 @@ def input_attributions(
     return publish(explained, f"{folder}/attributions")
 
 
+def score_new_answers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_dir: str | None = None
+) -> DataFrame:
+    """Publish ``new_answer_scores``, a saved model's probability for each answer that the feed adds, and their AUC.
+
+    This shows whether a model still holds on answers that arrived after it was trained. It applies the run saved in
+    ``run_dir``; without one, a logistic regression is trained on the log first.
+    """
+    folder = output_folder(spark, output_dir)
+    run = load_run(spark, run_dir) if run_dir else _run(spark, data_dir, folder, standard_run(LOGISTIC))
+    log, feed = (read_table(spark, data_dir, name) for name in ("interactions", "interaction_feed"))
+    histories = with_part(new_answer_histories(log, feed, run.report["settings"]["window_size"]), data_dir)
+    scores = publish(run.model().predict(histories, F.col("is_new")), f"{folder}/new_answer_scores")
+    figures = roc_auc(scores).first().asDict() | {"holdout_auc": run.report["valid_auc"], "run": run.path}
+    write_report(spark, f"{folder}/new_answer_report", figures)
+    return scores
+
+
 def history_length_selection(
     spark: SparkSession,
     data_dir: str,

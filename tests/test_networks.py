@@ -97,8 +97,8 @@ def test_settings_shape_the_network_and_cap_its_times(spark, two_kinds_of_users,
     architecture = Architecture(kind, window_size=6, width=8, max_lag_minutes=10, max_elapsed_seconds=15, **sizes)
     network = Network.initial(with_part(read_answers(spark, two_kinds_of_users), two_kinds_of_users), architecture)
     assert sum(name.endswith(".1.self.distance") for name in network.layout) == (2 if kind == DUAL_ENCODER else 1)
-    shapes = [network.layout[name] for name in ("decoder.0.expand.kernel", "decoder.0.cross.distance", "lag", "elapsed")]
-    assert shapes == [(8, 32), (2, 4), (7, 8), (16, 8)]
+    shapes = {"decoder.0.expand.kernel": (8, 32), "decoder.0.cross.distance": (2, 4), "lag": (7, 8), "elapsed": (16, 8)}
+    assert shapes.items() <= network.layout.items()
     slower = ARRAYS | {"elapsed_time": np.array([[0, 15, 99, 16, 20, 3.5]])}
     np.testing.assert_array_equal(network(slower), network(ARRAYS))
     without_decay = replace(network, architecture=replace(architecture, decay_alpha=0))

@@ -11,7 +11,7 @@ from learntrail.models.correctness import CorrectnessModel
 from learntrail.models.runs import RunSettings, load_run
 from learntrail.operators.holdout import Holdout
 from learntrail.plans import splitting_sql, training
-from learntrail.plans.inputs import read_answers
+from learntrail.plans.inputs import read_answers, with_part
 from learntrail.sources.store import current_version, read_published, read_report, versions
 from tests.support import brute_force
 from tests.support.compare import run_sql
@@ -78,6 +78,25 @@ def test_a_stopped_run_leaves_no_output_and_later_labels_do_not_leak(spark, odd_
     assert moved.any()
 
 
+@pytest.mark.parametrize("model", ["logistic", "dual_encoder"])
+def test_new_answers_are_scored_as_in_the_whole_merged_log(spark, odd_dir, tmp_path, model):
+    settings = SETTINGS | {"model": model, "window_size": 5, "schedule": {"epochs": 1}}
+    training.train_and_evaluate(spark, odd_dir, str(tmp_path), settings=settings)
+    found = by_row(training.score_new_answers(spark, odd_dir, str(tmp_path), run_dir=f"{tmp_path}/trial"))
+
+    log = {row["row_id"]: row for row in read_rows(odd_dir, "interactions")}
+    feed = sorted(read_rows(odd_dir, "interaction_feed"), key=lambda message: message["delivery_id"])
+    merged = log | {message["row_id"]: message for message in feed}
+    merged_dir = write_tables(tmp_path / "merged", {"interactions": list(merged.values())})
+    answers = with_part(read_answers(spark, merged_dir), odd_dir)
+    scores = by_row(load_run(spark, f"{tmp_path}/trial").model().predict(answers, F.lit(True)))
+    expected = scores[~scores.index.isin(log)]
+    assert len(found) and found[["user_id", "label"]].equals(expected[["user_id", "label"]])
+    np.testing.assert_allclose(found.probability, expected.probability, atol=1e-6)
+    auc = read_report(spark, f"{tmp_path}/new_answer_report")["auc"]
+    assert auc == pytest.approx(brute_force.auc(found.label, found.probability))
+
+
 @pytest.mark.parametrize(
     ("change", "message"),
     [
