@@ -22,10 +22,14 @@ class SharedModel:
     """A model broadcast together with its code, which a plain broadcast would expect executors to import."""
 
     def __init__(self, spark: SparkSession, model: object):
-        self.broadcast = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+        self.broadcast = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(model)})
 
     def load(self):
-        return cloudpickle.loads(self.broadcast.value)
+        """The model. A worker process unpacks it once, and its tasks then use that copy one after another."""
+        held = self.broadcast.value
+        if "model" not in held:
+            held["model"] = cloudpickle.loads(held["pickled"])
+        return held["model"]
 
 
 def parameter_limit(spark: SparkSession) -> int:

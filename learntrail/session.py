@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     # Recording a Python call site for every expression costs several JVM round trips each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# The shuffles behind a stored table are never read again, so they need not wait for a garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scoped_tables: ContextVar[list[tuple] | None] = ContextVar("scoped_tables", default=None)
 
@@ -104,7 +106,8 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(df.sparkSession, "table")
-    df.write.partitionBy(*partition_by).parquet(path)
+    with default_settings(spark, _FREE_SHUFFLE_FILES):
+        df.write.partitionBy(*partition_by).parquet(path)
     file_system, written = files.locate(spark, path)
     if (scope := _scoped_tables.get()) is None:
         file_system.deleteOnExit(written)
