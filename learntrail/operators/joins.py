@@ -15,7 +15,7 @@ from learntrail.functions.numeric import or_zero
 from learntrail.operators.skew import take_sample
 
 BROADCAST_BYTES_SETTING = "spark.learntrail.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 << 20
+DEFAULT_BROADCAST_BYTES = 32 << 20
 _WORD = 8
 
 
