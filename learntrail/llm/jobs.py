@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learntrail.llm.columns import in_fold
 from learntrail.llm.decontamination import find_contamination
+from learntrail.llm.html_extraction import extract_main_text, fit_from_landmarks
+from learntrail.llm.jaccard_join import jaccard_components
+from learntrail.llm.language_id import fit_language_identifier, identify_languages
+from learntrail.llm.lattice import UnigramVocabulary
 from learntrail.llm.line_dedup import drop_repeated_lines
+from learntrail.llm.lm_scoring import LatticeLanguageModel
+from learntrail.llm.piece_model import PieceModel
 from learntrail.llm.pieces import encode_pieces
 from learntrail.llm.token_files import read_token_files, write_token_files
+from learntrail.llm.top_k import PivotIndex, quantized
+from learntrail.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from learntrail.llm.word_encoder import tokenizer_file
 from learntrail.session import output_folder
 from learntrail.sources.tables import scan
@@ -21,6 +32,12 @@ TABLES = {
 }
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +78,43 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop lines that three or more documents hold from all but the last of them, and report what remains."""
     cleaned = drop_repeated_lines(read_corpus_table(spark, data_dir, "documents"), keep="last")
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose sets of five-word shingles are at least 75% alike."""
+    return jaccard_components(read_corpus_table(spark, data_dir, "documents"))
+
+
+def url_filter(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = URL_RULES) -> DataFrame:
+    """Allow or block every page's URL, by a rule where one fits and by character models elsewhere."""
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_from_landmarks(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def lm_scoring(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Score every document under a subword model that has learned from four fifths of them."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold("doc_id", 1)
+    vocabulary = UnigramVocabulary.of(PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir)))
+    model = LatticeLanguageModel.fit(documents.filter(~held_out), vocabulary)
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    scored = model.score(documents).withColumn("held_out", held_out)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def top_k_search(spark: SparkSession, data_dir: str, k: int = 20, scale: int = 64) -> DataFrame:
+    """For each vector whose id is divisible by 20, find the ``k`` others with the largest quantized inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized("embedding", scale).alias("vector"))
+    return PivotIndex(vectors).search(vectors.filter(F.col("vec_id") % 20 == 0), k, skip_self=True)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a network that has learned from four fifths of them."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold("doc_id", 0)
+    identified = identify_languages(documents, fit_language_identifier(documents.filter(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
