@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learntrail.llm.page_tree import FEATURES, Forest
+from learntrail.llm.page_tree import ASIDE_CUES, FEATURES, Forest
 from learntrail.llm.tasks import log_sum_exp, python_list, softmax, text_slices
 from learntrail.operators.batches import runs
 
@@ -27,35 +27,40 @@ TRAINING_STEPS = 60
 
 _IMPOSSIBLE = -50.0
 _STEP_SIZE = 0.3
-_PRIOR_STRENGTH = 0.05
 # Where training starts and what it is drawn back to, as scores of frame, content and boilerplate. Markup that the
 # labelled pages never show keeps these values.
 _PRIOR_WEIGHTS = {
     "text": (_IMPOSSIBLE, 0, 0),
     "root": (1, 0, -6),
+    "headline": (-2, 3, 0),
     "heading": (-2, 1, 0),
     "paragraph": (-2, 0.5, 0),
-    "article": (0, 7, 0),
-    "main": (1, 3, -2),
+    "article": (-10, 15, 0),
+    "main": (1, 5, -5),
     "article_name": (1, 1.5, 0),
-    "chrome": (_IMPOSSIBLE, _IMPOSSIBLE, 0),
-    "chrome_name": (-20, -20, 0),
-    "form": (-20, -20, 0),
+    "chrome": (-20, -20, 0),
+    "chrome_name": (-8, -8, 0),
+    "form": (-8, -8, 0),
     "hidden": (_IMPOSSIBLE, _IMPOSSIBLE, 0),
     "link_share": (-1, -2.5, 0),
     "short_text": (0, -0.3, 0),
     "long_text": (0, 1.5, 0),
-    "most_prose": (0, 0, -3),
-    "core": (0, 4, 0),
+    "core": (0, 6, -3),
+    "around_core": (3, 0, -3),
     "beside_article": (-4, -4, 0),
+    "in_aside": (-0.5, -0.5, 0),
 }
-# By the parent's state and the child's.
-_PRIOR_POTENTIALS = ((-1, -1.5, -0.5), (-8, 0, -4), (_IMPOSSIBLE, _IMPOSSIBLE, 0))
+# By the parent's state and the child's: for an ordinary child, and for one whose markup sets it apart. The latter may
+# be boilerplate under any parent, so that adverts inside an article do not count against it.
+_PRIOR_POTENTIALS = (
+    ((-1, -1.5, -0.5), (-8, 0, -4), (_IMPOSSIBLE, _IMPOSSIBLE, 0)),
+    ((-1, -1.5, 0), (-8, 0, 0), (_IMPOSSIBLE, _IMPOSSIBLE, 0)),
+)
 
 
 @dataclass(frozen=True)
 class ContentModel:
-    """Log potentials: ``weights`` by feature and state, and ``potentials`` by the states of parent and child."""
+    """Log potentials: ``weights`` by feature and state, and ``potentials`` by kind of edge and both its states."""
 
     weights: np.ndarray
     potentials: np.ndarray
@@ -67,36 +72,38 @@ class ContentModel:
 
     def marginals(self, forest: Forest, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Given each node's own ``scores``: its state probabilities, and the expected number of each kind of edge."""
+        kind = forest.has(*ASIDE_CUES).astype(np.intp)
         inside, upward = scores.copy(), np.zeros_like(scores)
         for level in reversed(forest.levels):
-            upward[level] = log_sum_exp(self.potentials + inside[level, None, :], 2)
+            upward[level] = log_sum_exp(self.potentials[kind[level]] + inside[level, None, :], 2)
             np.add.at(inside, forest.parent[level], upward[level])
 
         states, edges = np.zeros_like(scores), np.zeros_like(self.potentials)
         states[forest.roots] = softmax(inside[forest.roots])
         for level in forest.levels:
-            given_parent = np.exp(self.potentials + inside[level, None, :] - upward[level, :, None])
+            given_parent = np.exp(self.potentials[kind[level]] + inside[level, None, :] - upward[level, :, None])
             joint = states[forest.parent[level], :, None] * given_parent
             states[level] = joint.sum(1)
-            edges += joint.sum(0)
+            np.add.at(edges, kind[level], joint)
         return states, edges
 
-    def trained(self, forest: Forest, is_content: np.ndarray, steps: int = TRAINING_STEPS) -> ContentModel:
-        """Raise the likelihood of the texts' labels, with the elements' states hidden, staying close to this model."""
+    def trained(self, forest: Forest, is_content: np.ndarray, penalty: float) -> ContentModel:
+        """Raise the likelihood of the texts' labels, with the elements' states hidden. Moving costs a ``penalty``."""
         features, is_text = forest.features(), forest.has("text")
         observed = np.where(is_content, CONTENT, BOILERPLATE)[:, None]
         clamp = np.where(is_text[:, None] & (observed != STATES), 10 * _IMPOSSIBLE, 0)
-        start = np.vstack([self.weights, self.potentials])
-        values, squares = start.copy(), np.full_like(start, 1e-2)
-        for _ in range(steps):
-            model = ContentModel(*np.split(values, [len(FEATURES)]))
-            scores = features @ model.weights
+        model = ContentModel(self.weights.copy(), self.potentials.copy())
+        fitted, starts = (model.weights, model.potentials), (self.weights, self.potentials)
+        squares = [np.full_like(start, 0.01) for start in starts]
+        for _ in range(TRAINING_STEPS):
+            scores = np.einsum("nf,fs->ns", features, model.weights)
             (wanted, wanted_edges), (free, free_edges) = (model.marginals(forest, s) for s in (scores + clamp, scores))
-            gradient = np.vstack([features.T @ (wanted - free), wanted_edges - free_edges]) / max(len(forest.roots), 1)
-            gradient -= _PRIOR_STRENGTH * (values - start)
-            squares += gradient**2
-            values = values + _STEP_SIZE * gradient / np.sqrt(squares)
-        return ContentModel(*np.split(values, [len(FEATURES)]))
+            gradients = np.einsum("nf,ns->fs", features, wanted - free), wanted_edges - free_edges
+            for values, start, total, gradient in zip(fitted, starts, squares, gradients):
+                slope = gradient / max(len(forest.roots), 1) - penalty * (values - start)
+                total += slope**2
+                values += _STEP_SIZE * slope / np.sqrt(total)
+        return model
 
     def main_texts(self, pages: list[str]) -> list[str]:
         """Of each page, the blocks of text that are more likely content than not, joined by spaces."""
@@ -134,16 +141,19 @@ def fit_content_model(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES)
         page = forest.page[node]
         is_content[node] = wanted[page].startswith(forest.texts[node] + " ", matched[page])
         matched[page] += is_content[node] * (len(forest.texts[node]) + 1)
-    return ContentModel.prior().trained(forest, is_content)
+    return ContentModel.prior().trained(forest, is_content, penalty=0.05)
 
 
 def fit_from_landmarks(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> ContentModel:
-    """Train without hand-made labels, on up to ``max_pages`` pages whose authors labelled them with ``<article>``."""
+    """Train without hand-made labels, on up to ``max_pages`` pages whose authors labelled them with ``<article>``.
+
+    Such pages say little about those without landmarks, so the model stays closer to the prior.
+    """
     sample = _sample(pages.select(_html()).filter(F.col("html").rlike(r"(?i)<article[\s>]")), max_pages)
     forest = Forest(python_list(sample["html"]))
     in_article = forest.below(forest.has("article"))
     set_aside = forest.has("chrome", "hidden") | forest.has("chrome_name", "form") & in_article
-    return ContentModel.prior().trained(forest, in_article & ~forest.below(set_aside))
+    return ContentModel.prior().trained(forest, in_article & ~forest.below(set_aside), penalty=1.0)
 
 
 def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:

@@ -10,22 +10,22 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 # What an element's name, role or attributes say about it. A node may have several cues.
-CUES = (
-    "text", "root", "heading", "paragraph", "list", "article", "main", "article_name", "chrome", "chrome_name",
-    "form", "hidden",
-)
+CUES = "text root headline heading paragraph list article main article_name chrome chrome_name form hidden".split()
+# The cues that set an element apart from what surrounds it.
+ASIDE_CUES = ("chrome", "chrome_name", "form", "hidden")
 # What a node's text is like, and where it stands in its page.
-SHAPES = ("link_share", "short_text", "long_text", "most_prose", "core", "beside_article")
+SHAPES = "link_share short_text long_text core around_core beside_article in_aside".split()
 FEATURES = CUES + SHAPES
 CUE = {name: 1 << bit for bit, name in enumerate(CUES)}
 
 _TAG_CUES = {
-    **dict.fromkeys(("h1", "h2", "h3", "h4", "h5", "h6"), "heading"),
+    **dict.fromkeys(("h2", "h3", "h4", "h5", "h6"), "heading"),
     **dict.fromkeys(("p", "pre", "blockquote"), "paragraph"),
     **dict.fromkeys(("ul", "ol", "dl"), "list"),
     **dict.fromkeys(("nav", "header", "footer", "aside", "menu", "dialog", "search"), "chrome"),
     **dict.fromkeys(("form", "fieldset"), "form"),
     **dict.fromkeys(("button", "select", "svg", "template", "object", "video", "audio", "canvas"), "hidden"),
+    "h1": "headline",
     "article": "article",
     "main": "main",
 }
@@ -109,6 +109,8 @@ class Forest:
         self.parent, depth, self.cues, self._chars, self._link_chars = np.array(self._nodes, np.int64).reshape(-1, 5).T
         self.page = np.cumsum(depth == 0) - 1
         self.roots, *self.levels = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])
+        # Being a form, or a name like "with-sidebar", says nothing about a wrapper.
+        self.cues[self._wrappers()] &= ~(CUE["chrome_name"] | CUE["form"])
 
     def has(self, *cues: str) -> np.ndarray:
         return self.cues & sum(CUE[cue] for cue in cues) > 0
@@ -127,40 +129,46 @@ class Forest:
         return sums
 
     def features(self) -> np.ndarray:
-        """One row per node and one column per name in ``FEATURES``."""
+        """One row per node and one column per name in ``FEATURES``. Inside an aside, looking like prose is no merit."""
         chars, link_chars = self.subtree_sums(self._chars), self.subtree_sums(self._link_chars)
-        is_text, is_furniture = self.has("text"), self.below(self.has("chrome", "hidden"))
-        prose = self.subtree_sums((self._chars - self._link_chars) * ~is_furniture)
-        is_article = self.has("article", "main") & ~is_furniture
-        is_headline = self.has("heading") & ~is_furniture
-        holds_article = self.subtree_sums(is_article) > 0
-        has_article = holds_article[self.roots][self.page]
-
-        # Being a form, or a name like "with-sidebar", says nothing about a wrapper around the page's article.
-        has_most = 2 * prose > prose[self.roots][self.page]
-        is_first_heading = is_headline & (self._running_count(is_headline) == 1)
-        is_first_article = is_article & (self._running_count(is_article) == 1)
-        is_wrapper = has_most & (self.subtree_sums(np.where(has_article, is_first_article, is_first_heading)) > 0)
-        cues = np.where(is_wrapper, self.cues & ~(CUE["chrome_name"] | CUE["form"]), self.cues)
-
-        is_aside = is_furniture | self.below(cues & (CUE["chrome_name"] | CUE["form"]) > 0)
-        prose = self.subtree_sums((self._chars - self._link_chars) * ~is_aside)
-        most_prose = (3 * prose > 2 * prose[self.roots][self.page]) & ~self.below(self.has("text", "paragraph", "list"))
-        in_article = self.below(is_article)
-        is_article_prose = self.below(self.has("paragraph", "heading") & in_article)
+        in_aside = self.below(self.has(*ASIDE_CUES))
+        is_text, is_article = self.has("text") & ~in_aside, self.has("article", "main") & ~in_aside
+        in_article, holds_article = self.below(is_article), self.subtree_sums(is_article) > 0
+        has_article = self._of_root(holds_article)
+        is_article_prose = self.below(self.has("paragraph", "heading", "headline") & in_article)
+
+        # The core is the innermost container that has two thirds of the page's prose.
+        prose = self.subtree_sums((self._chars - self._link_chars) * ~in_aside)
+        has_most = (3 * prose > 2 * self._of_root(prose)) & ~self.below(self.has("text", "paragraph", "list"))
+        is_core = has_most & (self.subtree_sums(has_most) == 1)
         shapes = {
             "link_share": link_chars / np.maximum(chars, 1) * ~is_article_prose,
             "short_text": is_text & (chars < _SHORT_CHARS),
             "long_text": is_text & (chars >= _LONG_CHARS),
-            "most_prose": most_prose,
-            "core": most_prose & (self.subtree_sums(most_prose) == 1) & ~has_article,
+            "core": is_core & ~has_article,
+            "around_core": has_most & ~is_core & ~in_article,
             "beside_article": has_article & ~holds_article & ~in_article,
+            "in_aside": in_aside,
         }
-        return np.column_stack([cues & CUE[name] > 0 for name in CUES] + [shapes[name] for name in SHAPES])
+        cues = [self.has(name) & (~in_aside | (name in ("text", *ASIDE_CUES))) for name in CUES]
+        return np.column_stack(cues + [shapes[name] for name in SHAPES])
+
+    def _wrappers(self) -> np.ndarray:
+        """True for the elements that hold most of a page's prose and its first article, or else its first heading."""
+        shown = ~self.below(self.has("chrome", "hidden"))
+        prose = self.subtree_sums((self._chars - self._link_chars) * shown)
+        is_article = self.has("article", "main") & shown
+        has_article = self._of_root(self.subtree_sums(is_article) > 0)
+        is_lead = np.where(has_article, is_article, self.has("heading", "headline") & shown)
+        holds_first = self.subtree_sums(is_lead & (self._running_count(is_lead) == 1)) > 0
+        return holds_first & (2 * prose > self._of_root(prose))
+
+    def _of_root(self, values: np.ndarray) -> np.ndarray:
+        return values[self.roots][self.page]
 
     def _running_count(self, marked: np.ndarray) -> np.ndarray:
         counts = np.cumsum(marked)
-        return counts - counts[self.roots][self.page]
+        return counts - self._of_root(counts)
 
     def _add(self, parent: int, depth: int, cues: int, text: str = "", link_chars: int = 0) -> int:
         self._nodes.append((parent, depth, cues, len(text), min(link_chars, len(text))))

@@ -86,16 +86,19 @@ class PieceModel:
         """The tokenizer for normalized text. Control pieces are renamed, so that no text can spell them."""
         names = [piece.text if piece.kind in (NORMAL, BYTE) else f" {piece.text}" for piece in self.pieces]
         unknown = next(number for number, piece in enumerate(self.pieces) if piece.kind == UNKNOWN)
+        steps = [pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)]
         if self.algorithm == UNIGRAM:
-            # A byte piece must lose against any other reading of a text that happens to spell its name.
-            scores = [-1e9 if piece.kind == BYTE else piece.score for piece in self.pieces]
-            model = models.Unigram(list(zip(names, scores)), unknown, self.byte_fallback)
+            scored = [(name, piece.score) for name, piece in zip(names, self.pieces)]
+            model = models.Unigram(scored, unknown, self.byte_fallback)
+            if self.byte_fallback:
+                # A text that happens to spell the name of a byte piece must not be read as that byte.
+                steps.append(pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous"))
         else:
             vocabulary = {name: number for number, name in enumerate(names)}
             settings = {"unk_token": names[unknown], "fuse_unk": True, "byte_fallback": self.byte_fallback}
             model = models.BPE(vocabulary, self._merges(), cache_capacity=0, **settings)
         tokenizer = Tokenizer(model)
-        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
         return tokenizer
 
     def _merges(self) -> list[tuple[str, str]]:
