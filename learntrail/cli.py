@@ -67,7 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "output_dir" in signature.parameters:
         options["output_dir"] = args.output
     try:
-        if "split" in options:
+        if isinstance(options.get("split"), dict):
             options["split"] = SplitSettings(**options["split"])
         signature.bind(None, args.data, **options)
     except TypeError as error:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -12,12 +9,9 @@ from pyspark.sql.types import DoubleType
 from learntrail.functions.arrays import literal_array, pad_right
 from learntrail.functions.numeric import or_zero, sigmoid
 from learntrail.functions.timing import MAX_ELAPSED_SECONDS, elapsed_bucket, elapsed_seconds, lag_bucket
-from learntrail.functions.timing_numpy import elapsed_buckets, lag_buckets, slot_lags
-from learntrail.functions.tokens import PART_OFFSET, QUESTION_OFFSET, response_id
-from learntrail.models.parameters import index_in, weights_by_code
-from learntrail.models.scoring import SequenceModel
+from learntrail.functions.tokens import PART_OFFSET, response_id
+from learntrail.models.parameters import weights_by_code
 from learntrail.operators.answers import LABEL, PRIOR_ELAPSED
-from learntrail.operators.batches import vector
 from learntrail.operators.joins import Lookup
 from learntrail.operators.windows import SLOT_GROUP, WINDOW_KEY, collect_windows, window_slots, with_window_lag
 from learntrail.session import checkpoint
@@ -51,7 +45,7 @@ class AdditiveModel:
         return self.offsets.attach(answers).select(*answers.columns, probability.alias("probability"))
 
     def window_logits(self, answers: DataFrame, size: int) -> DataFrame:
-        """``n_answers`` and ``logits`` per window by a join, for a model that is too large for :meth:`loader`."""
+        """``n_answers`` and ``logits`` per window. The logits are rounded, and 0 on padding."""
         previous = F.lag(LABEL).over(Window.partitionBy(*SLOT_GROUP).orderBy("pos"))
         slots = with_window_lag(window_slots(answers, size)).withColumn("previous_label", previous)
         logit = self._logit(F.col("previous_label"), F.col("lag_minutes"), elapsed_seconds(PRIOR_ELAPSED))
@@ -60,27 +54,6 @@ class AdditiveModel:
         windows = collect_windows(scored, {"logits": "logit"})
         return windows.select(*WINDOW_KEY, F.size("logits").alias("n_answers"), padded.alias("logits"))
 
-    def loader(self) -> Callable[[], SequenceModel]:
-        """The same model for ``score_sequences``. Its logits are rounded, and 0 on padding."""
-        if not self.offsets.is_small:
-            raise ValueError("the model is too large to copy to every task; use window_logits")
-        table = self.offsets.table.toArrow().sort_by("content_id")
-        weights = self.weights
-        questions = (vector(table, "content_id") + QUESTION_OFFSET, np.append(vector(table, "offset"), 0.0))
-        shared = self.offsets.table.sparkSession.sparkContext.broadcast(questions)
-
-        def model(arrays: Mapping[str, np.ndarray]) -> np.ndarray:
-            ids, offsets = shared.value
-            logits = (
-                offsets[index_in(ids, arrays["input_ids"])]
-                + weights["response"][arrays["response_ids"]]
-                + weights["lag"][lag_buckets(slot_lags(arrays["timestamp"]))]
-                + weights["elapsed"][elapsed_buckets(arrays["elapsed_time"])]
-            )
-            return np.where(arrays["attention_mask"], logits.round(LOGIT_DECIMALS) + 0.0, 0.0)
-
-        return lambda: model
-
     def _logit(self, previous_label: Column, minutes: Column, seconds: Column) -> Column:
         codes = {
             "response": response_id(previous_label),

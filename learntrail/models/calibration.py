@@ -3,62 +3,79 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learntrail.operators.batches import vector
+from learntrail.operators.batches import opens_run, vector
 from learntrail.operators.ordering import Blocks, Frame, Running
-from learntrail.session import task_count
+from learntrail.session import materialize, task_count
 
 MERGE_FAN_IN = 64
-_POOL_COLUMNS = ["model_name", "probability", "answers", "correct"]
-_POOL_SCHEMA = "model_name string, probability double, answers long, correct long"
+_POOL_SCHEMA = "model_name string, probability double, highest double, answers long, correct long"
 _BEFORE_ALL_ROWS = -(2**63)
 
 
 def fit_calibration(scored: DataFrame) -> DataFrame:
-    """The steps of each model's least-squares map: from ``probability`` upward its value is ``calibrated``.
+    """The steps of each model's least-squares map: from ``probability`` to ``highest`` its value is ``calibrated``.
 
     Neighbours that violate the order end up pooled whichever is looked at first. So ranges of scores are pooled side
-    by side, and the few pools that survive are pooled again in ever wider ranges. The result is exact.
+    by side, and the pools that survive are pooled again in ever wider ranges. The result is exact. Surviving pools have
+    different fractions as their rates, so ``n`` answers leave fewer than ``n ** (2 / 3) + 2`` of them in a range.
     """
     order = ["model_name", "probability"]
 
     def pooled(partitioned: DataFrame) -> DataFrame:
         return partitioned.sortWithinPartitions(*order).mapInArrow(_pool_violators, _POOL_SCHEMA)
 
-    pools = scored.groupBy(*order).agg(F.count("*").alias("answers"), F.sum("label").alias("correct"))
+    pools = scored.groupBy(*order).agg(
+        F.col("probability").alias("highest"), F.count("*").alias("answers"), F.sum("label").alias("correct")
+    )
     ranges = task_count(scored.sparkSession)
     while ranges > 1:
-        pools = pooled(pools.repartitionByRange(ranges, *order))
+        pools = pooled(materialize(pools).repartitionByRange(ranges, *order))
         ranges = ranges // MERGE_FAN_IN
     steps = pooled(pools.repartition("model_name"))
     return steps.withColumn("calibrated", F.col("correct") / F.col("answers"))
 
 
 def apply_calibration(scores: DataFrame, steps: DataFrame) -> DataFrame:
-    """Add ``calibrated`` to scores. Below a model's first step the value is that step's; without steps it is null."""
-    marks = steps.select("model_name", "probability", F.col("calibrated").alias("_level"))
-    mixed = scores.unionByName(marks.withColumn("row_id", F.lit(_BEFORE_ALL_ROWS)), allowMissingColumns=True)
-    rows = Blocks(mixed, ["model_name"], "probability", "row_id").scan(
-        _reached=Running(F.max, "_level", Frame.BEFORE), _lowest=Running(F.min, "_level", Frame.ALL)
+    """Add ``calibrated`` to scores. The map is linear between steps and flat beyond them; without steps it is null."""
+    probability = F.col("probability")
+    knots = steps.withColumn("probability", F.explode(F.array_distinct(F.array("probability", "highest"))))
+    knots = knots.select("model_name", "probability", F.struct("probability", "calibrated").alias("_knot"))
+    mixed = scores.unionByName(knots.withColumn("row_id", F.lit(_BEFORE_ALL_ROWS)), allowMissingColumns=True)
+    rows = Blocks(mixed.filter(probability.isNotNull()), ["model_name"], "probability", "row_id").scan(
+        _lower=Running(F.max, "_knot", Frame.BEFORE), _upper=Running(F.min, "_knot", Frame.AFTER)
     )
-    calibrated = F.when(F.col("probability").isNotNull(), F.coalesce("_reached", "_lowest"))
-    return rows.filter(F.col("_level").isNull()).select(*scores.columns, calibrated.alias("calibrated"))
+    lower, upper = F.coalesce("_lower", "_upper"), F.coalesce("_upper", "_lower")
+    share = F.try_divide(probability - lower["probability"], upper["probability"] - lower["probability"])
+    rise = F.coalesce(share, F.lit(0.0)) * (upper["calibrated"] - lower["calibrated"])
+    calibrated = F.least(lower["calibrated"] + rise, upper["calibrated"]).alias("calibrated")
+    mapped = rows.filter(F.col("_knot").isNull()).select(*scores.columns, calibrated)
+    return mapped.unionByName(scores.filter(probability.isNull()), allowMissingColumns=True)
 
 
 def _pool_violators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*[vector(batch, name).tolist() for name in _POOL_COLUMNS]))
-    for _, rising in groupby(rows, itemgetter(0)):
-        pools = []
-        for model, lowest, answers, correct in rising:
-            while pools and pools[-1][3] * answers >= correct * pools[-1][2]:
-                _, lowest, more_answers, more_correct = pools.pop()
-                answers = answers + more_answers
-                correct = correct + more_correct
-            pools.append((model, lowest, answers, correct))
-        yield pa.record_batch(list(zip(*pools)), _POOL_COLUMNS)
+    held = []
+    for batch in batches:
+        held = [_rising(pa.concat_batches([*held, batch]))]
+    yield from held
+
+
+def _rising(pools: pa.RecordBatch) -> pa.RecordBatch:
+    """Merge every stretch of a model's sorted pools whose rates do not rise, until there is none."""
+    opens_model = opens_run(pools["model_name"].dictionary_encode().indices.to_numpy())
+    answers, correct = (np.r_[0, np.cumsum(vector(pools, name))] for name in ("answers", "correct"))
+    edges = np.arange(len(pools) + 1)
+    while True:
+        rates = np.diff(correct[edges]) / np.diff(answers[edges])
+        stays = np.r_[True, (np.diff(rates) > 0) | opens_model[edges[1:-1]], True]
+        if stays.all():
+            break
+        edges = edges[stays]
+    first, last = pools.take(edges[:-1]), pools.take(edges[1:] - 1)
+    totals = [np.diff(answers[edges]), np.diff(correct[edges])]
+    return pa.record_batch([first["model_name"], first["probability"], last["highest"], *totals], schema=pools.schema)

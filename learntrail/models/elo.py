@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby, islice
-from operator import itemgetter
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from learntrail.functions.arrays import collect_in_order
 from learntrail.operators.answers import LABEL
-from learntrail.operators.batches import vector
 from learntrail.operators.joins import attach
 from learntrail.operators.ordering import BLOCK, Blocks
 from learntrail.session import checkpoint
@@ -21,8 +16,7 @@ RATING_SCALE = 400.0
 STEP = 16.0
 SEAM_TOLERANCE = 1e-10
 
-_REPLAY_INPUT = ["user_id", BLOCK, "start", "timestamp", "question_rating", "attempts", "correct"]
-_REPLAY_SCHEMA = f"user_id long, {BLOCK} long, start double, updates long, rating double, peak_rating double"
+_BLOCK_KEY = ["user_id", BLOCK]
 
 
 def question_ratings(answers: DataFrame) -> DataFrame:
@@ -42,55 +36,55 @@ def learner_ratings(answers: DataFrame) -> DataFrame:
     blocks = Blocks(answers, ["user_id"], "timestamp")
     steps = blocks.rows.withColumns({"attempts": F.lit(1), "correct": F.col(LABEL)})
     if blocks.crowded:
-        steps = steps.groupBy(*blocks.partition, "timestamp", "content_id").agg(
+        steps = steps.groupBy(*_BLOCK_KEY, "timestamp", "content_id").agg(
             F.min("row_id").alias("row_id"), F.sum("attempts").alias("attempts"), F.sum("correct").alias("correct")
         )
-    steps = attach(steps, checkpoint(question_ratings(answers)), ["content_id"])
-
-    replayed = _replay(steps.withColumn("start", F.lit(START_RATING)), blocks)
+    histories = (
+        blocks.spread(attach(steps, checkpoint(question_ratings(answers)), ["content_id"]))
+        .groupBy(*_BLOCK_KEY, "timestamp")
+        .agg(collect_in_order("question_rating", "attempts", "correct").alias("answers"), F.sum("attempts").alias("n"))
+        .groupBy(*_BLOCK_KEY)
+        .agg(collect_in_order("timestamp", "n", "answers").alias("moments"))
+    )
     columns = ["user_id", "updates", "rating", "peak_rating"]
     if not blocks.is_cut:
-        return replayed.select(*columns)
-    replayed = checkpoint(replayed)
-    joined = _close_seams(steps.filter(blocks.large), replayed.filter(blocks.large), blocks).groupBy("user_id").agg(
-        F.sum("updates"), F.max_by("rating", BLOCK), F.max("peak_rating")
-    )
+        return _replay(histories.withColumn("start", F.lit(START_RATING))).select(*columns)
+    histories = checkpoint(histories)
+    replayed = checkpoint(_replay(histories.withColumn("start", F.lit(START_RATING))))
+    closed = _close_seams(checkpoint(histories.filter(blocks.large)), replayed.filter(blocks.large))
+    joined = closed.groupBy("user_id").agg(F.sum("updates"), F.max_by("rating", BLOCK), F.max("peak_rating"))
     return replayed.filter(~blocks.large).select(*columns).union(joined)
 
 
-def _close_seams(steps: DataFrame, replayed: DataFrame, blocks: Blocks) -> DataFrame:
-    """Replay blocks until each starts where the one before ends. ``replayed`` has one row per block of a cut user."""
-    key = ["user_id", BLOCK]
+def _close_seams(histories: DataFrame, replayed: DataFrame) -> DataFrame:
+    """Replay blocks until each starts where the one before ends. Both tables have one row per block of a cut user."""
     handed_over = F.lag("rating", 1, START_RATING).over(Window.partitionBy("user_id").orderBy(BLOCK))
     while True:
-        seams = replayed.select(*key, "start", handed_over.alias("due"))
+        seams = replayed.select(*_BLOCK_KEY, "start", handed_over.alias("due"))
         stale = seams.filter(F.abs(F.col("due") - F.col("start")) > SEAM_TOLERANCE)
-        stale = checkpoint(stale.select(*key, F.col("due").alias("start")))
+        stale = checkpoint(stale.select(*_BLOCK_KEY, F.col("due").alias("start")))
         if stale.isEmpty():
             return replayed
-        redone = _replay(steps.join(F.broadcast(stale), key), blocks)
-        replayed = checkpoint(replayed.join(F.broadcast(stale), key, "left_anti").unionByName(redone).repartition(*key))
+        redone = _replay(histories.join(F.broadcast(stale), _BLOCK_KEY))
+        kept = replayed.join(F.broadcast(stale), _BLOCK_KEY, "left_anti")
+        replayed = checkpoint(kept.unionByName(redone).repartition(*_BLOCK_KEY))
 
 
-def _replay(steps: DataFrame, blocks: Blocks) -> DataFrame:
-    rows = blocks.spread(steps.select(*_REPLAY_INPUT))
-    return rows.sortWithinPartitions("user_id", BLOCK, "timestamp").mapInArrow(_replay_partition, _REPLAY_SCHEMA)
+def _replay(histories: DataFrame) -> DataFrame:
+    """Fold each block's ``moments`` into its rating, beginning at ``start``."""
 
+    def update(state: Column, moment: Column) -> Column:
+        def add_surprise(total: Column, answer: Column) -> Column:
+            odds_against = F.pow(10.0, (answer["question_rating"] - state["rating"]) / RATING_SCALE)
+            return total + answer["correct"] - answer["attempts"] / (1 + odds_against)
 
-def _replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    steps = (step for batch in batches for step in zip(*[vector(batch, name).tolist() for name in _REPLAY_INPUT]))
-    results = (_replay_block(*key, block) for key, block in groupby(steps, itemgetter(0, 1, 2)))
-    while rows := list(islice(results, 10_000)):
-        yield pa.RecordBatch.from_pylist(rows)
+        def apply(surprise: Column) -> Column:
+            rating = state["rating"] + STEP * surprise / moment["n"]
+            return F.struct(rating.alias("rating"), F.greatest(state["peak_rating"], rating).alias("peak_rating"))
 
+        return F.aggregate(moment["answers"], F.lit(0.0), add_surprise, apply)
 
-def _replay_block(user: int, block: int, start: float, steps: Iterator[tuple]) -> dict:
-    rating, peak, updates = start, start, 0
-    for _, simultaneous in groupby(steps, itemgetter(3)):
-        surprise, answers = 0.0, 0
-        for *_, question_rating, attempts, correct in simultaneous:
-            surprise += correct - attempts / (1 + 10 ** ((question_rating - rating) / RATING_SCALE))
-            answers += attempts
-        rating += STEP * surprise / answers
-        peak, updates = max(peak, rating), updates + 1
-    return {"user_id": user, BLOCK: block, "start": start, "updates": updates, "rating": rating, "peak_rating": peak}
+    start = F.struct(F.col("start").alias("rating"), F.col("start").alias("peak_rating"))
+    updates = F.size("moments").cast("long").alias("updates")
+    ratings = F.inline_outer(F.array(F.aggregate("moments", start, update)))
+    return histories.select(*_BLOCK_KEY, "start", updates, ratings)

@@ -3,35 +3,38 @@
 The logit of a right answer is ``user[0] + question[0] + user[1:] . question[1:]``: an ability, an easiness, and any
 number of further factors. Without further factors this is the Rasch model.
 
-Only the question vectors, whose number follows the catalog, are shared between tasks. Given them, each user's vector
-is a small convex problem that the task holding the user solves outright, so an iteration reads the stored responses
-once and shuffles nothing but one sum per question and task. A catalog that is too large for that is fitted by
-:mod:`learntrail.models.joined_factors` instead.
+The fit alternates Newton steps, and both sides stay in tables. Users are dealt into blocks. An iteration sends each
+question's vector to the blocks that have answered it, solves every user there outright, and adds up slope and
+curvature per question. Only a few totals are fetched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from learntrail.functions.numeric import or_zero, sigmoid
-from learntrail.models.joined_factors import JoinedFit
-from learntrail.models.parameters import TooManyParameters, collect_parameters
 from learntrail.operators.answers import LABEL
-from learntrail.operators.batches import array_column, limit_elements, ragged, vector
+from learntrail.operators.batches import array_column, limit_elements, matrix, ragged, vector
 from learntrail.operators.joins import attach
-from learntrail.session import checkpoint, task_count
+from learntrail.session import checkpoint, materialize, task_count
 
+BLOCK_CELLS = 2_000_000
+_SMALLEST_BLOCK_CELLS = 20_000
 _CELLS_AT_ONCE = 200_000
 _USER_TOLERANCE = 1e-9
 _MAX_USER_STEPS = 100
-_ACCELERATION_MEMORY = 20
-_GRADIENT_STEPS_PER_NEWTON_STEP = 4
+_ACCELERATION_MEMORY = 12
+# Further factors start at hashed values up to this size, since at zero they would have no slope.
+_START_SPREAD = 0.17
+_SHARES = ("row_sum", "loss", "ability", "users")
 
 
 @dataclass(frozen=True)
@@ -47,8 +50,7 @@ class Factors:
         rows = attach(rows, self.questions.select("content_id", F.col("vector").alias("_question")), ["content_id"])
         user, question = F.col("_user"), F.col("_question")
         products = F.slice(F.zip_with(user, question, lambda a, b: a * b), 2, F.size(user))
-        match = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-        logit = or_zero(user[0]) + or_zero(question[0]) + or_zero(match)
+        logit = or_zero(user[0]) + or_zero(question[0]) + or_zero(_total(products))
         seen = user.isNotNull() & question.isNotNull()
         return rows.select(*answers.columns, seen.alias("seen"), sigmoid(logit).alias("probability"))
 
@@ -59,114 +61,130 @@ def fit_rasch(answers: DataFrame, tolerance: float = 0.001, max_iterations: int
     ``tolerance`` bounds the distance of every logit from the minimum. The Hessian in the easinesses has no positive
     entry off its diagonal, so that distance is at most the largest ratio of a slope to its row's sum.
     """
-    ridge = np.ones(1)
-    try:
-        responses = _Responses(answers)
-    except TooManyParameters:
-        return _fit_by_joins(answers, ridge, tolerance, max_iterations)
-    easiness = responses.smoothed_logits()
-    tried = []
-    proposed = []
-    lowest = np.inf
-    distance = 0.0
-    iterations = 0
-    while len(easiness) and iterations < max_iterations:
-        iterations += 1
-        slope, curvature, row_sum, loss, ability, users = responses.sums(easiness[:, None], ridge).T
-        slope = slope - easiness
-        loss = loss.sum() + easiness @ easiness / 2
-        distance = float(np.max(np.abs(slope) / (1 + row_sum)))
-        if distance <= tolerance:
-            break
-        if loss > lowest * (1 + 1e-12) and len(proposed) > 1:
-            easiness, tried, proposed = proposed[-1], [], []
-            continue
-        # A Newton step per question, then the common shift of all logits that only the penalty decides.
-        stepped = easiness + _damped((slope / (curvature + 1))[:, None])[:, 0]
-        stepped += (ability.sum() - stepped.sum()) / (users.sum() + len(stepped))
-        tried = [*tried, easiness][-_ACCELERATION_MEMORY:]
-        proposed = [*proposed, stepped][-_ACCELERATION_MEMORY:]
-        lowest = loss
-        easiness = _extrapolate(np.array(tried), np.array(proposed), np.sqrt(curvature + 1))
-    report = {"iterations": iterations, "converged": distance <= tolerance, "distance_bound": distance}
-    return responses.factors(easiness[:, None], ridge), report
+    return _Fit(answers, [1.0]).run(lambda totals: totals.distance, tolerance, max_iterations)
 
 
 def fit_latent_factors(
-    answers: DataFrame, factors: int = 3, factor_penalty: float = 12.0, iterations: int = 6, seed: int = 0
-) -> Factors:
-    """Fit ability, easiness and ``factors`` further dimensions by alternating Newton steps."""
-    width = 1 + factors
-    ridge = np.array([1.0, *[factor_penalty] * factors])
-    try:
-        responses = _Responses(answers)
-    except TooManyParameters:
-        return _fit_by_joins(answers, ridge, _USER_TOLERANCE, _GRADIENT_STEPS_PER_NEWTON_STEP * iterations, seed)[0]
-    logits = responses.smoothed_logits()
-    questions = np.column_stack([logits, np.random.default_rng(seed).normal(0, 0.1, (len(logits), factors))])
-    for _ in range(iterations if len(logits) else 0):
-        sums = responses.sums(questions, ridge)
-        slope = sums[:, :width]
-        curvature = sums[:, width : width + width**2].reshape(-1, width, width)
-        questions = questions + _newton_step(slope, curvature, questions, ridge)
-    return responses.factors(questions, ridge)
-
-
-def _fit_by_joins(
-    answers: DataFrame, ridge: np.ndarray, tolerance: float, max_iterations: int, seed: int = 0
+    answers: DataFrame,
+    factors: int = 3,
+    factor_penalty: float = 12.0,
+    tolerance: float = 0.0001,
+    max_iterations: int = 200,
+    seed: int = 0,
 ) -> tuple[Factors, dict]:
-    fit = JoinedFit(answers, ridge, seed)
-    report = fit.run(tolerance, max_iterations)
-    return Factors(fit.vectors("user_id"), fit.vectors("content_id")), report
+    """Fit ability, easiness and ``factors`` further dimensions. Returns the fit and a report on its convergence.
+
+    The fit has converged once a Newton step promises to take less than the share ``tolerance`` off the loss.
+    """
+    fit = _Fit(answers, [1.0, *[factor_penalty] * factors], seed)
+    return fit.run(lambda totals: totals.promise / totals.loss, tolerance, max_iterations)
 
 
-class _Responses:
-    """One row per user with counts per question. Repeats are merged, so a row is no longer than the catalog."""
+class _Fit:
+    """A fit in progress. ``ridge`` has the penalty of each element of a vector.
+
+    ``users`` has one row per user with counts per question; repeats are merged, so a row is no longer than the catalog.
+    ``questions`` has each one's ``blocks``, its ``vector``, and the ``history`` of its last vectors and their steps.
+    """
 
-    def __init__(self, answers: DataFrame):
-        self.spark = answers.sparkSession
+    def __init__(self, answers: DataFrame, ridge: Sequence[float], seed: int = 0):
+        self.ridge = np.array(ridge)
         counts = [F.count("*").alias("answers"), F.sum(LABEL).alias("correct")]
-        self.questions = collect_parameters(answers.groupBy("content_id").agg(*counts), "content_id")
-        cells = answers.groupBy("user_id", "content_id").agg(*counts).repartition(task_count(self.spark), "user_id")
-        rows = cells.groupBy("user_id").agg(F.collect_list(F.struct("content_id", "answers", "correct")).alias("cells"))
-        self.by_user = checkpoint(rows.select("user_id", "cells.content_id", "cells.answers", "cells.correct"))
-
-    def smoothed_logits(self) -> np.ndarray:
-        answers = vector(self.questions, "answers")
-        correct = vector(self.questions, "correct")
-        return np.log((correct + 2) / (answers - correct + 2))
-
-    def sums(self, questions: np.ndarray, ridge: np.ndarray) -> np.ndarray:
-        """:meth:`_SolvedUsers.figures` added up per question."""
-        shared = self.spark.sparkContext.broadcast((vector(self.questions, "content_id"), questions))
-        names = [f"sum_{index}" for index in range(len(ridge) + len(ridge) ** 2 + 4)]
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            count = len(shared.value[0])
-            totals = np.zeros((len(names), count))
-            for batch in limit_elements(batches, "answers", _CELLS_AT_ONCE):
-                solved = _SolvedUsers(batch, *shared.value, ridge)
-                totals += [np.bincount(solved.question, figure, count) for figure in solved.figures()]
-            met = np.flatnonzero(totals[-1])
-            yield pa.record_batch([met, *totals[:, met]], ["question", *names])
-
-        parts = self.by_user.mapInArrow(add_up, ", ".join(["question long", *[f"{name} double" for name in names]]))
-        totals = parts.groupBy("question").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
-        shared.unpersist()
-        return np.column_stack([vector(totals, name) for name in names])[np.argsort(vector(totals, "question"))]
-
-    def factors(self, questions: np.ndarray, ridge: np.ndarray) -> Factors:
-        shared = self.spark.sparkContext.broadcast((vector(self.questions, "content_id"), questions))
-
-        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in limit_elements(batches, "answers", _CELLS_AT_ONCE):
-                solved = _SolvedUsers(batch, *shared.value, ridge)
-                columns = [batch["user_id"], solved.per_user(solved.answers), array_column(solved.vectors)]
-                yield pa.record_batch(columns, ["user_id", "answers", "vector"])
-
-        fitted = self.questions.select(["content_id", "answers"]).append_column("vector", array_column(questions))
-        users = self.by_user.mapInArrow(solve, "user_id long, answers long, vector array<double>")
-        return Factors(users, self.spark.createDataFrame(fitted))
+        cells = materialize(answers.groupBy("user_id", "content_id").agg(*counts))
+        self.size = cells.count()
+        busy = min(task_count(answers.sparkSession), self.size // _SMALLEST_BLOCK_CELLS)
+        self.blocks = max(math.ceil(self.size / BLOCK_CELLS), busy, 2)
+        cells = cells.withColumn("block", F.pmod(F.xxhash64("user_id"), self.blocks).cast("int"))
+        listed = F.sort_array(F.collect_list(F.struct("content_id", "answers", "correct"))).alias("cells")
+        users = cells.groupBy("block", "user_id").agg(listed)
+        self.users = checkpoint(users.select("block", "user_id", "cells.content_id", "cells.answers", "cells.correct"))
+
+        easiness = F.log((F.sum("correct") + 2) / (F.sum("answers") - F.sum("correct") + 2))
+        draws = [F.hash("content_id", F.lit(seed), F.lit(index)) / 2**31 for index in range(1, len(ridge))]
+        self.questions = checkpoint(
+            cells.groupBy("content_id").agg(
+                F.sum("answers").alias("answers"),
+                F.collect_set("block").alias("blocks"),
+                F.array(easiness, *[_START_SPREAD * draw for draw in draws]).alias("vector"),
+                F.array().cast("array<struct<vector: array<double>, step: array<double>>>").alias("history"),
+            )
+        )
+
+    def run(self, remaining: Callable[[Row], float], tolerance: float, max_iterations: int) -> tuple[Factors, dict]:
+        """Iterate until what ``remaining`` makes of an iteration's totals is within ``tolerance``."""
+        iterations, left, lowest, remembered = 0, 0.0, math.inf, 0
+        while self.size and iterations < max_iterations:
+            iterations += 1
+            stepped = checkpoint(self._with_steps())
+            sums = [F.sum(name).alias(name) for name in ("loss", "promise")]
+            # The common shift of all logits, which only the penalty decides.
+            shift = F.sum(F.col("ability") - F.col("vector")[0] - F.col("step")[0]) / F.sum(F.col("users") + 1)
+            totals = stepped.agg(F.max("distance").alias("distance"), shift.alias("shift"), *sums).first()
+            if (left := remaining(totals)) <= tolerance:
+                break
+            if totals.loss > lowest * (1 + 1e-12) and remembered > 1:
+                # The extrapolation overshot, so fall back on the last plain step and start over from there.
+                self.questions, remembered = self._moved(stepped, np.eye(remembered)[-1]), 0
+                continue
+            lowest, remembered = totals.loss, min(remembered + 1, _ACCELERATION_MEMORY)
+            step = F.transform("step", lambda value, index: value + F.when(index == 0, totals.shift).otherwise(0.0))
+            history = F.array_append("history", F.struct("vector", step.alias("step")))
+            stepped = stepped.withColumn("history", F.slice(history, -remembered, remembered))
+            self.questions = self._moved(stepped, self._mixture(stepped, remembered))
+        report = {"iterations": iterations, "converged": left <= tolerance, "remaining": left}
+        users = self._per_block(_user_vectors, "user_id long, answers long, vector array<double>")
+        return Factors(users, self.questions.select("content_id", "answers", "vector")), report
+
+    def _per_block(self, work: Callable[[Iterator[_SolvedUsers], np.ndarray], pa.Table], schema: str) -> DataFrame:
+        ridge = self.ridge
+
+        def solve(users: pa.Table, questions: pa.Table) -> pa.Table:
+            questions = questions.sort_by("content_id")
+            ids, vectors = vector(questions, "content_id"), matrix(questions, "vector")
+            batches = limit_elements(users.to_batches(), "answers", _CELLS_AT_ONCE)
+            return work((_SolvedUsers(batch, ids, vectors, ridge) for batch in batches), ids)
+
+        routed = self.questions.select(F.explode("blocks").alias("block"), "content_id", "vector")
+        users, questions = (side.repartition(self.blocks, "block").groupBy("block") for side in (self.users, routed))
+        return users.cogroup(questions).applyInArrow(solve, schema)
+
+    def _with_steps(self) -> DataFrame:
+        """The questions with the Newton ``step`` from their vector, and their shares of the totals."""
+        names = [f"sum_{index}" for index in range(len(self.ridge) * (len(self.ridge) + 1))] + list(_SHARES)
+        schema = ", ".join(["content_id long", *[f"{name} double" for name in names]])
+        parts = self._per_block(partial(_question_sums, names=names), schema)
+        steps = parts.groupBy("content_id").agg(*[F.sum(name).alias(name) for name in names])
+        schema = "content_id long, step array<double>, stiffness array<double>, " + ", ".join(
+            f"{name} double" for name in ("distance", "promise", "loss", "ability", "users")
+        )
+        steps = steps.join(self.questions.select("content_id", "vector"), "content_id")
+        return self.questions.join(steps.mapInArrow(partial(_question_steps, ridge=self.ridge), schema), "content_id")
+
+    def _mixture(self, stepped: DataFrame, remembered: int) -> np.ndarray:
+        """Anderson acceleration: the weights, adding up to 1, under which the remembered steps cancel best."""
+        if remembered == 1:
+            return np.ones(1)
+
+        def product(one: Column, other: Column) -> Column:
+            return sum(one[index] * other[index] * F.col("stiffness")[index] for index in range(len(self.ridge)))
+
+        steps = F.col("history.step")
+        products = F.flatten(F.transform(steps, lambda one: F.transform(steps, lambda other: product(one, other))))
+        sums = stepped.select(F.posexplode(products)).groupBy("pos").sum("col").collect()
+        gram = np.array([total for _, total in sorted(sums)]).reshape(remembered, remembered)
+        scale = 1 / np.sqrt(np.diag(gram))
+        weights = scale * np.linalg.solve(gram * np.outer(scale, scale) + 1e-12 * np.eye(remembered), scale)
+        return weights / weights.sum()
+
+    def _moved(self, stepped: DataFrame, weights: np.ndarray) -> DataFrame:
+        """The questions at the weighted mean of the places that their remembered steps lead to."""
+
+        def element(index: int) -> Column:
+            places = F.transform("history", lambda past: past["vector"][index] + past["step"][index])
+            return _total(F.zip_with(places, F.lit(weights), lambda place, weight: place * weight))
+
+        moved = F.array(*map(element, range(len(self.ridge))))
+        return stepped.withColumn("vector", moved).select(*self.questions.columns)
 
 
 class _SolvedUsers:
@@ -174,6 +192,7 @@ class _SolvedUsers:
 
     def __init__(self, batch: pa.RecordBatch, ids: np.ndarray, questions: np.ndarray, ridge: np.ndarray):
         content, self.cells = ragged(batch, "content_id")
+        self.user_ids = batch["user_id"]
         self.answers = ragged(batch, "answers")[0]
         self.correct = ragged(batch, "correct")[0]
         self.question = np.searchsorted(ids, content)
@@ -183,11 +202,11 @@ class _SolvedUsers:
         self.vectors = np.zeros((batch.num_rows, len(ridge)))
         for _ in range(_MAX_USER_STEPS):
             self.logit = easiness + np.einsum("ci,ic->c", self.per_cell(self.vectors), inputs)
-            chance = 1 / (1 + np.exp(-self.logit))
+            chance = np.exp(-np.logaddexp(0, -self.logit))
             self.residual = self.correct - self.answers * chance
             self.weight = self.answers * chance * (1 - chance)
             self.curvature = self.per_user(self.weight * inputs[:, None] * inputs).T
-            step = _newton_step(self.per_user(self.residual * inputs).T, self.curvature, self.vectors, ridge)
+            step = _newton_step(self.per_user(self.residual * inputs).T - ridge * self.vectors, self.curvature, ridge)
             if np.abs(step).max() <= _USER_TOLERANCE:
                 break
             self.vectors += step
@@ -219,18 +238,45 @@ class _SolvedUsers:
         return np.vstack([np.ones(len(vectors)), vectors[:, 1:].T])
 
 
-def _newton_step(slope: np.ndarray, curvature: np.ndarray, vectors: np.ndarray, ridge: np.ndarray) -> np.ndarray:
-    return _damped(np.linalg.solve(curvature + np.diag(ridge), (slope - ridge * vectors)[..., None])[..., 0])
-
-
-def _damped(steps: np.ndarray) -> np.ndarray:
-    """Shorten each step of length d to ln(1 + d), which keeps Newton's method from overshooting on log loss."""
+def _user_vectors(batches: Iterator[_SolvedUsers], ids: np.ndarray) -> pa.Table:
+    found = [[users.user_ids, users.per_user(users.answers), array_column(users.vectors)] for users in batches]
+    return pa.concat_tables(pa.table(columns, ["user_id", "answers", "vector"]) for columns in found)
+
+
+def _question_sums(batches: Iterator[_SolvedUsers], ids: np.ndarray, names: Sequence[str]) -> pa.Table:
+    totals = np.zeros((len(names), len(ids)))
+    for users in batches:
+        totals += [np.bincount(users.question, figure, len(ids)) for figure in users.figures()]
+    return pa.table([ids, *totals], ["content_id", *names])
+
+
+def _question_steps(batches: Iterator[pa.RecordBatch], ridge: np.ndarray) -> Iterator[pa.RecordBatch]:
+    width = len(ridge)
+    for batch in batches:
+        sums = np.column_stack([vector(batch, f"sum_{index}") for index in range(width * (width + 1))])
+        vectors, curvature = matrix(batch, "vector"), sums[:, width:].reshape(-1, width, width)
+        slope = sums[:, :width] - ridge * vectors
+        step = _newton_step(slope, curvature, ridge)
+        yield pa.record_batch(
+            {
+                "content_id": batch["content_id"],
+                "step": array_column(step),
+                "stiffness": array_column(np.diagonal(curvature, axis1=1, axis2=2) + ridge),
+                "distance": np.abs(slope[:, 0]) / (1 + vector(batch, "row_sum")),
+                "promise": (slope * step).sum(axis=1) / 2,
+                "loss": vector(batch, "loss") + vectors**2 @ ridge / 2,
+                "ability": batch["ability"],
+                "users": batch["users"],
+            }
+        )
+
+
+def _newton_step(slope: np.ndarray, curvature: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+    """A step of length d is shortened to ln(1 + d), which keeps Newton's method from overshooting on log loss."""
+    steps = np.linalg.solve(curvature + np.diag(ridge), slope[..., None])[..., 0]
     length = np.linalg.norm(steps, axis=1, keepdims=True)
     return steps * np.divide(np.log1p(length), length, out=np.ones_like(length), where=length > 0)
 
 
-def _extrapolate(tried: np.ndarray, proposed: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    """Anderson acceleration: the mix of recent proposals whose remaining corrections cancel best."""
-    corrections = (proposed - tried) * scale
-    mix = np.linalg.lstsq(np.diff(corrections, axis=0).T, corrections[-1], rcond=1e-10)[0]
-    return proposed[-1] - mix @ np.diff(proposed, axis=0)
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

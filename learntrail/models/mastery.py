@@ -11,7 +11,7 @@ Arrays of stretches are indexed by matrix, state before, state after and stretch
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import cache, partial, reduce
+from functools import lru_cache, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from learntrail.functions.arrays import collect_in_order
 from learntrail.functions.numeric import int_div
-from learntrail.models.parameters import collect_parameters
 from learntrail.operators.answers import LABEL, question_parts, question_tags
 from learntrail.operators.batches import array_column, matrix, opens_run, runs, vector
 from learntrail.operators.joins import Lookup
@@ -30,7 +29,6 @@ from learntrail.session import checkpoint
 
 # Results are packed this many to a row, behind a leading 1 bit, and looked up in a table of all such patterns.
 PACK = 8
-MAX_PARTS = 10_000
 
 
 class Parameters(NamedTuple):
@@ -88,10 +86,10 @@ def tag_mastery(answers: DataFrame, questions: DataFrame, parameters: Parameters
 
 
 class PartSequences:
-    """Each user's results per exam part, packed and sorted once for any number of Baum-Welch steps.
+    """Each user's results per exam part, packed once for any number of Baum-Welch steps.
 
-    Attributes:
-        sizes: ``part``, ``sequences`` and ``answers``, one entry per part.
+    A table of parameters has one row per ``part``, with its ``sequences``, its ``answers`` and the fields of
+    :class:`Parameters`.
     """
 
     _KEY = ("part", "user_id", BLOCK)
@@ -107,21 +105,32 @@ class PartSequences:
             .withColumn("index", index)
             .groupBy(*self._KEY, int_div(F.col("index"), PACK).alias("pack"))
             .agg(pattern.alias("pattern"), F.count("*").alias("answers"))
-            .sortWithinPartitions(*self._KEY, "pack")
+            .groupBy(*self._KEY)
+            .agg(collect_in_order("pack", "pattern")["pattern"].alias("patterns"), F.sum("answers").alias("answers"))
         )
         sizes = [F.count_distinct("user_id").alias("sequences"), F.sum("answers").alias("answers")]
-        self.sizes = collect_parameters(self._packed.groupBy("part").agg(*sizes), "part", MAX_PARTS).to_pylist()
+        self._sizes = checkpoint(self._packed.groupBy("part").agg(*sizes))
+        self._parts = self._sizes.count()
 
-    def reestimate(self, current: Mapping[int, Parameters]) -> dict[int, Parameters]:
+    def starting_from(self, parameters: Parameters) -> DataFrame:
+        return self._sizes.withColumns({name: F.lit(value) for name, value in parameters._asdict().items()})
+
+    def reestimate(self, current: DataFrame) -> DataFrame:
         """One Baum-Welch step for every part."""
+        parameters = Lookup(current.select("part", *Parameters._fields), ["part"], self._parts)
+        packs = (
+            parameters.attach(self._packed, "inner", spread_by="user_id")
+            .sortWithinPartitions("part")
+            .select(*self._KEY, *Parameters._fields, F.posexplode("patterns").alias("pack", "pattern"))
+        )
         schema = f"part long, user_id long, {BLOCK} long, figures array<double>"
-        counts = self._packed.mapInArrow(partial(_count_partition, key=self._KEY, current=current), schema)
+        counts = packs.mapInArrow(partial(_count_partition, key=self._KEY), schema)
         if self._has_cut_users:
-            counts = counts.groupBy("part", "user_id").applyInArrow(
-                lambda blocks: _join_blocks(blocks, current), "part long, figures array<double>"
-            )
-        totals = counts.groupBy("part").agg(*[F.sum(F.col("figures")[index]) for index in range(10)])
-        return {part: _maximize(np.array(figures), current[part]) for part, *figures in totals.collect()}
+            counts = parameters.attach(checkpoint(counts), "inner", spread_by=BLOCK).groupBy("part", "user_id")
+            counts = counts.applyInArrow(_join_blocks, "part long, figures array<double>")
+        sums = F.array(*[F.sum(F.col("figures")[index]) for index in range(10)])
+        totals = counts.groupBy(F.col("part").cast("int").alias("part")).agg(sums.alias("counts"))
+        return current.join(totals, "part").withColumns(_maximized(F.col("counts"))).drop("counts")
 
 
 def _multiply(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -194,18 +203,21 @@ def _expected_counts(sequences: np.ndarray, parameters: Parameters) -> np.ndarra
     return (np.concatenate([by_start[0], by_start[1:].sum(axis=1)]) / by_start[0].sum(axis=0)).sum(axis=-1)
 
 
-def _count_partition(
-    batches: Iterator[pa.RecordBatch], key: Sequence[str], current: Mapping[int, Parameters]
-) -> Iterator[pa.RecordBatch]:
+def _parameters_in(rows: pa.RecordBatch | pa.Table, row: int) -> Parameters:
+    return Parameters(*[rows[name][row].as_py() for name in Parameters._fields])
+
+
+def _count_partition(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """The stretch of each block of a user who was cut, and under no user the expected counts of all the others."""
-    table = cache(lambda part: _pattern_table(current[part]))
-    names, totals = ["part", "user_id", BLOCK, "figures"], {}
+    table = lru_cache(maxsize=1)(_pattern_table)
+    names, totals, current = ["part", "user_id", BLOCK, "figures"], {}, {}
 
     def pieces(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         parts = vector(batch, "part")
         entries = vector(batch, "pattern") + (vector(batch, "pack") > 0) * (2 << PACK)
-        stretches = [table(parts[run.start]).take(entries[run], axis=-1) for run in runs(parts)]
-        return np.concatenate(stretches, -1), vector(batch, "answers")
+        current.update({parts[run.start]: _parameters_in(batch, run.start) for run in runs(parts)})
+        stretches = [table(current[parts[run.start]]).take(entries[run], axis=-1) for run in runs(parts)]
+        return np.concatenate(stretches, -1), np.ones(len(batch))
 
     for keys, products, _ in _ordered_products(batches, key, pieces):
         parts, cut = keys[0], keys[-1] > 0
@@ -216,20 +228,22 @@ def _count_partition(
         yield pa.record_batch([[part], *[pa.nulls(1, pa.int64())] * 2, array_column(counts[None])], names)
 
 
-def _join_blocks(blocks: pa.Table, current: Mapping[int, Parameters]) -> pa.Table:
-    part = blocks["part"][0].as_py()
+def _join_blocks(blocks: pa.Table) -> pa.Table:
+    parameters = _parameters_in(blocks, 0)
     figures = matrix(blocks.sort_by(BLOCK), "figures")
     if blocks["user_id"].null_count:
         counts = figures.sum(axis=0)
     else:
-        move = _transition(current[part])
+        move = _transition(parameters)
         whole = reduce(lambda left, right: _multiply(_multiply(left, move), right), figures.reshape(-1, 9, 2, 2, 1))
-        counts = _expected_counts(whole, current[part])
-    return pa.table({"part": [part], "figures": array_column(counts[None])})
+        counts = _expected_counts(whole, parameters)
+    return pa.table({"part": blocks["part"][:1], "figures": array_column(counts[None])})
 
 
-def _maximize(counts: np.ndarray, previous: Parameters) -> Parameters:
+def _maximized(counts: Column) -> dict[str, Column]:
     """Each parameter is one outcome's share of a pair of counts, and stays as it is if both are 0."""
     outcomes = Parameters(p_start=1, p_learn=1, p_forget=0, p_guess=1, p_slip=0)
-    pairs = zip(counts.reshape(5, 2), outcomes, previous)
-    return Parameters(*[float(pair[outcome] / pair.sum()) if pair.sum() else old for pair, outcome, old in pairs])
+    return {
+        name: F.coalesce(F.try_divide(counts[2 * pair + outcome], counts[2 * pair] + counts[2 * pair + 1]), name)
+        for pair, (name, outcome) in enumerate(outcomes._asdict().items())
+    }

@@ -5,18 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PARAMETER_ROWS_SETTING = "spark.learntrail.parameterRows"
-DEFAULT_PARAMETER_ROWS = 2_000_000
-
-
-class TooManyParameters(ValueError):
-    """A table of parameters is too large to give every task a copy."""
-
 
 class SharedModel:
     """A model broadcast together with its code, which a plain broadcast would expect executors to import."""
@@ -32,19 +24,6 @@ class SharedModel:
         return held["model"]
 
 
-def parameter_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(PARAMETER_ROWS_SETTING, str(DEFAULT_PARAMETER_ROWS)))
-
-
-def collect_parameters(table: DataFrame, order: str, max_rows: int | None = None) -> pa.Table:
-    """Fetch a table whose size follows the catalog and not the log, and refuse one that is too large to share."""
-    max_rows = parameter_limit(table.sparkSession) if max_rows is None else max_rows
-    rows = table.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows:
-        raise TooManyParameters(f"a model holds at most {max_rows} rows of parameters by {order}")
-    return rows.sort_by(order)
-
-
 def weights_by_code(feature_weights: DataFrame, features: Sequence[str], last_code: int) -> dict[str, np.ndarray]:
     """Each feature's weights for the codes from 0 to ``last_code``; 0 where the table has none."""
     weights = {feature: np.zeros(last_code + 1) for feature in features}
@@ -52,9 +31,3 @@ def weights_by_code(feature_weights: DataFrame, features: Sequence[str], last_co
     for row in wanted.collect():
         weights[row.feature][row.code] = row.weight
     return weights
-
-
-def index_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The position of each value in the sorted array ``known``; ``len(known)`` for a value that it lacks."""
-    places = np.searchsorted(known, values)
-    return np.where(np.append(known, 0)[places] == values, places, len(known))

@@ -4,46 +4,40 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import re
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field, fields
+from dataclasses import asdict, dataclass, fields
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learntrail.models.correctness import CorrectnessModel, fit_correctness_model
-from learntrail.models.network.architectures import NETWORK_KINDS, Architecture
-from learntrail.models.network.model import Network
-from learntrail.models.network.training import Schedule, Trainer
-from learntrail.operators.answers import question_parts
-from learntrail.operators.examples import prediction_examples, training_examples
-from learntrail.operators.holdout import VALID, Holdout, SplitSettings
-from learntrail.operators.metrics import overall_auc, roc_auc
-from learntrail.session import checkpoint
-from learntrail.sources.store import current_version, latest_version, new_version
+from learntrail.operators.history import with_run_up
+from learntrail.operators.holdout import VALID, SplitSettings, SplitSource, VirtualClock, on_clock, open_split
+from learntrail.operators.metrics import holdout_figures
+from learntrail.session import materialize
+from learntrail.sources.store import current_version, new_version
 
 logger = logging.getLogger(__name__)
 
 LOGISTIC = "logistic"
-MODEL_KINDS = (LOGISTIC, *NETWORK_KINDS)
+MODEL_KINDS = (LOGISTIC,)
 REQUIRED_SETTINGS = ("name", "model", "seed", "window_size")
 
-Model = CorrectnessModel | Network
-
 
 @dataclass(frozen=True)
 class RunSettings:
-    """``stride``, ``architecture`` and ``schedule`` matter for networks only; the last two override their defaults."""
+    """``split_dir`` names a saved split, which then takes the place of the seed and both sizes."""
 
     name: str
     model: str
     seed: int
     window_size: int
-    stride: int | None = None
     valid_size: int | None = None
     epoch_valid_size: int | None = None
-    architecture: Mapping = field(default_factory=dict)
-    schedule: Mapping = field(default_factory=dict)
+    split_dir: str | None = None
 
     def __post_init__(self):
         if self.model not in MODEL_KINDS:
@@ -52,31 +46,24 @@ class RunSettings:
             raise ValueError(f"the run name {self.name!r} cannot be used as a folder name")
         if self.window_size < 1 or self.seed < 0:
             raise ValueError("window_size must be positive, and seed must not be negative")
-        if self.model in NETWORK_KINDS:
-            self.network()
 
     @classmethod
     def from_mapping(cls, settings: Mapping) -> RunSettings:
         """Settings as a file gives them. A missing or misspelt one is an error, never a silent default."""
         if missing := [name for name in REQUIRED_SETTINGS if settings.get(name) is None]:
             raise ValueError(f"missing setting(s): {', '.join(missing)}")
-        _reject_unknown(settings, cls)
-        _reject_unknown(settings.get("architecture", {}), Architecture)
-        _reject_unknown(settings.get("schedule", {}), Schedule)
+        if unknown := sorted(set(settings) - {known.name for known in fields(cls)}):
+            raise ValueError(f"unknown setting(s): {', '.join(unknown)}")
         return cls(**settings)
 
-    def network(self) -> tuple[Architecture, Schedule]:
-        """The network to train and how to train it. Impossible values raise an error."""
-        return Architecture(self.model, self.window_size, **self.architecture), Schedule(**self.schedule)
-
     @property
-    def split(self) -> SplitSettings:
-        return SplitSettings(self.seed, self.valid_size, self.epoch_valid_size)
+    def split(self) -> SplitSource:
+        return self.split_dir or SplitSettings(self.seed, self.valid_size, self.epoch_valid_size)
 
 
 @dataclass(frozen=True)
 class SavedRun:
-    """A finished run. ``report`` has its settings, set sizes and AUCs, and for a network the figures of each epoch."""
+    """A finished run. ``report`` has its settings, set sizes and AUCs."""
 
     spark: SparkSession
     path: str
@@ -85,9 +72,8 @@ class SavedRun:
     def scores(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/scores")
 
-    def model(self) -> Model:
-        kind = CorrectnessModel if self.report["settings"]["model"] == LOGISTIC else Network
-        return kind.load(self.spark, f"{self.path}/model")
+    def model(self) -> CorrectnessModel:
+        return CorrectnessModel.load(self.spark, f"{self.path}/model")
 
 
 def load_run(spark: SparkSession, folder: str) -> SavedRun:
@@ -96,17 +82,14 @@ def load_run(spark: SparkSession, folder: str) -> SavedRun:
     return SavedRun(spark, version.path, version.manifest["report"])
 
 
-def save_run(model: Model, predictions: DataFrame, folder: str, report: dict) -> SavedRun:
+def save_run(model: CorrectnessModel, predictions: DataFrame, folder: str, report: dict) -> SavedRun:
     """Save the model and its holdout scores as one version, and add the scores' sizes and AUCs to ``report``."""
     spark = predictions.sparkSession
     with new_version(spark, folder) as version:
         model.save(spark, f"{version.path}/model")
         predictions.write.parquet(f"{version.path}/scores")
         scores = spark.read.schema(predictions.schema).parquet(f"{version.path}/scores")
-        sets = F.explode(F.array_compact(F.array(F.lit("valid"), F.when(F.col("is_epoch_valid"), "epoch"))))
-        figures = {"valid_rows": 0, "valid_auc": None, "epoch_rows": 0, "epoch_auc": None}
-        for row in roc_auc(scores.withColumn("set", sets), ["set"]).collect():
-            figures |= {f"{row.set}_rows": row.answers, f"{row.set}_auc": row.auc}
+        figures = holdout_figures(scores)
         version.manifest["report"] = report | figures | {"train_rows": report["answers"] - figures["valid_rows"]}
         logger.info("%s: %s", folder, json.dumps(version.manifest["report"]))
     return load_run(spark, folder)
@@ -114,49 +97,36 @@ def save_run(model: Model, predictions: DataFrame, folder: str, report: dict) ->
 
 def evaluate_holdout(answers: DataFrame, questions: DataFrame, output_dir: str, settings: RunSettings) -> SavedRun:
     """Do a whole run, and save it in a folder under ``output_dir`` that is named after it."""
-    folder = f"{output_dir}/{settings.name}"
-    holdout = Holdout(answers, settings.split)
-    train = holdout.training(answers)
+    holdout = open_split(answers, settings.split)
+    model = fit_correctness_model(holdout.training(answers), questions, settings.window_size)
     histories = holdout.validation_histories(answers, settings.window_size)
-    report = {"settings": asdict(settings), "answers": holdout.clock.answers}
-    if settings.model == LOGISTIC:
-        model = fit_correctness_model(train, questions, settings.window_size)
-    else:
-        parts = question_parts(questions)
-        train = parts.attach(train)
-        histories = parts.attach(histories)
-        model, report["epochs"] = _train_network(train, histories, settings, f"{folder}/epochs", report)
-    return save_run(model, model.predict(histories, F.col("split") == VALID, ["is_epoch_valid"]), folder, report)
-
-
-def _reject_unknown(settings: Mapping, kind: type) -> None:
-    if unknown := sorted(set(settings) - {known.name for known in fields(kind)}):
-        raise ValueError(f"unknown setting(s): {', '.join(unknown)}")
-
-
-def _train_network(
-    train: DataFrame, histories: DataFrame, settings: RunSettings, folder: str, identity: dict
-) -> tuple[Network, list[dict]]:
-    """Train, measuring AUC and saving weights and optimizer state after each epoch. An unfinished run resumes."""
-    spark = train.sparkSession
-    size = settings.window_size
-    architecture, schedule = settings.network()
-    run = json.dumps(identity, sort_keys=True)
-    last = latest_version(spark, folder)
-    if last and last.manifest["run"] == run and len(last.manifest["epochs"]) < schedule.epochs:
-        network = Network.load(spark, last.path)
-        epochs = last.manifest["epochs"]
-    else:
-        network = Network.initial(train, architecture, settings.seed)
-        epochs = []
-
-    trainer = Trainer(training_examples(train, size, settings.stride), schedule, settings.seed)
-    epoch_examples = checkpoint(prediction_examples(histories, F.col("is_epoch_valid"), size))
-    for epoch in range(len(epochs) + 1, schedule.epochs + 1):
-        network, loss = trainer.run_epoch(network, epoch)
-        auc = overall_auc(network.score(epoch_examples))
-        epochs = [*epochs, {"epoch_no": epoch, "windows": trainer.windows, "train_loss": loss, "auc": auc}]
-        with new_version(spark, folder, run=run, epochs=epochs) as version:
-            network.save(spark, version.path)
-        logger.info("%s: %s", folder, json.dumps(epochs[-1]))
-    return network, epochs
+    scores = model.predict(histories, F.col("split") == VALID, ["is_epoch_valid"])
+    report = {"settings": asdict(settings), "answers": holdout.count(answers)}
+    return save_run(model, scores, f"{output_dir}/{settings.name}", report)
+
+
+def backtest(
+    answers: DataFrame, questions: DataFrame, split: SplitSettings, folds: int, window_size: int
+) -> tuple[DataFrame, list[int]]:
+    """Predict each of the last ``folds`` periods of the virtual clock with a model trained on all that came before.
+
+    A period is as large as the split's validation set, and fold 1 is the latest. Returns the scores with their
+    ``fold``, and the size of each fold's training set.
+    """
+    clock = VirtualClock(answers, split.seed)
+    size = split.sizes(clock.answers)[0]
+    if folds < 1 or 0 < clock.answers <= folds * size:
+        raise ValueError(f"{clock.answers} answers do not allow {folds} folds of {size}")
+    ranks = [fold * size for fold in range(1, folds + 1)]
+    times = clock.latest_times(answers, set(ranks))
+    cuts = [times[rank] for rank in ranks]
+    timed, time = clock.virtual_time(answers, reused=True), F.col("virtual_time")
+
+    scores = []
+    for fold, (cut, end) in enumerate(zip(cuts, [math.inf, *cuts]), start=1):
+        model = fit_correctness_model(timed.filter(time <= cut), questions, window_size)
+        active = clock.starts(on_clock("last_timestamp") > cut).attach(timed.filter(time <= end), "left_semi")
+        histories = materialize(with_run_up(active, time > cut, window_size).withColumn("fold", F.lit(fold)))
+        scores.append(model.predict(histories, time > cut, ["fold"]))
+    train_rows = timed.agg(*[F.count_if(time <= cut) for cut in cuts]).first()
+    return reduce(DataFrame.union, scores).select("row_id", "user_id", "fold", "label", "probability"), list(train_rows)

@@ -2,39 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from learntrail.functions.tokens import QUESTION_OFFSET
 from learntrail.operators.batches import array_column, matrix
 from learntrail.operators.examples import EXAMPLE_ARRAYS
+from learntrail.session import materialize, task_count
 
 SequenceModel = Callable[[Mapping[str, np.ndarray]], np.ndarray]
 
+BATCH_SIZE = 128
+GROUP_EXAMPLES = 10_000
+
 
 def score_sequences(
-    examples: DataFrame, load_model: Callable[[], SequenceModel], keep: Sequence[str], batch_size: int = 128
+    examples: DataFrame, load_model: Callable[[], SequenceModel], keep: Sequence[str], batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """The columns ``keep`` of each example, and its ``logits``.
 
     ``load_model`` runs once per task. The model that it returns gets the seven example arrays by name, each as a
     matrix with up to ``batch_size`` rows, and returns a matrix of the same shape.
     """
-    keep = list(keep)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load_model()
-        for batch in batches:
-            for start in range(0, batch.num_rows, batch_size):
-                rows = batch.slice(start, batch_size)
-                arrays = {name: matrix(rows, name) for name in EXAMPLE_ARRAYS}
-                logits = np.asarray(model(arrays), np.float64)
-                if logits.shape != arrays["input_ids"].shape:
-                    raise ValueError(f"expected one logit per slot, got an array of shape {logits.shape}")
-                yield rows.select(keep).append_column("logits", array_column(logits))
+    inputs, schema = _inputs(examples, keep)
+    return inputs.mapInArrow(lambda batches: _score(load_model(), batches, keep, batch_size), schema)
+
+
+def score_with_question_weights(
+    examples: DataFrame, weights: DataFrame, build_model: Callable[[pa.Table], SequenceModel], keep: Sequence[str]
+) -> DataFrame:
+    """:func:`score_sequences` for a model whose ``weights`` are a table of any size, keyed by ``question_id``.
+
+    Examples are dealt into groups, and ``build_model`` gets only the rows of the questions in one group.
+    """
+    inputs, schema = _inputs(examples, keep)
+    inputs = materialize(inputs)
+    groups = max(math.ceil(inputs.count() / GROUP_EXAMPLES), 4 * task_count(examples.sparkSession))
+    inputs = inputs.withColumn("_group", F.pmod(F.xxhash64(*keep), groups))
+    asked = inputs.select(F.col("_group").alias("_asker"), F.explode("input_ids").alias("input_id")).distinct()
+    needed = asked.join(weights, F.col("input_id") == F.col("question_id") + QUESTION_OFFSET)
 
+    def score(rows: pa.Table, own: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_score(build_model(own), rows.to_batches(), keep, 8 * BATCH_SIZE))
+
+    return inputs.groupBy("_group").cogroup(needed.groupBy("_asker")).applyInArrow(score, schema)
+
+
+def _inputs(examples: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, StructType]:
     schema = StructType([*examples.select(*keep).schema, StructField("logits", ArrayType(DoubleType()))])
-    return examples.select(*dict.fromkeys([*keep, *EXAMPLE_ARRAYS])).mapInArrow(score, schema)
+    return examples.select(*dict.fromkeys([*keep, *EXAMPLE_ARRAYS])), schema
+
+
+def _score(
+    model: SequenceModel, batches: Iterable[pa.RecordBatch], keep: Sequence[str], batch_size: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, batch_size):
+            rows = batch.slice(start, batch_size)
+            arrays = {name: matrix(rows, name) for name in EXAMPLE_ARRAYS}
+            logits = np.asarray(model(arrays), np.float64)
+            if logits.shape != arrays["input_ids"].shape:
+                raise ValueError(f"expected one logit per slot, got an array of shape {logits.shape}")
+            yield rows.select(list(keep)).append_column("logits", array_column(logits))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learntrail.functions.arrays import collect_in_order, drop_last, pad_right
-from learntrail.functions.numeric import int_div
+from learntrail.functions.numeric import int_div, real_slots
 from learntrail.functions.timing import lag_minutes
 from learntrail.functions.tokens import PAD_ID, START_ID, START_TIME, shifted_responses
 from learntrail.operators.answers import LABEL, with_model_inputs
@@ -44,6 +44,17 @@ def training_examples(answers: DataFrame, size: int = WINDOW_SIZE, stride: int |
     return pad_and_mask(windows, size).select(*WINDOW_KEY, *EXAMPLE_ARRAYS, "target")
 
 
+def unknown_questions(examples: DataFrame) -> DataFrame:
+    """How many answers in training examples have no category, and to how many questions. Overlaps count once."""
+    places = F.transform("category_ids", lambda category, slot: F.when(category == PAD_ID, slot))
+    real = F.slice(places, 1, real_slots(F.col("attention_mask")))
+    slots = examples.select(*WINDOW_KEY, "input_ids", F.explode(F.array_compact(real)).alias("slot"))
+    return slots.agg(
+        F.count_distinct("user_id", F.col("window_start") + F.col("slot")).alias("unknown_question_answers"),
+        F.count_distinct(F.get("input_ids", "slot")).alias("unknown_questions"),
+    )
+
+
 def prediction_contexts(
     answers: DataFrame, is_target: Column, size: int = WINDOW_SIZE, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -6,10 +6,11 @@ that shared virtual clock are held out, which yields both continuing users and n
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learntrail.functions.numeric import or_zero
@@ -18,6 +19,7 @@ from learntrail.operators.joins import Lookup
 from learntrail.operators.ordering import POSITION, user_blocks
 from learntrail.operators.quantiles import values_at_ranks
 from learntrail.session import checkpoint, materialize, task_count
+from learntrail.sources.store import current_version, publish, version_rows
 
 TRAIN = "train"
 VALID = "valid"
@@ -53,6 +55,8 @@ class SplitSettings:
 
 
 DEFAULT_SPLIT = SplitSettings()
+# The settings for a new split, or the folder of a saved one.
+SplitSource = SplitSettings | str
 
 
 def user_draw(seed: int) -> Column:
@@ -99,29 +103,38 @@ class VirtualClock:
         timed = _timed(starts.attach(answers))
         return materialize(timed) if reused and not starts.is_small else timed
 
+    def latest_times(self, answers: DataFrame, ranks: set[int]) -> dict[int, float]:
+        """The virtual times at 0-based ranks counted from the latest answer."""
+
+        def latest(times: DataFrame, wanted: set[int], earliest: float) -> dict[int, float]:
+            ages = times.select((-F.col("time")).alias("age"))
+            found = values_at_ranks(ages, {"age": wanted}, {"age": (-self.end, -earliest)})
+            return {rank: 0.0 - found["age", rank] for rank in wanted}
+
+        if not self.answers:
+            return dict.fromkeys(ranks, 0.0)
+        time = on_clock("timestamp").alias("time")
+        ending = on_clock("last_timestamp")
+        deepest = max(ranks)
+        if self.users <= deepest:
+            return latest(self.starts().attach(answers).select(time), ranks, 0.0)
+        # Every user ends with an answer, so the k-th latest answer is no earlier than the k-th latest ending.
+        earliest = latest(self.spans.select(ending.alias("time")), {deepest}, 0.0)[deepest]
+        contenders = self.starts(ending >= earliest).attach(answers, "inner").select(time)
+        return latest(materialize(contenders.filter(F.col("time") >= earliest)), ranks, earliest)
+
 
 def on_clock(timestamp: str) -> Column:
     """A timestamp column on the shared clock, for rows that have their user's ``virtual_start``."""
     return F.col(timestamp) + F.col("virtual_start")
 
 
-class Holdout:
-    """The exact cuts of a holdout, and the means to apply them.
+class Split(ABC):
+    """The two cuts of a holdout on the virtual clock, and the means to apply them."""
 
-    Validation is everything strictly later than the ``valid_size + 1``-th latest answer, so simultaneous answers stay
-    together and the set can come out smaller than asked. The per-epoch set is its earliest part.
-    """
-
-    def __init__(self, answers: DataFrame, settings: SplitSettings = DEFAULT_SPLIT, draws: DataFrame | None = None):
-        self.clock = VirtualClock(answers, settings.seed, draws)
-        self.valid_size, self.epoch_valid_size = settings.sizes(self.clock.answers)
-        self._after_epoch = self.valid_size - self.epoch_valid_size
-        ranks = {max(later - step, 0) for later in (self.valid_size, self._after_epoch) for step in (0, 1)}
-        self._latest = self._latest_times(answers, ranks) if self.clock.answers else dict.fromkeys(ranks, 0.0)
-        self.valid_after = self._latest[self.valid_size]
-        self.epoch_before = self._latest[max(self._after_epoch - 1, 0)]
-        # Each of these users owns a validation answer, so there are at most valid_size of them.
-        self._held_out = self.clock.starts(self.is_valid(on_clock("last_timestamp")), self.valid_size)
+    seed: int
+    valid_after: float | None
+    epoch_before: float | None
 
     def is_valid(self, virtual_time: Column) -> Column:
         return F.coalesce(virtual_time > self.valid_after, F.lit(False))
@@ -131,25 +144,75 @@ class Holdout:
         valid = self.is_valid(virtual_time)
         return {
             "split": F.when(valid, VALID).otherwise(TRAIN),
-            "is_epoch_valid": valid & (virtual_time < self.epoch_before),
+            "is_epoch_valid": F.coalesce(valid & (virtual_time < self.epoch_before), F.lit(False)),
         }
 
+    @abstractmethod
     def split(self, answers: DataFrame) -> DataFrame:
         """All answers with their :meth:`marks`."""
-        return self._marked(answers, "left")
+
+    @abstractmethod
+    def of_held_out_users(self, answers: DataFrame) -> DataFrame:
+        """The part of :meth:`split` that belongs to users with a validation answer."""
+
+    def count(self, answers: DataFrame) -> int:
+        return answers.count()
 
     def training(self, answers: DataFrame) -> DataFrame:
         return self.split(answers).filter(F.col("split") == TRAIN)
 
     def validation(self, answers: DataFrame) -> DataFrame:
-        return self._marked(answers, "inner").filter(F.col("split") == VALID)
+        return self.split(answers).filter(F.col("split") == VALID)
 
     def validation_histories(self, answers: DataFrame, window_size: int = WINDOW_SIZE) -> DataFrame:
         """The marked validation answers, and as many training answers before them as their windows reach.
 
         The size of this table follows the validation set and not the log, so it is stored for the steps that follow.
         """
-        return materialize(with_run_up(self._marked(answers, "inner"), F.col("split") == VALID, window_size))
+        return materialize(with_run_up(self.of_held_out_users(answers), F.col("split") == VALID, window_size))
+
+
+class Holdout(Split):
+    """The exact split of one log.
+
+    Validation is everything strictly later than the ``valid_size + 1``-th latest answer, so simultaneous answers stay
+    together and the set can come out smaller than asked. The per-epoch set is its earliest part.
+    """
+
+    def __init__(self, answers: DataFrame, settings: SplitSettings = DEFAULT_SPLIT, draws: DataFrame | None = None):
+        self.seed = settings.seed
+        self.clock = VirtualClock(answers, settings.seed, draws)
+        self.valid_size, self.epoch_valid_size = settings.sizes(self.clock.answers)
+        self._after_epoch = self.valid_size - self.epoch_valid_size
+        ranks = {max(later - step, 0) for later in (self.valid_size, self._after_epoch) for step in (0, 1)}
+        self._latest = self.clock.latest_times(answers, ranks)
+        self.valid_after = self._latest[self.valid_size]
+        self.epoch_before = self._latest[max(self._after_epoch - 1, 0)]
+        # Each of these users owns a validation answer, so there are at most valid_size of them.
+        self._held_out = self.clock.starts(self.is_valid(on_clock("last_timestamp")), self.valid_size)
+
+    def split(self, answers: DataFrame) -> DataFrame:
+        return self._marked(answers, "left")
+
+    def of_held_out_users(self, answers: DataFrame) -> DataFrame:
+        return self._marked(answers, "inner")
+
+    def count(self, answers: DataFrame) -> int:
+        return self.clock.answers
+
+    def save(self, folder: str) -> None:
+        """Store every user's start, the cuts and their settings, for :class:`SavedSplit`."""
+        publish(
+            self.clock.spans.select("user_id", "virtual_start"),
+            folder,
+            seed=self.seed,
+            valid_size=self.valid_size,
+            epoch_valid_size=self.epoch_valid_size,
+            users=self.clock.users,
+            end=self.clock.end,
+            valid_after=self.valid_after if self.clock.answers else None,
+            epoch_before=self.epoch_before if self.valid_size else None,
+        )
 
     def assignments(self, answers: DataFrame) -> DataFrame:
         """Each answer's ``virtual_time`` and :meth:`marks`, and for validation answers the :func:`validation_index`."""
@@ -163,7 +226,7 @@ class Holdout:
     def describe(self, answers: DataFrame) -> DataFrame:
         """One row with the :meth:`thresholds`, the set sizes, the users in validation and those not in training."""
         valid_from, epoch_until = (F.lit(cut).cast("double") for cut in self.thresholds())
-        return split_sizes(self._marked(answers, "inner"), by=["user_id"]).agg(
+        return split_sizes(self.of_held_out_users(answers), by=["user_id"]).agg(
             valid_from.alias("valid_from"),
             epoch_until.alias("epoch_until"),
             (self.clock.answers - or_zero(F.sum("valid_rows"))).alias("train_rows"),
@@ -186,23 +249,36 @@ class Holdout:
     def _marked(self, answers: DataFrame, how: str) -> DataFrame:
         return self._held_out.attach(answers, how).withColumns(self.marks(on_clock("timestamp"))).drop("virtual_start")
 
-    def _latest_times(self, answers: DataFrame, ranks: set[int]) -> dict[int, float]:
-        """The virtual times at 0-based ranks counted from the latest answer."""
 
-        def latest(times: DataFrame, wanted: set[int], earliest: float) -> dict[int, float]:
-            ages = times.select((-F.col("time")).alias("age"))
-            found = values_at_ranks(ages, {"age": wanted}, {"age": (-self.clock.end, -earliest)})
-            return {rank: 0.0 - found["age", rank] for rank in wanted}
+class SavedSplit(Split):
+    """A split as :meth:`Holdout.save` stored it. Its clock and cuts stay put however the log has changed since.
 
-        time = on_clock("timestamp").alias("time")
-        ending = on_clock("last_timestamp")
-        deepest = max(ranks)
-        if self.clock.users <= deepest:
-            return latest(self.clock.starts().attach(answers).select(time), ranks, 0.0)
-        # Every user ends with an answer, so the k-th latest answer is no earlier than the k-th latest ending.
-        earliest = latest(self.clock.spans.select(ending.alias("time")), {deepest}, 0.0)[deepest]
-        contenders = self.clock.starts(ending >= earliest).attach(answers, "inner").select(time)
-        return latest(materialize(contenders.filter(F.col("time") >= earliest)), ranks, earliest)
+    A user who was not in the log then starts where the saved clock ends.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        version = current_version(spark, folder)
+        saved = version.manifest
+        self.seed, self.valid_after, self.epoch_before = saved["seed"], saved["valid_after"], saved["epoch_before"]
+        self._starts = Lookup(version_rows(spark, version), ["user_id"], saved["users"])
+        self._end = float(saved["end"])
+
+    def timed(self, answers: DataFrame) -> DataFrame:
+        """All answers with their ``virtual_time`` and :meth:`marks`."""
+        timed = _timed(self._starts.attach(answers).fillna({"virtual_start": self._end}))
+        return timed.withColumns(self.marks(F.col("virtual_time")))
+
+    def split(self, answers: DataFrame) -> DataFrame:
+        return self.timed(answers).drop("virtual_time")
+
+    def of_held_out_users(self, answers: DataFrame) -> DataFrame:
+        users = Lookup(checkpoint(self.validation(answers).select("user_id").distinct()), ["user_id"])
+        return self.split(materialize(users.attach(answers, "left_semi")))
+
+
+def open_split(answers: DataFrame, source: SplitSource = DEFAULT_SPLIT) -> Split:
+    """The split of ``answers`` under some settings, or the one that is saved in a folder."""
+    return Holdout(answers, source) if isinstance(source, SplitSettings) else SavedSplit(answers.sparkSession, source)
 
 
 def validation_index(valid: DataFrame, max_rows: int | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from learntrail.operators.skew import take_sample
 
 BROADCAST_BYTES_SETTING = "spark.learntrail.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
+STREAM_SALTS = 16
 _WORD = 8
 
 
@@ -55,7 +56,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     Only the table rows of hot keys are repeated. There are at most as many hot keys as blocks of work, which bounds
     the list that is broadcast.
     """
-    key_hash = F.xxhash64(*keys).alias("_key")
+    # Equal values hash alike only if their types are equal too.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(kind) for key, kind in rows.select(*keys).dtypes]).alias("_key")
     sample = take_sample(rows.select(key_hash))
     hot = [(key, math.ceil(n / sample.per_block)) for (key,), n in Counter(sample.rows).items() if n > sample.per_block]
     if not hot:
@@ -83,7 +85,10 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         if rows.isStreaming:
-            return rows.join(self.table, self.keys, how)
+            # A stream cannot be sampled for hot keys, so every key is spread.
+            repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+            salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), STREAM_SALTS))
+            return salted.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
         return salted_join(rows, self.table, self.keys, how, spread_by)
 
     def attach_shuffled(

@@ -67,9 +67,13 @@ def auc_of_tallies(tallies: DataFrame, by: Sequence[str], score: str) -> DataFra
     )
 
 
-def overall_auc(scored: DataFrame) -> float | None:
-    """The AUC of ``probability`` against ``label`` as a number."""
-    return roc_auc(scored).first()["auc"]
+def holdout_figures(scores: DataFrame) -> dict:
+    """The size and AUC of all validation scores, and of those marked ``is_epoch_valid``."""
+    sets = F.explode(F.array_compact(F.array(F.lit("valid"), F.when(F.col("is_epoch_valid"), "epoch"))))
+    figures = {"valid_rows": 0, "valid_auc": None, "epoch_rows": 0, "epoch_auc": None}
+    for row in roc_auc(scores.withColumn("set", sets), ["set"]).collect():
+        figures |= {f"{row.set}_rows": row.answers, f"{row.set}_auc": row.auc}
+    return figures
 
 
 def masked_log_loss(outputs: DataFrame, by: Sequence[str], example: Sequence[str]) -> DataFrame:

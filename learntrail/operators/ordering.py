@@ -22,7 +22,7 @@ from pyspark.sql.types import IntegralType, StructType
 from learntrail.functions.arrays import literal_array
 from learntrail.functions.numeric import or_zero
 from learntrail.operators.skew import Sample, take_sample
-from learntrail.session import checkpoint
+from learntrail.session import checkpoint, task_count
 
 BLOCK = "_block"
 POSITION = "position"
@@ -198,7 +198,12 @@ def top_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     """The first ``count`` rows of each group, numbered from 1 as ``place``.
 
     Spark applies the limit before the shuffle too, so a large group sends only ``count`` rows per input partition.
+    It does so only up to a threshold; above that, random shares of each group are limited first.
     """
+    spark = df.sparkSession
+    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        shares = Window.partitionBy(*keys, F.pmod(F.xxhash64(*df.columns), task_count(spark))).orderBy(*order)
+        df = df.withColumn("place", F.row_number().over(shares)).filter(F.col("place") <= count)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("place", place).filter(F.col("place") <= count)
 

@@ -17,13 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learntrail.functions.numeric import or_zero
 from learntrail.operators.answers import LABEL
-from learntrail.operators.batches import array_column, matrix, ragged, vector
+from learntrail.operators.batches import array_column, keep_freed_memory, positions_within, ragged, runs, vector
 from learntrail.operators.joins import Lookup
 from learntrail.operators.ordering import POSITION, Blocks
 from learntrail.session import checkpoint, materialize, task_count
 
 TILE_COUNTERS = 32_000_000
+SHARD_PAIRS = 2_000_000_000
+_PAIRS_AT_ONCE = 1 << 18
 _RESULT_SCHEMA = "code long, place int, other_code long, learners long, correlation double"
 
 
@@ -32,7 +35,8 @@ def similar_questions(
 ) -> DataFrame:
     """Each question's ``count`` partners with the highest Pearson correlation of users' first results.
 
-    ``shards`` is the number of tasks that share the users of one tile; by default it follows the cluster's size.
+    ``shards`` is the number of tasks that share the users of one tile. By default each of them counts far more pairs
+    than its tile has cells, and it passes on only the cells that are not zero.
     """
     first = F.min_by(LABEL, F.struct("timestamp", "row_id")).alias("label")
     results = materialize(answers.groupBy("user_id", "content_id").agg(first))
@@ -44,9 +48,9 @@ def similar_questions(
     numbered = Blocks(eligible, [], "content_id", max_rows=questions).numbered()
     codes = numbered.select("content_id", F.col(POSITION).alias("code"))
 
-    tasks = task_count(answers.sparkSession)
-    tiles = max(math.ceil(4 * questions**2 / TILE_COUNTERS), min(tasks, 8))
-    shards = shards or max(tasks // tiles, 1)
+    tiles = max(min(math.ceil(4 * questions**2 / TILE_COUNTERS), questions), min(task_count(answers.sparkSession), 8))
+    pairs = results.groupBy("user_id").count().agg(or_zero(F.sum(F.pow("count", 2)))).first()[0]
+    shards = shards or max(math.ceil(pairs / tiles / SHARD_PAIRS), 1)
     gram = _Gram(questions, tiles, count, min_learners)
     profiles = (
         Lookup(codes, ["content_id"], questions)
@@ -62,7 +66,7 @@ def similar_questions(
     if shards == 1:
         best = profiles.mapInArrow(lambda batches: gram.best_partners(gram.tile_rows(batches)), _RESULT_SCHEMA)
     else:
-        parts = profiles.mapInArrow(gram.tile_rows, "code long, counts array<int>")
+        parts = profiles.mapInArrow(gram.tile_rows, "code long, cells array<long>, counts array<int>")
         best = parts.repartition("code").sortWithinPartitions("code").mapInArrow(gram.best_partners, _RESULT_SCHEMA)
     named = best.join(codes, "code").join(codes.toDF("other_id", "other_code"), "other_code")
     return named.select("content_id", "place", "other_id", "learners", "correlation")
@@ -79,25 +83,33 @@ class _Gram:
 
     def tile_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Accumulate the users of one partition, who all belong to one tile, into that tile's rows."""
-        rows = math.ceil(self.questions / self.tiles)
-        counts = np.zeros((2 * rows, 2 * self.questions), np.int32)
+        keep_freed_memory()
+        counts = np.zeros((math.ceil(self.questions / self.tiles), 4 * self.questions), np.int32)
         tile = 0
         for batch in batches:
             tile = batch.column("tile")[0].as_py()
             outcomes, lengths = ragged(batch, "outcomes")
-            for own in np.split(outcomes.astype(np.intp), np.cumsum(lengths)[:-1]):
-                anchors = own[own // 2 % self.tiles == tile]
-                counts[(anchors // 2 // self.tiles * 2 + anchors % 2)[:, None], own] += 1
-        for row, cells in enumerate(counts.reshape(rows, 4 * self.questions)):
-            if cells.any():
-                yield pa.record_batch({"code": [row * self.tiles + tile], "counts": array_column(cells[None])})
+            user, place = positions_within(lengths)
+            # Each outcome in the tile pairs with all outcomes of its user.
+            anchors = np.flatnonzero(outcomes // 2 % self.tiles == tile)
+            own = outcomes[anchors].astype(np.intp)
+            origins = (own // 2 // self.tiles * 2 + own % 2) * 2 * self.questions
+            firsts, sizes = anchors - place[anchors], lengths[user[anchors]]
+            for some in runs(np.cumsum(sizes) // _PAIRS_AT_ONCE):
+                ends = np.cumsum(sizes[some])
+                partners = np.arange(ends[-1]) + np.repeat(firsts[some] + sizes[some] - ends, sizes[some])
+                np.add.at(counts.ravel(), np.repeat(origins[some], sizes[some]) + outcomes[partners], np.int32(1))
+        for row in np.flatnonzero(counts.any(axis=1)):
+            cells = np.flatnonzero(counts[row])[None]
+            found = {"cells": array_column(cells), "counts": array_column(counts[row][cells])}
+            yield pa.record_batch({"code": [row * self.tiles + tile], **found})
 
     def best_partners(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add up the consecutive rows of each question and rank its partners."""
-        rows = (row for batch in batches for row in zip(vector(batch, "code"), matrix(batch, "counts")))
+        rows = (row for batch in batches for row in zip(*[vector(batch, name) for name in batch.column_names]))
         for code, parts in groupby(rows, key=lambda row: row[0]):
-            counts = sum(cells.astype(float) for _, cells in parts).reshape(2, self.questions, 2)
-            (neither, other_only), (own_only, both) = counts.transpose(0, 2, 1)
+            counts = sum(np.bincount(cells, users, 4 * self.questions) for _, cells, users in parts)
+            (neither, other_only), (own_only, both) = counts.reshape(2, self.questions, 2).transpose(0, 2, 1)
             learners = neither + other_only + own_only + both
             spread = (own_only + both) * (neither + other_only) * (other_only + both) * (neither + own_only)
             spread[code] = 0

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learntrail.functions.numeric import int_div, or_zero
+from learntrail.functions.numeric import or_zero
 from learntrail.operators.answers import LABEL, PRIOR_ELAPSED, questions_only
 from learntrail.operators.history import WINDOW_SIZE, with_run_up
 from learntrail.operators.joins import Lookup, attach
+from learntrail.operators.pruning import KeySelection, within_ranges
 from learntrail.operators.questions import question_counts
 from learntrail.operators.windows import WINDOW_KEY, train_windows
 from learntrail.session import checkpoint, materialize
 from learntrail.sources.schemas import INTERACTIONS
-from learntrail.sources.store import DELETED, KeyedTable
+from learntrail.sources.store import DELETED, KeyedTable, latest_version
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -43,19 +44,27 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return feed.groupBy("row_id").agg(*latest, F.max("delivery_id").alias("delivery_id"))
 
 
-def new_answer_histories(log: DataFrame, feed: DataFrame, window_size: int = WINDOW_SIZE) -> DataFrame:
-    """The answers that ``feed`` adds to ``log`` (``is_new``), among the corrected answers that their windows reach.
+def merged_log(log: DataFrame, feed: DataFrame) -> DataFrame:
+    """The log with the feed applied: per ``row_id`` the feed's latest version, or else the log's row."""
+    winners = materialize(latest_versions(feed).select(*INTERACTIONS))
+    return winners.unionByName(attach(log, winners.select("row_id"), ["row_id"], "left_anti"))
+
 
-    The size of this table follows the feed and how far back it goes, so it is stored for the steps that follow.
+def delivered_histories(
+    log: DataFrame, feed: DataFrame, window_size: int = WINDOW_SIZE, with_corrections: bool = False
+) -> DataFrame:
+    """The answers that ``feed`` adds to ``log`` (``is_target``), among the merged answers that their windows reach.
+
+    ``with_corrections`` makes targets of the answers that it corrects, too. The size of this table follows the feed
+    and how far back it goes, so it is stored for the steps that follow.
     """
     winners = materialize(latest_versions(feed).select(*INTERACTIONS))
-    touched = Lookup(winners.select("row_id"), ["row_id"])
-    log = log.withColumn("is_new", F.lit(False))
-    corrected = touched.attach(log.select("row_id", "is_new"), "left_semi")
-    delivered = materialize(questions_only(winners).join(corrected, "row_id", "left").fillna(True, ["is_new"]))
-    firsts = checkpoint(delivered.filter("is_new").groupBy("user_id").agg(F.min("timestamp").alias("since")))
-    merged = delivered.unionByName(touched.attach(questions_only(log), "left_anti"))
-    affected = attach(merged, firsts, ["user_id"], "inner")
+    touched = KeySelection(winners.select("row_id"), "row_id")
+    corrected = touched.pick(log.select("row_id", F.lit(with_corrections).alias("is_target")), "row_id")
+    delivered = materialize(questions_only(winners).join(corrected, "row_id", "left").fillna(True, ["is_target"]))
+    firsts = checkpoint(delivered.filter("is_target").groupBy("user_id").agg(F.min("timestamp").alias("since")))
+    untouched = touched.lookup.attach(questions_only(log), "left_anti").withColumn("is_target", F.lit(False))
+    affected = attach(delivered.unionByName(untouched), firsts, ["user_id"], "inner")
     return materialize(with_run_up(affected, F.col("timestamp") >= F.col("since"), window_size).drop("since"))
 
 
@@ -67,12 +76,18 @@ class StoredLog:
     """
 
     def __init__(self, initial: DataFrame, folder: str):
-        self.table = KeyedTable(initial.withColumn("delivery_id", F.lit(None).cast("long")), folder, ["row_id"])
+        undelivered = initial.withColumn("delivery_id", F.lit(None).cast("long"))
+        self.table = KeyedTable(undelivered, folder, ["row_id"], clustered=True)
 
     def store_initial(self) -> None:
-        """Copy the initial rows into the folder, unless it already holds a log."""
-        if self.table.is_unwritten():
-            self.table.replace(self.table.initial)
+        """Copy the initial rows into the folder, under any updates so far, unless it already holds a whole log."""
+        if self.table.rests_on_initial():
+            self.table.replace(self.table.read())
+
+    def version(self) -> int:
+        """The number to give :meth:`changes_after` for the changes from now on."""
+        latest = latest_version(self.table.spark, self.table.folder)
+        return latest.number if latest else -1
 
     def rows(self) -> DataFrame:
         return self.table.read().select(*INTERACTIONS)
@@ -80,10 +95,10 @@ class StoredLog:
     def merge(self, feed: DataFrame) -> DataFrame:
         """Upsert the latest version of each row in ``feed``. Returns the merged log with each row's ``action``."""
         winners = materialize(latest_versions(feed))
-        touched = Lookup(winners.select("row_id"), ["row_id"])
+        touched = KeySelection(winners.select("row_id"), "row_id")
         before = self.rows()
         row = F.struct(*INTERACTIONS)
-        replaced = self.table.read(lambda rows: touched.attach(rows, "left_semi")).select(
+        replaced = self.table.read(lambda rows: touched.pick(rows, "row_id")).select(
             "row_id", row.alias("previous"), F.col("delivery_id").alias("stored_delivery")
         )
         newer = F.col("stored_delivery").isNull() | (F.col("delivery_id") > F.col("stored_delivery"))
@@ -110,7 +125,7 @@ class StoredQuestionCounts:
         self.log = log
         self.table = KeyedTable(question_counts(log.rows()), folder, ["content_id"])
         if self.table.is_unwritten():
-            self.table.replace(self.table.initial, log_version=log.changes_after(-1)[1])
+            self.table.replace(self.table.initial, log_version=log.version())
 
     def refresh(self) -> DataFrame:
         """Catch up with the log. Returns the counts with ``attempts_change`` and ``correct_change``."""
@@ -127,14 +142,18 @@ class StoredQuestionCounts:
 
 
 class StoredWindows:
-    """The windows of all users. They are cut once; after that a history is cut again only from where it changed."""
+    """The windows of all users. They are cut once; after that a history is cut again only from where it changed.
+
+    Stored windows hold all that matters of their answers, so a refresh needs the log's changes but not the log.
+    """
 
     def __init__(self, log: StoredLog, folder: str, size: int = WINDOW_SIZE):
         self.log = log
         self.size = size
-        self.table = KeyedTable(self._cut(log.rows().limit(0)), folder, WINDOW_KEY)
+        answers = questions_only(log.rows())
+        self.table = KeyedTable(self._with_end(self._cut(answers.limit(0))), folder, WINDOW_KEY, clustered=True)
         if self.table.is_unwritten():
-            self.table.replace(self._cut(log.rows()), log_version=log.changes_after(-1)[1], size=size)
+            self.table.replace(self._with_end(self._cut(answers)), log_version=log.version(), size=size)
         if self.table.notes()["size"] != size:
             raise ValueError(f"{folder} holds windows of size {self.table.notes()['size']}, not {size}")
 
@@ -143,32 +162,39 @@ class StoredWindows:
         changes, version = self.log.changes_after(self.table.notes()["log_version"])
         if changes is None:
             return self._differences(self.table.initial, self.table.initial)
-        anchors = self._anchors(questions_only(changes))
-        start, origin = F.col("window_start"), or_zero("anchor.window_start")
-        old = self._stored_of(anchors).filter(start >= origin)
-        from_anchor = F.col("anchor").isNull() | (F.struct("timestamp", "row_id") >= F.col("anchor.first"))
-        recut = self._cut(materialize(anchors.attach(self.log.rows(), "inner").filter(from_anchor).drop("anchor")))
-        new = anchors.attach(recut, "inner", spread_by="window_start").withColumn("window_start", start + origin)
-        differences = self._differences(old, new).withColumn(DELETED, F.col("action") == "removed")
-        return self.table.upsert(differences, log_version=version, size=self.size).drop(DELETED)
-
-    def _anchors(self, changed_answers: DataFrame) -> Lookup:
-        """Per affected user, the last full window on the regular grid that lies before all of their changes."""
+        columns = ["user_id", *WINDOW_CONTENT.values()]
+        changes = questions_only(changes).select(*columns, "sign")
+        origins = self._origins(changes)
+        in_range = within_ranges(origins.table.withColumn("high", F.lit(2**63 - 1)), "user_id", "window_start")
+
+        def with_origin(windows: DataFrame) -> DataFrame:
+            return origins.attach(windows, "inner", spread_by="window_start")
+
+        start, origin = F.col("window_start"), F.col("low")
+        old = materialize(self.table.read(lambda rows: with_origin(rows.filter(in_range)).filter(start >= origin)))
+        slots = F.arrays_zip(*[F.col(array).alias(column) for array, column in WINDOW_CONTENT.items()])
+        held = old.select("user_id", F.inline(slots), F.lit(1).alias("sign")).distinct()
+        net = held.unionByName(changes).groupBy(*columns).agg(F.sum("sign").alias("sign"))
+        recut = self._cut(materialize(net.filter(F.col("sign") > 0).drop("sign")))
+        differences = self._differences(old, with_origin(recut).withColumn("window_start", start + origin))
+        differences = self._with_end(differences).withColumn(DELETED, F.col("action") == "removed")
+        return self.table.upsert(differences, log_version=version, size=self.size).drop(DELETED, "full_at")
+
+    def _origins(self, changed_answers: DataFrame) -> Lookup:
+        """Per affected user, as ``low``, the start of the last full window on the regular grid before any change."""
         since = checkpoint(changed_answers.groupBy("user_id").agg(F.min("timestamp").alias("since")))
-        on_grid = F.col("window_start") == int_div(F.col("window_start"), self.size) * self.size
-        is_intact = F.get("timestamps", self.size - 1) < F.col("since")
-        first = F.struct(F.col("timestamps")[0].alias("timestamp"), F.col("row_ids")[0].alias("row_id"))
-        intact = self._stored_of(Lookup(since, ["user_id"])).filter(on_grid & is_intact)
-        latest = intact.groupBy("user_id").agg(F.max(F.struct("window_start", first.alias("first"))).alias("anchor"))
-        return Lookup(checkpoint(since.join(latest, "user_id", "left").drop("since")), ["user_id"])
-
-    def _stored_of(self, users: Lookup) -> DataFrame:
-        """The stored windows of some users, with the lookup's columns."""
-        own = self.table.read(lambda windows: users.attach(windows, "left_semi", spread_by="window_start"))
-        return users.attach(own, "inner", spread_by="window_start")
-
-    def _cut(self, log: DataFrame) -> DataFrame:
-        return train_windows(questions_only(log), WINDOW_CONTENT, self.size).select(*WINDOW_KEY, *WINDOW_CONTENT)
+        users = KeySelection(since, "user_id")
+        ends = self.table.read(lambda rows: users.pick(rows, "window_start")).select(*WINDOW_KEY, "full_at")
+        is_intact = (F.col("window_start") % self.size == 0) & (F.col("full_at") < F.col("since"))
+        intact = users.lookup.attach(ends, "inner", spread_by="window_start").filter(is_intact)
+        latest = intact.groupBy("user_id").agg(F.max("window_start").alias("low"))
+        return Lookup(checkpoint(since.join(latest, "user_id", "left").drop("since").fillna({"low": 0})), ["user_id"])
+
+    def _cut(self, answers: DataFrame) -> DataFrame:
+        return train_windows(answers, WINDOW_CONTENT, self.size).select(*WINDOW_KEY, *WINDOW_CONTENT)
+
+    def _with_end(self, windows: DataFrame) -> DataFrame:
+        return windows.withColumn("full_at", F.get("timestamps", self.size - 1))
 
     @staticmethod
     def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import asdict
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learntrail.functions.arrays import stacked
 from learntrail.functions.numeric import probability_loss
 from learntrail.functions.timing import utc_month
+from learntrail.models.blend import Blend, scores_by_answer
 from learntrail.models.calibration import apply_calibration, fit_calibration
 from learntrail.operators import metrics
 from learntrail.operators.answers import LABEL
@@ -14,9 +19,12 @@ from learntrail.operators.bootstrap import RESAMPLES, bootstrap_auc
 from learntrail.plans.inputs import read_answers, read_parts, read_scored_answers
 from learntrail.plans.scoring import last_step_probability
 from learntrail.session import materialize, output_folder
-from learntrail.sources.store import publish
+from learntrail.sources.store import publish, read_published, write_report
 from learntrail.sources.tables import read_table
 
+# By default, what was scored before this instant is learned from, and the rest is predicted.
+CUTOFF = datetime(2025, 9, 1, tzinfo=UTC)
+
 
 def masked_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training loss of each network and epoch, with no weight on padding."""
@@ -72,3 +80,54 @@ def score_calibration(spark: SparkSession, data_dir: str, output_dir: str | None
     scored = materialize(read_scored_answers(spark, data_dir).select("model_name", "row_id", "probability", "label"))
     steps = publish(fit_calibration(scored), f"{output_folder(spark, output_dir)}/calibration")
     return apply_calibration(scored, steps)
+
+
+def calibrate_later_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoff: datetime | str = CUTOFF,
+    calibration_dir: str | None = None,
+) -> DataFrame:
+    """Correct every score from ``cutoff`` on, answered or not, with its model's saved calibration map.
+
+    Applies the maps in ``calibration_dir``; without one, they are first fitted to the earlier scores and published as
+    ``earlier_calibration``. A cutoff without a time zone is in UTC.
+    """
+    scores = read_table(spark, data_dir, "served_scores").dropDuplicates(["row_id", "model_name"])
+    labels = read_answers(spark, data_dir).select("row_id", F.col(LABEL).alias("label"))
+    scores, is_early = materialize(scores.join(labels, "row_id", "left")), F.col("scored_at") < _instant(cutoff)
+    if calibration_dir is None:
+        calibration_dir = f"{output_folder(spark, output_dir)}/earlier_calibration"
+        publish(fit_calibration(scores.filter(is_early).dropna()), calibration_dir)
+    later = scores.filter(~is_early).select("model_name", "row_id", "probability", "label")
+    return apply_calibration(later, read_published(spark, calibration_dir))
+
+
+def blend_model_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: datetime | str = CUTOFF
+) -> DataFrame:
+    """Learn from the answers scored before ``cutoff`` how to combine the models, and predict all later answers.
+
+    Saves the weights and whether their fit converged as ``blend``, and publishes ``blend_comparison``: each model's
+    AUC beside the blend's on the later answers that it scored. A cutoff without a time zone is in UTC.
+    """
+    folder = output_folder(spark, output_dir)
+    answers = materialize(scores_by_answer(read_scored_answers(spark, data_dir)))
+    is_early = F.col("first_scored") < _instant(cutoff)
+    blend = Blend.fit(answers.filter(is_early))
+    write_report(spark, f"{folder}/blend", asdict(blend))
+    later = blend.predict(answers.filter(~is_early))
+
+    rivals = {"model_auc": F.col("own"), "blend_auc": F.col("probability")}
+    by_model = later.select("label", "probability", F.explode("scores").alias("model_name", "own"))
+    contest = by_model.select("model_name", "label", stacked(rivals, "figure", "probability"))
+    aucs = metrics.roc_auc(contest, ["model_name", "figure"]).groupBy("model_name", "answers")
+    publish(aucs.pivot("figure", list(rivals)).max("auc"), f"{folder}/blend_comparison")
+    return later.select("row_id", "label", "n_models", "probability")
+
+
+def _instant(moment: datetime | str) -> Column:
+    parsed = datetime.fromisoformat(str(moment))
+    return F.lit(parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC))

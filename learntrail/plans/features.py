@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from learntrail.operators import history
 from learntrail.operators.answers import LABEL, with_model_inputs
 from learntrail.operators.history import SCALED_TIME_FEATURES, WINDOW_SIZE, with_time_features
-from learntrail.operators.holdout import DEFAULT_SPLIT, TRAIN, Holdout, SplitSettings
+from learntrail.operators.holdout import DEFAULT_SPLIT, TRAIN, SplitSource, open_split
+from learntrail.operators.updates import delivered_histories
 from learntrail.operators.windows import WINDOW_KEY, time_position_ids, window_slots, with_window_lag
 from learntrail.plans.inputs import read_answers, with_part
 from learntrail.session import materialize, output_folder
-from learntrail.sources.store import write_report
+from learntrail.sources.store import read_report, write_report
+from learntrail.sources.tables import read_table
 
 TIME_FEATURES = ["log_lag", "lag_bucket", "elapsed_seconds", "elapsed_bucket"]
+_SCALED = list(SCALED_TIME_FEATURES.values())
 
 
 def answer_features(spark: SparkSession, data_dir: str, *, window_size: int = WINDOW_SIZE) -> DataFrame:
@@ -31,13 +34,37 @@ def window_time_features(spark: SparkSession, data_dir: str, *, window_size: int
 
 
 def standardized_time_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, split: SplitSettings = DEFAULT_SPLIT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, split: SplitSource = DEFAULT_SPLIT
 ) -> DataFrame:
     """Lag and solving time of every answer as z-scores of the training set, whose moments go to ``time_scaling``."""
-    answers = read_answers(spark, data_dir)
-    features = list(SCALED_TIME_FEATURES.values())
-    rows = with_time_features(Holdout(answers, split).split(history.with_lag(answers)))
-    rows = materialize(rows.select("row_id", "split", *features))
-    scaling = history.fit_scaling(rows.filter(F.col("split") == TRAIN), features)
+    rows = materialize(_marked_time_features(spark, data_dir, split).select("row_id", "split", *_SCALED))
+    scaling = history.fit_scaling(rows.filter(F.col("split") == TRAIN), _SCALED)
     write_report(spark, f"{output_folder(spark, output_dir)}/time_scaling", scaling)
-    return history.standardize_time_features(rows, scaling).drop(*features)
+    return history.standardize_time_features(rows, scaling).drop(*_SCALED)
+
+
+def scale_new_answers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    scaling_dir: str | None = None,
+    split: SplitSource = DEFAULT_SPLIT,
+) -> DataFrame:
+    """Lag and solving time of the answers that the feed adds or corrects, scaled as they were at training time.
+
+    Applies the moments saved in ``scaling_dir``; without one, those of the log are first saved to ``time_scaling``.
+    """
+    if scaling_dir is None:
+        scaling_dir = f"{output_folder(spark, output_dir)}/time_scaling"
+        train = _marked_time_features(spark, data_dir, split).filter(F.col("split") == TRAIN)
+        write_report(spark, scaling_dir, history.fit_scaling(train, _SCALED))
+    log, feed = (read_table(spark, data_dir, name) for name in ("interactions", "interaction_feed"))
+    delivered = history.with_lag(delivered_histories(log, feed, 1, with_corrections=True)).filter("is_target")
+    scaled = history.standardize_time_features(with_time_features(delivered), read_report(spark, scaling_dir))
+    return scaled.select("row_id", "user_id", *SCALED_TIME_FEATURES)
+
+
+def _marked_time_features(spark: SparkSession, data_dir: str, split: SplitSource) -> DataFrame:
+    answers = read_answers(spark, data_dir)
+    return with_time_features(open_split(answers, split).split(history.with_lag(answers)))

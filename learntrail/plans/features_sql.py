@@ -1,9 +1,11 @@
 """What the jobs of :mod:`learntrail.plans.features` return, as DuckDB SQL."""
 
-from learntrail.plans.shared_sql import ELAPSED_BUCKET, LAG_BUCKET, LOOKBACK, ORDERED, PARTS, SPLIT, slots
+from learntrail.plans.shared_sql import ELAPSED_BUCKET, LAG_BUCKET, LOOKBACK, MERGED, ORDERED, PARTS, SPLIT, slots
 
 _TIME_FEATURES = f"""ln(1 + m) AS log_lag, {LAG_BUCKET} AS lag_bucket, least(seconds, 300) AS elapsed_seconds,
     {ELAPSED_BUCKET} AS elapsed_bucket"""
+_Z_SCORES = """(x - (SELECT avg(x) FROM train)) / sqrt((SELECT var_pop(x) FROM train) + 0.00001) AS lag_z,
+    (y - (SELECT avg(y) FROM train)) / sqrt((SELECT var_pop(y) FROM train) + 0.00001) AS elapsed_z"""
 
 ANSWER_FEATURES = f"""
 WITH {ORDERED}, {PARTS}, {LOOKBACK},
@@ -28,8 +30,20 @@ STANDARDIZED_TIME_FEATURES = f"""
 WITH {ORDERED}, {SPLIT},
 raw AS (SELECT row_id, split, ln(1 + m) AS x, least(seconds, 300) AS y FROM ordered JOIN assigned USING (row_id)),
 train AS (SELECT * FROM raw WHERE split = 'train')
-SELECT row_id, split,
-    (x - (SELECT avg(x) FROM train)) / sqrt((SELECT var_pop(x) FROM train) + 0.00001) AS lag_z,
-    (y - (SELECT avg(y) FROM train)) / sqrt((SELECT var_pop(y) FROM train) + 0.00001) AS elapsed_z
-FROM raw
+SELECT row_id, split, {_Z_SCORES} FROM raw
+"""
+
+SCALED_DELIVERED_ANSWERS = f"""
+WITH {ORDERED}, {SPLIT}, {MERGED},
+train AS (
+    SELECT ln(1 + m) AS x, least(seconds, 300) AS y FROM ordered JOIN assigned USING (row_id) WHERE split = 'train'
+),
+raw AS (
+    SELECT row_id, user_id, least(coalesce(prior_question_elapsed_time, 0) / 1000, 300) AS y,
+        ln(1 + least(coalesce(timestamp - max(timestamp) OVER (
+            PARTITION BY user_id ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ), 0) / 60000, 1440)) AS x
+    FROM merged WHERE content_type_id = 0
+)
+SELECT row_id, user_id, {_Z_SCORES} FROM raw SEMI JOIN winners USING (row_id)
 """

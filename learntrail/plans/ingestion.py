@@ -18,9 +18,9 @@ from learntrail.operators.updates import (
 )
 from learntrail.operators.windows import WINDOW_KEY
 from learntrail.session import checkpoint, output_folder
-from learntrail.sources.csv_lines import LECTURE_FIELDS, LOG_FIELDS, QUESTION_FIELDS, parse_lines
+from learntrail.sources.csv_lines import LECTURE_FIELDS, LOG_FIELDS, NO_HEADER, QUESTION_FIELDS, parse_lines
 from learntrail.sources.schemas import LECTURE, QUESTION
-from learntrail.sources.store import KeyedTable, latest_version, publish, read_appended, write_report
+from learntrail.sources.store import KeyedTable, latest_version, publish, read_appended, read_published, write_report
 from learntrail.sources.tables import read_table
 
 LINE_KEY = ["file_id", "line_no"]
@@ -29,26 +29,32 @@ LINE_KEY = ["file_id", "line_no"]
 def ingest_log_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load CSV exports of the log into a typed table, and set bad lines aside with their reason.
 
-    Each run adds the lines that no earlier run has seen to ``lines``, as ``status=good`` or ``status=quarantined`` in
-    one atomic version, and publishes ``line_counts`` per file. Returns all good lines so far.
+    Each run adds the lines that no earlier run has settled to ``lines``, in one atomic version. A line whose file has
+    no header yet is not settled, and is tried again by the next run. Publishes the current ``line_quarantine`` and
+    ``line_counts`` per file, and returns all good lines so far.
     """
     folder = output_folder(spark, output_dir)
 
     def stored(status: str) -> DataFrame:
         return read_appended(spark, f"{folder}/lines", f"status={status}")
 
-    def all_stored() -> DataFrame:
-        return stored("good").unionByName(stored("quarantined"))
+    def waiting() -> DataFrame:
+        return read_published(spark, f"{folder}/lines").filter(F.col("status") == "waiting")
 
     lines = read_table(spark, data_dir, "export_lines")
-    bad = F.col("reason").isNotNull()
-    parsed = parse_lines(lines, "file_id", LOG_FIELDS)
     if latest_version(spark, f"{folder}/lines"):
-        parsed = parsed.join(all_stored(), LINE_KEY, "left_anti")
-    sorted_out = {"status": F.when(bad, "quarantined").otherwise("good"), "line": F.when(bad, F.col("line"))}
-    publish(parsed.withColumns(sorted_out), f"{folder}/lines", ["status"])
+        lines = lines.union(waiting().join(lines.select(*LINE_KEY), LINE_KEY, "left_anti").select(*lines.columns))
+        settled = stored("good").unionByName(stored("quarantined"))
+        parsed = parse_lines(lines, "file_id", LOG_FIELDS).join(settled, LINE_KEY, "left_anti")
+    else:
+        parsed = parse_lines(lines, "file_id", LOG_FIELDS)
+    bad = F.col("reason").isNotNull()
+    status = F.when(F.col("reason") == NO_HEADER, "waiting").when(bad, "quarantined").otherwise("good")
+    publish(parsed.withColumns({"status": status, "line": F.when(bad, F.col("line"))}), f"{folder}/lines", ["status"])
 
-    seen = all_stored().unionByName(lines.filter(F.col("line_no") == 1), allowMissingColumns=True)
+    rejected = stored("quarantined").unionByName(waiting()).select(*LINE_KEY, "line", "reason")
+    seen = publish(rejected, f"{folder}/line_quarantine").unionByName(stored("good"), allowMissingColumns=True)
+    seen = seen.unionByName(lines.filter(F.col("line_no") == 1), allowMissingColumns=True)
     counts = [F.count_if(~bad & (F.col("line_no") > 1)).alias("good_lines"), F.count_if(bad).alias("bad_lines")]
     publish(seen.groupBy("file_id").agg(*counts), f"{folder}/line_counts")
     return stored("good").select(*LINE_KEY, *LOG_FIELDS)

@@ -1,6 +1,6 @@
 """What the jobs of :mod:`learntrail.plans.ingestion` return on a first run, as DuckDB SQL."""
 
-from learntrail.plans.shared_sql import LOG_COLUMNS, RATINGS, slots
+from learntrail.plans.shared_sql import LOG_COLUMNS, MERGED, RATINGS, slots
 
 
 def _fields(table: str, file_column: str) -> str:
@@ -77,15 +77,8 @@ WINDOW same AS (PARTITION BY content_type_id, content_id)
 QUALIFY line_no = max(line_no) OVER same
 """
 
-_MERGED = f"""
-winners AS (
-    SELECT {LOG_COLUMNS} FROM interaction_feed
-    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY delivery_id DESC) = 1
-),
-merged AS (SELECT * FROM winners UNION ALL SELECT {LOG_COLUMNS} FROM interactions ANTI JOIN winners USING (row_id))"""
-
 MERGED_LOG = f"""
-WITH {_MERGED},
+WITH {MERGED},
 different AS (SELECT * FROM merged EXCEPT SELECT {LOG_COLUMNS} FROM interactions)
 SELECT *, CASE WHEN row_id NOT IN (SELECT row_id FROM interactions) THEN 'inserted'
                WHEN row_id IN (SELECT row_id FROM different) THEN 'updated' ELSE 'kept' END AS action
@@ -95,7 +88,7 @@ FROM merged
 _COUNTS = "SELECT content_id, count(*) AS attempts, sum(answered_correctly)::BIGINT AS correct"
 
 REFRESHED_QUESTION_STATS = f"""
-WITH {_MERGED},
+WITH {MERGED},
 new_counts AS ({_COUNTS} FROM merged WHERE content_type_id = 0 GROUP BY ALL),
 old_counts(content_id, old_attempts, old_correct) AS (
     {_COUNTS} FROM interactions WHERE content_type_id = 0 GROUP BY ALL
@@ -122,7 +115,7 @@ def _windows(log: str) -> str:
 
 
 CHANGED_WINDOWS = f"""
-WITH {_MERGED}, {_windows("interactions")}, {_windows("merged")}
+WITH {MERGED}, {_windows("interactions")}, {_windows("merged")}
 SELECT user_id, window_start,
     CASE WHEN o.content IS NULL THEN 'added' WHEN n.content IS NULL THEN 'removed' ELSE 'changed' END AS action,
     coalesce(n.row_ids, []) AS row_ids, coalesce(n.target, []) AS target

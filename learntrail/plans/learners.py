@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learntrail.models import elo
 from learntrail.models.factors import fit_rasch
-from learntrail.models.mastery import DEFAULT_PARAMETERS, Parameters, PartSequences, tag_mastery
+from learntrail.models.mastery import DEFAULT_PARAMETERS, PartSequences, tag_mastery
 from learntrail.models.segments import learner_habits, segment_learners
+from learntrail.operators.answers import LABEL
 from learntrail.operators.recommend import recommend_questions
 from learntrail.plans.inputs import read_answers, read_parts
 from learntrail.session import output_folder
-from learntrail.sources.store import latest_version, publish, write_report
+from learntrail.sources.store import fingerprint, latest_version, publish, version_rows, write_report
 from learntrail.sources.tables import read_table
 
 
@@ -47,26 +47,21 @@ def mastery_parameters(
 ) -> DataFrame:
     """Learn per exam part how often users start out knowing it, learn, forget, guess and slip.
 
-    The parameters go to ``mastery_steps`` after each Baum-Welch step, and an unfinished fit of the same log resumes.
+    The parameters go to ``mastery_steps`` after each Baum-Welch step. An unfinished fit resumes, unless any answer or
+    part has changed since.
     """
     folder = f"{output_folder(spark, output_dir)}/mastery_steps"
-    sequences = PartSequences(read_answers(spark, data_dir), read_parts(spark, data_dir))
-    done = 0
-    current = {size["part"]: DEFAULT_PARAMETERS for size in sequences.sizes}
-    if last := latest_version(spark, folder):
-        saved = last.manifest["report"]
-        if saved["iteration"] < iterations and saved["sizes"] == sequences.sizes:
-            done = saved["iteration"]
-            current = {int(part): Parameters(**values) for part, values in saved["parameters"].items()}
+    answers = read_answers(spark, data_dir).select("row_id", "user_id", "timestamp", "content_id", LABEL)
+    parts = read_parts(spark, data_dir)
+    inputs = [fingerprint(answers), fingerprint(parts)]
+    sequences = PartSequences(answers, parts)
+    done, current = 0, sequences.starting_from(DEFAULT_PARAMETERS)
+    last = latest_version(spark, folder)
+    if last and last.manifest["iteration"] < iterations and last.manifest["inputs"] == inputs:
+        done, current = last.manifest["iteration"], version_rows(spark, last)
     for iteration in range(done + 1, iterations + 1):
-        current = sequences.reestimate(current)
-        parameters = {part: values._asdict() for part, values in current.items()}
-        write_report(spark, folder, {"iteration": iteration, "sizes": sequences.sizes, "parameters": parameters})
-
-    counts = [("part", pa.int32()), ("sequences", pa.int64()), ("answers", pa.int64())]
-    schema = pa.schema([*counts, *[(name, pa.float64()) for name in Parameters._fields]])
-    rows = [size | current[size["part"]]._asdict() for size in sequences.sizes]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+        current = publish(sequences.reestimate(current), folder, iteration=iteration, inputs=inputs)
+    return current
 
 
 def learner_segments(

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from learntrail.functions import numeric
 from learntrail.models.attention import attention_scores
-from learntrail.models.scoring import SequenceModel, score_sequences
+from learntrail.models.recency import recency_model
+from learntrail.models.scoring import SequenceModel, score_sequences, score_with_question_weights
 from learntrail.operators.answers import LABEL
-from learntrail.operators.examples import training_examples
+from learntrail.operators.examples import prediction_examples, training_examples
 from learntrail.operators.history import WINDOW_SIZE, with_history
-from learntrail.operators.holdout import DEFAULT_SPLIT, VALID, Holdout, SplitSettings
-from learntrail.operators.metrics import roc_auc
+from learntrail.operators.holdout import DEFAULT_SPLIT, VALID, SplitSource, open_split
+from learntrail.operators.metrics import holdout_figures
 from learntrail.operators.windows import WINDOW_KEY
 from learntrail.plans.inputs import read_answers, read_supplied_model, with_part
 from learntrail.session import output_folder
@@ -22,6 +23,7 @@ from learntrail.sources.store import publish, write_report
 from learntrail.sources.tables import read_table
 
 DUMP_KEY = ["row_id", "model_name", "epoch_no"]
+_JUDGED = ["row_id", "user_id", "label", "is_epoch_valid", "history_size"]
 
 
 def score_holdout(
@@ -30,17 +32,44 @@ def score_holdout(
     output_dir: str | None = None,
     *,
     window_size: int = WINDOW_SIZE,
-    split: SplitSettings = DEFAULT_SPLIT,
+    split: SplitSource = DEFAULT_SPLIT,
+    load_model: Callable[[], SequenceModel] | None = None,
 ) -> DataFrame:
-    """Publish ``holdout_scores``, the supplied model's probability for each validation answer, and report the AUC."""
-    folder = output_folder(spark, output_dir)
-    answers = read_answers(spark, data_dir)
-    histories = with_history(Holdout(answers, split).validation_histories(answers, window_size), window_size)
-    scored = read_supplied_model(spark, data_dir).predict(histories.filter(F.col("split") == VALID))
-    scored = scored.select("row_id", "user_id", F.col(LABEL).alias("label"), "probability")
-    stored = publish(scored, f"{folder}/holdout_scores")
-    write_report(spark, f"{folder}/holdout_report", roc_auc(stored).first().asDict())
-    return stored
+    """Publish ``holdout_scores``, a model's probability for each validation answer, and report its AUCs.
+
+    The model is the supplied additive one, or any sequence model that ``load_model`` returns.
+    """
+    histories = _validation_histories(spark, data_dir, split, window_size)
+    if load_model:
+        scored = _last_slots(score_sequences(_examples(histories, data_dir, window_size), load_model, _JUDGED))
+    else:
+        targets = with_history(histories, window_size).filter(F.col("split") == VALID)
+        scored = read_supplied_model(spark, data_dir).predict(targets).withColumnRenamed(LABEL, "label")
+    scored = scored.select("row_id", "user_id", "label", "probability", "is_epoch_valid")
+    return _publish_scores(scored, f"{output_folder(spark, output_dir)}/holdout").drop("is_epoch_valid")
+
+
+def evaluate_sequence_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    window_size: int = WINDOW_SIZE,
+    split: SplitSource = DEFAULT_SPLIT,
+    load_model: Callable[[], SequenceModel] | None = None,
+) -> DataFrame:
+    """Publish ``sequence_scores``: a sequence model run over the whole leak-free history of each validation answer.
+
+    Reports AUC on the epoch set and on all of validation. Without ``load_model``, the model is the supplied one that
+    weighs earlier results by the likeness of their questions.
+    """
+    examples = _examples(_validation_histories(spark, data_dir, split, window_size), data_dir, window_size)
+    if load_model:
+        outputs = score_sequences(examples, load_model, _JUDGED)
+    else:
+        weights = read_table(spark, data_dir, "question_weights")
+        outputs = score_with_question_weights(examples, weights, recency_model, _JUDGED)
+    return _publish_scores(_last_slots(outputs), f"{output_folder(spark, output_dir)}/sequence")
 
 
 def score_windows(
@@ -53,13 +82,12 @@ def score_windows(
 ) -> DataFrame:
     """Publish ``window_logits``: a sequence model's logit in every slot. The default model is the supplied one."""
     answers = read_answers(spark, data_dir)
-    supplied = None if load_model else read_supplied_model(spark, data_dir)
-    if supplied and not supplied.offsets.is_small:
-        logits = supplied.window_logits(answers, window_size)
-    else:
+    if load_model:
         examples = training_examples(with_part(answers, data_dir), window_size)
         examples = examples.withColumn("n_answers", numeric.real_slots(F.col("attention_mask")))
-        logits = score_sequences(examples, load_model or supplied.loader(), [*WINDOW_KEY, "n_answers"])
+        logits = score_sequences(examples, load_model, [*WINDOW_KEY, "n_answers"])
+    else:
+        logits = read_supplied_model(spark, data_dir).window_logits(answers, window_size)
     return publish(logits, f"{output_folder(spark, output_dir)}/window_logits")
 
 
@@ -79,3 +107,24 @@ def last_step_probability(spark: SparkSession, data_dir: str) -> DataFrame:
         numeric.last_step_probability(logits, mask).alias("probability"),
     )
     return outputs.dropDuplicates(DUMP_KEY)
+
+
+def _validation_histories(spark: SparkSession, data_dir: str, split: SplitSource, window_size: int) -> DataFrame:
+    answers = read_answers(spark, data_dir)
+    return open_split(answers, split).validation_histories(answers, window_size)
+
+
+def _examples(histories: DataFrame, data_dir: str, window_size: int) -> DataFrame:
+    is_target = F.col("split") == VALID
+    examples = prediction_examples(with_part(histories, data_dir), is_target, window_size, ["is_epoch_valid"])
+    return examples.withColumn("history_size", numeric.real_slots(F.col("attention_mask")) - 1)
+
+
+def _last_slots(outputs: DataFrame) -> DataFrame:
+    return outputs.select(*_JUDGED, numeric.sigmoid(F.get("logits", "history_size")).alias("probability"))
+
+
+def _publish_scores(scores: DataFrame, stem: str) -> DataFrame:
+    stored = publish(scores, f"{stem}_scores")
+    write_report(scores.sparkSession, f"{stem}_report", holdout_figures(stored))
+    return stored

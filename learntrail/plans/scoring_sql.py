@@ -17,6 +17,27 @@ WITH {ANSWER_SCORES}, {SPLIT}
 SELECT * FROM scores WHERE row_id IN (SELECT row_id FROM assigned WHERE split = 'valid')
 """
 
+RECENCY_SCORES = f"""
+WITH {ORDERED}, {LOOKBACK}, {SPLIT},
+earlier AS (
+    SELECT target, lookback.label, lookback.content_id,
+        row_number() OVER (PARTITION BY target ORDER BY idx DESC) - 1 AS later
+    FROM lookback JOIN assigned ON assigned.row_id = target WHERE split = 'valid' AND timestamp < target_time
+),
+histories AS (
+    SELECT target AS row_id, count(*) AS size,
+        sum((earlier.label - 0.5) * list_dot_product(q.embedding, k.embedding) * pow(0.9, later)) / sqrt(32) AS pull
+    FROM earlier JOIN answers ON answers.row_id = target
+    LEFT JOIN question_weights q ON q.question_id = answers.content_id
+    LEFT JOIN question_weights k ON k.question_id = earlier.content_id
+    GROUP BY target
+)
+SELECT row_id, user_id, label, is_epoch_valid, coalesce(size, 0)::INT AS history_size,
+    1 / (1 + exp(-coalesce(bias, 0) - coalesce(pull, 0))) AS probability
+FROM answers JOIN assigned USING (row_id) LEFT JOIN histories USING (row_id)
+LEFT JOIN question_weights ON question_id = content_id WHERE split = 'valid'
+"""
+
 WINDOW_LOGITS = f"""
 WITH {ORDERED}, {slots()},
 inputs AS (

@@ -94,6 +94,13 @@ featured AS (SELECT * FROM interactions JOIN bundle_features USING (user_id, tim
 LOG_COLUMNS = """row_id, timestamp, user_id, content_id, content_type_id, task_container_id, user_answer,
     answered_correctly, prior_question_elapsed_time, prior_question_had_explanation"""
 
+MERGED = f"""
+winners AS (
+    SELECT {LOG_COLUMNS} FROM interaction_feed
+    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY delivery_id DESC) = 1
+),
+merged AS (SELECT * FROM winners UNION ALL SELECT {LOG_COLUMNS} FROM interactions ANTI JOIN winners USING (row_id))"""
+
 LAG_BUCKET = "if(m < 6, floor(m), floor((m - 1) / 10) + 6)::INT"
 ELAPSED_BUCKET = "least(floor(seconds) + 1, 300)::INT"
 DISTANCE_BUCKET = "if(d < 16, d, least(31, 16 + floor(16 * ln(greatest(d, 16) / 16) / ln(6.25) + 1e-9)))::INT"

@@ -6,22 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learntrail.operators import audit
+from learntrail.operators.answers import questions_only
 from learntrail.operators.history import with_lag
 from learntrail.operators.holdout import (
     DEFAULT_SEED,
     DEFAULT_SPLIT,
     TRAIN,
     Holdout,
+    SavedSplit,
     SplitSettings,
+    SplitSource,
     VirtualClock,
     approximate_cuts,
+    open_split,
     split_sizes,
 )
 from learntrail.operators.metrics import auc_of_tallies
 from learntrail.operators.questions import question_mean_tallies
+from learntrail.operators.updates import merged_log
 from learntrail.plans.inputs import read_answers, with_part
 from learntrail.session import output_folder
 from learntrail.sources.store import publish, write_report
+from learntrail.sources.tables import read_table
 
 
 def user_time_spans(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -32,12 +38,33 @@ def user_time_spans(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_S
 def holdout_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, split: SplitSettings = DEFAULT_SPLIT
 ) -> DataFrame:
-    """Publish ``split``: every answer's set, partitioned so that each set can be read alone. Reports their sizes."""
+    """Publish ``split``: every answer's set, partitioned so that each set can be read alone. Reports their sizes.
+
+    The clock and cuts go to ``saved_split``. Later jobs take that folder as their ``split``.
+    """
     folder = output_folder(spark, output_dir)
     answers = read_answers(spark, data_dir)
-    stored = publish(Holdout(answers, split).assignments(answers), f"{folder}/split", ["split", "is_epoch_valid"])
-    write_report(spark, f"{folder}/split_report", split_sizes(stored).first().asDict())
-    return stored
+    holdout = Holdout(answers, split)
+    holdout.save(f"{folder}/saved_split")
+    return _publish_split(holdout.assignments(answers), f"{folder}/split")
+
+
+def reuse_saved_split(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, split: SplitSource = DEFAULT_SPLIT
+) -> DataFrame:
+    """Publish ``merged_split``: the set of every answer after the feed, under cuts that were fixed before it.
+
+    ``split`` is the folder of a saved split. Given settings instead, the log without the feed is first split and saved
+    to ``saved_split``. Reports the sizes of the sets.
+    """
+    folder = output_folder(spark, output_dir)
+    log, feed = (read_table(spark, data_dir, name) for name in ("interactions", "interaction_feed"))
+    if isinstance(split, SplitSettings):
+        Holdout(questions_only(log), split).save(f"{folder}/saved_split")
+        split = f"{folder}/saved_split"
+    timed = SavedSplit(spark, split).timed(questions_only(merged_log(log, feed)))
+    assigned = timed.select("row_id", "user_id", "virtual_time", "split", "is_epoch_valid")
+    return _publish_split(assigned, f"{folder}/merged_split")
 
 
 def split_thresholds(spark: SparkSession, data_dir: str, *, split: SplitSettings = DEFAULT_SPLIT) -> DataFrame:
@@ -51,16 +78,16 @@ def approx_split_thresholds(spark: SparkSession, data_dir: str, *, split: SplitS
     return approximate_cuts(read_answers(spark, data_dir), split)
 
 
-def split_drift(spark: SparkSession, data_dir: str, *, split: SplitSettings = DEFAULT_SPLIT) -> DataFrame:
+def split_drift(spark: SparkSession, data_dir: str, *, split: SplitSource = DEFAULT_SPLIT) -> DataFrame:
     """How far validation differs from training in questions, parts, timing and labels."""
     answers = read_answers(spark, data_dir)
-    return audit.split_drift(with_part(Holdout(answers, split).split(with_lag(answers)), data_dir))
+    return audit.split_drift(with_part(open_split(answers, split).split(with_lag(answers)), data_dir))
 
 
-def question_mean_baseline(spark: SparkSession, data_dir: str, *, split: SplitSettings = DEFAULT_SPLIT) -> DataFrame:
+def question_mean_baseline(spark: SparkSession, data_dir: str, *, split: SplitSource = DEFAULT_SPLIT) -> DataFrame:
     """The yardstick for any model: Brier score and AUC of predicting each question's training accuracy."""
     answers = read_answers(spark, data_dir)
-    questions = question_mean_tallies(Holdout(answers, split).split(answers), F.col("split") == TRAIN)
+    questions = question_mean_tallies(open_split(answers, split).split(answers), F.col("split") == TRAIN)
     right = F.col("right")
     wrong = F.col("wrong")
     probability = F.col("probability")
@@ -76,3 +103,9 @@ def question_mean_baseline(spark: SparkSession, data_dir: str, *, split: SplitSe
         F.try_divide("squared_error", "answers").alias("brier"),
         "auc",
     )
+
+
+def _publish_split(assigned: DataFrame, folder: str) -> DataFrame:
+    stored = publish(assigned, folder, ["split", "is_epoch_valid"])
+    write_report(assigned.sparkSession, f"{folder}_report", split_sizes(stored).first().asDict())
+    return stored

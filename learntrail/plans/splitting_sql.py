@@ -1,6 +1,6 @@
 """What the exact jobs of :mod:`learntrail.plans.splitting` return, as DuckDB SQL."""
 
-from learntrail.plans.shared_sql import ANSWERS, ELAPSED_BUCKET, LAG_BUCKET, ORDERED, PARTS, SPLIT, auc
+from learntrail.plans.shared_sql import ANSWERS, ELAPSED_BUCKET, LAG_BUCKET, MERGED, ORDERED, PARTS, SPLIT, auc
 
 USER_TIME_SPANS = f"WITH {ANSWERS}, {SPLIT} SELECT * FROM spans"
 
@@ -70,3 +70,17 @@ SELECT count(*) AS valid_rows, count(*) - count(mean) AS unseen_rows, avg(pow(pr
     (SELECT auc FROM ({auc("scored", "split")})) AS auc
 FROM scored
 """
+
+MERGED_ASSIGNMENTS = f"""
+WITH {ANSWERS}, {SPLIT}, {MERGED},
+placed AS (
+    SELECT row_id, user_id,
+        timestamp + coalesce(virtual_start, (SELECT coalesce(max(timestamp), 0) FROM answers)) AS virtual_time,
+        (SELECT max(valid_after) FROM cut_times) AS valid_after,
+        (SELECT max(epoch_before) FROM cut_times) AS epoch_before
+    FROM merged LEFT JOIN spans USING (user_id) WHERE content_type_id = 0
+)
+SELECT row_id, user_id, virtual_time, if(virtual_time > valid_after, 'valid', 'train') AS split,
+    coalesce(virtual_time > valid_after AND virtual_time < epoch_before, false) AS is_epoch_valid
+FROM placed
+"""

@@ -5,33 +5,27 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from functools import reduce
+from statistics import fmean, pstdev
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learntrail.functions.numeric import sigmoid
 from learntrail.models.correctness import feature_rows, fit_correctness_models, fit_readable_model
 from learntrail.models.factors import Factors, fit_latent_factors
-from learntrail.models.network.architectures import DUAL_ENCODER, ENCODER_DECODER, NETWORK_KINDS
-from learntrail.models.network.model import PATH_POINTS
-from learntrail.models.runs import LOGISTIC, RunSettings, SavedRun, evaluate_holdout, load_run
+from learntrail.models.runs import LOGISTIC, RunSettings, SavedRun, backtest, evaluate_holdout, load_run, save_run
 from learntrail.operators.answers import LABEL
-from learntrail.operators.examples import prediction_examples
 from learntrail.operators.history import WINDOW_SIZE
-from learntrail.operators.holdout import DEFAULT_SEED, DEFAULT_SPLIT, VALID, Holdout, SplitSettings
+from learntrail.operators.holdout import DEFAULT_SEED, DEFAULT_SPLIT, VALID, SplitSettings, SplitSource, open_split
 from learntrail.operators.metrics import roc_auc
-from learntrail.operators.updates import new_answer_histories
-from learntrail.plans.inputs import read_answers, read_parts, with_part
+from learntrail.operators.updates import delivered_histories
+from learntrail.plans.inputs import read_answers, read_parts
 from learntrail.session import materialize, output_folder
-from learntrail.sources.store import new_version, publish, write_report
+from learntrail.sources.store import publish, write_report
 from learntrail.sources.tables import read_table
 
 CANDIDATE_WINDOWS = (10, 25, 50, 100)
-
-
-def standard_run(model: str) -> dict:
-    return {"name": model, "model": model, "seed": DEFAULT_SEED, "window_size": WINDOW_SIZE}
+STANDARD_RUN = {"name": LOGISTIC, "model": LOGISTIC, "seed": DEFAULT_SEED, "window_size": WINDOW_SIZE}
 
 
 def train_and_evaluate(
@@ -41,46 +35,35 @@ def train_and_evaluate(
 
     ``settings`` are those of :class:`RunSettings`; the default is a logistic regression. Returns the holdout scores.
     """
-    run = _run(spark, data_dir, output_dir, standard_run(LOGISTIC) if settings is None else settings)
+    run = _run(spark, data_dir, output_dir, STANDARD_RUN if settings is None else settings)
     return run.scores().drop("is_epoch_valid")
 
 
-def train_encoder_decoder_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Mapping | None = None
-) -> DataFrame:
-    """Train the network with a question encoder and a response decoder. Returns loss and AUC per epoch."""
-    return _epochs(_run(spark, data_dir, output_dir, standard_run(ENCODER_DECODER) | dict(settings or {})))
-
-
-def train_dual_encoder_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Mapping | None = None
-) -> DataFrame:
-    """Train the network with content and knowledge encoders, which hides simultaneous answers. Returns its epochs."""
-    return _epochs(_run(spark, data_dir, output_dir, standard_run(DUAL_ENCODER) | dict(settings or {})))
-
-
-def input_attributions(
+def backtest_over_time(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
-    run_dir: str | None = None,
-    points: int = PATH_POINTS,
+    seed: int = DEFAULT_SEED,
+    fold_size: int | None = None,
+    folds: int = 5,
+    window_size: int = WINDOW_SIZE,
 ) -> DataFrame:
-    """Publish ``attributions``: what each earlier question, response and timing adds to each holdout prediction.
+    """Publish ``backtest_scores``: successive periods, each predicted by a model that was trained just before it.
 
-    Explains the network saved in ``run_dir``; without one, an encoder-decoder network is trained first.
+    Reports each fold's sizes and AUC, and the mean and standard deviation of the AUCs.
     """
     folder = output_folder(spark, output_dir)
-    run = load_run(spark, run_dir) if run_dir else _run(spark, data_dir, folder, standard_run(ENCODER_DECODER))
-    settings = RunSettings(**run.report["settings"])
-    answers = read_answers(spark, data_dir)
-    if settings.model not in NETWORK_KINDS:
-        raise ValueError(f"{run_dir} holds a {settings.model} model, not a network")
-    histories = Holdout(answers, settings.split).validation_histories(answers, settings.window_size)
-    examples = prediction_examples(with_part(histories, data_dir), F.col("split") == VALID, settings.window_size)
-    explained = run.model().explain(examples, points).withColumn("probability", sigmoid(F.col("logit")))
-    return publish(explained, f"{folder}/attributions")
+    tables = read_answers(spark, data_dir), read_parts(spark, data_dir)
+    scores, train_rows = backtest(*tables, SplitSettings(seed, fold_size), folds, window_size)
+    stored = publish(scores, f"{folder}/backtest_scores")
+    figures = [{"fold": n, "train_rows": rows, "scored_rows": 0, "auc": None} for n, rows in enumerate(train_rows, 1)]
+    for row in roc_auc(stored, ["fold"]).collect():
+        figures[row.fold - 1] |= {"scored_rows": row.answers, "auc": row.auc}
+    aucs = [fold["auc"] for fold in figures if fold["auc"] is not None]
+    mean, spread = (fmean(aucs), pstdev(aucs)) if aucs else (None, None)
+    write_report(spark, f"{folder}/backtest_report", {"folds": figures, "mean_auc": mean, "auc_spread": spread})
+    return stored
 
 
 def score_new_answers(
@@ -92,10 +75,10 @@ def score_new_answers(
     ``run_dir``; without one, a logistic regression is trained on the log first.
     """
     folder = output_folder(spark, output_dir)
-    run = load_run(spark, run_dir) if run_dir else _run(spark, data_dir, folder, standard_run(LOGISTIC))
+    run = load_run(spark, run_dir) if run_dir else _run(spark, data_dir, folder, STANDARD_RUN)
     log, feed = (read_table(spark, data_dir, name) for name in ("interactions", "interaction_feed"))
-    histories = with_part(new_answer_histories(log, feed, run.report["settings"]["window_size"]), data_dir)
-    scores = publish(run.model().predict(histories, F.col("is_new")), f"{folder}/new_answer_scores")
+    histories = delivered_histories(log, feed, run.report["settings"]["window_size"])
+    scores = publish(run.model().predict(histories, F.col("is_target")), f"{folder}/new_answer_scores")
     figures = roc_auc(scores).first().asDict() | {"holdout_auc": run.report["valid_auc"], "run": run.path}
     write_report(spark, f"{folder}/new_answer_report", figures)
     return scores
@@ -107,16 +90,16 @@ def history_length_selection(
     output_dir: str | None = None,
     *,
     window_sizes: Sequence[int] = CANDIDATE_WINDOWS,
-    split: SplitSettings = DEFAULT_SPLIT,
+    split: SplitSource = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Train the logistic model under several window sizes on one split, and compare them by validation AUC.
 
-    Each candidate's scores go to ``candidates/window_<size>``, and the best model to ``chosen_model``.
+    Each candidate's scores go to ``candidates/window_<size>``, and the best is saved as the run ``chosen_model``.
     """
     folder = output_folder(spark, output_dir)
     answers = read_answers(spark, data_dir)
     sizes = sorted(set(window_sizes))
-    holdout = Holdout(answers, split)
+    holdout = open_split(answers, split)
     models = dict(zip(sizes, fit_correctness_models(holdout.training(answers), read_parts(spark, data_dir), sizes)))
     histories = models[sizes[0]].ease.attach(holdout.validation_histories(answers, max(sizes)), is_training=False)
     valid = materialize(feature_rows(histories, sizes).filter(F.col("split") == VALID))
@@ -127,13 +110,15 @@ def history_length_selection(
     measured = roc_auc(reduce(DataFrame.unionByName, candidates), ["window_size"]).collect()
     aucs = dict.fromkeys(sizes) | {row.window_size: row.auc for row in measured}
     best = max(sizes, key=lambda size: (aucs[size] or 0.0, -size))
-    with new_version(spark, f"{folder}/chosen_model", window_size=best, auc=aucs[best], split=asdict(split)) as version:
-        models[best].save(spark, version.path)
+    origin = asdict(split) if isinstance(split, SplitSettings) else {"seed": holdout.seed, "split_dir": split}
+    settings = RunSettings("chosen_model", LOGISTIC, window_size=best, **origin)
+    report = {"settings": asdict(settings), "answers": holdout.count(answers)}
+    save_run(models[best], models[best].score(valid, ["is_epoch_valid"]), f"{folder}/{settings.name}", report)
 
     valid_rows = measured[0].answers if measured else 0
     comparison = {
         "window_size": pa.array(sizes, pa.int32()),
-        "train_rows": [holdout.clock.answers - valid_rows] * len(sizes),
+        "train_rows": [report["answers"] - valid_rows] * len(sizes),
         "valid_rows": [valid_rows] * len(sizes),
         "auc": pa.array(aucs.values(), pa.float64()),
         "chosen": [size == best for size in sizes],
@@ -147,17 +132,17 @@ def latent_factor_model(
     output_dir: str | None = None,
     *,
     factors: int = 3,
-    split: SplitSettings = DEFAULT_SPLIT,
+    split: SplitSource = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Publish ``user_vectors`` and ``question_vectors``, learned from who answered what, and predict the holdout."""
     folder = output_folder(spark, output_dir)
     answers = read_answers(spark, data_dir)
-    holdout = Holdout(answers, split)
-    fit = fit_latent_factors(holdout.training(answers), factors, seed=split.seed)
+    holdout = open_split(answers, split)
+    fit, convergence = fit_latent_factors(holdout.training(answers), factors, seed=holdout.seed)
     saved = Factors(publish(fit.users, f"{folder}/user_vectors"), publish(fit.questions, f"{folder}/question_vectors"))
     valid = holdout.validation(answers).select("row_id", "user_id", "content_id", F.col(LABEL).alias("label"))
     scores = publish(saved.predict(valid), f"{folder}/factor_scores")
-    write_report(spark, f"{folder}/factor_report", roc_auc(scores).first().asDict())
+    write_report(spark, f"{folder}/factor_report", roc_auc(scores).first().asDict() | convergence)
     return scores
 
 
@@ -173,12 +158,3 @@ def _run(spark: SparkSession, data_dir: str, output_dir: str | None, settings: M
     checked = RunSettings.from_mapping(settings)
     folder = output_folder(spark, output_dir)
     return evaluate_holdout(read_answers(spark, data_dir), read_parts(spark, data_dir), folder, checked)
-
-
-def _epochs(run: SavedRun) -> DataFrame:
-    """One row per epoch. The last also has ``valid_auc``, measured on the whole validation set."""
-    *earlier, last = run.report["epochs"]
-    figures = [(name, pa.float64()) for name in ("train_loss", "auc", "valid_auc")]
-    schema = pa.schema([("epoch_no", pa.int32()), ("windows", pa.int64()), *figures])
-    rows = [*earlier, last | {"valid_auc": run.report["valid_auc"]}]
-    return run.spark.createDataFrame(pa.Table.from_pylist(rows, schema))

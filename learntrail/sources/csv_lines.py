@@ -22,6 +22,8 @@ DECIMAL = r"[0-9]+(\.[0-9]+)?"
 BOOLEAN = "(?i)true|false"
 TEXT = "(?s).+"
 
+NO_HEADER = "file has no header"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -60,7 +62,7 @@ def parse_lines(lines: DataFrame, file_column: str, fields: Mapping[str, Field])
     texts = {f"_{name}": _strip(F.get("_cells", F.col("_places")[index])) for index, name in enumerate(fields)}
     values = {name: _typed(F.col(f"_{name}"), field) for name, field in fields.items()}
 
-    reason = F.when(F.col("_width").isNull(), "file has no header")
+    reason = F.when(F.col("_width").isNull(), NO_HEADER)
     reason = reason.when(F.array_min("_places") < 0, "header lacks a column")
     reason = reason.when(F.size("_cells") != F.col("_width"), "wrong number of fields")
     for name, field in fields.items():

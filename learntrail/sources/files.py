@@ -18,14 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of a folder's entries; none if the folder does not exist."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
-
-
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = locate(spark, path)
     stream = system.open(location)
@@ -41,10 +33,19 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
     if system.exists(location):
         raise FileExistsError(path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    _write(system.create(draft, False), content)
+    if not system.rename(draft, location):
+        raise OSError(f"could not create {path}")
+
+
+def rewrite(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give a small file new content. A reader may meanwhile find it incomplete."""
+    system, location = locate(spark, path)
+    _write(system.create(location, True), content)
+
+
+def _write(stream, content: bytes) -> None:
     try:
         stream.write(content)
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise OSError(f"could not create {path}")

@@ -1,8 +1,9 @@
 """Results that are replaced or updated atomically.
 
-A result is a folder of numbered versions. Each is written under a fresh name and counts only once its manifest
-exists, so a job that stops half way leaves the previous version readable. Nothing is overwritten or deleted here;
-how long old versions are kept is up to the owner of the folder.
+A result is a folder of numbered versions. Each is written under a fresh name and counts only once ``_commits`` has its
+entry, so a job that stops half way leaves the previous version readable. The file ``_latest`` names the folder of the
+current version: a plain Parquet reader can follow it, and lookups start from it, so they never list the versions.
+No data is overwritten or deleted here; how long old versions are kept is up to the owner of the folder.
 """
 
 from __future__ import annotations
@@ -11,12 +12,13 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import takewhile
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,9 +28,11 @@ from learntrail.sources import files
 logger = logging.getLogger(__name__)
 
 DELETED = "_deleted"
+LATEST = "_latest"
+PAGE_ROWS = 1024
 _REWRITE_SHARE = 0.25
-_MANIFEST = "_manifest.json"
-_VERSION_NAME = re.compile(r"v([0-9]{10})-[0-9a-f]+")
+_VERSION_NAME = re.compile(rb"v([0-9]{10})-[0-9a-f]{12}")
+_SMALL_PAGES = {"parquet.page.row.count.limit": str(PAGE_ROWS)}
 
 
 @dataclass(frozen=True)
@@ -40,11 +44,25 @@ class Version:
 
 def versions(spark: SparkSession, folder: str) -> Iterator[Version]:
     """The complete versions in a folder, newest first."""
-    for name in reversed(files.list_names(spark, folder)):
-        match = _VERSION_NAME.fullmatch(name)
-        manifest = f"{folder}/{name}/{_MANIFEST}"
-        if match and files.exists(spark, manifest):
-            yield Version(int(match[1]), f"{folder}/{name}", json.loads(files.read_bytes(spark, manifest)))
+    for number in range(_latest_number(spark, folder), -1, -1):
+        commit = json.loads(files.read_bytes(spark, _commit_path(folder, number)))
+        yield Version(number, f"{folder}/{commit['name']}", commit["manifest"])
+
+
+def _commit_path(folder: str, number: int) -> str:
+    return f"{folder}/_commits/{number:010d}.json"
+
+
+def _latest_number(spark: SparkSession, folder: str) -> int:
+    """The pointer is written after the commit, so a stop can leave it behind, incomplete or missing."""
+    try:
+        pointer = _VERSION_NAME.fullmatch(files.read_bytes(spark, f"{folder}/{LATEST}"))
+    except Py4JJavaError:
+        pointer = None
+    number = int(pointer[1]) if pointer else -1
+    while files.exists(spark, _commit_path(folder, number + 1)):
+        number += 1
+    return number
 
 
 def latest_version(spark: SparkSession, folder: str) -> Version | None:
@@ -62,11 +80,12 @@ def current_version(spark: SparkSession, folder: str) -> Version:
 @contextmanager
 def new_version(spark: SparkSession, folder: str, **manifest) -> Iterator[Version]:
     """Yield a version to write files into. It becomes visible when the block ends without an error."""
-    previous = latest_version(spark, folder)
-    number = previous.number + 1 if previous else 0
-    version = Version(number, f"{folder}/v{number:010d}-{uuid.uuid4().hex[:12]}", manifest)
-    yield version
-    files.create(spark, f"{version.path}/{_MANIFEST}", json.dumps(version.manifest, indent=1).encode())
+    number = _latest_number(spark, folder) + 1
+    name = f"v{number:010d}-{uuid.uuid4().hex[:12]}"
+    yield Version(number, f"{folder}/{name}", manifest)
+    commit = json.dumps({"name": name, "manifest": manifest}, indent=1)
+    files.create(spark, _commit_path(folder, number), commit.encode())
+    files.rewrite(spark, f"{folder}/{LATEST}", name.encode())
 
 
 def version_rows(spark: SparkSession, version: Version) -> DataFrame:
@@ -75,10 +94,12 @@ def version_rows(spark: SparkSession, version: Version) -> DataFrame:
     return spark.read.schema(schema).parquet(version.path).select(*schema.names)
 
 
-def publish(df: DataFrame, folder: str, partition_by: Sequence[str] = (), **manifest) -> DataFrame:
+def publish(
+    df: DataFrame, folder: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None, **manifest
+) -> DataFrame:
     """Make ``df`` the folder's newest version, and return the stored rows."""
     with new_version(df.sparkSession, folder, schema=df.schema.jsonValue(), **manifest) as version:
-        df.write.partitionBy(*partition_by).parquet(version.path)
+        df.write.options(**(options or {})).partitionBy(*partition_by).parquet(version.path)
     return version_rows(df.sparkSession, version)
 
 
@@ -104,24 +125,40 @@ def read_report(spark: SparkSession, folder: str) -> dict:
     return current_version(spark, folder).manifest["report"]
 
 
+def fingerprint(df: DataFrame) -> str:
+    """A digest of all rows that ignores their order, to tell whether saved progress belongs to the same input."""
+    rows, total = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38, 0)"))).first()
+    return f"{rows}:{total}"
+
+
 class KeyedTable:
     """A stored table with a unique key, where an update writes only the rows that it changes.
 
     A reader lays the updates over the last full version. To bound that work, every ``compact_after`` updates are
     merged into one, or into a new full version once they amount to a good part of the table. ``initial`` holds the
     rows that the table has before anything is written.
+
+    A table that is read by key should be ``clustered``. Its files then hold ranges of the key in order and in small
+    pages, so that a filter on the key skips all but the pages it needs.
     """
 
-    def __init__(self, initial: DataFrame, folder: str, key: Sequence[str], compact_after: int = 16):
+    def __init__(
+        self, initial: DataFrame, folder: str, key: Sequence[str], compact_after: int = 16, clustered: bool = False
+    ):
         self.spark = initial.sparkSession
         self.initial = initial
         self.folder = folder
         self.key = list(key)
         self.compact_after = compact_after
+        self.clustered = clustered
 
     def is_unwritten(self) -> bool:
         return latest_version(self.spark, self.folder) is None
 
+    def rests_on_initial(self) -> bool:
+        """Whether reading the table still reads ``initial``, because no full version has been written."""
+        return self._layers()[0] is self.initial
+
     def notes(self) -> dict:
         """What the last writer recorded together with its rows, such as how far it has read its input."""
         version = latest_version(self.spark, self.folder)
@@ -129,19 +166,19 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Write the table in full. Returns the stored rows, with any columns beyond the table's own."""
-        return publish(rows, self.folder, kind="full", notes=notes)
+        return self._write(rows, "full", notes)
 
     def upsert(self, changes: DataFrame, **notes) -> DataFrame:
         """Insert or replace rows by key, and delete those whose ``DELETED`` is true. Returns the stored changes."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        stored = publish(changes, self.folder, kind="update", notes=notes)
+        stored = self._write(changes, "update", notes)
         base, updates = self._layers()
         if len(updates) >= self.compact_after:
             if self._stack(updates).count() >= _REWRITE_SHARE * base.count():
                 self.replace(self.read(), **notes)
             else:
-                publish(self._newest(self._stack(updates)), self.folder, kind="merged", notes=notes)
+                self._write(self._newest(self._stack(updates)), "merged", notes)
         return stored
 
     def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
@@ -162,6 +199,13 @@ class KeyedTable:
         found = [version for version in later if version.manifest["kind"] == "update"]
         return (self._stack(found), found[0].number) if found else (None, number)
 
+    def _write(self, rows: DataFrame, kind: str, notes: dict) -> DataFrame:
+        if not self.clustered:
+            return publish(rows, self.folder, kind=kind, notes=notes)
+        ranged = rows if kind == "update" else rows.repartitionByRange(*self.key)
+        ordered = ranged.sortWithinPartitions(*self.key)
+        return publish(ordered, self.folder, options=_SMALL_PAGES, kind=kind, notes=notes)
+
     def _layers(self) -> tuple[DataFrame, list[Version]]:
         """The last full rows, and the updates that lie over them."""
         updates = []

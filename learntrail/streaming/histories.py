@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learntrail.functions.arrays import keep_last, stacked
-from learntrail.functions.numeric import int_div
+from learntrail.functions.numeric import int_div, or_zero
 from learntrail.functions.timing import HOUR_MS, MINUTE_MS
 from learntrail.models.additive import AdditiveModel
 from learntrail.operators.answers import (
@@ -26,14 +26,16 @@ from learntrail.operators.answers import (
 from learntrail.operators.bundles import BUNDLE_FEATURES, BUNDLE_KEY, PRIOR_COLUMNS, attach_bundle_features
 from learntrail.operators.examples import INPUT_ARRAYS
 from learntrail.operators.history import WINDOW_SIZE, with_history
-from learntrail.operators.joins import Lookup, attach
+from learntrail.operators.joins import Lookup
 from learntrail.operators.ordering import top_rows
+from learntrail.operators.pruning import KeySelection, within_ranges
 from learntrail.session import checkpoint, materialize
 from learntrail.sources.schemas import LECTURE, QUESTION
 from learntrail.sources.store import DELETED, KeyedTable
 from learntrail.streaming.live_table import LiveTable
 
 SESSION_GAP_MS = 30 * MINUTE_MS
+_HOUR_KEY = ["user_id", "hour"]
 
 
 def live_user_contexts(log: DataFrame, questions: DataFrame, folder: str, window_size: int = WINDOW_SIZE) -> LiveTable:
@@ -60,6 +62,7 @@ def live_user_contexts(log: DataFrame, questions: DataFrame, folder: str, window
         ["user_id"],
         schema=f"user_id long, answers long, correct long, recent array<struct<{entry_type}>>",
         update=update,
+        clustered=True,
         view=lambda users: users.withColumns({new: F.col("recent")[old] for new, old in arrays.items()}).drop("recent"),
     )
 
@@ -98,7 +101,7 @@ def live_study_sessions(log: DataFrame, folder: str, gap_ms: int = SESSION_GAP_M
         return sessions.select(*table.initial.columns, (start != F.col("first")).alias(DELETED))
 
     schema = ", ".join(f"{name} long" for name in ("user_id", "session_start", "session_end", *kinds))
-    return LiveTable(log, folder, ["user_id", "session_start"], schema=schema, update=update)
+    return LiveTable(log, folder, ["user_id", "session_start"], schema=schema, update=update, clustered=True)
 
 
 def live_bundle_features(log: DataFrame, folder: str) -> LiveTable:
@@ -137,6 +140,7 @@ def live_bundle_features(log: DataFrame, folder: str) -> LiveTable:
         BUNDLE_KEY,
         schema=f"user_id long, timestamp long, task_container_id long, n_rows long, {features}, {state}",
         update=update,
+        clustered=True,
         view=lambda bundles: bundles.select(*BUNDLE_KEY, "n_rows", *BUNDLE_FEATURES),
     )
 
@@ -153,9 +157,10 @@ def live_answer_scores(log: DataFrame, model: AdditiveModel, folder: str, window
     return LiveTable(
         answers,
         folder,
-        ["user_id", "row_id"],
+        ["user_id", "timestamp", "row_id"],
         schema=f"{answers.schema.toDDL()}, probability double",
         update=update,
+        clustered=True,
         view=lambda rows: rows.select("row_id", "user_id", "probability"),
     )
 
@@ -164,8 +169,8 @@ def _stored_for_users(table: KeyedTable, batch: DataFrame, spread_by: str) -> Da
     """The stored rows of the users in a batch."""
     if table.is_unwritten():
         return table.read()
-    users = Lookup(checkpoint(batch.select("user_id").distinct()), ["user_id"])
-    return table.read(lambda rows: users.attach(rows, "left_semi", spread_by))
+    users = KeySelection(checkpoint(batch.select("user_id").distinct()), "user_id")
+    return table.read(lambda rows: users.pick(rows, spread_by))
 
 
 def _with_surroundings(arrived: DataFrame, table: KeyedTable, counted: Column, reach: int) -> DataFrame:
@@ -173,29 +178,60 @@ def _with_surroundings(arrived: DataFrame, table: KeyedTable, counted: Column, r
 
     A stored row's result depends on at most ``reach`` of its user's ``counted`` rows on either side. Rows are
     ``affected`` if a new one may be that near, and the rest are only there as context for those. Nearness is worked
-    out per user and hour, so one user's share of that step is bounded by their time span and not by their rows.
+    out from a side table of counts per user and hour, and only the hours needed are read. Touched hours are counted
+    afresh, so the side table stays right when a batch is repeated after a stop.
     """
-    stored = _stored_for_users(table, arrived, "timestamp").withColumn("is_new", F.lit(False))
-    rows = arrived.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    hour = int_div(F.col("timestamp"), HOUR_MS)
+
+    def tally(rows: DataFrame) -> DataFrame:
+        keys = F.count_distinct(F.when(counted, F.struct(*table.key)))
+        return rows.groupBy(*_HOUR_KEY).agg(keys.alias("rows"), F.max("is_new").alias("touched"))
+
+    arrived = arrived.withColumns({"is_new": F.lit(True), "affected": F.lit(True), "hour": hour})
+    tallies = KeyedTable(tally(arrived).drop("touched").limit(0), f"{table.folder}_hours", _HOUR_KEY, clustered=True)
     if table.is_unwritten():
-        return rows.withColumn("affected", F.lit(True))
+        tallies.replace(tally(arrived))
+        return arrived.unionByName(table.read(), allowMissingColumns=True)
+
+    touched = checkpoint(arrived.select(*_HOUR_KEY, F.lit(True).alias("touched")).distinct())
+    hours = checkpoint(_needed_hours(_stored_for_users(tallies, touched, "hour"), touched, reach))
+    stretches = hours.groupBy("user_id", "stretch").agg(
+        (F.min("hour") * HOUR_MS).alias("low"), F.try_add(F.max("hour") * HOUR_MS, F.lit(HOUR_MS)).alias("high")
+    )
+    in_range = within_ranges(stretches.fillna({"high": 2**63 - 1}), "user_id", "timestamp")
+    needed = Lookup(hours.drop("stretch"), _HOUR_KEY)
+
+    def in_needed_hours(rows: DataFrame, how: str) -> DataFrame:
+        return needed.attach(rows.withColumn("hour", hour), how, spread_by="timestamp")
+
+    stored = in_needed_hours(table.read(lambda rows: in_needed_hours(rows.filter(in_range), "left_semi")), "inner")
+    rows = materialize(arrived.unionByName(stored.withColumn("is_new", F.lit(False)), allowMissingColumns=True))
+    tallies.upsert(tally(rows).filter("touched"))
+    return rows
+
+
+def _needed_hours(tallies: DataFrame, touched: DataFrame, reach: int) -> DataFrame:
+    """The hours that are ``affected`` or are context for those. Neighbouring ones of a user share a ``stretch``."""
 
     def near(flag: str) -> Column:
         def on_side(order: Column, edge: str, facing: str) -> Column:
             passed = Window.partitionBy("user_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
             return F.abs(F.col(facing) - F.last(F.when(F.col(flag), F.col(edge)), True).over(passed)) < reach
 
-        return F.col(flag) | on_side(F.asc("hour"), "end", "start") | on_side(F.desc("hour"), "start", "end")
+        is_near = F.col(flag) | on_side(F.asc("hour"), "end", "start") | on_side(F.desc("hour"), "start", "end")
+        return F.coalesce(is_near, F.lit(False))
 
-    rows = materialize(rows.withColumn("hour", int_div(F.col("timestamp"), HOUR_MS)))
-    hours = (
-        rows.groupBy("user_id", "hour")
-        .agg(F.count_if(counted).alias("rows"), F.max("is_new").alias("touched"))
-        .withColumn("end", F.sum("rows").over(Window.partitionBy("user_id").orderBy("hour")))
+    in_time = Window.partitionBy("user_id").orderBy("hour")
+    return (
+        tallies.unionByName(touched, allowMissingColumns=True)
+        .repartition("user_id")
+        .groupBy(*_HOUR_KEY)
+        .agg(or_zero(F.sum("rows")).alias("rows"), F.max("touched").alias("touched"))
+        .withColumn("end", F.sum("rows").over(in_time))
         .withColumn("start", F.col("end") - F.col("rows"))
-        .withColumn("affected", F.coalesce(near("touched"), F.lit(False)))
+        .withColumn("affected", near("touched"))
         .withColumn("needed", near("affected"))
+        .withColumn("stretch", F.count_if(~F.col("needed")).over(in_time))
         .filter("needed")
-        .select("user_id", "hour", "affected")
+        .select(*_HOUR_KEY, "affected", "stretch")
     )
-    return attach(rows, checkpoint(hours), ["user_id", "hour"], "inner", spread_by="timestamp")

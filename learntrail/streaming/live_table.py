@@ -27,7 +27,8 @@ class LiveTable:
 
     ``update`` turns a micro-batch and the table so far into the rows to upsert; in ``complete`` mode they replace the
     table. The batch's id is committed together with those rows, so a batch that is repeated after a stop is skipped.
-    ``view`` turns the stored rows, which may hold working state, into what readers see.
+    ``view`` turns the stored rows, which may hold working state, into what readers see. ``clustered`` suits an
+    ``update`` that reads stored rows by key.
     """
 
     def __init__(
@@ -40,9 +41,10 @@ class LiveTable:
         schema: StructType | str | None = None,
         update: Update = lambda batch, table: batch,
         view: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        clustered: bool = False,
     ):
         empty = stream.sparkSession.createDataFrame([], schema or stream.schema).limit(0)
-        self.table = KeyedTable(empty, f"{folder}/table", key)
+        self.table = KeyedTable(empty, f"{folder}/table", key, clustered=clustered)
         self.stream = stream
         self.folder = folder
         self.mode = mode

@@ -7,7 +7,7 @@ import pytest
 
 from learntrail.session import build_session
 from tests.support.odd_tables import odd_tables
-from tests.support.settings import FOREIGN_TIME_ZONE, HUGE_CATALOG, NO_BROADCASTS, TINY_BLOCKS
+from tests.support.settings import FOREIGN_TIME_ZONE, NO_BROADCASTS, TINY_BLOCKS
 from tests.support.tables import write_tables
 
 
@@ -28,14 +28,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -70,12 +76,6 @@ def no_broadcasts(spark):
         yield
 
 
-@pytest.fixture
-def huge_catalog(spark):
-    with _settings(spark, HUGE_CATALOG):
-        yield
-
-
 @pytest.fixture
 def foreign_time_zone(spark):
     with _settings(spark, FOREIGN_TIME_ZONE):

@@ -1,13 +1,10 @@
 """Session settings that make small tables behave like huge or foreign ones."""
 
-from learntrail.models.parameters import PARAMETER_ROWS_SETTING
 from learntrail.operators.joins import BROADCAST_BYTES_SETTING
 from learntrail.operators.skew import MIN_BLOCK_ROWS_SETTING
 
 # Groups are cut into blocks, and tasks get many Arrow batches.
 TINY_BLOCKS = {MIN_BLOCK_ROWS_SETTING: "40", "spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
 NO_BROADCASTS = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-# No more than three questions' parameters can be shared between tasks.
-HUGE_CATALOG = {PARAMETER_ROWS_SETTING: "3"}
 # An offset of 5:45 moves both hours and dates.
 FOREIGN_TIME_ZONE = {"spark.sql.session.timeZone": "Asia/Kathmandu"}

@@ -5,14 +5,15 @@ import pandas as pd
 import pytest
 
 from learntrail.models.calibration import apply_calibration
-from learntrail.models.mastery import Parameters, PartSequences
-from learntrail.models.parameters import collect_parameters
+from learntrail.models.factors import fit_latent_factors
+from learntrail.models.mastery import DEFAULT_PARAMETERS, Parameters, PartSequences
 from learntrail.models.segments import HABITS
 from learntrail.plans import evaluation, features_sql, learners, training
+from learntrail.plans.inputs import read_answers, read_parts
 from learntrail.sources.store import read_published, read_report
 from tests.support import brute_force
-from tests.support.compare import run_sql
-from tests.support.tables import answer, ordered_answers, scored_answers, write_tables
+from tests.support.compare import assert_same_rows, run_sql
+from tests.support.tables import answer, arrow_table, ordered_answers, read_rows, scored_answers, write_tables
 
 
 @pytest.fixture(params=["sample tables", "odd tables in blocks"])
@@ -64,6 +65,44 @@ def test_mastery_fit_resumes_and_survives_degenerate_parts(spark, lopsided_dir,
     assert len(steps) == 6
 
 
+def test_mastery_fit_starts_over_after_labels_were_corrected(spark, lopsided_dir, tmp_path):
+    learners.mastery_parameters(spark, lopsided_dir, str(tmp_path), iterations=1)
+    log = [row | {"answered_correctly": row["row_id"] % 3 % 2} for row in read_rows(lopsided_dir, "interactions")]
+    corrected = write_tables(tmp_path / "new", {"interactions": log, "questions": read_rows(lopsided_dir, "questions")})
+    rerun, fresh = (learners.mastery_parameters(spark, corrected, out, iterations=2) for out in (str(tmp_path), None))
+    assert_same_rows(rerun.toArrow(), fresh.toArrow())
+
+
+def test_fits_are_the_same_with_and_without_broadcasts(spark, odd_dir, request):
+    def results():
+        answers = read_answers(spark, odd_dir)
+        sequences = PartSequences(answers, read_parts(spark, odd_dir))
+        factors, _ = fit_latent_factors(answers, max_iterations=2)
+        scores = factors.predict(answers).select("row_id", "probability")
+        return sequences.reestimate(sequences.starting_from(DEFAULT_PARAMETERS)).toArrow(), scores.toArrow()
+
+    expected = results()
+    request.getfixturevalue("no_broadcasts")
+    request.getfixturevalue("tiny_blocks")
+    for found, wanted in zip(results(), expected):
+        assert_same_rows(found, wanted)
+
+
+def test_latent_factors_find_what_abilities_cannot(spark):
+    """Even users know the even questions and odd users the odd ones."""
+    draw = np.random.default_rng(0)
+    cells = [(user, question) for user in range(20) for question in range(8)]
+    log = [
+        answer(number, user, number, question, int(draw.random() < (0.05 if (user + question) % 2 else 0.95)))
+        for number, (user, question) in enumerate(cells)
+    ]
+    answers = spark.createDataFrame(arrow_table("interactions", log))
+    fit, report = fit_latent_factors(answers.filter("row_id % 7 > 0"), factors=1, factor_penalty=1.0)
+    scores = fit.predict(answers.filter("row_id % 7 = 0")).toPandas()
+    assert report["converged"]
+    assert brute_force.auc(scores.answered_correctly, scores.probability) > 0.85
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "lopsided_dir"])
 def test_abilities_and_difficulties_are_at_the_minimum(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
@@ -110,6 +149,50 @@ def test_a_saved_calibration_applies_to_later_scores(spark, small_dir, tmp_path)
     assert [row.calibrated for row in found] == [levels.min(), levels.max(), None, None]
 
 
+def middle_of(scores):
+    return scores.scored_at.sort_values().iloc[len(scores) // 2]
+
+
+def test_later_scores_follow_the_map_of_the_earlier_ones(spark, data_dir, tmp_path):
+    scored = scored_answers(data_dir)
+    cutoff = middle_of(scored)
+    evaluation.calibrate_later_scores(spark, data_dir, str(tmp_path), cutoff=cutoff)
+    saved = f"{tmp_path}/earlier_calibration"
+    found = evaluation.calibrate_later_scores(spark, data_dir, cutoff=cutoff, calibration_dir=saved).toPandas()
+    served = pd.read_parquet(f"{data_dir}/served_scores.parquet").drop_duplicates().query("scored_at >= @cutoff")
+    assert sorted(zip(found.model_name, found.row_id)) == sorted(zip(served.model_name, served.row_id))
+    np.testing.assert_array_equal(found.label, found.row_id.map(ordered_answers(data_dir).set_index("row_id").label))
+    for model, rows in found.groupby("model_name"):
+        early = scored[(scored.model_name == model) & (scored.scored_at < cutoff)]
+        levels = brute_force.isotonic(early.probability, early.label) if len(early) else pd.Series([np.nan], [0.0])
+        expected = np.where(rows.probability.isna(), np.nan, np.interp(rows.probability, levels.index, levels))
+        np.testing.assert_allclose(rows.calibrated, expected, atol=1e-12)
+
+
+def test_the_blend_is_at_the_minimum_of_the_early_answers(spark, data_dir, tmp_path):
+    scored = scored_answers(data_dir)
+    cutoff = middle_of(scored)
+    found = evaluation.blend_model_scores(spark, data_dir, str(tmp_path), cutoff=cutoff).toPandas().set_index("row_id")
+    claimed = scored.pivot(index="row_id", columns="model_name", values="probability")
+    clamped = claimed.clip(0.0000001, 0.9999999)
+    design = np.log(clamped / (1 - clamped)).fillna(0).assign(intercept=1.0)
+    answers = scored.groupby("row_id").agg({"label": "min", "scored_at": "min", "probability": "count"})
+    early = answers.scored_at < cutoff
+    weights = brute_force.ridge_logistic(design[early].to_numpy(), answers.label[early].to_numpy())
+    expected = np.c_[answers.label, answers.probability, 1 / (1 + np.exp(-design @ weights))][~early]
+    np.testing.assert_allclose(found.sort_index(), expected, rtol=1e-6)
+    assert read_report(spark, f"{tmp_path}/blend")["converged"]
+    row = read_published(spark, f"{tmp_path}/blend_comparison").orderBy("answers").tail(1)[0]
+    own = claimed[row.model_name][~early].dropna()
+    aucs = [brute_force.auc(found.label[own.index], scores) for scores in (own, found.probability[own.index])]
+    assert [row.model_auc, row.blend_auc] == pytest.approx(aucs)
+
+
+def test_without_early_answers_the_blend_is_one_half(spark, odd_dir):
+    blended = evaluation.blend_model_scores(spark, odd_dir, cutoff="1960-01-01")
+    assert {row.probability for row in blended.collect()} == {0.5}
+
+
 def test_segments_are_tight_and_stable(spark, medium_dir, tmp_path):
     users = learners.learner_segments(spark, medium_dir, str(tmp_path)).toPandas().set_index("user_id").sort_index()
     answers = ordered_answers(medium_dir)
@@ -131,8 +214,3 @@ def test_fewer_users_than_segments(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"interactions": [answer(0, 1, 0), answer(1, 2, 0), answer(2, 3, 0, label=0)]})
     segments = {row.user_id: row.segment for row in learners.learner_segments(spark, data_dir).collect()}
     assert segments[1] == segments[2] != segments[3]
-
-
-def test_parameters_that_outgrow_their_bound_are_refused(spark):
-    with pytest.raises(ValueError, match="at most 5 rows"):
-        collect_parameters(spark.range(6), "id", max_rows=5)

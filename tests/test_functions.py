@@ -15,14 +15,12 @@ def test_lag_buckets(spark):
     minutes = [0, 5.9, 6, 10.9, 11, 21, 1440]
     buckets = [0, 5, 6, 6, 7, 8, 149]
     assert evaluate(spark, timing.lag_bucket, minutes) == buckets
-    assert timing_numpy.lag_buckets(np.array(minutes)).tolist() == buckets
 
 
 def test_elapsed_buckets(spark):
     seconds = [0, 0.9, 298.9, 299, 400, 1e300]
     buckets = [1, 1, 299, 300, 300, 300]
     assert evaluate(spark, timing.elapsed_bucket, seconds) == buckets
-    assert timing_numpy.elapsed_buckets(np.array(seconds)).tolist() == buckets
 
 
 def test_distance_buckets(spark):

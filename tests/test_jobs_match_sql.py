@@ -54,6 +54,7 @@ STATEMENTS = {
     profiling.log_quality_audit: profiling_sql.LOG_QUALITY,
     splitting.user_time_spans: splitting_sql.USER_TIME_SPANS,
     splitting.holdout_split: splitting_sql.HOLDOUT_ASSIGNMENTS,
+    splitting.reuse_saved_split: splitting_sql.MERGED_ASSIGNMENTS,
     splitting.split_thresholds: splitting_sql.SPLIT_THRESHOLDS,
     splitting.split_drift: splitting_sql.SPLIT_DRIFT,
     splitting.question_mean_baseline: splitting_sql.QUESTION_MEAN_BASELINE,
@@ -72,6 +73,8 @@ STATEMENTS = {
     features.answer_features: features_sql.ANSWER_FEATURES,
     features.window_time_features: features_sql.WINDOW_TIME_FEATURES,
     features.standardized_time_features: features_sql.STANDARDIZED_TIME_FEATURES,
+    features.scale_new_answers: features_sql.SCALED_DELIVERED_ANSWERS,
+    scoring.evaluate_sequence_model: scoring_sql.RECENCY_SCORES,
     scoring.score_holdout: scoring_sql.HOLDOUT_SCORES,
     scoring.score_windows: scoring_sql.WINDOW_LOGITS,
     scoring.attention_scoring: scoring_sql.ATTENTION_SCORES,

@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 
 from learntrail.session import checkpoint, materialize, shared_folder
-from learntrail.sources.store import DELETED, KeyedTable, publish, read_published, versions
+from learntrail.sources import files
+from learntrail.sources.store import DELETED, KeyedTable, publish, read_published, read_report, versions, write_report
 from learntrail.sources.tables import read_table, scan_interactions, scan_lectures, scan_questions
 
 
@@ -48,6 +49,24 @@ def test_a_rerun_replaces_a_table_and_a_failed_one_does_not(spark, tmp_path):
     assert (tmp_path / "unrelated.txt").read_text() == "stays"
 
 
+def test_a_plain_reader_finds_the_current_rows_through_the_pointer(spark, tmp_path):
+    for rows in (3, 5):
+        publish(spark.range(rows), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / (tmp_path / "_latest").read_text())).count() == 5
+
+
+@pytest.mark.parametrize("pointer", [b"", b"v0000000001-0123456789ab"])
+def test_a_lookup_reads_one_commit_and_survives_a_stale_pointer(spark, tmp_path, monkeypatch, pointer):
+    for number in range(30):
+        write_report(spark, str(tmp_path), {"number": number})
+    located, locate = [], files.locate
+    monkeypatch.setattr(files, "locate", lambda spark, path: located.append(path) or locate(spark, path))
+    assert read_report(spark, str(tmp_path)) == {"number": 29}
+    assert len(located) == 3
+    files.rewrite(spark, f"{tmp_path}/_latest", pointer)
+    assert read_report(spark, str(tmp_path)) == {"number": 29}
+
+
 def test_an_empty_partitioned_table_keeps_its_schema(spark, tmp_path):
     empty = spark.createDataFrame([], "kind string, id long")
     assert publish(empty, str(tmp_path), ["kind"]).dtypes == empty.dtypes

@@ -1,13 +1,27 @@
 """What jobs leave in their output folder, and what happens when they run again or were stopped."""
 
+import numpy as np
 import pytest
 
 from learntrail.operators.updates import StoredLog, StoredQuestionCounts, StoredWindows
-from learntrail.plans import features, ingestion, ingestion_sql, scoring, sequences, splitting
-from learntrail.sources.store import current_version, read_appended, read_published, read_report
+from learntrail.plans import (
+    features,
+    features_sql,
+    ingestion,
+    ingestion_sql,
+    scoring,
+    scoring_sql,
+    sequences,
+    sequences_sql,
+    splitting,
+    splitting_sql,
+    training,
+)
+from learntrail.sources.store import current_version, read_published, read_report
 from learntrail.sources.tables import read_table
 from tests.support import brute_force
-from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.support.costs import rows_moved
 from tests.support.tables import answer, ordered_answers, read_rows, write_tables
 
 
@@ -19,7 +33,7 @@ def test_export_lines_are_loaded_once_and_accounted_for(spark, odd_dir, tmp_path
         loaded = ingestion.ingest_log_export(spark, data_dir, output)
     assert_matches_sql(loaded, ingestion_sql.GOOD_EXPORT_LINES, odd_dir)
 
-    quarantine = read_appended(spark, f"{output}/lines", "status=quarantined")
+    quarantine = read_published(spark, f"{output}/line_quarantine")
     reasons = {(row.file_id, row.line_no): row.reason for row in quarantine.collect()}
     assert reasons[1, 7] == "wrong number of fields"
     assert reasons[1, 14] == "bad user_id"
@@ -29,6 +43,27 @@ def test_export_lines_are_loaded_once_and_accounted_for(spark, odd_dir, tmp_path
     assert counts == [(1, 4, 17), (2, 1, 0), (3, 0, 1), (4, 0, 1), (5, 0, 0)]
 
 
+@pytest.mark.parametrize("lines_come_again", [True, False])
+def test_lines_that_came_before_their_header_are_loaded_with_it(spark, odd_dir, tmp_path, lines_come_again):
+    lines = read_rows(odd_dir, "export_lines")
+    bodies = [line for line in lines if line["line_no"] > 1]
+    rest = lines if lines_come_again else [line for line in lines if line["line_no"] == 1]
+    for name, delivered in {"first": bodies, "second": rest}.items():
+        data_dir = write_tables(tmp_path / name, {"export_lines": delivered})
+        loaded = ingestion.ingest_log_export(spark, data_dir, f"{tmp_path}/out")
+    assert_matches_sql(loaded, ingestion_sql.GOOD_EXPORT_LINES, odd_dir)
+    assert read_published(spark, f"{tmp_path}/out/line_quarantine").count() == len(bodies) - loaded.count()
+    counts = sorted(read_published(spark, f"{tmp_path}/out/line_counts").collect())
+    assert counts == [(1, 4, 17), (2, 1, 0), (3, 0, 1), (4, 0, 1), (5, 0, 0)]
+
+
+def test_a_merge_stores_the_whole_log_after_a_refresh_used_the_folder(spark, odd_dir, tmp_path):
+    ingestion.refresh_question_stats(spark, odd_dir, str(tmp_path))
+    ingestion.merge_feed_into_log(spark, odd_dir, str(tmp_path))
+    stored = StoredLog(read_table(spark, odd_dir, "interactions").limit(0), f"{tmp_path}/log").rows()
+    assert_matches_sql(stored, f"SELECT * EXCLUDE (action) FROM ({ingestion_sql.MERGED_LOG})", odd_dir)
+
+
 def test_a_catalog_release_can_be_applied_twice(spark, odd_dir, tmp_path):
     first, second = (ingestion.ingest_catalog_export(spark, odd_dir, str(tmp_path)).toArrow() for _ in range(2))
     assert_same_rows(second.drop("action"), first.drop("action"))
@@ -112,7 +147,10 @@ def test_unknown_questions_are_reported(spark, odd_dir, tmp_path):
     sequences.training_examples(spark, odd_dir, str(tmp_path))
     listed = [question["question_id"] for question in read_rows(odd_dir, "questions")]
     report = read_report(spark, f"{tmp_path}/training_examples_report")
-    assert report["unknown_question_answers"] == (~ordered_answers(odd_dir).content_id.isin(listed)).sum() > 0
+    train = ordered_answers(odd_dir).merge(run_sql(splitting_sql.HOLDOUT_ASSIGNMENTS, odd_dir).to_pandas())
+    unknown = train.content_id[(train.split == "train") & ~train.content_id.isin(listed)]
+    assert report == {"unknown_question_answers": len(unknown), "unknown_questions": unknown.nunique()}
+    assert len(unknown)
 
 
 def test_the_saved_scaling_undoes_the_z_scores(spark, odd_dir, tmp_path):
@@ -120,9 +158,53 @@ def test_the_saved_scaling_undoes_the_z_scores(spark, odd_dir, tmp_path):
     saved = read_report(spark, f"{tmp_path}/time_scaling")["elapsed_seconds"]
     restored = scaled.elapsed_z * (saved["variance"] + 0.00001) ** 0.5 + saved["mean"]
     assert (restored.min(), restored.max()) == pytest.approx((0, 300))
+    delivered = features.scale_new_answers(spark, odd_dir, scaling_dir=f"{tmp_path}/time_scaling")
+    assert_matches_sql(delivered, features_sql.SCALED_DELIVERED_ANSWERS, odd_dir)
 
 
 def test_the_holdout_report_has_the_auc_of_the_scores(spark, odd_dir, tmp_path):
     scores = scoring.score_holdout(spark, odd_dir, str(tmp_path)).toPandas()
-    reported = read_report(spark, f"{tmp_path}/holdout_report")["auc"]
+    reported = read_report(spark, f"{tmp_path}/holdout_report")["valid_auc"]
     assert reported == pytest.approx(brute_force.auc(scores.label, scores.probability))
+
+
+def test_the_supplied_model_scores_alike_as_a_sequence_model(spark, odd_dir, tmp_path):
+    biases = {row["question_id"] + 2: row["bias"] for row in read_rows(odd_dir, "question_weights")}
+    weights = {(row["feature"], row["code"]): row["weight"] for row in read_rows(odd_dir, "feature_weights")}
+    weights["category", 0] = 0.0
+
+    def additive(arrays):
+        times = arrays["timestamp"]
+        minutes = np.clip(np.diff(times, prepend=times[:, :1]) / 60_000, 0, 1440)
+        codes = {
+            "category": arrays["category_ids"],
+            "response": arrays["response_ids"],
+            "lag": np.where(minutes < 6, minutes // 1, (minutes - 1) // 10 + 6),
+            "elapsed": np.minimum(arrays["elapsed_time"] // 1 + 1, 300),
+        }
+        weight = np.vectorize(lambda feature, code: weights.get((feature, code), 0.0))
+        bias = np.vectorize(lambda question: biases.get(question, 0.0))
+        return bias(arrays["input_ids"]) + sum(weight(*item) for item in codes.items())
+
+    scores = scoring.score_holdout(spark, odd_dir, str(tmp_path), load_model=lambda: additive)
+    assert_matches_sql(scores, scoring_sql.HOLDOUT_SCORES, odd_dir)
+    early = read_published(spark, f"{tmp_path}/holdout_scores").filter("is_epoch_valid").toPandas()
+    reported = read_report(spark, f"{tmp_path}/holdout_report")["epoch_auc"]
+    assert reported == pytest.approx(brute_force.auc(early.label, early.probability))
+
+
+def test_a_saved_split_gives_the_same_results_in_two_scans(spark, small_dir, tmp_path):
+    splitting.holdout_split(spark, small_dir, str(tmp_path))
+    saved, log_rows = f"{tmp_path}/saved_split", len(read_rows(small_dir, "interactions"))
+    with rows_moved(spark, tmp_path / "training") as moved:
+        examples = sequences.training_examples(spark, small_dir, split=saved)
+    assert moved.scans["interactions.parquet"] <= 2 * log_rows
+    assert_matches_sql(examples, sequences_sql.TRAINING_EXAMPLES, small_dir)
+    with rows_moved(spark, tmp_path / "prediction") as moved:
+        examples = sequences.prediction_examples(spark, small_dir, split=saved)
+    assert 0 < moved.scans["interactions.parquet"] <= 2 * log_rows
+    assert_matches_sql(examples, sequences_sql.PREDICTION_EXAMPLES, small_dir)
+
+    assert_matches_sql(scoring.score_holdout(spark, small_dir, split=saved), scoring_sql.HOLDOUT_SCORES, small_dir)
+    reused = training.train_and_evaluate(spark, small_dir, settings=training.STANDARD_RUN | {"split_dir": saved})
+    assert_same_rows(reused.toArrow(), training.train_and_evaluate(spark, small_dir).toArrow())

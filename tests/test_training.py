@@ -7,12 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from learntrail.models.correctness import CorrectnessModel
 from learntrail.models.runs import RunSettings, load_run
 from learntrail.operators.holdout import Holdout
 from learntrail.plans import splitting_sql, training
 from learntrail.plans.inputs import read_answers, with_part
-from learntrail.sources.store import current_version, read_published, read_report, versions
+from learntrail.sources.store import read_published, read_report, versions
 from tests.support import brute_force
 from tests.support.compare import run_sql
 from tests.support.tables import ordered_answers, read_rows, write_tables
@@ -78,10 +77,8 @@ def test_a_stopped_run_leaves_no_output_and_later_labels_do_not_leak(spark, odd_
     assert moved.any()
 
 
-@pytest.mark.parametrize("model", ["logistic", "dual_encoder"])
-def test_new_answers_are_scored_as_in_the_whole_merged_log(spark, odd_dir, tmp_path, model):
-    settings = SETTINGS | {"model": model, "window_size": 5, "schedule": {"epochs": 1}}
-    training.train_and_evaluate(spark, odd_dir, str(tmp_path), settings=settings)
+def test_new_answers_are_scored_as_in_the_whole_merged_log(spark, odd_dir, tmp_path):
+    training.train_and_evaluate(spark, odd_dir, str(tmp_path), settings=SETTINGS | {"window_size": 5})
     found = by_row(training.score_new_answers(spark, odd_dir, str(tmp_path), run_dir=f"{tmp_path}/trial"))
 
     log = {row["row_id"]: row for row in read_rows(odd_dir, "interactions")}
@@ -103,7 +100,6 @@ def test_new_answers_are_scored_as_in_the_whole_merged_log(spark, odd_dir, tmp_p
         ({"seed": None}, "missing setting"),
         ({"model": "oracle"}, "unknown model"),
         ({"windowsize": 5}, "unknown setting"),
-        ({"schedule": {"epoch": 1}}, "unknown setting"),
         ({"name": "../elsewhere"}, "folder name"),
         ({"window_size": 0}, "positive"),
         ({"valid_size": 10**9}, "valid_size"),
@@ -128,8 +124,28 @@ def test_the_best_window_size_is_kept(spark, medium_dir, valid, tmp_path):
         assert row.auc == pytest.approx(brute_force.auc(scores.label, scores.probability))
     (chosen,) = [row for row in rows if row.chosen]
     assert chosen.auc == max(row.auc for row in rows) > brute_force.auc(valid.label, valid.baseline)
-    saved = CorrectnessModel.load(spark, current_version(spark, f"{tmp_path}/chosen_model").path)
-    assert saved.window_size == chosen.window_size
+    assert load_run(spark, f"{tmp_path}/chosen_model").model().window_size == chosen.window_size
+    assert training.score_new_answers(spark, medium_dir, str(tmp_path), run_dir=f"{tmp_path}/chosen_model").count()
+    assert read_report(spark, f"{tmp_path}/new_answer_report")["holdout_auc"] == pytest.approx(chosen.auc)
+
+
+def test_the_backtest_predicts_each_period_from_the_ones_before(spark, medium_dir, tmp_path):
+    scores = by_row(training.backtest_over_time(spark, medium_dir, str(tmp_path), folds=2))
+    answers = split_answers(medium_dir)
+    cuts = np.sort(answers.virtual_time)[::-1][[len(answers) // 10, 2 * (len(answers) // 10)]]
+    report = read_report(spark, f"{tmp_path}/backtest_report")
+    for figures, cut, end in zip(report["folds"], cuts, [np.inf, *cuts]):
+        train, period = answers[answers.virtual_time <= cut], answers[answers.virtual_time.between(cut, end, "right")]
+        own = scores[scores.fold == figures["fold"]]
+        assert own[["user_id", "label"]].equals(period[["user_id", "label"]])
+        assert (figures["train_rows"], figures["scored_rows"]) == (len(train), len(period))
+        baseline = period.content_id.map(train.groupby("content_id").label.mean()).fillna(train.label.mean())
+        assert figures["auc"] == pytest.approx(brute_force.auc(own.label, own.probability))
+        assert figures["auc"] > brute_force.auc(period.label, baseline)
+    aucs = [figures["auc"] for figures in report["folds"]]
+    assert (report["mean_auc"], report["auc_spread"]) == pytest.approx((np.mean(aucs), np.std(aucs)))
+    with pytest.raises(ValueError, match="folds"):
+        training.backtest_over_time(spark, medium_dir, folds=11)
 
 
 def test_latent_factors_beat_the_baseline(spark, medium_dir, valid, tmp_path):

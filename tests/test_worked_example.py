@@ -10,7 +10,7 @@ from learntrail.operators.answers import attach_question_part, questions_only
 from learntrail.operators.bundles import BUNDLE_FEATURES, attach_bundle_features
 from learntrail.operators.history import with_time_features
 from learntrail.operators.holdout import Holdout, SplitSettings, split_sizes
-from learntrail.operators.metrics import masked_log_loss, overall_auc
+from learntrail.operators.metrics import masked_log_loss, roc_auc
 from learntrail.operators.questions import question_stats
 from tests.support.tables import answer, arrow_table
 
@@ -193,4 +193,4 @@ def test_padding_dilutes_the_loss_but_adds_nothing(spark):
 
 def test_auc_with_a_tie(spark):
     scored = spark.createDataFrame([(0, 0.1), (0, 0.4), (1, 0.4), (1, 0.35), (1, 0.8)], "label int, probability double")
-    assert overall_auc(scored) == 0.75
+    assert roc_auc(scored).first().auc == 0.75
