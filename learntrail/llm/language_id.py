@@ -28,7 +28,7 @@ WINDOW_BYTES = 64
 FILTER_WIDTHS = (1, 2, 3, 4)
 FILTERS_PER_WIDTH = 16
 EMBEDDING_SIZE = 8
-MAX_TRAINING_DOCUMENTS = 40_000
+MAX_TRAINING_DOCUMENTS = 20_000
 MAX_LANGUAGES = 1000
 TRAINING_STEPS = 600
 

@@ -30,7 +30,7 @@ SHARD_ROWS = 32_768
 QUERY_BLOCK_ROWS = 2048
 ANNULUS_ROWS = 256
 ROWS_PER_PIVOT = 2048
-MAX_PIVOTS = 1024
+MAX_PIVOTS = 512
 SAMPLE_ROWS_PER_PIVOT = 32
 _LLOYD_STEPS = 5
 # Bounds are widened by this share of the lengths involved, far more than rounding can take away.

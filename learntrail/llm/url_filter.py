@@ -128,13 +128,14 @@ class UrlClassifier:
 
     @classmethod
     def fit(cls, labelled: DataFrame, order: int = MAX_ORDER) -> UrlClassifier:
-        """Learn the models from four fifths of the URLs with a ``verdict``, and calibrate them on all the others."""
+        """Learn from all URLs with a ``verdict``. The curve is fitted to a fifth, scored by models of the others."""
         held_out = in_fold("url", _CALIBRATION_FOLD)
-        models = CharacterModels.fit(labelled.filter(~held_out), order)
-        scored = models.score(labelled.filter(held_out).select("url", "verdict"))
+        trial = CharacterModels.fit(labelled.filter(~held_out), order)
+        scored = trial.score(labelled.filter(held_out).select("url", "verdict"))
         # Smoothing keeps scores within a few hundred of zero, which bounds the number of rounded values.
         histogram = scored.groupBy(F.round("score", _SCORE_DECIMALS), F.col("verdict") == BLOCK).count().collect()
-        return cls(models, *_platt_curve(*np.array(sorted(histogram), float).reshape(-1, 3).T))
+        curve = _platt_curve(*np.array(sorted(histogram), float).reshape(-1, 3).T)
+        return cls(CharacterModels.fit(labelled, order), *curve)
 
     def classify(self, urls: DataFrame) -> DataFrame:
         probability = sigmoid(self.slope * F.col("score") + self.intercept)
