@@ -110,21 +110,19 @@ class _Signer:
         doc_ids, sets = self._sets(chunk)
         (low_ids, edges), (levels, _) = _unpacked(answers, "ids", np.uint32), _unpacked(answers, "levels", np.uint8)
         repeated = pa.array(np.repeat(vector(answers, "counter"), np.diff(edges)) << _LOW_BITS | low_ids)
-
-        def levels_of(ids: np.ndarray, missing: int) -> np.ndarray:
-            places = pc.index_in(ids.ravel(), repeated).fill_null(len(repeated)).to_numpy()
-            return np.append(levels, np.uint8(missing))[places].reshape(ids.shape)
+        levels = np.append(levels, np.uint8(0))
 
         chosen, oddness = [np.zeros((2, 0), np.int64)], np.ones(len(doc_ids))
         for band in self.scheme.sign(sets):
-            band_levels = levels_of(band.ids, 0)
+            places = pc.index_in(band.ids.ravel(), repeated).fill_null(len(repeated)).to_numpy()
+            band_levels = levels[places].reshape(band.ids.shape)
             chosen.append(np.array(self.scheme.rarest(band, band_levels, sets.sizes)))
             shared = np.count_nonzero(band_levels, axis=(1, 2)) / np.count_nonzero(~band.is_empty, axis=(1, 2))
             oddness[band.members] = np.minimum(oddness[band.members], 1 - shared)
-        owners, ids = np.hstack(chosen)
-        order = np.argsort(owners, kind="stable")
-        owners, ids = owners[order], ids[order]
-        is_rare = levels_of(ids, 0xFF) <= commonness(np.array(_SMALL_BUCKET))
+        chosen = np.hstack(chosen)
+        owners, keys = chosen[:, np.argsort(chosen[0], kind="stable")]
+        key_levels, ids = np.divmod(keys, 1 << ID_BITS)
+        is_rare = key_levels <= commonness(np.array(_SMALL_BUCKET))
         rare, common = (np.bincount(owners[which], minlength=len(doc_ids)) for which in (is_rare, ~is_rare))
         is_candidate = rare + common > 0
         return pa.table(

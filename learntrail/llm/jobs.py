@@ -17,19 +17,13 @@ from learntrail.llm.line_dedup import drop_repeated_lines
 from learntrail.llm.lm_scoring import LatticeLanguageModel
 from learntrail.llm.piece_model import PieceModel
 from learntrail.llm.pieces import encode_pieces
+from learntrail.llm.tables import read_corpus_table
 from learntrail.llm.token_files import read_token_files, write_token_files
 from learntrail.llm.top_k import PivotIndex, quantized
 from learntrail.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from learntrail.llm.word_encoder import tokenizer_file
 from learntrail.session import output_folder
-from learntrail.sources.tables import scan
-
-TABLES = {
-    "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
-    "benchmark": {"item_id": "bigint", "text": "string"},
-    "pages": {"page_id": "bigint", "url": "string", "html": "string"},
-    "embeddings": {"vec_id": "bigint", "embedding": "array<double>"},
-}
+
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 URL_RULES = (
@@ -40,11 +34,6 @@ URL_RULES = (
 )
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of one of ``TABLES``."""
-    return scan(spark, f"{data_dir}/{name}.parquet", TABLES[name])
-
-
 def sentencepiece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids, and tell whether they decode to its text."""
     return encode_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_dir))

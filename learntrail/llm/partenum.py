@@ -100,7 +100,7 @@ class PartEnum:
         return (scramble(subsets + labels) % self.id_range).view(np.int64), subsets == 0
 
     def rarest(self, signed: BandSignatures, levels: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of set and signature id, for the signatures under which each set has to look for partners.
+        """Pairs of set and sort key, for the signatures under which each set has to look for partners.
 
         Failing to share one signature of a part proves one difference, and failing on all three proves two. In the
         order of commonness, the first signature that two similar sets share thus comes, in both, before the proven
@@ -111,7 +111,7 @@ class PartEnum:
         proofs = np.sort(np.hstack([np.minimum.reduce(by_cell), np.maximum.reduce(by_cell)]), axis=1)
         last = proofs[np.arange(len(proofs)), self.max_differences(sizes[signed.members])]
         needed = (keys <= last[:, None, None]) & (keys >= 1 << ID_BITS)
-        return np.repeat(signed.members, needed.sum(axis=(1, 2))), signed.ids[needed]
+        return np.repeat(signed.members, needed.sum(axis=(1, 2))), keys[needed]
 
 
 def commonness(counts: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learntrail.llm.jobs import TABLES
+from learntrail.llm.tables import TABLES
 from tests.support.compare import assert_same_rows
 
 ODD_TEXTS = [

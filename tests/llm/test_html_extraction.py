@@ -10,6 +10,7 @@ import pytest
 from learntrail.llm import jobs
 from learntrail.llm.html_extraction import ContentModel, extract_main_text, fit_content_model, fit_from_landmarks
 from learntrail.llm.page_tree import Forest
+from learntrail.llm.tables import read_corpus_table
 from tests.llm.support import prose, with_clashing_columns
 
 FIRST, SECOND, OTHER = prose(40, 1), prose(30, 2), prose(60, 3)
@@ -48,12 +49,12 @@ MARKUP = {
 
 @pytest.fixture(scope="module")
 def model(spark, small_dir):
-    return fit_from_landmarks(jobs.read_corpus_table(spark, small_dir, "pages"))
+    return fit_from_landmarks(read_corpus_table(spark, small_dir, "pages"))
 
 
 def test_the_sample_pages_give_their_articles(spark, medium_dir):
     expected = []
-    for page in jobs.read_corpus_table(spark, medium_dir, "pages").collect():
+    for page in read_corpus_table(spark, medium_dir, "pages").collect():
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page.page_id, page.url, text, len(text)))

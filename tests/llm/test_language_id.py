@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from learntrail.llm import jobs
 from learntrail.llm.language_id import ByteConvNet, byte_windows, fit_language_identifier, identify_languages
+from learntrail.llm.tables import read_corpus_table
 from tests.llm.support import documents
 
 
 def test_held_out_documents_are_identified(spark, medium_dir):
-    languages = dict(jobs.read_corpus_table(spark, medium_dir, "documents").select("doc_id", "lang").collect())
+    languages = dict(read_corpus_table(spark, medium_dir, "documents").select("doc_id", "lang").collect())
     found = jobs.language_id(spark, medium_dir).collect()
     assert sorted(row.doc_id for row in found) == sorted(languages)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) and 0 < row.score <= 1 for row in found)

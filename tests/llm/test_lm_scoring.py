@@ -13,6 +13,7 @@ from learntrail.llm import jobs
 from learntrail.llm.lattice import Lattice, UnigramVocabulary
 from learntrail.llm.lm_scoring import LatticeLanguageModel
 from learntrail.llm.piece_model import PieceModel
+from learntrail.llm.tables import read_corpus_table
 from learntrail.llm.word_encoder import tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, prose
 
@@ -55,7 +56,7 @@ def test_the_lattice_sums_over_all_segmentations(vocabulary):
 
 
 def test_the_sample_corpus_has_the_plain_counts(spark, small_dir):
-    texts = dict(jobs.read_corpus_table(spark, small_dir, "documents").select("doc_id", "text").collect())
+    texts = dict(read_corpus_table(spark, small_dir, "documents").select("doc_id", "text").collect())
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}
     counts = Counter(token for doc_id in texts.keys() - held_out for token in tokens(texts[doc_id]))
     found = jobs.lm_scoring(spark, small_dir).collect()
@@ -67,7 +68,7 @@ def test_the_sample_corpus_has_the_plain_counts(spark, small_dir):
 
 
 def test_training_raises_the_likelihood_of_unseen_documents(spark, small_dir, vocabulary):
-    corpus = jobs.read_corpus_table(spark, small_dir, "documents")
+    corpus = read_corpus_table(spark, small_dir, "documents")
     model = LatticeLanguageModel.fit(corpus.filter("doc_id >= 20"), vocabulary)
     assert np.exp(model.vocabulary.log_probabilities).sum() + model.end_probability == pytest.approx(1)
     unseen = pa.array(" ".join(row.text for row in corpus.filter("doc_id < 20").collect()).lower().split())

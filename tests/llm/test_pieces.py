@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from learntrail.llm import jobs
 from learntrail.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 from learntrail.llm.pieces import PieceCodec, decode_pieces, encode_pieces
+from learntrail.llm.tables import read_corpus_table
 from learntrail.llm.word_encoder import tokenizer_file
 from learntrail.operators.batches import array_column
 from tests.llm.support import ODD_TEXTS, documents, prose
@@ -51,7 +52,7 @@ def unigram_file(byte_fallback, extra=()):
 
 
 def test_the_sample_corpus_gets_the_native_ids(spark, small_dir, native):
-    texts = dict(jobs.read_corpus_table(spark, small_dir, "documents").select("doc_id", "text").collect())
+    texts = dict(read_corpus_table(spark, small_dir, "documents").select("doc_id", "text").collect())
     found = jobs.sentencepiece_ids(spark, small_dir).collect()
     assert {row.doc_id: row.ids for row in found} == {doc_id: native.encode(text) for doc_id, text in texts.items()}
     assert all(row.round_trip and row.parity and row.n_tokens == len(row.ids) for row in found)

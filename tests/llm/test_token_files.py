@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from learntrail.llm import jobs
 from learntrail.llm.range_coder import MAX_ALPHABET, CorruptBlock, decode_block, encode_block
+from learntrail.llm.tables import read_corpus_table
 from learntrail.llm.token_files import TextTokenizer, read_token_files, write_token_files
 from learntrail.llm.word_encoder import tokenizer_file
 from learntrail.operators.batches import array_column
@@ -79,7 +80,7 @@ def test_other_kinds_of_tokenizer_encode_whole_texts():
 
 
 def test_the_sample_corpus_is_read_back_in_order(spark, small_dir, whole_text_ids):
-    rows = sorted(jobs.read_corpus_table(spark, small_dir, "documents").collect())
+    rows = sorted(read_corpus_table(spark, small_dir, "documents").collect())
     ids = [[*whole_text_ids(row.text), 0] for row in rows]
     expected = [
         (row.doc_id, start, len(own), zlib.crc32(struct.pack(f"<{len(own)}I", *own)))

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from learntrail.llm import jobs
+from learntrail.llm.tables import read_corpus_table
 from learntrail.llm.url_filter import ALLOW, BLOCK, CharacterModels, Rule, judge_urls
 from tests.llm.support import with_clashing_columns
 
@@ -48,7 +49,7 @@ def test_the_sample_pages_are_judged_without_python(spark, small_dir, capsys):
     found = jobs.url_filter(spark, small_dir)
     found.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
-    assert found.count() == jobs.read_corpus_table(spark, small_dir, "pages").count()
+    assert found.count() == read_corpus_table(spark, small_dir, "pages").count()
 
 
 def test_scores_equal_a_plain_markov_model(spark):
