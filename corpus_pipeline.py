@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from learntrail.llm.decontamination import find_contamination
 from learntrail.llm.jaccard_join import jaccard_components
-from learntrail.llm.jobs import PIECE_MODEL, TABLES, read_corpus_table
+from learntrail.llm.jobs import PIECE_MODEL
 from learntrail.llm.language_id import fit_language_identifier, identify_languages
 from learntrail.llm.line_dedup import drop_repeated_lines
 from learntrail.llm.pieces import encode_pieces
+from learntrail.llm.tables import TABLES, read_corpus_table
 from learntrail.llm.word_encoder import tokenizer_file
 from learntrail.operators.joins import attach
 from learntrail.session import materialize
