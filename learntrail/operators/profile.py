@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from learntrail.functions.arrays import literal_array, stacked
 from learntrail.functions.numeric import or_zero
 from learntrail.operators.quantiles import exact_quantiles
-from learntrail.session import checkpoint, materialize, task_count
+from learntrail.session import checkpoint, task_count
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # A sketch of 2^14 registers has a standard error of 0.8%.
@@ -21,12 +21,14 @@ QUANTILE_ACCURACY = 4000
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, leaving nulls out: count, mean, sample standard deviation, extremes and exact quartiles."""
-    values = materialize(df.select(*columns))
+    """Per column, leaving nulls out: count, mean, sample standard deviation, extremes and exact quartiles.
+
+    ``df`` is scanned a few times and never shuffled, so materialize it first if it is costly.
+    """
     moments = {"n": F.count, "mean": F.avg, "stddev": F.stddev_samp, "minimum": F.min, "maximum": F.max}
-    summary = checkpoint(_per_column(values, columns, moments))
+    summary = checkpoint(_per_column(df, columns, moments))
     extents = {row.column_name: (row.n, row.minimum, row.maximum) for row in summary.collect()}
-    quartiles = exact_quantiles(values, extents, list(QUARTILES.values()))
+    quartiles = exact_quantiles(df, extents, list(QUARTILES.values()))
     own = F.get(literal_array([quartiles[name] for name in columns], ArrayType(DoubleType())), "_index")
     named = [own[index].alias(name) for index, name in enumerate(QUARTILES)]
     return summary.select("column_name", "n", "mean", "stddev", "minimum", *named, "maximum")

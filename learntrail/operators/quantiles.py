@@ -64,10 +64,9 @@ def _histograms(df: DataFrame, spans: Sequence[_Range]) -> dict[_Range, list[tup
         cell_in[columns.index(span.column)].append(F.when(value.between(span.low, span.high), cell))
     own_cell = F.coalesce(*[F.when(F.col("column") == index, F.coalesce(*found)) for index, found in cell_in.items()])
     values = F.posexplode(F.array(*[F.col(name).cast("double") for name in columns])).alias("column", "value")
-    cells = df.select(values).withColumn("cell", own_cell).groupBy("cell")
+    cells = df.select(values).withColumn("cell", own_cell).filter(F.col("cell").isNotNull()).groupBy("cell")
     histograms = {span: [] for span in spans}
-    counted = cells.agg(F.min(value), F.max(value), F.count("*")).collect()
-    for cell, *figures in sorted(row for row in counted if row.cell is not None):
+    for cell, *figures in sorted(cells.agg(F.min(value), F.max(value), F.count("*")).collect()):
         histograms[spans[cell // HISTOGRAM_CELLS]].append(tuple(figures))
     return histograms
 

@@ -9,6 +9,7 @@ from learntrail.operators.answers import LABEL, PRIOR_ELAPSED, PRIOR_EXPLAINED,
 from learntrail.operators.audit import log_quality
 from learntrail.operators.bundles import FEEDBACK_COLUMNS, attach_bundle_features
 from learntrail.plans.inputs import read_answers, read_parts, with_part
+from learntrail.session import materialize
 from learntrail.sources.schemas import INTERACTIONS
 from learntrail.sources.tables import read_table
 
@@ -19,8 +20,11 @@ SKETCHED_COLUMNS = ["timestamp", "user_id", "content_id", "task_container_id", P
 
 def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics, quartiles included, of the numeric columns of the prepared answers."""
-    answers = questions_only(attach_bundle_features(read_table(spark, data_dir, "interactions")))
-    return profile.describe_numeric(reserve_token_ids(with_part(answers, data_dir)), NUMERIC_COLUMNS)
+    log = read_table(spark, data_dir, "interactions")
+    # Only the time lag takes a shuffle, so only it is stored.
+    lags = materialize(questions_only(attach_bundle_features(log)).select("time_lag"))
+    answers = reserve_token_ids(with_part(questions_only(log), data_dir))
+    return profile.describe_numeric(answers.unionByName(lags, allowMissingColumns=True), NUMERIC_COLUMNS)
 
 
 def profile_categorical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
