@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learntrail.llm.columns import id_and_text
-from learntrail.llm.tasks import flat_bytes, python_list, softmax, text_slices
-from learntrail.models.parameters import SharedModel
+from learntrail.llm.tasks import SharedModel, flat_bytes, python_list, softmax, text_slices
 from learntrail.operators.batches import positions_within
 
 UNDETERMINED = "und"

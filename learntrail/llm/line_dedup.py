@@ -8,6 +8,7 @@ the result.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -112,16 +113,21 @@ def seen_twice(texts: DataFrame, min_chars: int, max_filter_bytes: int) -> np.nd
 
 
 def suspected_repeats(texts: DataFrame, bloom: Broadcast, min_chars: int) -> DataFrame:
-    """``doc_id``, ``key`` and ``key_hash``, once per document, for each key that the filter may have seen twice."""
+    """``doc_id``, ``key`` and ``key_hash``, once per document, for each key that the filter may have seen twice.
+
+    A key travels as its SHA-256, so a suspect costs the same however long its line is.
+    """
 
     def suspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             keyed, hashes = _long_keys(batch, min_chars)
-            keyed = keyed.append_column("key_hash", pa.array(hashes.view(np.int64)))
-            found = pa.table(keyed.filter(may_hold(bloom.value, hashes)))
+            is_suspect = may_hold(bloom.value, hashes)
+            doc_ids, keys = keyed.filter(is_suspect).columns
+            digests = pa.array([sha256(key).digest() for key in python_list(keys.cast(pa.binary()))], pa.binary())
+            found = pa.table({"doc_id": doc_ids, "key": digests, "key_hash": hashes[is_suspect].view(np.int64)})
             yield from found.group_by(found.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return texts.mapInArrow(suspect, "doc_id long, key string, key_hash long")
+    return texts.mapInArrow(suspect, "doc_id long, key binary, key_hash long")
 
 
 def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from learntrail.functions.numeric import or_zero
 from learntrail.llm.columns import document_key, id_and_text
 from learntrail.llm.lattice import Lattice, UnigramVocabulary
-from learntrail.llm.tasks import lower_words, offsets_of, text_slices
-from learntrail.models.parameters import SharedModel
+from learntrail.llm.tasks import SharedModel, lower_words, offsets_of, text_slices
 from learntrail.operators.batches import vector
 from learntrail.operators.joins import salted_join
 from learntrail.session import materialize

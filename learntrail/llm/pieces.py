@@ -17,9 +17,8 @@ from tokenizers import Tokenizer
 
 from learntrail.llm.columns import id_and_text
 from learntrail.llm.piece_model import CONTROL, MARKER, UNKNOWN, PieceModel
-from learntrail.llm.tasks import cut_bytes, flat_bytes, offsets_of, python_list, text_slices
+from learntrail.llm.tasks import SharedModel, cut_bytes, flat_bytes, offsets_of, python_list, text_slices
 from learntrail.llm.word_encoder import WordEncoder, encode_each, no_cuts, spaces_after_words, use_threads
-from learntrail.models.parameters import SharedModel
 from learntrail.operators.batches import array_column, limit_elements, ragged
 
 # Appended to a model file, this message turns off its character map, its leading space and its squeezing of spaces.

@@ -1,4 +1,4 @@
-"""Helpers for the Arrow batches of text that tasks work on."""
+"""What tasks work with: shared models, and Arrow batches of text."""
 
 from __future__ import annotations
 
@@ -7,12 +7,28 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
 from learntrail.operators.batches import keep_freed_memory, runs
 
 SLICE_BYTES = 2 << 20
 
 
+class SharedModel:
+    """A model broadcast together with its code, which a plain broadcast would expect executors to import."""
+
+    def __init__(self, spark: SparkSession, model: object):
+        self.broadcast = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(model)})
+
+    def load(self):
+        """The model. A worker process unpacks it once, and its tasks then use that copy one after another."""
+        held = self.broadcast.value
+        if "model" not in held:
+            held["model"] = cloudpickle.loads(held["pickled"])
+        return held["model"]
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], name: str = "text", budget: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

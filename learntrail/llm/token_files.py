@@ -23,9 +23,8 @@ from tokenizers import Tokenizer
 
 from learntrail.llm.columns import id_and_text
 from learntrail.llm.range_coder import decode_block, encode_block, ids_checksum
-from learntrail.llm.tasks import cut_bytes, flat_bytes, offsets_of, python_list, text_slices
+from learntrail.llm.tasks import SharedModel, cut_bytes, flat_bytes, offsets_of, python_list, text_slices
 from learntrail.llm.word_encoder import WordEncoder, encode_each, no_cuts, spaces_after_words, use_threads
-from learntrail.models.parameters import SharedModel
 from learntrail.operators.batches import array_column, keep_freed_memory
 from learntrail.session import task_count
 from learntrail.sources.store import current_version, new_version

@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learntrail.functions.numeric import or_zero
-from learntrail.llm.tasks import scramble
-from learntrail.models.parameters import SharedModel
+from learntrail.llm.tasks import SharedModel, scramble
 from learntrail.operators.batches import opens_run, positions_within, ragged, vector
 from learntrail.operators.joins import attach
 from learntrail.session import materialize
