@@ -1,29 +1,14 @@
-"""Model parameters that every task needs a copy of."""
+"""The few parameters of a supplied model that belong to codes and not to questions."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class SharedModel:
-    """A model broadcast together with its code, which a plain broadcast would expect executors to import."""
-
-    def __init__(self, spark: SparkSession, model: object):
-        self.broadcast = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(model)})
-
-    def load(self):
-        """The model. A worker process unpacks it once, and its tasks then use that copy one after another."""
-        held = self.broadcast.value
-        if "model" not in held:
-            held["model"] = cloudpickle.loads(held["pickled"])
-        return held["model"]
-
-
 def weights_by_code(feature_weights: DataFrame, features: Sequence[str], last_code: int) -> dict[str, np.ndarray]:
     """Each feature's weights for the codes from 0 to ``last_code``; 0 where the table has none."""
     weights = {feature: np.zeros(last_code + 1) for feature in features}
