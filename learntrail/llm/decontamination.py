@@ -21,6 +21,8 @@ from learntrail.session import materialize
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 10
 GRAM_WORDS = 6
+# For a document that shares more than this many, comparing every window costs less than searching the list.
+_FEW_FINGERPRINTS = 512
 
 
 def words_of(text: Column | str) -> Column:
@@ -88,7 +90,7 @@ def _extend(suspects: DataFrame, widths: Sequence[int], gram_words: int) -> Data
         def window(fingerprint: Column, start: Column) -> Column:
             passage = F.array_join(F.slice(words, start + 1, width), " ")
             fields = F.struct(start.alias("start"), (start + width).alias("stop"), passage.alias("passage"))
-            return F.when(F.array_contains("shared", fingerprint), fields)
+            return F.when((F.size("shared") > _FEW_FINGERPRINTS) | F.array_contains("shared", fingerprint), fields)
 
         return F.array_compact(F.transform(window_fingerprints(words, F.lit(width), gram_words), window))
 

@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -62,6 +63,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SHORT_CHARS, _LONG_CHARS = 30, 100
+_DEEP = 128
 
 
 def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -98,6 +100,15 @@ def _element_cues(tag: str, attributes: str, in_article: bool) -> int:
     return cues | CUE["article_name"] if words & _ARTICLE_WORDS else cues
 
 
+class _Open(NamedTuple):
+    """An element that has not ended yet, with its own ``cues`` and those of its ancestors."""
+
+    tag: str
+    node: int
+    depth: int
+    cues: int
+
+
 class Forest:
     """The nodes of several pages, in page order. Inline markup stays inside a text, and broken markup is tolerated."""
 
@@ -175,24 +186,30 @@ class Forest:
         self.texts.append(text)
         return len(self._nodes) - 1
 
+    def _open(self, parent: _Open, tag: str, cues: int) -> _Open:
+        """Far down a page, an element that brings no new cue shares its parent's node, which keeps trees shallow."""
+        if parent.depth >= _DEEP and not cues & ~parent.cues:
+            return parent._replace(tag=tag)
+        return _Open(tag, self._add(parent.node, parent.depth + 1, cues), parent.depth + 1, parent.cues | cues)
+
     def _parse(self, page: str) -> None:
-        stack, open_tags = [("", self._add(-1, 0, CUE["root"]))], Counter()
+        stack, open_tags = [_Open("", self._add(-1, 0, CUE["root"]), 0, 0)], Counter()
         run, link_chars, in_link = [], 0, False
 
         def end_run() -> None:
             nonlocal link_chars
             if run and (text := " ".join("".join(run).split())):
-                self._add(stack[-1][1], len(stack), CUE["text"], text, link_chars)
+                self._add(stack[-1].node, stack[-1].depth + 1, CUE["text"], text, link_chars)
             run.clear()
             link_chars = 0
 
         def close(tags: tuple[str, ...], unless_inside: tuple[str, ...] = ()) -> None:
             for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] in unless_inside:
+                if stack[depth].tag in unless_inside:
                     return
-                if stack[depth][0] in tags:
+                if stack[depth].tag in tags:
                     while len(stack) > depth:
-                        open_tags[stack.pop()[0]] -= 1
+                        open_tags[stack.pop().tag] -= 1
                     return
 
         for text, closes, tag, attributes in _tokens(page):
@@ -216,7 +233,7 @@ class Forest:
                 if tag in _ENDS_OPEN and any(open_tags[name] for name in _ENDS_OPEN[tag][0]):
                     close(*_ENDS_OPEN[tag])
                 if not (tag == "svg" and attributes.endswith("/")):
-                    stack.append((tag, self._add(stack[-1][1], len(stack), cues)))
+                    stack.append(self._open(stack[-1], tag, cues))
                     open_tags[tag] += 1
         end_run()
 

@@ -109,13 +109,16 @@ class CharacterModels:
             rows = rows.select("gram", blended(ALLOW), blended(BLOCK))
         return rows
 
-    def score(self, urls: DataFrame) -> DataFrame:
-        """The distinct rows of ``urls`` with their ``score``: the log-likelihood ratio for blocking, per symbol."""
-        symbols = urls.select("*", _grams(self.order))
+    def score(self, pages: DataFrame) -> DataFrame:
+        """Add to rows of ``page_id`` and ``url`` the ``score``: the log-likelihood ratio for blocking, per symbol."""
+        digest = F.unhex(F.sha2(F.coalesce("url", F.lit("")), 256))
+        pages = pages.drop("score").withColumn("digest", digest)
+        symbols = pages.select("page_id", "digest", _grams(self.order))
         chances = self.probabilities(materialize(symbols.select("gram").distinct()))
         ratios = materialize(chances.select("gram", F.log(F.col("block_p") / F.col("allow_p")).alias("ratio")))
-        rated = attach(symbols, ratios, ["gram"], "inner", "url")
-        return rated.groupBy(*urls.columns).agg(F.avg("ratio").alias("score"))
+        rated = attach(symbols, ratios, ["gram"], "inner", "page_id")
+        scores = materialize(rated.groupBy("digest").agg(F.avg("ratio").alias("score")))
+        return attach(pages, scores, ["digest"], "inner", "page_id").drop("digest")
 
 
 @dataclass(frozen=True)
@@ -131,7 +134,7 @@ class UrlClassifier:
         """Learn from all URLs with a ``verdict``. The curve is fitted to a fifth, scored by models of the others."""
         held_out = in_fold("url", _CALIBRATION_FOLD)
         trial = CharacterModels.fit(labelled.filter(~held_out), order)
-        scored = trial.score(labelled.filter(held_out).select("url", "verdict"))
+        scored = trial.score(labelled.filter(held_out).select("page_id", "url", "verdict"))
         # Smoothing keeps scores within a few hundred of zero, which bounds the number of rounded values.
         histogram = scored.groupBy(F.round("score", _SCORE_DECIMALS), F.col("verdict") == BLOCK).count().collect()
         curve = _platt_curve(*np.array(sorted(histogram), float).reshape(-1, 3).T)
@@ -161,19 +164,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], block_above: float = 0.5
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none fits), ``verdict``, ``score`` and
     ``block_probability``. A null URL, or one without ``://``, has an empty host and path and is judged by the models,
-    like a URL of any length. Rows equal in id and URL give one result, and a null id is an id like any other. If the
-    rules do not yield examples of both verdicts, every probability is 0.5, and a tie is allowed.
+    like a URL of any length. Every row gives one result, repeated rows and null ids included. If the rules do not
+    yield examples of both verdicts, every probability is 0.5, and a tie is allowed.
     """
     urls = pages.select("page_id", F.col("url").cast("string"))
-    host, path = url_host("url"), url_path("url")
-
-    def ruled(rows: DataFrame) -> DataFrame:
-        parsed = rows.withColumns({"host": host, "path": path})
-        return parsed.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
-
-    classifier = UrlClassifier.fit(ruled(urls).select("url", "rule.verdict").dropna(), order)
+    parsed = urls.withColumns({"host": url_host("url"), "path": url_path("url")})
+    ruled = parsed.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
+    labelled = ruled.select("page_id", "url", "rule.verdict").dropna(subset="verdict")
+    classifier = UrlClassifier.fit(labelled, order)
     learned = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
-    return ruled(classifier.classify(urls)).select(
+    return classifier.classify(ruled).select(
         "page_id",
         "host",
         "path",

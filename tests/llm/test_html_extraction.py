@@ -42,7 +42,7 @@ MARKUP = {
     "<title>t</title><script>x = '</p><p>'</script><STYLE>p{}</STYLE><ARTICLE a='>'><!-- <p>no -->yes": "yes",
     "<article><p>see <a href=x>this</a></div></span><p><a href=y>Source</a><p>end<!-- open": "see this Source end",
     f"<article>a &#{'9' * 5000}; b<a href='unclosed": "a \ufffd b",
-    "<article>" + "<div>" * 3000 + FIRST: FIRST,
+    "<article>" + "<div>" * 50_000 + f"{FIRST}<nav><div>{OTHER}": FIRST,
     "<article>" + f"<p>{FIRST}" * 5000: " ".join([FIRST] * 5000),
 }
 

@@ -23,7 +23,7 @@ CASES = [
     ("http://example.com/de/a://b.org/fr/", "example.com", "/de/a://b.org/fr/", "example.com/de/"),
     ("http://example.com:80/de/", "example.com:80", "/de/", None),
     ("x://É.org/fr/\nline#", "É.org", "/fr/\nline", "org/fr/"),
-    ("http://a.org/" + "fr/" * 20_000, "a.org", "/" + "fr/" * 20_000, "org/fr/"),
+    ("http://a.org/" + "fr/" * 200_000, "a.org", "/" + "fr/" * 200_000, "org/fr/"),
     ("example.net/en/", "", "", None),
     ("", "", "", None),
     (None, "", "", None),
@@ -42,7 +42,7 @@ def test_rules_on_odd_rows(spark):
     verdicts = {rule.host + rule.path: rule.verdict for rule in jobs.URL_RULES}
     for row in found.values():
         assert row.verdict == verdicts.get(row.rule, BLOCK if row.block_probability > 0.5 else ALLOW)
-    assert len(judged) == len(CASES) + 1
+    assert len(judged) == 2 * len(CASES) + 1
 
 
 def test_the_sample_pages_are_judged_without_python(spark, small_dir, capsys):
@@ -74,7 +74,7 @@ def test_scores_equal_a_plain_markov_model(spark):
 
     models = CharacterModels.fit(spark.createDataFrame(labelled, "url string, verdict string").coalesce(1), order=2)
     urls = ["abab", "zcc.b", ""]
-    found = dict(models.score(pages(spark, list(enumerate(urls))).select("url")).collect())
+    found = dict(models.score(pages(spark, list(enumerate(urls)))).select("url", "score").collect())
     ratios = {url: (log_likelihood(url, BLOCK) - log_likelihood(url, ALLOW)) / (len(url) + 1) for url in urls}
     assert found == pytest.approx(ratios)
 
