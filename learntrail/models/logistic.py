@@ -43,13 +43,14 @@ def fit_logistic(
     which leaves an error of about the square of the tolerance.
     """
     columns = ["label", *dict.fromkeys(name for names in feature_sets for name in names)]
-    blocks = checkpoint(rows.select(*columns).mapInArrow(_pack, "block binary"))
+    blocks = checkpoint(rows.select(*columns).mapInArrow(_pack, "block binary")).persist()
     searches = [_Search([columns.index(name) for name in names], penalty) for names in feature_sets]
     iterations = 0
     while iterations < max_iterations and any(search.distance > tolerance for search in searches):
         iterations += 1
         for search, sums in zip(searches, _measure(blocks, len(columns), searches)):
             search.advance(sums)
+    blocks.unpersist()
     return [
         LogisticFit(dict(zip(names, search.trial.tolist())), iterations, search.distance <= tolerance)
         for names, search in zip(feature_sets, searches)

@@ -6,6 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+import warnings
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -71,6 +72,8 @@ def shared_folder(spark: SparkSession) -> str:
         made = tempfile.mkdtemp(prefix="learntrail-")
         atexit.register(shutil.rmtree, made, ignore_errors=True)
         folder = f"file:{made}"
+    if folder.startswith("file:") and not _is_local(spark):
+        warnings.warn(f"{folder} is a local path, so it has to be the same shared mount on every machine", stacklevel=1)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
