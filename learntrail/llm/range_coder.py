@@ -21,7 +21,8 @@ MAGIC = b"CMR1"
 HEADER = "<4sIIIII"
 HEADER_BYTES = struct.calcsize(HEADER)
 MAX_ALPHABET = 1 << 19
-MAX_LANES = 8192
+# Not a power of two, at which the lanes of one step would compete for the same cache lines.
+MAX_LANES = 8016
 MIN_LANE_IDS = 256
 
 _FREQUENCY_BITS = 20
@@ -32,8 +33,6 @@ _DIGIT_MASK = (1 << _DIGIT_BITS) - 1
 _PAIR_SLOT_BITS = 18
 _SITUATIONS = 32
 _REFRESH_STEPS = 64
-# A guess gains confidence when it is right and loses it when it is wrong. Indexed by 4 * right + confidence.
-_NEXT_CONFIDENCE = np.array([0, 0, 1, 2, 1, 2, 3, 3], np.int32)
 
 
 class CorruptBlock(ValueError):
@@ -63,7 +62,7 @@ class ContextMixer:
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the interval of each lane's id starts, and its width."""
-        start, width = self.weight0 * self.below.take(ids), self.weight0 * self.frequency.take(ids)
+        start, width = self.weight0 * _look_up(self.below, ids), self.weight0 * _look_up(self.frequency, ids)
         start += self.mass1 * (self.guess1 < ids) + self.mass2 * (self.guess2 < ids)
         width += self.mass1 * (self.guess1 == ids) + self.mass2 * (self.guess2 == ids)
         return start.astype(np.uint64), width.astype(np.uint64)
@@ -72,19 +71,19 @@ class ContextMixer:
         """The id whose interval holds each lane's point."""
         if self.owner is None:
             self.owner = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.frequency)
-        start1 = self.weight0 * self.below.take(self.guess1) + self.mass2 * (self.guess2 < self.guess1)
-        start2 = self.weight0 * self.below.take(self.guess2) + self.mass1 * (self.guess1 <= self.guess2)
+        start1 = self.weight0 * _look_up(self.below, self.guess1) + self.mass2 * (self.guess2 < self.guess1)
+        start2 = self.weight0 * _look_up(self.below, self.guess2) + self.mass1 * (self.guess1 <= self.guess2)
         guessed = np.minimum(np.maximum(points - start1, 0), self.mass1)
         guessed += np.minimum(np.maximum(points - start2, 0), self.mass2)
-        return self.owner.take((points - guessed) // self.weight0, mode="clip")
+        return _look_up(self.owner, ((points - guessed) / self.weight0).astype(np.intp))
 
     def learn(self, ids: np.ndarray) -> None:
         """Take in each lane's id, and predict the next."""
-        right1, right2 = self.guess1 == ids, self.guess2 == ids
+        right1, right2 = (self.guess1 == ids).astype(np.int32), (self.guess2 == ids).astype(np.int32)
         self.after_one.put(self.previous, _revised(self.guess1, self.confidence1, right1, ids))
         self.after_two.put(self.pair_slot, _revised(self.guess2, self.confidence2, right2, ids))
         self.recent_ids.append(ids)
-        self.recent_outcomes.append(3 * self.situation + np.maximum(right1.view(np.int8), 2 * right2.view(np.int8)))
+        self.recent_outcomes.append(3 * self.situation + (right1 | right2) + right2)
         current = ids.astype(np.intp)
         self.pair_slot = (self.previous * 40503 + current * 5) & (len(self.after_two) - 1)
         self.previous = current
@@ -94,11 +93,14 @@ class ContextMixer:
         self._predict()
 
     def _predict(self) -> None:
-        entry1, entry2 = self.after_one.take(self.previous), self.after_two.take(self.pair_slot)
+        entry1, entry2 = _look_up(self.after_one, self.previous), _look_up(self.after_two, self.pair_slot)
         self.guess1, self.confidence1 = entry1 >> 2, entry1 & 3
         self.guess2, self.confidence2 = entry2 >> 2, entry2 & 3
-        self.situation = (self.confidence1 << 3 | self.confidence2 << 1 | (self.guess1 == self.guess2)).astype(np.intp)
-        self.weight0, self.mass1, self.mass2 = (weights.take(self.situation) for weights in self.weights)
+        self.situation = self.confidence1 << 3 | self.confidence2 << 1 | (self.guess1 == self.guess2)
+        weights = _look_up(self.weights, self.situation)
+        weight1, weight2 = weights >> _WEIGHT_BITS, weights & (1 << _WEIGHT_BITS) - 1
+        self.weight0 = (1 << _WEIGHT_BITS) - weight1 - weight2
+        self.mass1, self.mass2 = weight1 << _FREQUENCY_BITS, weight2 << _FREQUENCY_BITS
 
     def _refresh(self) -> None:
         """Bring the order-0 frequencies and the weights up to date. No id's interval is ever empty."""
@@ -112,13 +114,19 @@ class ContextMixer:
         self.owner = None
         shares = self.outcomes * ((1 << _WEIGHT_BITS) - 1) // self.outcomes.sum(1, keepdims=True)
         _, first, second = shares.astype(np.int32).T
-        self.weights = ((1 << _WEIGHT_BITS) - first - second, first << _FREQUENCY_BITS, second << _FREQUENCY_BITS)
+        self.weights = first << _WEIGHT_BITS | second
+
+
+def _look_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]`` for places that are known to be in range, which saves checking them."""
+    return table.take(places, mode="clip")
 
 
 def _revised(guess: np.ndarray, confidence: np.ndarray, right: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """A context's new entry: a guess without confidence gives way to the id that came."""
-    kept = ids + (guess - ids) * (confidence > 0)
-    return kept << 2 | _NEXT_CONFIDENCE.take(4 * right.view(np.int8) + confidence)
+    """A context's new entry. A right guess gains confidence and a wrong one loses it; without any it gives way."""
+    is_held = (confidence + 3) >> 2
+    kept = ids + (guess - ids) * is_held
+    return kept << 2 | confidence - is_held + right * (is_held + ((6 - confidence) >> 2))
 
 
 def ids_checksum(ids: np.ndarray) -> int:
@@ -176,11 +184,12 @@ def decode_block(block: bytes) -> np.ndarray:
     if _block_checksum(fields, body) != checksum:
         raise CorruptBlock("the block's checksum does not match")
     _, count, alphabet, lanes, expected = fields
-    sizes, digits = np.split(np.frombuffer(body, "<u4").astype(np.uint64), [lanes])
+    sizes, digits = np.split(np.frombuffer(body, "<u4"), [lanes])
 
     model = ContextMixer(alphabet, lanes)
     next_digit = offsets_of(sizes.astype(np.int64))[:-1] + 2
-    code, span = digits[next_digit - 2] << _DIGIT_BITS | digits[next_digit - 1], ~np.zeros(lanes, np.uint64)
+    code = digits[next_digit - 2].astype(np.uint64) << _DIGIT_BITS | digits[next_digit - 1]
+    span = ~np.zeros(lanes, np.uint64)
     steps = np.empty((-(-count // lanes), lanes), np.int32)
     for step in steps:
         span >>= _TOTAL_BITS
@@ -189,7 +198,7 @@ def decode_block(block: bytes) -> np.ndarray:
         code -= span * start
         span *= width
         narrow = np.flatnonzero(span <= _DIGIT_MASK)
-        code[narrow] = code[narrow] << _DIGIT_BITS | digits.take(next_digit[narrow], mode="clip")
+        code[narrow] = code[narrow] << _DIGIT_BITS | _look_up(digits, next_digit[narrow])
         span[narrow] <<= _DIGIT_BITS
         next_digit[narrow] += 1
         model.learn(step)

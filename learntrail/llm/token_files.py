@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from learntrail.llm.columns import id_and_text
 from learntrail.llm.range_coder import decode_block, encode_block, ids_checksum
@@ -32,7 +32,8 @@ from learntrail.sources.store import current_version, new_version
 BLOCKS = "shard int, shard_start long, n_ids long, doc_ids array<long>, lengths array<long>, block binary"
 BLOCK_IDS = 1 << 21
 SHARD_DOCUMENTS = 250_000
-_WORDS_PER_STRING = 32
+_SLICE_BYTES = 4 << 20
+_WORDS_PER_STRING = 64
 # Bytes that never continue a token which ends in a letter, under the split pattern of byte-level vocabularies.
 _WORD_ENDINGS = b"\n,."
 # Blocks are large and already compressed, so Parquet should store them as they are, a few to a row group.
@@ -62,19 +63,30 @@ class TextTokenizer:
     @cached_property
     def encoder(self) -> WordEncoder:
         if self.is_byte_level:
-            return WordEncoder(self._encode_joined, _byte_level_cuts)
+            return WordEncoder(self._encode_words, _byte_level_cuts)
         return WordEncoder(lambda texts: encode_each(self._tokenizer, texts), no_cuts)
 
-    def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode plain words several to a string, which halves the cost, and part their ids by counting bytes."""
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         listed = pa.array(words, pa.string())
         is_plain = pc.and_(pc.starts_with(listed, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(listed, 1)))
-        alone = ~is_plain.to_numpy(zero_copy_only=False)
-        data, offsets = flat_bytes(listed)
-        breaks = np.r_[alone, True] | np.r_[True, alone]
-        breaks[::_WORDS_PER_STRING] = True
-        ids, _ = encode_each(self._tokenizer, python_list(cut_bytes(data, offsets[breaks], pa.string())))
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        others = encode_each(self._tokenizer, python_list(listed.filter(~is_plain)))
+        plain = self._encode_plain(listed.filter(is_plain))
+        parts = [array_column(ids, np.diff(edges)) for ids, edges in (others, plain)]
+        places = np.where(is_plain, len(parts[0]) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
+        encoded = pa.concat_arrays(parts).take(places)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()
+
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words of a space and letters need no splitting, so many share a string, and their bytes tell them apart."""
+        data, offsets = flat_bytes(words)
+        joined = cut_bytes(data, np.append(offsets[::_WORDS_PER_STRING], len(data)), pa.string())
+        ids, _ = encode_each(self._without_splitting, python_list(joined))
+        token_offsets = offsets_of(self._token_bytes[ids])
+        edges = np.searchsorted(token_offsets, offsets)
+        if np.array_equal(token_offsets.take(edges, mode="clip"), offsets):
+            return ids, edges
+        return encode_each(self._tokenizer, python_list(words))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -83,6 +95,12 @@ class TextTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _without_splitting(self) -> Tokenizer:
+        tokenizer = Tokenizer(self._tokenizer.model)
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        return tokenizer
+
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         vocabulary = self._tokenizer.get_vocab()
@@ -117,7 +135,7 @@ def write_token_files(
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         use_threads(threads)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, budget=_SLICE_BYTES):
             ids, lengths = shared.load().encoder.encode(batch.column("text"))
             ended = np.insert(ids, np.cumsum(lengths), end_id)
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": array_column(ended, lengths + 1)})
