@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learntrail.llm.page_tree import ASIDE_CUES, FEATURES, Forest
-from learntrail.llm.tasks import log_sum_exp, python_list, softmax, text_slices
+from learntrail.llm.tasks import log_sum_exp, map_large_rows, python_list, softmax, text_slices
 from learntrail.operators.batches import runs
 
 FRAME, CONTENT, BOILERPLATE = STATES = range(3)
@@ -171,4 +171,4 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
             yield batch.drop_columns("html").append_column("text", texts)
 
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), _html())
-    return rows.mapInArrow(extract, "page_id long, url string, text string")
+    return map_large_rows(rows, extract, "page_id long, url string, text string")

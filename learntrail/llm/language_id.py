@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learntrail.llm.columns import id_and_text
-from learntrail.llm.tasks import SharedModel, flat_bytes, python_list, softmax, text_slices
+from learntrail.llm.tasks import SharedModel, flat_bytes, map_large_rows, python_list, softmax, text_slices
 from learntrail.operators.batches import positions_within
 
 UNDETERMINED = "und"
@@ -183,4 +183,4 @@ def identify_languages(documents: DataFrame, network: ByteConvNet) -> DataFrame:
             verdict = {"lang_pred": names.take(votes.argmax(1)), "score": votes.max(1) / np.maximum(votes.sum(1), 1e-9)}
             yield pa.record_batch({"doc_id": batch.column("doc_id"), **verdict})
 
-    return id_and_text(documents).mapInArrow(identify, "doc_id long, lang_pred string, score double")
+    return map_large_rows(id_and_text(documents), identify, "doc_id long, lang_pred string, score double")

@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from learntrail.functions.numeric import or_zero
 from learntrail.llm.columns import id_and_text
-from learntrail.llm.tasks import python_list, scramble, text_slices
+from learntrail.llm.tasks import map_large_rows, python_list, scramble, text_slices
 from learntrail.operators.batches import opens_run, runs, vector
 from learntrail.operators.joins import attach
 from learntrail.session import materialize
@@ -105,7 +105,7 @@ def seen_twice(texts: DataFrame, min_chars: int, max_filter_bytes: int) -> np.nd
                 merged.merge(np.frombuffer(once, np.uint8), np.frombuffer(twice, np.uint8))
         yield pa.record_batch({"start": [start], "twice": [merged.twice.tobytes()]})
 
-    slices = texts.mapInArrow(fill, "start long, once binary, twice binary")
+    slices = map_large_rows(texts, fill, "start long, once binary, twice binary")
     bloom = np.zeros(size, np.uint8)
     for start, twice in slices.groupBy("start").applyInArrow(merge, "start long, twice binary").collect():
         bloom[start : start + len(twice)] = np.frombuffer(twice, np.uint8)
@@ -127,7 +127,7 @@ def suspected_repeats(texts: DataFrame, bloom: Broadcast, min_chars: int) -> Dat
             found = pa.table({"doc_id": doc_ids, "key": digests, "key_hash": hashes[is_suspect].view(np.int64)})
             yield from found.group_by(found.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return texts.mapInArrow(suspect, "doc_id long, key binary, key_hash long")
+    return map_large_rows(texts, suspect, "doc_id long, key binary, key_hash long")
 
 
 def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,5 +189,5 @@ def drop_repeated_lines(
     losses = materialize(losing.groupBy("doc_id").agg(F.collect_set("key_hash").alias("lost")))
 
     schema = StructType.fromDDL("doc_id long, text string, n_lines long, n_dropped long").add(rows.schema["carried"])
-    cleaned = attach(rows, losses, ["doc_id"], "left", "text").mapInArrow(_drop_lines, schema)
+    cleaned = map_large_rows(attach(rows, losses, ["doc_id"], "left", "text"), _drop_lines, schema)
     return cleaned.select(*schema.names[:-1], *[F.col("carried")[name].alias(name) for name in carry])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from learntrail.functions.numeric import or_zero
 from learntrail.llm.columns import document_key, id_and_text
 from learntrail.llm.lattice import Lattice, UnigramVocabulary
-from learntrail.llm.tasks import SharedModel, lower_words, offsets_of, text_slices
+from learntrail.llm.tasks import SharedModel, lower_words, map_large_rows, offsets_of, text_slices
 from learntrail.operators.batches import vector
 from learntrail.operators.joins import salted_join
 from learntrail.session import materialize
@@ -51,7 +51,7 @@ def count_words(documents: DataFrame) -> DataFrame:
         if parts:
             yield from merged(parts)
 
-    tallies = id_and_text(documents).select("text").mapInArrow(tally, "word string, count long")
+    tallies = map_large_rows(id_and_text(documents).select("text"), tally, "word string, count long")
     return tallies.groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -176,7 +176,7 @@ class LatticeLanguageModel:
             "document struct<doc_id: long, version: long>, n_words long, n_known long, log_count double, "
             "likelihood double, rare array<string>"
         )
-        return id_and_text(documents).select(document_key().alias("document"), "text").mapInArrow(add_up, schema)
+        return map_large_rows(id_and_text(documents).select(document_key().alias("document"), "text"), add_up, schema)
 
 
 def _word_terms(count: Column) -> tuple[Column, Column]:

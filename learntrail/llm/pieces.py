@@ -17,13 +17,22 @@ from tokenizers import Tokenizer
 
 from learntrail.llm.columns import id_and_text
 from learntrail.llm.piece_model import CONTROL, MARKER, UNKNOWN, PieceModel
-from learntrail.llm.tasks import SharedModel, cut_bytes, flat_bytes, offsets_of, python_list, text_slices
+from learntrail.llm.tasks import (
+    SharedModel,
+    cut_bytes,
+    flat_bytes,
+    map_large_rows,
+    offsets_of,
+    python_list,
+    text_slices,
+)
 from learntrail.llm.word_encoder import WordEncoder, encode_each, no_cuts, spaces_after_words, use_threads
 from learntrail.operators.batches import array_column, limit_elements, ragged
 
 # Appended to a model file, this message turns off its character map, its leading space and its squeezing of spaces.
 _WITHOUT_NORMALIZER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
-_IDS_PER_SLICE = 1 << 20
+_SLICE_BYTES = 1 << 20
+_IDS_PER_SLICE = 1 << 19
 
 
 class PieceCodec:
@@ -116,7 +125,7 @@ def encode_pieces(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         use_threads(threads)
         codec = shared.load()
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, budget=_SLICE_BYTES):
             texts = batch.column("text")
             ids, lengths = codec.encode(texts)
             listed = array_column(ids, lengths)
@@ -131,7 +140,7 @@ def encode_pieces(
             )
 
     schema = "doc_id long, ids array<int>, n_tokens long, round_trip boolean, parity boolean"
-    return id_and_text(documents).mapInArrow(encode, schema)
+    return map_large_rows(id_and_text(documents), encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -150,4 +159,4 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "text": texts})
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return rows.mapInArrow(decode, "doc_id long, text string")
+    return map_large_rows(rows, decode, "doc_id long, text string")

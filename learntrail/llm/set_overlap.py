@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from learntrail.functions.numeric import ceil_div
 from learntrail.llm.components import smallest_reachable
+from learntrail.llm.tasks import map_large_rows
 from learntrail.operators.joins import attach
 from learntrail.session import materialize
 
@@ -58,8 +59,8 @@ def compare_tiles(tile_pairs: DataFrame, tiled_sets: DataFrame, threshold: Fract
     tiles = tiled_sets.groupBy("tile").agg(F.collect_list(F.struct("doc_id", "copies", "shingles")).alias("sets"))
     tiles = materialize(tiles)
     both = tile_pairs.join(tiles, "tile").join(tiles.toDF("other_tile", "other_sets"), "other_tile")
-    other_sets = F.when(F.col("tile") != F.col("other_tile"), F.col("other_sets"))
-    return both.select("sets", other_sets.alias("other_sets")).mapInArrow(compare, "doc_id long, root long, links long")
+    other_sets = F.when(F.col("tile") != F.col("other_tile"), F.col("other_sets")).alias("other_sets")
+    return map_large_rows(both.select("sets", other_sets), compare, "doc_id long, root long, links long")
 
 
 def _links(left: pa.StructArray, right: pa.StructArray | None, threshold: Fraction) -> pa.RecordBatch:

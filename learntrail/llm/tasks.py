@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from learntrail.operators.batches import keep_freed_memory, runs
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
 SLICE_BYTES = 2 << 20
 
 
@@ -29,6 +32,25 @@ class SharedModel:
         return held["model"]
 
 
+def map_large_rows(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows such as whole texts, with a small footprint in the workers that later stages reuse.
+
+    A batch exists in several copies outside the JVM's heap. So unless the session's owner has chosen a batch size in
+    bytes, this sets one; and each task hands its free memory back to the system when it ends.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+    def work_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(work_and_release, schema)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], name: str = "text", budget: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

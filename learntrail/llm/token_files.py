@@ -23,7 +23,15 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from learntrail.llm.columns import id_and_text
 from learntrail.llm.range_coder import decode_block, encode_block, ids_checksum
-from learntrail.llm.tasks import SharedModel, cut_bytes, flat_bytes, offsets_of, python_list, text_slices
+from learntrail.llm.tasks import (
+    SharedModel,
+    cut_bytes,
+    flat_bytes,
+    map_large_rows,
+    offsets_of,
+    python_list,
+    text_slices,
+)
 from learntrail.llm.word_encoder import WordEncoder, encode_each, no_cuts, spaces_after_words, use_threads
 from learntrail.operators.batches import array_column, keep_freed_memory
 from learntrail.session import task_count
@@ -33,6 +41,7 @@ BLOCKS = "shard int, shard_start long, n_ids long, doc_ids array<long>, lengths
 BLOCK_IDS = 1 << 21
 SHARD_DOCUMENTS = 250_000
 _SLICE_BYTES = 4 << 20
+_REMEMBERED_WORDS = 680_000
 _WORDS_PER_STRING = 64
 # Bytes that never continue a token which ends in a letter, under the split pattern of byte-level vocabularies.
 _WORD_ENDINGS = b"\n,."
@@ -63,7 +72,7 @@ class TextTokenizer:
     @cached_property
     def encoder(self) -> WordEncoder:
         if self.is_byte_level:
-            return WordEncoder(self._encode_words, _byte_level_cuts)
+            return WordEncoder(self._encode_words, _byte_level_cuts, _REMEMBERED_WORDS)
         return WordEncoder(lambda texts: encode_each(self._tokenizer, texts), no_cuts)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -161,7 +170,7 @@ def write_token_files(
     order = (F.col("doc_id"), F.xxhash64("text"))
     ordered = id_and_text(documents).repartitionByRange(shards, *order).sortWithinPartitions(*order)
     with new_version(spark, folder, tokenizer=Path(tokenizer_path).name, end_id=end_id) as version:
-        ordered.mapInArrow(compress, BLOCKS).write.options(**_LARGE_VALUES).parquet(version.path)
+        map_large_rows(ordered, compress, BLOCKS).write.options(**_LARGE_VALUES).parquet(version.path)
         sizes = np.zeros(shards, np.int64)
         for shard, size in spark.read.schema(BLOCKS).parquet(version.path).groupBy("shard").sum("n_ids").collect():
             sizes[shard] = size
@@ -208,4 +217,4 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
                 yield pa.record_batch(found | ({"ids": array_column(ids, lengths)} if with_ids else {}))
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return spark.read.schema(BLOCKS).parquet(version.path).mapInArrow(expand, schema)
+    return map_large_rows(spark.read.schema(BLOCKS).parquet(version.path), expand, schema)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from learntrail.llm.tasks import cut_bytes, flat_bytes, offsets_of, python_list
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 340_000
 _TEXTS_PER_CALL = 4096
 _ID_BYTES = 4
 
@@ -64,7 +64,10 @@ def no_cuts(data: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder:
-    """Cuts texts where ``find_cuts`` allows it, and remembers the ids of up to ``REMEMBERED_WORDS`` short pieces."""
+    """Cuts texts where ``find_cuts`` allows it, and remembers the ids of up to ``capacity`` short pieces.
+
+    When it is full it forgets the later half, since the words that came first are the frequent ones.
+    """
 
     LONGEST_REMEMBERED = 32
 
@@ -72,9 +75,11 @@ class WordEncoder:
         self,
         encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
         find_cuts: Callable[[np.ndarray], np.ndarray],
+        capacity: int = REMEMBERED_WORDS,
     ):
         self.encode_words = encode_words
         self.find_cuts = find_cuts
+        self.capacity = capacity
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,8 +97,8 @@ class WordEncoder:
         places = [place for place, ids in enumerate(packed) if ids is None]
         new_words = [words[place] for place in places]
         ids, offsets = self.encode_words(new_words)
-        if len(self.known) + len(new_words) > REMEMBERED_WORDS:
-            self.known.clear()
+        if len(self.known) + len(new_words) > self.capacity:
+            self.known = dict(islice(self.known.items(), self.capacity // 2))
         raw, edges = ids.tobytes(), (offsets * _ID_BYTES).tolist()
         for place, word, start, stop in zip(places, new_words, edges, edges[1:]):
             packed[place] = raw[start:stop]
