@@ -15,8 +15,10 @@ def lose_an_executor(spark, shuffles):
     context = spark.sparkContext._jsc
     for cached in list(context.getPersistentRDDs().values()):
         cached.unpersist(True)
-    for shuffle in shuffles & shuffle_ids(spark):
-        context.env().mapOutputTracker().unregisterMapOutput(shuffle, 0, context.env().blockManager().shuffleServerId())
+    executor = context.env().blockManager().shuffleServerId()
+    for shuffle, outputs in available_outputs(spark, shuffles & shuffle_ids(spark)).items():
+        if outputs:
+            context.env().mapOutputTracker().unregisterMapOutput(shuffle, 0, executor)
 
 
 def available_outputs(spark, shuffles):
