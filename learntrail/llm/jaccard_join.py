@@ -25,14 +25,14 @@ from learntrail.llm.columns import id_and_text
 from learntrail.llm.components import connected_components
 from learntrail.llm.partenum import ID_BITS, PartEnum, ShingleSets, commonness
 from learntrail.llm.set_overlap import TILE_SHINGLES, assign_tiles, compare_tiles, similar_pairs
-from learntrail.llm.tasks import cut_bytes, flat_bytes
-from learntrail.operators.batches import array_column, keep_freed_memory, opens_run, vector
+from learntrail.llm.tasks import cut_bytes, flat_bytes, small_footprint
+from learntrail.operators.batches import array_column, opens_run, vector
 from learntrail.operators.joins import Lookup, attach
 from learntrail.session import materialize, task_count
 
 CHUNK_BYTES = 2 << 20
 _SMALLEST_CHUNK_BYTES = 1 << 16
-_CHUNKS_PER_COUNTER = 4
+_CHUNKS_PER_COUNTER = 2
 # A signature id is the number of the counter that adds it up, followed by this many bits.
 _LOW_BITS = 32
 _SMALL_BUCKET = 32
@@ -137,7 +137,6 @@ class _Signer:
         )
 
     def _sets(self, chunk: pa.Table) -> tuple[np.ndarray, ShingleSets]:
-        keep_freed_memory()
         chunk = chunk.sort_by([("doc_id", "ascending"), ("digest", "ascending")])
         chunk = chunk.filter(opens_run(vector(chunk, "doc_id")))
         return vector(chunk, "doc_id"), ShingleSets.of(chunk["text"].combine_chunks(), self.shingle_words)
@@ -149,11 +148,20 @@ def _signed_sets(texts: DataFrame, total_bytes: int, threshold: Fraction, shingl
     chunks = max(math.ceil(total_bytes / CHUNK_BYTES), busy, 2)
     counters = min(max(chunks // _CHUNKS_PER_COUNTER, busy, 2), 1 << ID_BITS - _LOW_BITS)
     signer = _Signer(PartEnum(threshold, counters << _LOW_BITS), shingle_words)
+
+    def count(chunk: pa.Table) -> pa.Table:
+        with small_footprint():
+            return signer.count(chunk)
+
+    def choose(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        with small_footprint():
+            return signer.choose(chunk, answers)
+
     chunked = texts.select(F.pmod(F.xxhash64("doc_id"), chunks).alias("chunk"), "doc_id", _digest(), "text")
-    counted = chunked.groupBy("chunk").applyInArrow(lambda chunk: signer.count(chunk), _COUNTS)
+    counted = chunked.groupBy("chunk").applyInArrow(count, _COUNTS)
     answers = counted.groupBy("counter").applyInArrow(_add_counts, _ANSWERS)
     answered = chunked.groupBy("chunk").cogroup(answers.groupBy("chunk"))
-    return answered.applyInArrow(lambda chunk, levels: signer.choose(chunk, levels), _SETS)
+    return answered.applyInArrow(choose, _SETS)
 
 
 def _buckets(sets: DataFrame) -> DataFrame:

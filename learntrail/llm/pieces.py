@@ -26,7 +26,14 @@ from learntrail.llm.tasks import (
     python_list,
     text_slices,
 )
-from learntrail.llm.word_encoder import WordEncoder, encode_each, no_cuts, spaces_after_words, use_threads
+from learntrail.llm.word_encoder import (
+    REMEMBERED_WORDS,
+    WordEncoder,
+    encode_each,
+    no_cuts,
+    spaces_after_words,
+    use_threads,
+)
 from learntrail.operators.batches import array_column, limit_elements, ragged
 
 # Appended to a model file, this message turns off its character map, its leading space and its squeezing of spaces.
@@ -38,8 +45,9 @@ _IDS_PER_SLICE = 1 << 19
 class PieceCodec:
     """One model inside a task. Every word that it encodes is also put to the sentencepiece library."""
 
-    def __init__(self, model: PieceModel):
+    def __init__(self, model: PieceModel, remembered_words: int = REMEMBERED_WORDS):
         self.model = model
+        self.remembered_words = remembered_words
         self.has_disagreed = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +93,8 @@ class PieceCodec:
 
     @cached_property
     def _words(self) -> WordEncoder:
-        return WordEncoder(self._encode_words, spaces_after_words if self.model.splits_at_spaces() else no_cuts)
+        find_cuts = spaces_after_words if self.model.splits_at_spaces() else no_cuts
+        return WordEncoder(self._encode_words, find_cuts, self.remembered_words)
 
     @cached_property
     def _native(self) -> SentencePieceProcessor:
@@ -108,7 +117,11 @@ class PieceCodec:
 
 
 def encode_pieces(
-    documents: DataFrame, model_path: str, threads: int = 2, verify_whole_texts: bool = False
+    documents: DataFrame,
+    model_path: str,
+    threads: int = 2,
+    verify_whole_texts: bool = False,
+    remembered_words: int = REMEMBERED_WORDS,
 ) -> DataFrame:
     """Encode each ``text`` with a SentencePiece model, decode it again and verify both. Nothing is shuffled.
 
@@ -118,9 +131,9 @@ def encode_pieces(
 
     Parity is established on every distinct word, and on whole texts once any word disagrees. ``verify_whole_texts``
     always compares whole texts, which also covers a model's normalizer and takes several times as long. Each task
-    encodes its new words on ``threads`` threads.
+    encodes its new words on ``threads`` threads; ``remembered_words`` trades its memory for its speed.
     """
-    shared = SharedModel(documents.sparkSession, PieceCodec(PieceModel.load(model_path)))
+    shared = SharedModel(documents.sparkSession, PieceCodec(PieceModel.load(model_path), remembered_words))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         use_threads(threads)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -32,21 +33,34 @@ class SharedModel:
         return held["model"]
 
 
+@contextmanager
+def small_footprint() -> Iterator[None]:
+    """Let Arrow and NumPy reuse each other's freed memory, and hand it back to the system at the end of the block."""
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    keep_freed_memory()
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        shared.release_unused()
+
+
 def map_large_rows(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for rows such as whole texts, with a small footprint in the workers that later stages reuse.
 
     A batch exists in several copies outside the JVM's heap. So unless the session's owner has chosen a batch size in
-    bytes, this sets one; and each task hands its free memory back to the system when it ends.
+    bytes, this sets one.
     """
     if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
         rows.sparkSession.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
     def work_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from work(batches)
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        with small_footprint():
+            yield from work(batches)
 
     return rows.mapInArrow(work_and_release, schema)
 
