@@ -23,6 +23,8 @@ from learntrail.session import materialize
 
 COLUMNS = list(TABLES["documents"])
 MIN_LANGUAGE_SCORE = 0.5
+# Executors have grown by the last stage, so its workers remember fewer words than they would alone.
+REMEMBERED_WORDS = 170_000
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each document as SentencePiece ids, and check that they decode to its text."""
-    return encode_pieces(docs, tokenizer_file(PIECE_MODEL))
+    return encode_pieces(docs, tokenizer_file(PIECE_MODEL), remembered_words=REMEMBERED_WORDS)
 
 
 STAGES = [
