@@ -58,7 +58,7 @@ def test_a_run_beats_the_baseline_and_reloads(spark, medium_dir, valid, tmp_path
 
 def test_a_stopped_run_leaves_no_output_and_later_labels_do_not_leak(spark, odd_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch:
-        patch.setattr("learntrail.models.runs.roc_auc", lambda *args: 1 / 0)
+        patch.setattr("learntrail.models.runs.holdout_figures", lambda *args: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             training.train_and_evaluate(spark, odd_dir, str(tmp_path), settings=SETTINGS)
     before = by_row(training.train_and_evaluate(spark, odd_dir, str(tmp_path), settings=SETTINGS))
