@@ -18,7 +18,8 @@ from learntrail.operators.history import WINDOW_SIZE, with_run_up
 from learntrail.operators.joins import Lookup
 from learntrail.operators.ordering import POSITION, user_blocks
 from learntrail.operators.quantiles import values_at_ranks
-from learntrail.session import checkpoint, materialize, task_count
+from learntrail.operators.sketches import by_merge_group, merged_quantiles
+from learntrail.session import checkpoint, materialize
 from learntrail.sources.store import current_version, publish, version_rows
 
 TRAIN = "train"
@@ -28,8 +29,8 @@ VALID = "valid"
 DEFAULT_SEED = 1029
 MAX_VALID_SIZE = 2_500_000
 MAX_EPOCH_VALID_SIZE = 1_000_000
-# Approximate cuts are off by at most one answer in this many.
-CUT_ACCURACY = 25_000
+# With a sketch of this size, 99 in 100 approximate cuts are off by less than one answer in 20,000.
+CUT_SKETCH_SIZE = 65_535
 
 
 @dataclass(frozen=True)
@@ -302,8 +303,10 @@ def approximate_cuts(answers: DataFrame, settings: SplitSettings = DEFAULT_SPLIT
     wanted = {"valid_from": valid_size, "epoch_until": valid_size - epoch_valid_size}
     timed = clock.virtual_time(answers.select("row_id", "user_id", "timestamp"), reused=True)
     time = F.col("virtual_time")
-    levels = [1 - (above + 0.5) / max(clock.answers, 1) for above in wanted.values()]
-    sketched = timed.coalesce(task_count(answers.sparkSession)).agg(F.percentile_approx(time, levels, CUT_ACCURACY))
+    levels = [max(1 - (above + 0.5) / max(clock.answers, 1), 0.0) for above in wanted.values()]
+    sketch = F.kll_sketch_agg_double(time, CUT_SKETCH_SIZE)
+    parts = by_merge_group(timed).agg(sketch.alias("sketch"), F.count(time).alias("n"))
+    sketched = parts.agg(merged_quantiles(F.col("sketch"), F.col("n"), levels, CUT_SKETCH_SIZE))
     thresholds = sketched.first()[0] or [None, None]
     cuts = [
         F.struct(

@@ -11,13 +11,14 @@ from pyspark.sql.types import ArrayType, DoubleType
 from learntrail.functions.arrays import literal_array, stacked
 from learntrail.functions.numeric import or_zero
 from learntrail.operators.quantiles import exact_quantiles
-from learntrail.session import checkpoint, task_count
+from learntrail.operators.sketches import by_merge_group, merged_quantiles
+from learntrail.session import checkpoint
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # A sketch of 2^14 registers has a standard error of 0.8%.
 SKETCH_PRECISION = 14
-# Approximate quantiles are off by at most one row in this many.
-QUANTILE_ACCURACY = 4000
+# With a sketch of this size, 99 in 100 quantiles are off by less than one row in 5,000.
+QUANTILE_SKETCH_SIZE = 16_384
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -26,7 +27,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``df`` is scanned a few times and never shuffled, so materialize it first if it is costly.
     """
     moments = {"n": F.count, "mean": F.avg, "stddev": F.stddev_samp, "minimum": F.min, "maximum": F.max}
-    summary = checkpoint(_per_column(df, columns, moments))
+    summary = checkpoint(_per_column(_as_doubles(df, columns), columns, moments))
     extents = {row.column_name: (row.n, row.minimum, row.maximum) for row in summary.collect()}
     quartiles = exact_quantiles(df, extents, list(QUARTILES.values()))
     own = F.get(literal_array([quartiles[name] for name in columns], ArrayType(DoubleType())), "_index")
@@ -37,17 +38,26 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def describe_approximately(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, in one scan: exact count and extremes, and sketched distinct count and quantiles."""
     levels = QUARTILES | {"p99": 0.99}
+
+    def sketched(name: str) -> Column:
+        return F.struct(
+            F.count(name).alias("n"),
+            F.min(name).alias("minimum"),
+            F.max(name).alias("maximum"),
+            distinct_sketch(F.col(name)).alias("distinct"),
+            F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE).alias("ranks"),
+        ).alias(name)
+
     figures = {
-        "n": F.count,
-        "minimum": F.min,
-        "maximum": F.max,
-        "n_distinct": lambda value: F.hll_sketch_estimate(distinct_sketch(value)),
-        "_quantiles": lambda value: F.percentile_approx(value, list(levels.values()), QUANTILE_ACCURACY),
+        "n": lambda part: or_zero(F.sum(part["n"])),
+        "minimum": lambda part: F.min(part["minimum"]),
+        "maximum": lambda part: F.max(part["maximum"]),
+        "n_distinct": lambda part: F.hll_sketch_estimate(F.hll_union_agg(part["distinct"])),
+        "_quantiles": lambda part: merged_quantiles(part["ranks"], part["n"], [*levels.values()], QUANTILE_SKETCH_SIZE),
     }
     named = {name: F.col("_quantiles")[index] for index, name in enumerate(levels)}
-    # One task merges the sketches, so their number should follow the cluster and not the data.
-    sketched = _per_column(df.coalesce(task_count(df.sparkSession)), columns, figures)
-    return sketched.withColumns(named).drop("_index", "_quantiles")
+    parts = by_merge_group(_as_doubles(df, columns)).agg(*map(sketched, columns))
+    return _per_column(parts, columns, figures).withColumns(named).drop("_index", "_quantiles")
 
 
 def describe_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -95,9 +105,13 @@ def _value_counts(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     return long.groupBy("column_name", "value").agg(F.count("*").alias("n"))
 
 
+def _as_doubles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.select(*[F.col(name).cast("double").alias(name) for name in columns])
+
+
 def _per_column(df: DataFrame, columns: Sequence[str], figures: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
     def summary(column: str) -> Column:
-        value = F.col(column).cast("double")
+        value = F.col(column)
         return F.struct(F.lit(column).alias("column_name"), *[of(value).alias(name) for name, of in figures.items()])
 
     summaries = df.agg(F.array(*map(summary, columns)).alias("summaries"))

@@ -3,7 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from learntrail.operators import sketches
+from learntrail.operators.holdout import approximate_cuts
+from learntrail.operators.profile import describe_approximately
 from learntrail.plans import evaluation, profiling, splitting, splitting_sql
 from tests.support import brute_force
 from tests.support.compare import run_sql
@@ -28,6 +32,29 @@ def test_profile(spark, data_dir):
             assert (values <= quantile).sum() >= (level - 0.001) * row.n - 1
 
 
+def test_compacted_sketches_of_many_partitions_stay_accurate(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "MERGE_GROUPS", 3)
+    rows = 1_000_000
+    columns = {"row_id": F.col("id"), "user_id": F.col("id") % 97, "timestamp": F.col("id") * 7919 % rows}
+    answers = spark.range(0, rows, 1, 16).withColumns(columns)
+    profile = describe_approximately(answers, ["timestamp"]).first()
+    assert (profile.n, profile.minimum, profile.maximum) == (rows, 0, rows - 1)
+    assert profile[-4:] == pytest.approx([level * rows for level in (0.25, 0.5, 0.75, 0.99)], abs=0.001 * rows)
+    for cut in approximate_cuts(answers).collect():
+        assert cut.rows_above == pytest.approx(cut.wanted_above, abs=0.0001 * rows)
+
+
+@pytest.mark.parametrize("rows", [0, 5])
+def test_a_column_without_values_has_an_empty_profile(spark, rows):
+    table = spark.range(rows).select(F.lit(None).cast("double").alias("missing"))
+    assert tuple(describe_approximately(table, ["missing"]).first()) == ("missing", 0, None, None, 0, *[None] * 4)
+
+
+def test_an_empty_log_has_no_cuts(spark):
+    answers = spark.createDataFrame([], "row_id long, user_id long, timestamp long")
+    assert [cut[1:] for cut in approximate_cuts(answers).collect()] == [(0, None, 0)] * 2
+
+
 def test_learner_reach(spark, data_dir):
     parts = pd.read_parquet(f"{data_dir}/questions.parquet").set_index("question_id").part
     answers = ordered_answers(data_dir)
