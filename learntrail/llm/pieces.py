@@ -60,7 +60,7 @@ class PieceCodec:
 
     def parity(self, texts: pa.Array, ids: pa.ListArray, whole_texts: bool) -> np.ndarray:
         """Whether the sentencepiece library gives each text the same ids."""
-        if not (whole_texts or self.has_disagreed):
+        if not (whole_texts or self.has_disagreed or self.model.normalizer()):
             return np.ones(len(texts), bool)
         expected = self._native.encode(python_list(texts), num_threads=1)
         return np.array([own == native for own, native in zip(ids.to_pylist(), expected)], bool)
@@ -129,9 +129,10 @@ def encode_pieces(
     ``round_trip`` (decoding the ids restores the text) and ``parity`` (the sentencepiece library gives the same ids).
     A null or empty text has no ids, and a text of any length is encoded whole.
 
-    Parity is established on every distinct word, and on whole texts once any word disagrees. ``verify_whole_texts``
-    always compares whole texts, which also covers a model's normalizer and takes several times as long. Each task
-    encodes its new words on ``threads`` threads; ``remembered_words`` trades its memory for its speed.
+    Parity is established on every distinct word. Whole texts are compared, which takes several times as long, once any
+    word disagrees, with ``verify_whole_texts``, and for models that normalize: the two libraries can read a character
+    map differently, as on an accent after a ligature. Each task encodes its new words on ``threads`` threads;
+    ``remembered_words`` trades its memory for its speed.
     """
     shared = SharedModel(documents.sparkSession, PieceCodec(PieceModel.load(model_path), remembered_words))
 

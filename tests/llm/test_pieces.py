@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from learntrail.llm import jobs
 from learntrail.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
@@ -17,6 +17,9 @@ from learntrail.llm.word_encoder import tokenizer_file
 from learntrail.operators.batches import array_column
 from tests.llm.support import ODD_TEXTS, documents, prose
 
+# Appended to a model file, this message turns on its leading space, its squeezing of spaces and its space marker.
+SPACES_ON = b"\x1a\x06\x18\x01\x20\x01\x28\x01"
+
 
 @pytest.fixture(scope="module")
 def model_path():
@@ -96,6 +99,17 @@ def test_a_unigram_model_is_rebuilt_with_its_scores_and_normalizer(byte_fallback
     assert encoded(PieceCodec(PieceModel.parse(serialized)), texts) == expected
 
 
+def test_a_character_map_is_rebuilt_and_parity_covers_it():
+    serialized = unigram_file(1) + SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto() + SPACES_ON
+    usual, stacked_accents = ["ａｂｃ ①", "ﬁ\u3000ab\tc", "e\u0301 ㍿", ""], ["ﬁ\u0301", "ª\u0308b"]
+    codec, texts = PieceCodec(PieceModel.parse(serialized)), pa.array(usual + stacked_accents)
+    ids = array_column(*codec.encode(texts))
+    expected = SentencePieceProcessor(model_proto=serialized).encode(texts.to_pylist())
+    agrees = [own == native for own, native in zip(ids.to_pylist(), expected)]
+    assert codec.model.character_map and all(agrees[: len(usual)])
+    assert codec.parity(texts, ids, whole_texts=False).tolist() == agrees
+
+
 def test_a_disagreement_is_traced_to_its_text():
     model = PieceModel.parse(unigram_file(0))
     model.pieces[-1] = model.pieces[-1]._replace(score=-0.1)
