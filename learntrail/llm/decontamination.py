@@ -17,8 +17,9 @@ from learntrail.llm.columns import ascii_lower, document_key, id_and_text, let
 from learntrail.operators.joins import attach
 from learntrail.session import materialize
 
-# After lower-casing: digits, a to z, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# After lower-casing: digits, a to z, and everything beyond ASCII. Java matches the same set several times more slowly
+# when it is written as negated ranges.
+WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 WINDOW_WORDS = 10
 GRAM_WORDS = 6
 # For a document that shares more than this many, comparing every window costs less than searching the list.

@@ -6,12 +6,12 @@ import re
 import pytest
 
 from learntrail.llm import jobs, jobs_sql
-from learntrail.llm.decontamination import WORD, find_contamination
+from learntrail.llm.decontamination import find_contamination, words_of
 from tests.llm.support import ODD_TEXTS, assert_matches_sql, documents, prose
 
 
 def words(text):
-    return re.findall(WORD, (text or "").encode().lower().decode())
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
 
 
 def search_everywhere(text, items):
@@ -55,6 +55,13 @@ def test_every_window_is_found_and_nothing_shorter(spark):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_words_end_only_at_ascii_that_is_neither_letter_nor_digit(spark):
+    every_character = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    texts = [every_character, "x".join(every_character[:256])]
+    found = documents(spark, list(enumerate(texts))).select("doc_id", words_of("text")).collect()
+    assert dict(found) == dict(enumerate(map(words, texts)))
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a b")])).isEmpty()
     assert find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])).collect() == [(1, 2, [], 0, [])]
