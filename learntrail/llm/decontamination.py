@@ -36,13 +36,25 @@ def _starts(array: Column, width: Column | int) -> Column:
     return F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
 
 
-def window_fingerprints(words: Column, width: Column, gram_words: int) -> Column:
+def _run(array: Column, start: Column, length: int) -> list[Column]:
+    """``length`` elements from position ``start`` on, null beyond the end. Reading them costs less than a slice."""
+    return [F.get(array, start + (offset - 1)) for offset in range(length)]
+
+
+def _gram_hashes(words: Column, width: Column, gram_words: int) -> Column:
+    """The hash of each k-gram, for windows of ``width`` words. A lone window of fewer than k words is one gram."""
+    starts = _starts(words, F.least(width, F.lit(gram_words)))
+    return F.transform(starts, lambda start: F.xxhash64(width, *_run(words, start, gram_words)))
+
+
+def window_fingerprints(words: Column, width: int, gram_words: int) -> Column:
     """For each window of ``width`` words, the smallest hash among its k-grams."""
-    gram = F.least(width, F.lit(gram_words))
-    rivals = width - gram + 1
+    if width <= gram_words:
+        return _gram_hashes(words, F.lit(width), width)
+    rivals = width - gram_words + 1
     return let(
-        F.transform(_starts(words, gram), lambda start: F.xxhash64(width, F.slice(words, start, gram))),
-        lambda hashes: F.transform(_starts(hashes, rivals), lambda start: F.array_min(F.slice(hashes, start, rivals))),
+        _gram_hashes(words, F.lit(width), gram_words),
+        lambda hashes: F.transform(_starts(hashes, rivals), lambda start: F.least(*_run(hashes, start, rivals))),
     )
 
 
@@ -62,7 +74,7 @@ def benchmark_windows(benchmark: DataFrame, window_words: int, gram_words: int)
             "item_id",
             F.array_join("words", " ").alias("passage"),
             width.alias("width"),
-            window_fingerprints(F.col("words"), width, gram_words)[0].alias("fingerprint"),
+            F.array_min(_gram_hashes(F.col("words"), width, gram_words)).alias("fingerprint"),
         )
     )
 
@@ -71,7 +83,7 @@ def _screen(texts: DataFrame, windows: DataFrame, widths: Sequence[int], gram_wo
     """Per ``document``: ``n_words``, and the fingerprints that it has ``shared`` with the benchmark."""
 
     def winnow(words: Column) -> Column:
-        chosen = F.concat(*[window_fingerprints(words, F.lit(width), gram_words) for width in widths])
+        chosen = F.concat(*[window_fingerprints(words, width, gram_words) for width in widths])
         return F.struct(F.size(words).alias("n_words"), F.array_distinct(chosen).alias("chosen"))
 
     winnowed = texts.select("document", F.inline_outer(F.array(let(words_of("text"), winnow))))
@@ -93,7 +105,7 @@ def _extend(suspects: DataFrame, widths: Sequence[int], gram_words: int) -> Data
             fields = F.struct(start.alias("start"), (start + width).alias("stop"), passage.alias("passage"))
             return F.when((F.size("shared") > _FEW_FINGERPRINTS) | F.array_contains("shared", fingerprint), fields)
 
-        return F.array_compact(F.transform(window_fingerprints(words, F.lit(width), gram_words), window))
+        return F.array_compact(F.transform(window_fingerprints(words, width, gram_words), window))
 
     windows = let(words_of("text"), lambda words: F.concat(*[of_width(words, width) for width in widths]))
     return suspects.select("document", F.inline(windows))
