@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from learntrail.functions.numeric import or_zero
 from learntrail.llm.columns import id_and_text
-from learntrail.llm.tasks import map_large_rows, python_list, scramble, text_slices
+from learntrail.llm.tasks import cut_bytes, flat_bytes, map_large_rows, offsets_of, python_list, scramble, text_slices
 from learntrail.operators.batches import opens_run, runs, vector
 from learntrail.operators.joins import attach
 from learntrail.session import materialize
@@ -29,7 +28,8 @@ from learntrail.session import materialize
 BITS_PER_LINE = 16
 MAX_FILTER_BYTES = 64 << 20
 _PROBES = 3
-_SLICE_BYTES = 1 << 15
+_SHARDS = 256
+_HASHES_AT_ONCE = 1 << 19
 
 
 class RepeatFilter:
@@ -50,8 +50,19 @@ class RepeatFilter:
         self.twice |= twice | self.once & once
         self.once |= once
 
+    def halved(self) -> RepeatFilter:
+        """The filters that the same hashes would have given at half the size."""
+        half = RepeatFilter(len(self.once) // 2)
+        for once, twice in zip(np.split(self.once, 2), np.split(self.twice, 2)):
+            half.merge(once, twice)
+        return half
 
-def _positions(hashes: np.ndarray, size_bytes: int) -> np.ndarray:
+
+def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return ((hashes >> 32) * shards >> 32).astype(np.int64)
+
+
+def _positions(hashes: np.ndarray, size_bytes: int | np.ndarray) -> np.ndarray:
     return (scramble(hashes + np.arange(_PROBES, dtype=np.uint64)[:, None]) % (8 * size_bytes)).astype(np.int64)
 
 
@@ -59,9 +70,12 @@ def _bytes_and_bits(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return positions >> 3, (1 << (positions & 7)).astype(np.uint8)
 
 
-def may_hold(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    places, bits = _bytes_and_bits(_positions(hashes, len(bloom)))
-    return (bloom[places] & bits).all(axis=0)
+def may_hold(bloom: np.ndarray, hashes: np.ndarray, edges: np.ndarray | None = None) -> np.ndarray:
+    """Which hashes the filter may have. ``edges`` are the offsets of its shards, if it has several."""
+    edges = np.array([0, len(bloom)]) if edges is None else edges
+    shard = _shard_of(hashes, len(edges) - 1)
+    places, bits = _bytes_and_bits(_positions(hashes, np.diff(edges).astype(np.uint64)[shard]))
+    return (bloom[edges[shard] + places] & bits).all(axis=0)
 
 
 def _keys(lines: pa.Array) -> pa.Array:
@@ -82,34 +96,48 @@ def _long_keys(batch: pa.RecordBatch, min_chars: int) -> tuple[pa.RecordBatch, n
     return keyed, _hashes(keyed.column("key"))
 
 
-def seen_twice(texts: DataFrame, min_chars: int, max_filter_bytes: int) -> np.ndarray:
-    """The Bloom filter of keys that occur more than once. Tasks fill their own pairs, which merge slice by slice."""
-    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
-    lines = texts.agg(or_zero(F.sum(breaks + 1))).first()[0]
-    size = max(min(lines * BITS_PER_LINE // 8, max_filter_bytes), 1)
+def _dealt(hashes: np.ndarray, shards: int) -> pa.RecordBatch:
+    """One row per shard with its hashes. Two copies of a hash prove a repeat, so further ones stay behind."""
+    distinct, counts = np.unique(hashes, return_counts=True)
+    hashes = np.repeat(distinct, np.minimum(counts, 2))
+    present, sizes = np.unique(_shard_of(hashes, shards), return_counts=True)
+    packed = cut_bytes(hashes.view(np.uint8), offsets_of(sizes) * hashes.itemsize, pa.binary())
+    return pa.record_batch({"shard": present, "hashes": packed})
+
+
+def seen_twice(texts: DataFrame, min_chars: int, max_filter_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The Bloom filter of keys that occur more than once, and the offsets of its shards.
+
+    Tasks send the hashes of their lines to the shard that owns them. So what a task holds and sends follows its own
+    share of the texts, and not the filter, which grows with the whole corpus.
+    """
+    shards = max(min(_SHARDS, max_filter_bytes), 1)
+    largest = 1 << max(max_filter_bytes // shards, 1).bit_length() - 1
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = RepeatFilter(size)
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in text_slices(batches):
-            seen.add(_long_keys(batch, min_chars)[1])
-        for start in range(0, size, _SLICE_BYTES):
-            once, twice = seen.once[start : start + _SLICE_BYTES], seen.twice[start : start + _SLICE_BYTES]
-            if once.any():
-                yield pa.record_batch({"start": [start], "once": [once.tobytes()], "twice": [twice.tobytes()]})
-
-    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = key[0].as_py()
-        merged = RepeatFilter(min(_SLICE_BYTES, size - start))
+            held.append(_long_keys(batch, min_chars)[1])
+            if sum(map(len, held)) >= _HASHES_AT_ONCE:
+                yield _dealt(np.concatenate(held), shards)
+                held = []
+        if held:
+            yield _dealt(np.concatenate(held), shards)
+
+    def fill(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, lines = RepeatFilter(largest), 0
         for batch in batches:
-            for once, twice in zip(python_list(batch.column("once")), python_list(batch.column("twice"))):
-                merged.merge(np.frombuffer(once, np.uint8), np.frombuffer(twice, np.uint8))
-        yield pa.record_batch({"start": [start], "twice": [merged.twice.tobytes()]})
+            hashes = flat_bytes(batch.column("hashes"))[0].view(np.uint64)
+            seen.add(hashes)
+            lines += len(hashes)
+        while 8 * len(seen.once) >= 2 * lines * BITS_PER_LINE:
+            seen = seen.halved()
+        yield pa.record_batch({"shard": [key[0].as_py()], "twice": [seen.twice.tobytes()]})
 
-    slices = map_large_rows(texts, fill, "start long, once binary, twice binary")
-    bloom = np.zeros(size, np.uint8)
-    for start, twice in slices.groupBy("start").applyInArrow(merge, "start long, twice binary").collect():
-        bloom[start : start + len(twice)] = np.frombuffer(twice, np.uint8)
-    return bloom
+    dealt = map_large_rows(texts, deal, "shard long, hashes binary")
+    filled = dict(dealt.groupBy("shard").applyInArrow(fill, "shard long, twice binary").collect())
+    filters = [filled.get(shard, bytes(1)) for shard in range(shards)]
+    return np.frombuffer(b"".join(filters), np.uint8), offsets_of(np.array([len(own) for own in filters]))
 
 
 def suspected_repeats(texts: DataFrame, bloom: Broadcast, min_chars: int) -> DataFrame:
@@ -119,9 +147,10 @@ def suspected_repeats(texts: DataFrame, bloom: Broadcast, min_chars: int) -> Dat
     """
 
     def suspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        twice, edges = bloom.value
         for batch in text_slices(batches):
             keyed, hashes = _long_keys(batch, min_chars)
-            is_suspect = may_hold(bloom.value, hashes)
+            is_suspect = may_hold(twice, hashes, edges)
             doc_ids, keys = keyed.filter(is_suspect).columns
             digests = pa.array([sha256(key).digest() for key in python_list(keys.cast(pa.binary()))], pa.binary())
             found = pa.table({"doc_id": doc_ids, "key": digests, "key_hash": hashes[is_suspect].view(np.int64)})
@@ -172,7 +201,7 @@ def drop_repeated_lines(
 
     Returns one row per input row: ``doc_id``, the remaining ``text``, ``n_lines`` before, ``n_dropped``, and the
     columns named in ``carry``. A null or empty text is one empty line. Rows that share an id count as one document,
-    and rows without an id are neither counted nor changed. Every task holds two filters of up to
+    and rows without an id are neither counted nor changed. Every worker holds a filter of up to
     ``max_filter_bytes``; where a corpus outgrows them, more lines are shuffled for the same result.
     """
     if min_documents < 2 or keep not in ("first", "last"):

@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from learntrail.llm import jobs, jobs_sql
+from learntrail.llm import jobs, jobs_sql, line_dedup
 from learntrail.llm.line_dedup import RepeatFilter, drop_repeated_lines, may_hold
+from learntrail.llm.tasks import map_large_rows
 from tests.llm.support import ODD_TEXTS, assert_matches_sql, documents, prose
 
 MENU = "home | about | contact us"
@@ -50,3 +51,16 @@ def test_an_empty_table_and_bad_settings(spark):
     assert drop_repeated_lines(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="min_documents"):
         drop_repeated_lines(documents(spark, []), min_documents=1)
+
+
+def test_tasks_send_a_few_bytes_per_line_however_many_tasks_there_are(spark, monkeypatch):
+    sent = []
+
+    def recording(*arguments):
+        sent.append(map_large_rows(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(line_dedup, "map_large_rows", recording)
+    texts = spark.range(8000, numPartitions=16).selectExpr("id AS doc_id", "md5(string(id)) AS text")
+    line_dedup.seen_twice(texts, 20, line_dedup.MAX_FILTER_BYTES)
+    assert 0 < sum(len(value) for row in sent[0].collect() for value in row[1:]) <= 8 * 8000

@@ -18,6 +18,8 @@ class Moved:
 
     scans: Counter = field(default_factory=Counter)
     written: int = 0
+    shuffled: int = 0
+    task_memory: int = 0
 
 
 @contextmanager
@@ -42,7 +44,10 @@ def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Moved]:
     tables = {}
     for event in map(json.loads, (folder / "events").read_text().splitlines()):
         tables.update(_scan_counters(event.get("sparkPlanInfo", {})))
-        moved.written += event.get("Task Metrics", {}).get("Output Metrics", {}).get("Records Written", 0)
+        metrics = event.get("Task Metrics", {})
+        moved.written += metrics.get("Output Metrics", {}).get("Records Written", 0)
+        moved.shuffled += metrics.get("Shuffle Write Metrics", {}).get("Shuffle Records Written", 0)
+        moved.task_memory = max(moved.task_memory, metrics.get("Peak Execution Memory", 0))
         for counter in event.get("Task Info", {}).get("Accumulables", []):
             if counter["ID"] in tables:
                 moved.scans[tables[counter["ID"]]] += int(counter["Update"])
