@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learntrail.functions.numeric import or_zero, sigmoid
 from learntrail.functions.timing import MAX_ELAPSED_SECONDS
-from learntrail.models.logistic import LogisticFit, fit_logistic, weighted_sum
+from learntrail.models.logistic import LogisticFit, fit_logistic, fit_packed, weighted_sum
 from learntrail.operators.answers import LABEL
 from learntrail.operators.history import NEUTRAL_LABEL, WINDOW_SIZE, answer_features, with_history, with_time_features
 from learntrail.operators.joins import Lookup, attach
+from learntrail.operators.packed_histories import Stretch, pack_histories
 from learntrail.operators.questions import question_counts
 from learntrail.session import checkpoint
 from learntrail.sources import files
@@ -33,8 +36,12 @@ class QuestionEase:
 
     @classmethod
     def fit(cls, train: DataFrame, questions: DataFrame) -> QuestionEase:
+        return cls.of_counts(question_counts(train), questions)
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, questions: DataFrame) -> QuestionEase:
         listed = questions.select(F.col("question_id").alias("content_id"), "part")
-        counts = checkpoint(question_counts(train).join(listed, "content_id", "full").fillna(0))
+        counts = checkpoint(counts.join(listed, "content_id", "full").fillna(0))
         parts = counts.groupBy("part").agg(((F.sum("correct") + 1) / (F.sum("attempts") + 2)).alias("part_ease"))
         return cls(checkpoint(counts.join(parts, "part").drop("part")))
 
@@ -48,6 +55,42 @@ class QuestionEase:
         return self.lookup.attach(answers).select(*answers.columns, ease.alias("ease"), part_ease.alias("part_ease"))
 
 
+class StretchInputs:
+    """The model's inputs for packed answers, which hold a table of :class:`QuestionEase` with ``suffix`` on its names.
+
+    They equal those that :meth:`CorrectnessModel.score` takes from :func:`feature_rows`.
+    """
+
+    def __init__(self, stretch: Stretch, is_training: bool, suffix: str = ""):
+        attempts, correct = (np.nan_to_num(stretch.arrays[name + suffix])[:, None] for name in ("attempts", "correct"))
+        self.part_ease = np.nan_to_num(stretch.arrays[f"part_ease{suffix}"], nan=NEUTRAL_LABEL)
+        attempts, correct = attempts - int(is_training), correct - np.array([0, int(is_training)])
+        by_label = (correct + QUESTION_PRIOR * self.part_ease[:, None]) / (attempts + QUESTION_PRIOR)
+        self.stretch = stretch
+        self.ease = by_label.ravel()[2 * stretch.question + stretch.label]
+        self.surplus = np.r_[0, np.cumsum(stretch.label - self.ease)]
+
+    def examples(self, rows: np.ndarray, window_sizes: Sequence[int]) -> Iterator[dict[str, np.ndarray]]:
+        """``label`` and the inputs of the answers at ``rows``, under each window size."""
+        stretch, ease = self.stretch, self.ease[rows]
+        shared = {name: values[rows] for name, values in stretch.time_features.items()}
+        shared |= {
+            "label": stretch.label[rows],
+            "intercept": np.ones(len(rows)),
+            "question_odds": np.log(ease / (1 - ease)),
+            "part_odds": np.log(self.part_ease / (1 - self.part_ease))[stretch.question[rows]],
+            "log_elapsed": np.log(shared["elapsed_bucket"]),
+        }
+        previous, seen = stretch.previous_label[rows], {}
+        for size in _history_sizes(window_sizes):
+            start, stop = (edge[rows] for edge in stretch.history(size))
+            seen[size] = stop - start
+            shared[f"form_{size}"] = (self.surplus[stop] - self.surplus[start]) / (seen[size] + USER_PRIOR)
+        for size in window_sizes:
+            last_result = np.where(seen[size] > 0, previous, NEUTRAL_LABEL)
+            yield shared | {f"experience_{size}": np.log1p(seen[size]), f"last_result_{size}": last_result}
+
+
 @dataclass(frozen=True)
 class CorrectnessModel:
     ease: QuestionEase
@@ -84,16 +127,22 @@ def fit_correctness_models(
     train: DataFrame, questions: DataFrame, window_sizes: Sequence[int]
 ) -> list[CorrectnessModel]:
     """One model per window size. All of them share one shuffle of the answers and the scans of the fit."""
+    if min(window_sizes) < 1:
+        raise ValueError("window sizes must be positive")
     ease = QuestionEase.fit(train, questions)
-    inputs = {name: value for size in window_sizes for name, value in _inputs(size).items()}
-    rows = feature_rows(ease.attach(train, is_training=True), window_sizes).withColumns(inputs)
-    fits = fit_logistic(rows.withColumn("label", F.col(LABEL)), [list(_inputs(size)) for size in window_sizes])
+
+    def unpack(packed: pa.Buffer) -> Iterator[dict[str, np.ndarray]]:
+        stretch = Stretch(packed)
+        return StretchInputs(stretch, is_training=True).examples(np.flatnonzero(stretch.own), window_sizes)
+
+    stretches = pack_histories(train, ease.lookup, max(window_sizes))
+    fits = fit_packed(stretches, unpack, [input_names(size) for size in window_sizes])
     return [CorrectnessModel(ease, fit.weights, size) for size, fit in zip(window_sizes, fits)]
 
 
 def feature_rows(answers: DataFrame, window_sizes: Sequence[int]) -> DataFrame:
     """Add time features and, per window size, the history's length and its surplus of right answers over ``ease``."""
-    sizes = {*window_sizes, *(min(size, RECENT_WINDOW) for size in window_sizes)}
+    sizes = _history_sizes(window_sizes)
     surplus = F.col(LABEL) - F.col("ease")
     return with_time_features(with_history(answers, max(sizes), {"seen": F.lit(1), "surplus": surplus}, sorted(sizes)))
 
@@ -113,6 +162,14 @@ def fit_readable_model(answers: DataFrame, question_weights: DataFrame) -> Logis
     return fit_logistic(rows, [list(features)])[0]
 
 
+def input_names(window_size: int) -> list[str]:
+    return list(_inputs(window_size))
+
+
+def _history_sizes(window_sizes: Sequence[int]) -> set[int]:
+    return {*window_sizes, *(min(size, RECENT_WINDOW) for size in window_sizes)}
+
+
 def _inputs(window_size: int) -> dict[str, Column]:
     def log_odds(name: str) -> Column:
         return F.log(F.col(name) / (1 - F.col(name)))
