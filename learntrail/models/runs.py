@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import json
 import logging
-import math
 import re
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, fields
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learntrail.models.correctness import CorrectnessModel, fit_correctness_model
-from learntrail.operators.history import with_run_up
+from learntrail.models.folds import predict_folds
+from learntrail.operators.answers import LABEL, PRIOR_ELAPSED
 from learntrail.operators.holdout import VALID, SplitSettings, SplitSource, VirtualClock, on_clock, open_split
 from learntrail.operators.metrics import holdout_figures
 from learntrail.session import materialize
@@ -120,13 +119,8 @@ def backtest(
     ranks = [fold * size for fold in range(1, folds + 1)]
     times = clock.latest_times(answers, set(ranks))
     cuts = [times[rank] for rank in ranks]
-    timed, time = clock.virtual_time(answers, reused=True), F.col("virtual_time")
-
-    scores = []
-    for fold, (cut, end) in enumerate(zip(cuts, [math.inf, *cuts]), start=1):
-        model = fit_correctness_model(timed.filter(time <= cut), questions, window_size)
-        active = clock.starts(on_clock("last_timestamp") > cut).attach(timed.filter(time <= end), "left_semi")
-        histories = materialize(with_run_up(active, time > cut, window_size).withColumn("fold", F.lit(fold)))
-        scores.append(model.predict(histories, time > cut, ["fold"]))
-    train_rows = timed.agg(*[F.count_if(time <= cut) for cut in cuts]).first()
-    return reduce(DataFrame.union, scores).select("row_id", "user_id", "fold", "label", "probability"), list(train_rows)
+    late = clock.starts(on_clock("last_timestamp") > cuts[-1], max(ranks))
+    above = [F.when(on_clock("timestamp") > cut, fold) for fold, cut in enumerate(cuts, start=1)]
+    columns = ["row_id", "user_id", "timestamp", "content_id", LABEL, PRIOR_ELAPSED]
+    folded = late.attach(answers).select(*columns, F.coalesce(*above, F.lit(folds + 1)).alias("fold"))
+    return predict_folds(folded if late.is_small else materialize(folded), questions, folds, window_size)
