@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,14 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from learntrail.functions.arrays import literal_array
 from learntrail.functions.numeric import or_zero
 from learntrail.operators.skew import take_sample
+from learntrail.session import checkpoint
 
 BROADCAST_BYTES_SETTING = "spark.learntrail.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 STREAM_SALTS = 16
 _WORD = 8
+_KEYS_PER_FILTER_WORD = 4
+_FILTER_ROW_BYTES = 4 * _WORD
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -73,6 +77,25 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return salted(rows, F.pmod(F.xxhash64(spread_by), ways)).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+class _KeyFilter:
+    """A Bloom filter of keys that are too many to broadcast. Rows that it rules out need not be shuffled."""
+
+    def __init__(self, keys: DataFrame):
+        most = broadcast_limit(keys.sparkSession) // _FILTER_ROW_BYTES
+        key_hash = F.xxhash64(*[F.col(key).try_cast(kind) for key, kind in keys.dtypes])
+        self.word = F.pmod(F.shiftright(key_hash, 12), min(keys.count() // _KEYS_PER_FILTER_WORD + 1, most))
+        places = [F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (0, 6)]
+        one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        self.bits = one.bitwiseOR(other)
+        self.words = checkpoint(keys.groupBy(self.word.alias("_word")).agg(F.bit_or(self.bits).alias("_bits")))
+
+    def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be among the keys, and those whose key is certainly not."""
+        probed = rows.withColumn("_word", self.word).join(F.broadcast(self.words), "_word", "left")
+        may_match = or_zero("_bits").bitwiseAND(self.bits) == self.bits
+        return probed.filter(may_match).select(*rows.columns), probed.filter(~may_match).select(*rows.columns)
+
+
 class Lookup:
     """A table to join many rows to. Its size is checked once, so it should be stored or cheap to compute."""
 
@@ -89,6 +112,10 @@ class Lookup:
             repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
             salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), STREAM_SALTS))
             return salted.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+        if how in ("left_semi", "left_anti") and broadcast_limit(rows.sparkSession) >= _FILTER_ROW_BYTES:
+            suspects, absent = self._filter.divide(rows)
+            joined = salted_join(suspects, self.table, self.keys, how, spread_by)
+            return joined if how == "left_semi" else joined.unionByName(absent)
         return salted_join(rows, self.table, self.keys, how, spread_by)
 
     def attach_shuffled(
@@ -97,6 +124,10 @@ class Lookup:
         """:meth:`attach` and ``shuffle`` in the cheaper order: a broadcast table's columns need not be shuffled."""
         return self.attach(shuffle(rows), how) if self.is_small else shuffle(self.attach(rows, how))
 
+    @cached_property
+    def _filter(self) -> _KeyFilter:
+        return _KeyFilter(self.table.select(*self.keys))
+
 
 def attach(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", spread_by: str = "row_id"

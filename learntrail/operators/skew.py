@@ -16,7 +16,8 @@ from learntrail.session import checkpoint, task_count
 MIN_BLOCK_ROWS_SETTING = "spark.learntrail.minBlockRows"
 DEFAULT_MIN_BLOCK_ROWS = 65_536
 TASKS_PER_SMALLEST_BLOCK = 16
-MAX_TASK_ROWS = 8_000_000
+# A task may hold its rows in several sorts at once, and this many fit them all without spilling.
+MAX_TASK_ROWS = 1_000_000
 MAX_TASKS = 200_000
 BLOCKS_PER_TASK = 8
 MAX_BLOCKS = 65_536

@@ -17,17 +17,20 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import takewhile
+from operator import and_
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from learntrail.operators.joins import attach
 from learntrail.sources import files
 
 logger = logging.getLogger(__name__)
 
 DELETED = "_deleted"
+FRESH = "_fresh"
 LATEST = "_latest"
 PAGE_ROWS = 1024
 _REWRITE_SHARE = 0.25
@@ -169,7 +172,10 @@ class KeyedTable:
         return self._write(rows, "full", notes)
 
     def upsert(self, changes: DataFrame, **notes) -> DataFrame:
-        """Insert or replace rows by key, and delete those whose ``DELETED`` is true. Returns the stored changes."""
+        """Insert or replace rows by key, and delete those whose ``DELETED`` is true. Returns the stored changes.
+
+        A writer may set ``FRESH`` on a row that is the first ever to have its key, which spares readers its shuffle.
+        """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         stored = self._write(changes, "update", notes)
@@ -181,15 +187,21 @@ class KeyedTable:
                 self._write(self._newest(self._stack(updates)), "merged", notes)
         return stored
 
-    def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``restrict`` filters on key columns before anything is shuffled."""
         base, updates = self._layers()
         columns = self.initial.columns
-        base = restrict(base).select(*columns)
+        base = (restrict(base) if restrict else base).select(*columns)
         if not updates:
             return base
-        changes = restrict(self._stack(updates))
-        kept = base.join(changes.select(*self.key), self.key, "left_anti")
+        changes = restrict(self._stack(updates)) if restrict else self._stack(updates)
+        if FRESH in changes.columns:
+            is_fresh = reduce(and_, map(F.isnotnull, self.key), F.col(FRESH).eqNullSafe(True))
+            base, changes = base.unionByName(changes.filter(is_fresh).select(*columns)), changes.filter(~is_fresh)
+        if FRESH in changes.columns and not restrict:
+            kept = attach(base, changes.select(*self.key), self.key, "left_anti", self.key[-1])
+        else:
+            kept = base.join(changes.select(*self.key), self.key, "left_anti")
         newest = self._newest(changes) if len(updates) > 1 else changes
         return newest.filter(~F.col(DELETED)).select(*columns).unionByName(kept)
 

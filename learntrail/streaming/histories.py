@@ -31,11 +31,12 @@ from learntrail.operators.ordering import top_rows
 from learntrail.operators.pruning import KeySelection, within_ranges
 from learntrail.session import checkpoint, materialize
 from learntrail.sources.schemas import LECTURE, QUESTION
-from learntrail.sources.store import DELETED, KeyedTable
+from learntrail.sources.store import DELETED, FRESH, KeyedTable
 from learntrail.streaming.live_table import LiveTable
 
 SESSION_GAP_MS = 30 * MINUTE_MS
 _HOUR_KEY = ["user_id", "hour"]
+_MAX_TALLY_WORDS = 16
 
 
 def live_user_contexts(log: DataFrame, questions: DataFrame, folder: str, window_size: int = WINDOW_SIZE) -> LiveTable:
@@ -123,6 +124,7 @@ def live_bundle_features(log: DataFrame, folder: str) -> LiveTable:
                 *[F.min(name).alias(name) for name in ("first_row", "first_answer")],
                 *[F.min_by(name, first_answer).alias(name) for name in PRIOR_COLUMNS],
                 *[F.max(name).alias(name) for name in ("affected", "is_new")],
+                F.min("is_new").alias(FRESH),
                 *[F.max(name).alias(f"old_{name}") for name in BUNDLE_FEATURES],
             )
         )
@@ -132,7 +134,7 @@ def live_bundle_features(log: DataFrame, folder: str) -> LiveTable:
         featured = attach_bundle_features(bundles.select("*", stand_ins).filter(row_id.isNotNull()))
         old = F.struct(*[F.col(f"old_{name}").alias(name) for name in BUNDLE_FEATURES])
         changed = F.col("is_new") | (F.col("affected") & (F.struct(*BUNDLE_FEATURES) != old))
-        return featured.filter(changed & (row_id == first_row)).select(*table.initial.columns)
+        return featured.filter(changed & (row_id == first_row)).select(*table.initial.columns, FRESH)
 
     return LiveTable(
         log,
@@ -179,12 +181,13 @@ def _with_surroundings(arrived: DataFrame, table: KeyedTable, counted: Column, r
     A stored row's result depends on at most ``reach`` of its user's ``counted`` rows on either side. Rows are
     ``affected`` if a new one may be that near, and the rest are only there as context for those. Nearness is worked
     out from a side table of counts per user and hour, and only the hours needed are read. Touched hours are counted
-    afresh, so the side table stays right when a batch is repeated after a stop.
+    afresh, so the side table stays right when a batch is repeated after a stop. A count may be too low, which only
+    widens what is read.
     """
     hour = int_div(F.col("timestamp"), HOUR_MS)
 
     def tally(rows: DataFrame) -> DataFrame:
-        keys = F.count_distinct(F.when(counted, F.struct(*table.key)))
+        keys = _distinct_at_least(F.when(counted, F.xxhash64(*table.key)), min(reach // 32 + 1, _MAX_TALLY_WORDS))
         return rows.groupBy(*_HOUR_KEY).agg(keys.alias("rows"), F.max("is_new").alias("touched"))
 
     arrived = arrived.withColumns({"is_new": F.lit(True), "affected": F.lit(True), "hour": hour})
@@ -210,8 +213,15 @@ def _with_surroundings(arrived: DataFrame, table: KeyedTable, counted: Column, r
     return rows
 
 
+def _distinct_at_least(hashes: Column, words: int) -> Column:
+    """Aggregate: the bits that the hashes set in some words. Unlike an exact distinct count, it shuffles no rows."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashes.bitwiseAND(63).cast("int"))
+    own_word = F.pmod(F.shiftright(hashes, 6), words)
+    return sum(or_zero(F.bit_count(F.bit_or(F.when(own_word == word, bit)))) for word in range(words)).cast("long")
+
+
 def _needed_hours(tallies: DataFrame, touched: DataFrame, reach: int) -> DataFrame:
-    """The hours that are ``affected`` or are context for those. Neighbouring ones of a user share a ``stretch``."""
+    """The stored hours that are ``affected`` or context for those. A user's neighbouring ones share a ``stretch``."""
 
     def near(flag: str) -> Column:
         def on_side(order: Column, edge: str, facing: str) -> Column:
@@ -226,12 +236,12 @@ def _needed_hours(tallies: DataFrame, touched: DataFrame, reach: int) -> DataFra
         tallies.unionByName(touched, allowMissingColumns=True)
         .repartition("user_id")
         .groupBy(*_HOUR_KEY)
-        .agg(or_zero(F.sum("rows")).alias("rows"), F.max("touched").alias("touched"))
+        .agg(or_zero(F.sum("rows")).alias("rows"), F.max("touched").alias("touched"), F.count("rows").alias("stored"))
         .withColumn("end", F.sum("rows").over(in_time))
         .withColumn("start", F.col("end") - F.col("rows"))
         .withColumn("affected", near("touched"))
         .withColumn("needed", near("affected"))
         .withColumn("stretch", F.count_if(~F.col("needed")).over(in_time))
-        .filter("needed")
+        .filter(F.col("needed") & (F.col("stored") > 0))
         .select(*_HOUR_KEY, "affected", "stretch")
     )
