@@ -44,6 +44,12 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return feed.groupBy("row_id").agg(*latest, F.max("delivery_id").alias("delivery_id"))
 
 
+def _replaced_ids(log: DataFrame, winners: DataFrame) -> DataFrame:
+    """Ids that cover the log rows which ``winners`` replace. Too many to broadcast are narrowed to those in the log."""
+    ids = Lookup(winners.select("row_id"), ["row_id"])
+    return ids.table if ids.is_small else materialize(ids.attach(log.select("row_id"), "left_semi"))
+
+
 def merged_log(log: DataFrame, feed: DataFrame) -> DataFrame:
     """The log with the feed applied: per ``row_id`` the feed's latest version, or else the log's row."""
     winners = materialize(latest_versions(feed).select(*INTERACTIONS))
@@ -95,8 +101,8 @@ class StoredLog:
     def merge(self, feed: DataFrame) -> DataFrame:
         """Upsert the latest version of each row in ``feed``. Returns the merged log with each row's ``action``."""
         winners = materialize(latest_versions(feed))
-        touched = KeySelection(winners.select("row_id"), "row_id")
         before = self.rows()
+        touched = KeySelection(_replaced_ids(before, winners), "row_id")
         row = F.struct(*INTERACTIONS)
         replaced = self.table.read(lambda rows: touched.pick(rows, "row_id")).select(
             "row_id", row.alias("previous"), F.col("delivery_id").alias("stored_delivery")
@@ -105,7 +111,8 @@ class StoredLog:
         action = F.when(F.col("previous").isNull(), INSERTED).when(F.col("previous") == row, KEPT).otherwise(UPDATED)
         changes = winners.join(replaced, "row_id", "left").filter(newer).withColumn("action", action)
         written = self.table.upsert(changes.drop("stored_delivery"))
-        untouched = before.join(written.select("row_id"), "row_id", "left_anti").withColumn("action", F.lit(KEPT))
+        overwritten = written.filter(F.col("action") != INSERTED).select("row_id")
+        untouched = attach(before, overwritten, ["row_id"], "left_anti").withColumn("action", F.lit(KEPT))
         return written.select(*INTERACTIONS, "action").unionByName(untouched)
 
     def changes_after(self, version: int) -> tuple[DataFrame | None, int]:
