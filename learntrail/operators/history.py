@@ -42,6 +42,7 @@ def with_history(
     window_size: int = WINDOW_SIZE,
     sums: Mapping[str, Column] | None = None,
     sum_windows: Sequence[int] = (),
+    mark_repeats: bool = False,
 ) -> DataFrame:
     """Summarize each answer's history: those of the ``window_size - 1`` answers before it with a smaller timestamp.
 
@@ -51,6 +52,8 @@ def with_history(
 
     Each of ``sums`` is added up over the history under each size in ``sum_windows``, as ``<name>_<size>``. These are
     differences of running totals, so the cost per answer does not depend on the window size.
+
+    ``mark_repeats`` adds ``is_repeated``: whether the answer before or after it has the same ``row_id``.
     """
     if not all(1 <= size <= window_size for size in (window_size, *sum_windows)):
         raise ValueError("window sizes must be positive, and none may exceed window_size")
@@ -66,7 +69,9 @@ def with_history(
         "_label": F.lag(LABEL).over(ordered),
         **{f"_{name}": F.sum(value).over(before) for name, value in sums.items()},
     }
-    rows = blocks.numbered(reach, _time_outside=_PREVIOUS_TIME).withColumns(so_far | {"_seconds": seconds})
+    as_last, as_next = (F.col("row_id").eqNullSafe(beside("row_id").over(ordered)) for beside in (F.lag, F.lead))
+    marks = {"is_repeated": as_last | as_next} if mark_repeats else {}
+    rows = blocks.numbered(reach, _time_outside=_PREVIOUS_TIME).withColumns(so_far | marks | {"_seconds": seconds})
 
     # What held at the first answer with this timestamp is what may be known at all of them.
     opens = ~F.col("timestamp").eqNullSafe(F.col("_time"))
@@ -92,6 +97,7 @@ def with_history(
         F.when(sees_earlier, F.col("_known_label")).alias("previous_label"),
         F.when(sees_earlier, F.col("_known_seconds")).otherwise(F.col("_oldest_seconds")).alias("first_elapsed"),
         *[history_sum(name, size).alias(f"{name}_{size}") for name in sums for size in sum_windows],
+        *marks,
     )
 
 

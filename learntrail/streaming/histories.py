@@ -152,8 +152,9 @@ def live_answer_scores(log: DataFrame, model: AdditiveModel, folder: str, window
 
     def update(answers: DataFrame, table: KeyedTable) -> DataFrame:
         rows = _with_surroundings(answers, table, F.lit(True), window_size - 1).withColumnRenamed("probability", "old")
-        scored = model.predict(with_history(rows, window_size).filter("affected"))
-        return scored.filter(~F.col("probability").eqNullSafe(F.col("old"))).select(*table.initial.columns)
+        scored = model.predict(with_history(rows, window_size, mark_repeats=True).filter("affected"))
+        fresh = (F.col("is_new") & ~F.col("is_repeated")).alias(FRESH)
+        return scored.filter(~F.col("probability").eqNullSafe(F.col("old"))).select(*table.initial.columns, fresh)
 
     answers = questions_only(log).select("row_id", "user_id", "timestamp", "content_id", LABEL, PRIOR_ELAPSED)
     return LiveTable(
