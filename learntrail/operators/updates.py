@@ -11,6 +11,7 @@ from learntrail.operators.history import WINDOW_SIZE, with_run_up
 from learntrail.operators.joins import Lookup, attach
 from learntrail.operators.pruning import KeySelection, within_ranges
 from learntrail.operators.questions import question_counts
+from learntrail.operators.skew import tasks_for
 from learntrail.operators.windows import WINDOW_KEY, train_windows
 from learntrail.session import checkpoint, materialize
 from learntrail.sources.schemas import INTERACTIONS
@@ -180,8 +181,11 @@ class StoredWindows:
         start, origin = F.col("window_start"), F.col("low")
         old = materialize(self.table.read(lambda rows: with_origin(rows.filter(in_range)).filter(start >= origin)))
         slots = F.arrays_zip(*[F.col(array).alias(column) for array, column in WINDOW_CONTENT.items()])
-        held = old.select("user_id", F.inline(slots), F.lit(1).alias("sign")).distinct()
-        net = held.unionByName(changes).groupBy(*columns).agg(F.sum("sign").alias("sign"))
+        held = old.select("user_id", F.inline(slots), F.lit(0).alias("sign"))
+        tasks = tasks_for(old.sparkSession, old.agg(or_zero(F.sum(F.size("row_ids")))).first()[0] + changes.count())
+        # An answer counts once, even where two overlapping windows hold it.
+        present = F.sum("sign") + F.max((F.col("sign") == 0).cast("int"))
+        net = held.unionByName(changes).repartition(tasks, "row_id").groupBy(*columns).agg(present.alias("sign"))
         recut = self._cut(materialize(net.filter(F.col("sign") > 0).drop("sign")))
         differences = self._differences(old, with_origin(recut).withColumn("window_start", start + origin))
         differences = self._with_end(differences).withColumn(DELETED, F.col("action") == "removed")
