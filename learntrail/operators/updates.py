@@ -54,7 +54,7 @@ def _replaced_ids(log: DataFrame, winners: DataFrame) -> DataFrame:
 def merged_log(log: DataFrame, feed: DataFrame) -> DataFrame:
     """The log with the feed applied: per ``row_id`` the feed's latest version, or else the log's row."""
     winners = materialize(latest_versions(feed).select(*INTERACTIONS))
-    return winners.unionByName(attach(log, winners.select("row_id"), ["row_id"], "left_anti"))
+    return winners.unionByName(attach(log, _replaced_ids(log, winners), ["row_id"], "left_anti"))
 
 
 def delivered_histories(

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from learntrail.operators.joins import attach
+from learntrail.session import default_settings
 from learntrail.sources import files
 
 logger = logging.getLogger(__name__)
@@ -36,6 +37,8 @@ PAGE_ROWS = 1024
 _REWRITE_SHARE = 0.25
 _VERSION_NAME = re.compile(rb"v([0-9]{10})-[0-9a-f]{12}")
 _SMALL_PAGES = {"parquet.page.row.count.limit": str(PAGE_ROWS)}
+# With a file open for each of a few partitions, a task need not hold and sort its rows before it writes them.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 @dataclass(frozen=True)
@@ -102,7 +105,8 @@ def publish(
 ) -> DataFrame:
     """Make ``df`` the folder's newest version, and return the stored rows."""
     with new_version(df.sparkSession, folder, schema=df.schema.jsonValue(), **manifest) as version:
-        df.write.options(**(options or {})).partitionBy(*partition_by).parquet(version.path)
+        with default_settings(df.sparkSession, _OPEN_FILES if partition_by else {}):
+            df.write.options(**(options or {})).partitionBy(*partition_by).parquet(version.path)
     return version_rows(df.sparkSession, version)
 
 
